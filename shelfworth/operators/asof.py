@@ -39,13 +39,15 @@ def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str
     )
 
 
-def carry_forward(history: DataFrame, keys: Sequence[str], day: str, period: Period, calendar_day: str) -> DataFrame:
-    """For each key and each ``calendar_day`` of the period, all rows of its latest strictly earlier day.
+def carry_forward(history: DataFrame, wanted: DataFrame, day: str, period: Period, calendar_day: str) -> DataFrame:
+    """For each ``wanted`` key and ``calendar_day`` of the period, all rows of its latest strictly earlier ``day``.
 
-    Only a key's distinct days are sorted, with everything before the period reduced to the last
-    of them. The rows themselves, however many share a day, are attached by a join.
+    The columns of ``wanted`` are the key. Only a key's distinct days are sorted, with everything
+    before the period reduced to the last of them. The rows themselves, however many share a day,
+    are attached by a join.
     """
+    keys = wanted.columns
     earlier = history.where(F.col(day) < F.lit(period.last))
     days = earlier.groupBy(*keys, F.greatest(day, F.lit(period.eve))).agg(F.max(day).alias(day)).select(*keys, day)
-    spans = earlier.join(to_spans(days, keys, day, period, delay=1), [*keys, day])
-    return to_days(spans, calendar_day).drop(*SPAN)
+    spans = to_spans(days.join(wanted, keys, "left_semi"), keys, day, period, delay=1)
+    return to_days(earlier.join(spans, [*keys, day]), calendar_day).drop(*SPAN)

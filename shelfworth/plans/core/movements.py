@@ -6,6 +6,8 @@ item and day, partly before the shuffle, ahead of any join or window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,25 +92,35 @@ def net_movement_by_barcode(movements: DataFrame, items: DataFrame) -> DataFrame
 
 def daily_net_units(movements: DataFrame) -> DataFrame:
     """``net_units`` per branch, item and day with a line; unreadable lines add nothing."""
-    return _daily_sum(movements, signed_units(), "net_units")
+    return _sum_lines(attributed(movements), _daily_grain(), signed_units(), "net_units")
+
+
+def units_sold_by(movements: DataFrame, *grain: Column | str) -> DataFrame:
+    """``units_sold``, net of voided sales, per value of the ``grain`` columns; null is a value too."""
+    return _sum_lines(movements.where(is_type(SALE)), grain, quantity(), "units_sold")
 
 
 def daily_sales(movements: DataFrame) -> DataFrame:
-    """``units_sold`` per branch, item and day with a sale, net of voided sales."""
-    return _daily_sum(movements.where(is_type(SALE)), quantity(), "units_sold")
+    """``units_sold`` per branch, item and day with a sale."""
+    return units_sold_by(attributed(movements), *_daily_grain())
 
 
-def daily_demand(movements: DataFrame) -> DataFrame:
-    """``daily_sales`` without voids and outsized lines: the sales that models learn from."""
-    return daily_sales(movements.where(F.col("cantidad_movimiento").between(1, MAX_REGULAR_SALE)))
+def regular_lines(movements: DataFrame) -> DataFrame:
+    """The attributed lines without voids and outsized quantities: those that demand is learned from."""
+    return attributed(movements).where(F.col("cantidad_movimiento").between(1, MAX_REGULAR_SALE))
 
 
 def daily_purchases(movements: DataFrame) -> DataFrame:
     """``units_bought`` per branch, item and day with a purchase of a positive quantity."""
-    bought = movements.where(is_type(PURCHASE) & (F.col("cantidad_movimiento") > 0))
-    return _daily_sum(bought, quantity(), "units_bought")
+    bought = attributed(movements).where(is_type(PURCHASE) & (F.col("cantidad_movimiento") > 0))
+    return _sum_lines(bought, _daily_grain(), quantity(), "units_bought")
+
+
+def _daily_grain() -> list[Column | str]:
+    return ["sucursal", item_code(), "fecha"]
 
 
-def _daily_sum(movements: DataFrame, units: Column, name: str) -> DataFrame:
-    lines = distinct_lines(attributed(movements), "sucursal", item_code(), "fecha", units.alias(name))
-    return lines.groupBy(*BRANCH_ITEM_DAY).agg(total(name).alias(name))
+def _sum_lines(movements: DataFrame, grain: Sequence[Column | str], units: Column, name: str) -> DataFrame:
+    lines = distinct_lines(movements, *grain, units.alias(name))
+    keys = [column for column in lines.columns if column not in ("id_movimiento", name)]
+    return lines.groupBy(*keys).agg(total(name).alias(name))

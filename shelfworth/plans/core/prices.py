@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.operators.asof import asof_join, carry_forward
 from shelfworth.operators.neighbours import with_neighbour
+from shelfworth.operators.spans import to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_items, pricing_barcodes
 from shelfworth.sources.dataset import RetailData
@@ -24,6 +25,14 @@ AMOUNTS = ["costo", "precio_minorista", "precio_mayorista"]
 # Ids are unique within a barcode and day, so a block of 2**16 ids has at most that many entries.
 _ID_BLOCK_BITS = 16
 
+# The value of canal for a branch that sells at wholesale prices.
+WHOLESALE = "MAYORISTA"
+
+
+def list_price() -> Column:
+    """The price at which a branch sells, by its ``canal``."""
+    return F.when(F.col("canal") == WHOLESALE, F.col("precio_mayorista")).otherwise(F.col("precio_minorista"))
+
 
 def price_history(prices: DataFrame) -> DataFrame:
     """Every entry's id, day, barcode and amounts."""
@@ -67,8 +76,8 @@ def price_changes(prices: DataFrame, period: Period) -> DataFrame:
 
 def prices_in_force(data: RetailData, period: Period) -> DataFrame:
     """For each active barcode and ``fecha``, all entries of its latest day strictly before."""
-    active = price_history(data.prices).join(active_items(data.items).select("barras").distinct(), "barras")
-    carried = carry_forward(active, ["barras"], PRICE_DAY, period, "fecha")
+    active = active_items(data.items).select("barras").distinct()
+    carried = carry_forward(price_history(data.prices), active, PRICE_DAY, period, "fecha")
     return carried.select("barras", "fecha", PRICE_ID, PRICE_DAY, *AMOUNTS)
 
 
@@ -93,6 +102,12 @@ def with_cost_before(costs: DataFrame) -> DataFrame:
     return costs.withColumns({"old_cost": F.lag("costo").over(by_day), "previous_day": F.lag(PRICE_DAY).over(by_day)})
 
 
+def item_prices(data: RetailData) -> DataFrame:
+    """Each item's closing entries, under its pricing barcode: the amounts hold from ``fecha`` until its next row."""
+    priced = daily_prices(data.prices).join(pricing_barcodes(data.items), "barras")
+    return priced.select("codigo", F.col(PRICE_DAY).alias("fecha"), *AMOUNTS)
+
+
 def item_costs(data: RetailData, until: date | None = None, report_day: Column | None = None) -> DataFrame:
     """Each item's replacement cost over time: ``unit_cost`` holds from ``fecha`` until its next row.
 
@@ -113,6 +128,11 @@ def item_costs_during(data: RetailData, period: Period) -> DataFrame:
     return item_costs(data, period.last, F.greatest(PRICE_DAY, F.lit(period.first)))
 
 
+def item_cost_spans(data: RetailData, period: Period) -> DataFrame:
+    """The spans of a period over which each item's ``unit_cost`` held."""
+    return to_spans(item_costs_during(data, period), ["codigo"], "fecha", period).drop("fecha")
+
+
 def item_costs_on(data: RetailData, day: date) -> DataFrame:
     """The ``unit_cost`` of each item that has one on ``day``."""
     return item_costs(data, day, F.lit(day)).drop("fecha")

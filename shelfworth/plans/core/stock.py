@@ -32,8 +32,8 @@ def branch_stock(stock: DataFrame, branch: str) -> DataFrame:
 
 def stock_carried_forward(data: RetailData, branch: str, period: Period) -> DataFrame:
     """For each active item and ``fecha``, all the branch's snapshots of its latest day strictly before."""
-    active = branch_stock(data.stock, branch).join(active_items(data.items).select("codigo").distinct(), "codigo")
-    carried = carry_forward(active, ["codigo"], "fecha_stock", period, "fecha")
+    active = active_items(data.items).select("codigo").distinct()
+    carried = carry_forward(branch_stock(data.stock, branch), active, "fecha_stock", period, "fecha")
     return carried.select("codigo", "fecha", "fecha_stock", "existencia")
 
 
