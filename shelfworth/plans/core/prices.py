@@ -34,6 +34,12 @@ def list_price() -> Column:
     return F.when(F.col("canal") == WHOLESALE, F.col("precio_mayorista")).otherwise(F.col("precio_minorista"))
 
 
+def has_plausible_markup() -> Column:
+    """Whether the retail price is from half to four times a positive cost; anything else is a keying error."""
+    cost, price = F.col("costo"), F.col("precio_minorista")
+    return (cost > 0) & (price * 2 >= cost) & (price <= cost * 4)
+
+
 def price_history(prices: DataFrame) -> DataFrame:
     """Every entry's id, day, barcode and amounts."""
     return prices.select(PRICE_ID, PRICE_DAY, "barras", *AMOUNTS)

@@ -49,14 +49,20 @@ class DayCase(IntEnum):
     QUIET = 4
 
 
-def position_spans(data: RetailData, period: Period, case: DayCase | None = None) -> DataFrame:
+def position_spans(
+    data: RetailData, period: Period, case: DayCase | None = None, codes: DataFrame | None = None
+) -> DataFrame:
     """The position of every branch in ``data``, as distinct spans with their ``day_case`` and ``copies``.
 
     Spans of one branch-item either cover the same days or none in common. ``case`` keeps only the
-    days of that case.
+    days of that case, and ``codes`` only the items that it lists in ``codigo``.
     """
-    barcodes = active_barcodes(data.items).where(F.col("barras").isNotNull())
-    stock, prices = _stock_spans(data, period), _item_price_spans(data.prices, barcodes, period)
+    barcodes = _only(active_barcodes(data.items).where(F.col("barras").isNotNull()), codes)
+    history = known_by(data.prices, period.last)
+    if codes is not None:
+        # The rebalance lets Spark split the join of a barcode with very many entries.
+        history = history.join(barcodes.select("barras").distinct(), "barras", "left_semi").hint("rebalance")
+    stock, prices = _stock_spans(data, period, codes), _item_price_spans(history, barcodes, period)
     if case is not None:
         stock = stock.where(F.col("moved") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.MOVED)))
         prices = prices.where(F.col("repriced") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.REPRICED)))
@@ -110,7 +116,12 @@ def _day_case() -> Column:
     )
 
 
-def _stock_spans(data: RetailData, period: Period) -> DataFrame:
+def _only(summed: DataFrame, codes: DataFrame | None) -> DataFrame:
+    """The rows of the listed items. Spark moves the test ahead of the summing if the list is small."""
+    return summed if codes is None else summed.join(codes, "codigo", "left_semi")
+
+
+def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> DataFrame:
     """Per branch-item and distinct stock figure, the spans on which that figure applies."""
     snapshots = data.stock.where(F.col("fecha_stock") <= F.lit(period.last))
     lines = data.movements.where(period.covers("fecha")).select(
@@ -136,7 +147,7 @@ def _stock_spans(data: RetailData, period: Period) -> DataFrame:
     by_day = Window.partitionBy(*BRANCH_ITEM).orderBy("fecha")
     # A count on a day without movement only shows from the next day on.
     last_carried_day = F.when(F.col("has_line"), F.date_sub("fecha", 1)).otherwise(F.col("fecha"))
-    timeline = event_days.withColumns(
+    timeline = _only(event_days, codes).withColumns(
         {
             "fecha_stock": F.max("fecha_stock").over(by_day),
             "carried_until": F.coalesce(F.lead(last_carried_day).over(by_day), F.lit(period.last)),
@@ -144,14 +155,13 @@ def _stock_spans(data: RetailData, period: Period) -> DataFrame:
     )
 
     figures = snapshots.select(*BRANCH_ITEM, "fecha_stock", units_on_hand().alias("total_unidades"))
-    stocked = timeline.join(count_copies(figures, "stock_rows"), [*BRANCH_ITEM, "fecha_stock"])
+    stocked = timeline.join(_only(count_copies(figures, "stock_rows"), codes), [*BRANCH_ITEM, "fecha_stock"])
     spans = _event_and_aftermath(stocked, "moved", F.col("has_line") & (F.col("fecha_stock") == F.col("fecha")))
     return spans.select(*BRANCH_ITEM, *SPAN, "moved", "net_units", "total_unidades", "stock_rows")
 
 
-def _barcode_price_spans(prices: DataFrame, period: Period) -> DataFrame:
+def _barcode_price_spans(history: DataFrame, period: Period) -> DataFrame:
     """Per barcode and distinct set of amounts, the spans on which those amounts apply."""
-    history = known_by(prices, period.last)
     event_days = (
         dated_entries(history)
         .groupBy("barras", F.greatest(PRICE_DAY, F.lit(period.eve)).alias("fecha"))
@@ -176,14 +186,14 @@ def _barcode_price_spans(prices: DataFrame, period: Period) -> DataFrame:
     return _event_and_aftermath(priced, "repriced", closes_day).drop(PRICE_DAY, PRICE_ID, "closing_id")
 
 
-def _item_price_spans(prices: DataFrame, barcodes: DataFrame, period: Period) -> DataFrame:
+def _item_price_spans(history: DataFrame, barcodes: DataFrame, period: Period) -> DataFrame:
     """Price spans per active item and barcode.
 
     The barcodes of one item change on different days. For the few items that have several, spans
     are cut into single days, which lines them up with each other.
     """
     per_item = barcodes.groupBy("codigo").agg((F.count("*") > 1).alias("day_by_day"))
-    spans = _barcode_price_spans(prices, period).join(barcodes.join(per_item, "codigo"), "barras")
+    spans = _barcode_price_spans(history, period).join(barcodes.join(per_item, "codigo"), "barras")
     return (
         spans.withColumn("day", F.explode_outer(F.when(F.col("day_by_day"), F.sequence(*SPAN))))
         .withColumns({bound: F.coalesce("day", bound) for bound in SPAN})

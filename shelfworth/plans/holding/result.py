@@ -51,9 +51,9 @@ ROW_ORDER = [
 ]
 
 
-def holding_rows(data: RetailData, period: Period) -> DataFrame:
-    """The rows of the holding table for a period and every branch in ``data``."""
-    return table_rows(with_results(position_spans(data, period)))
+def holding_rows(data: RetailData, period: Period, codes: DataFrame | None = None) -> DataFrame:
+    """The rows of the holding table for a period and every branch in ``data``; ``codes`` limits the items."""
+    return table_rows(with_results(position_spans(data, period, codes=codes)))
 
 
 def holding_rows_of(positions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Narrowing the inputs of a holding run to some branches or some items."""
+"""Narrowing the inputs of a holding run to the branches and items that it concerns."""
 
 from __future__ import annotations
 
@@ -35,32 +35,12 @@ def for_chain(data: RetailData) -> RetailData:
     )
 
 
-def for_items(data: RetailData, codes: DataFrame) -> RetailData:
-    """Just the inputs that decide the holding rows of the items in ``codes``.
-
-    Items that share a barcode with them keep their movements, which matter, but lose their stock
-    and so yield no rows of their own.
-    """
-    barcodes = _barcodes_of(data.items, codes).distinct()
-    items = data.items.join(barcodes, "barras", "left_semi")
-    movers = items.select(F.col("codigo").alias("codigo_articulo")).distinct()
-    return data.replace(
-        items=items,
-        movements=data.movements.join(movers, "codigo_articulo", "left_semi"),
-        prices=data.prices.join(barcodes, "barras", "left_semi"),
-        stock=data.stock.join(codes, "codigo", "left_semi"),
-    )
-
-
 def items_affected_by(arrivals: RetailData, period: Period) -> DataFrame:
     """The items whose holding rows in ``period`` may change with newly arrived movements, prices and stock."""
+    active = active_items(arrivals.items)
     moved = arrivals.movements.where(period.covers("fecha")).select(item_code()).distinct()
     repriced = known_by(arrivals.prices, period.last).select("barras")
-    barcodes = _barcodes_of(arrivals.items, moved).union(repriced).distinct()
-    under_barcodes = active_items(arrivals.items).join(barcodes, "barras", "left_semi").select("codigo")
+    # A movement also matters to the other items under the same barcode.
+    barcodes = active.join(moved, "codigo", "left_semi").select("barras").union(repriced).distinct()
     counted = arrivals.stock.where(F.col("fecha_stock") <= F.lit(period.last)).select("codigo")
-    return under_barcodes.union(counted).distinct()
-
-
-def _barcodes_of(items: DataFrame, codes: DataFrame) -> DataFrame:
-    return active_items(items).join(codes, "codigo", "left_semi").select("barras")
+    return active.join(barcodes, "barras", "left_semi").select("codigo").union(counted).distinct()

@@ -1 +1 @@
-SELECT * EXCLUDE (day_case) FROM (${branch_rows})
+SELECT * FROM (${holding_result})

@@ -10,7 +10,7 @@ from shelfworth.functions.days import week_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.movements import item_code, regular_lines, units_sold_by
-from shelfworth.plans.core.prices import item_prices
+from shelfworth.plans.core.prices import has_plausible_markup, item_prices
 from shelfworth.sources.dataset import RetailData
 
 # With less variation of the log markup than this, a slope would only fit rounding of shelf prices.
@@ -20,16 +20,16 @@ MIN_MARKUP_VARIATION = 0.001
 def markup_elasticity(data: RetailData) -> DataFrame:
     """Per section, the slope of log weekly units on log markup, with an intercept for each item.
 
-    A week is priced as on its Thursday. Markups below a half or above four are keying errors and
-    their weeks are left out. The fit needs only each item's variance and covariance.
+    A week is priced as on its Thursday. Weeks with an implausible markup are left out. The fit
+    needs only each item's variance and covariance.
     """
     thursday = F.date_add(week_start("fecha"), 3).alias("fecha")
     weeks = units_sold_by(regular_lines(data.movements), item_code(), thursday)
-    cost, price = F.col("costo"), F.col("precio_minorista")
-    log_markup, log_units, count = F.log(ratio(price, cost)), F.log("units_sold"), F.count("*")
+    log_markup, log_units = F.log(ratio(F.col("precio_minorista"), F.col("costo"))), F.log("units_sold")
+    count = F.count("*")
     per_item = (
         asof_join(weeks, item_prices(data).drop("precio_mayorista"), ["codigo"], "fecha")
-        .where((cost > 0) & (price * 2 >= cost) & (price <= cost * 4))
+        .where(has_plausible_markup())
         .groupBy("codigo")
         .agg(
             count.alias("weeks"),

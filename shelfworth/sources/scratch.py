@@ -50,12 +50,13 @@ def new_database(spark: SparkSession) -> str:
     return name
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy, which cuts their lineage.
 
-    The copy goes into ``folder`` if one is given, else into the shared folder.
+    The copy goes into ``folder``, by default the shared folder, and is read by the session
+    ``spark``, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
