@@ -103,7 +103,8 @@ def shared_barcode_moves(data: RetailData, period: Period) -> DataFrame:
     A repricing on such a day belongs to the items that moved; the others get no row that day.
     """
     shared = shared_barcodes(active_barcodes(data.items).select("codigo", "barras"))
-    return moved_days(data.movements, period).join(shared, "codigo").select("sucursal", "barras", "fecha").distinct()
+    moves = _only(moved_days(data.movements, period), shared)
+    return moves.join(shared, "codigo").select("sucursal", "barras", "fecha").distinct()
 
 
 def _day_case() -> Column:

@@ -22,6 +22,9 @@ _PARTITION_OVERWRITE = {
     "hive.exec.dynamic.partition.mode": "nonstrict",
 }
 
+# Creating a file costs more than filling a small one, so even a light write should use every core.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,7 +88,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions for which there are ``rows``."""
-        with session_settings(rows.sparkSession, _PARTITION_OVERWRITE):
+        with session_settings(rows.sparkSession, _PARTITION_OVERWRITE | _SPREAD_SMALL_WRITES):
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -108,21 +111,23 @@ class Table:
             self.replace_partitions(rows)
             return
         content = stored.join(groups, groups.columns, "left_anti").unionByName(rows.select(*self.layout.columns))
+        # A marker for every touched partition lets the pending table name those that end up empty.
+        markers = groups.select(*self.layout.partition_by, F.lit(True).alias("is_marker")).distinct()
+        pending = content.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         with working_folder(self.spark) as folder:
-            content.write.saveAsTable(self._pending_name, format="parquet", path=f"{folder}/pending")
-            for partition in touched - self._partitions_of(self._pending_rows()):
-                self._empty_partition(partition)
+            pending.write.saveAsTable(self._pending_name, format="parquet", path=f"{folder}/pending")
             self._publish_pending()
 
     @property
     def _pending_name(self) -> str:
         return f"{self.name}__pending"
 
-    def _pending_rows(self) -> DataFrame:
-        return Table(self.spark, self._pending_name, self.layout).read()
-
     def _publish_pending(self) -> None:
-        self.replace_partitions(self._pending_rows())
+        pending = self.spark.table(self._pending_name)
+        partitions = pending.groupBy(*self.layout.partition_by).agg(F.bool_and("is_marker").alias("is_empty"))
+        for partition in self._partitions_of(partitions.where("is_empty")):
+            self._empty_partition(partition)
+        self.replace_partitions(pending.where(~F.col("is_marker")))
         # The pending table is external: dropping it removes its name and leaves its files.
         self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._pending_name})
 

@@ -1,6 +1,7 @@
 """Tables that are kept current from feeds of movements, prices and stock.
 
-Feeds redeliver rows and send some weeks late, so no stream has a watermark: the tables end up the
-same in any order and batching of arrival. Every batch can be applied twice without harm, which
-makes a restart from the checkpoint exactly-once.
+Feeds redeliver rows and send some weeks late, and no row may be dropped for that. Since a state
+store could then never be trimmed, what a stream remembers lies in partitioned tables instead, of
+which a batch reads only the part that its days concern. Every batch can be applied twice without
+harm, which makes a restart from the checkpoint exactly-once.
 """

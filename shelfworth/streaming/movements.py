@@ -1,4 +1,4 @@
-"""Streams on the movement feed."""
+"""Streams on the movement feed. A redelivered line has the day of its original, so only that week is searched."""
 
 from __future__ import annotations
 
@@ -7,66 +7,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworth.functions.amounts import MONEY
-from shelfworth.functions.days import week_start
 from shelfworth.plans.core.movements import attributed, item_code, signed_units
 from shelfworth.plans.core.prices import item_costs, with_unit_cost
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Layout, Table
-from shelfworth.streaming.feeds import Batch, StreamRun, first_deliveries
+from shelfworth.streaming.feeds import Batch, StreamRun
+from shelfworth.streaming.log import BatchLog, business_week
 
-_LINE_PLACE = {"sucursal": "string", "codigo_articulo": "bigint", "fecha": "date"}
+_PLACE = {"sucursal": "string", "codigo_articulo": "bigint", "fecha": "date"}
+
+LINES = {"id_movimiento": "bigint", **_PLACE, "units": "bigint", "week_start": "date"}
+VALUED_LINES = {**LINES, "unit_cost": "decimal(12,2)", "movement_value": "decimal(38,2)"}
 
 DAILY_TOTALS = Layout(
-    {**_LINE_PLACE, "movements": "bigint", "unreadable": "bigint", "net_units": "bigint", "week_start": "date"},
+    {**_PLACE, "movements": "bigint", "unreadable": "bigint", "net_units": "bigint", "week_start": "date"},
     partition_by=["week_start"],
 )
 
-VALUED_JOURNAL = Layout(
-    {
-        "id_movimiento": "bigint",
-        **_LINE_PLACE,
-        "units": "bigint",
-        "unit_cost": "decimal(12,2)",
-        "movement_value": "decimal(38,2)",
-        "batch": "bigint",
-    },
-    partition_by=["batch"],
-)
+
+def as_lines(movements: DataFrame) -> DataFrame:
+    """Raw movements in the columns of ``LINES``."""
+    return movements.select("id_movimiento", *_PLACE, signed_units().alias("units"), business_week())
 
 
 def keep_daily_totals(movements: DataFrame, totals_table: str, run: StreamRun) -> StreamingQuery:
-    """Keep lines, unreadable lines and net units per branch, item and day. A batch rewrites the weeks it touches."""
+    """Keep lines, unreadable lines and net units per branch, item and day.
+
+    Each line is logged once in ``<totals_table>_lines``, and the totals that got a new one are upserted.
+    """
     table = Table.open(movements.sparkSession, totals_table, DAILY_TOTALS)
-    totals = (
-        first_deliveries(attributed(movements), *_LINE_PLACE, signed_units().alias("units"))
-        .groupBy(*_LINE_PLACE)
-        .agg(
-            F.count("*").alias("movements"),
-            F.count_if(F.col("units").isNull()).alias("unreadable"),
-            F.sum("units").alias("net_units"),
+    log = BatchLog.open(movements.sparkSession, f"{totals_table}_lines", LINES)
+
+    def apply(batch: Batch) -> None:
+        weeks = log.sections_of(batch)
+        log.append(batch, log.unseen(batch, weeks, "id_movimiento"))
+        totals = (
+            log.read(weeks)
+            .groupBy(*_PLACE, "week_start")
+            .agg(
+                F.count("*").alias("movements"),
+                F.count_if(F.col("units").isNull()).alias("unreadable"),
+                F.sum("units").alias("net_units"),
+                F.bool_or(F.col("batch") == batch.number).alias("changed"),
+            )
         )
-        .withColumn("week_start", week_start("fecha"))
-    )
-    return run.start(totals, lambda batch: table.upsert(batch.rows, list(_LINE_PLACE)))
+        table.upsert(materialize(totals.where("changed"), batch.folder), list(_PLACE))
 
+    return run.start(as_lines(attributed(movements)), apply)
 
-def keep_valued_journal(movements: DataFrame, data: RetailData, journal_table: str, run: StreamRun) -> StreamingQuery:
-    """Append each line once to a journal, valued at its item's cost on its day.
 
-    Costs are those in ``data`` when the stream starts. Every batch is a partition of its own, so
-    a repeated batch replaces itself.
-    """
-    table = Table.open(data.spark, journal_table, VALUED_JOURNAL)
+def keep_valued_journal(movements: DataFrame, data: RetailData, journal_table: str, run: StreamRun) -> StreamingQuery:
+    """Append each line once to a journal, valued at its item's cost on its day as ``data`` has it at the start."""
+    journal = BatchLog.open(data.spark, journal_table, VALUED_LINES)
     costs = materialize(item_costs(data))
 
-    def append(batch: Batch) -> None:
+    def apply(batch: Batch) -> None:
+        items = batch.rows.select(item_code()).distinct()
         item_days = batch.rows.select(item_code(), "fecha").distinct()
-        day_costs = with_unit_cost(item_days, costs.join(item_days, "codigo", "left_semi"))
-        valued = batch.rows.join(
+        day_costs = with_unit_cost(item_days, costs.join(items, "codigo", "left_semi"))
+        valued = journal.unseen(batch, journal.sections_of(batch), "id_movimiento").join(
             day_costs.withColumnRenamed("codigo", "codigo_articulo"), ["codigo_articulo", "fecha"], "left"
         )
-        value = (F.col("units") * F.col("unit_cost")).cast(MONEY)
-        table.replace_partitions(valued.withColumns({"movement_value": value, "batch": F.lit(batch.number)}))
+        journal.append(batch, valued.withColumn("movement_value", (F.col("units") * F.col("unit_cost")).cast(MONEY)))
 
-    return run.start(first_deliveries(movements, *_LINE_PLACE, signed_units().alias("units")), append)
+    return run.start(as_lines(movements), apply)

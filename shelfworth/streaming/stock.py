@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworth.functions.amounts import total
-from shelfworth.functions.days import week_start
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
-from shelfworth.plans.core.movements import attributed, item_code, signed_units
+from shelfworth.plans.core.movements import attributed, item_code
 from shelfworth.plans.core.stock import stock_on
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Layout, Table
-from shelfworth.streaming.feeds import Batch, StreamRun, bucket_of, first_deliveries
+from shelfworth.streaming.feeds import Batch, StreamRun, bucket_of
+from shelfworth.streaming.log import BatchLog, business_week
+from shelfworth.streaming.movements import LINES, as_lines
 
 _BRANCH_ITEM = {"sucursal": "string", "codigo": "bigint"}
 
@@ -30,7 +31,7 @@ BALANCES = Layout(
     partition_by=["bucket"],
 )
 
-BALANCE_STEPS = Layout({**_BRANCH_ITEM, "fecha": "date", "units": "bigint", "batch": "bigint"}, partition_by=["batch"])
+SIGHTINGS = {**_BRANCH_ITEM, "fecha": "date", "moved": "boolean", "delay_days": "int", "week_start": "date"}
 
 OPEN_CASES = Layout(
     {**_BRANCH_ITEM, "fecha": "date", "status": "string", "delay_days": "int", "week_start": "date"},
@@ -44,40 +45,22 @@ def keep_balances(
     """Keep each branch-item's book stock, and the first day on which it closed below zero.
 
     Balances open with the ``stock`` on the period's eve. A late line shifts every closing from its
-    day on, so daily sums are kept in ``<balance_table>_steps`` and those days are gone through
-    again; older ones are not read. A balance remembers its last batch and never takes it twice.
+    day on, so lines are logged in ``<balance_table>_lines`` and those days are gone through again;
+    older weeks are not read.
     """
-    balances = Table.open(stock.sparkSession, balance_table, BALANCES)
-    steps = Table.open(stock.sparkSession, f"{balance_table}_steps", BALANCE_STEPS)
+    table = Table.open(stock.sparkSession, balance_table, BALANCES)
+    log = BatchLog.open(stock.sparkSession, f"{balance_table}_lines", LINES)
     opening = materialize(stock_on(stock, period.eve))
 
     def apply(batch: Batch) -> None:
-        daily = batch.rows.groupBy(*BRANCH_ITEM_DAY).agg(total("units").alias("units"))
-        steps.replace_partitions(daily.withColumn("batch", F.lit(batch.number)))
-        arrived = (
-            steps.read()
-            .where(F.col("batch") == batch.number)
-            .groupBy(*BRANCH_ITEM)
-            .agg(F.sum("units").alias("added"), F.min("fecha").alias("since"), F.max("fecha").alias("until"))
-        )
-        shifted = (
-            arrived.join(balances.read(), BRANCH_ITEM, "left")
-            .where(~F.col("batch").eqNullSafe(batch.number))
-            .join(opening, BRANCH_ITEM, "left")
-            .withColumns(
-                {
-                    "last_day": F.greatest("last_day", "until"),
-                    "balance": F.coalesce("balance", "stock_units", F.lit(0)) + F.col("added"),
-                    "batch": F.lit(batch.number),
-                    "bucket": bucket_of(BRANCH_ITEM, buckets),
-                }
-            )
-        )
-        updated = _with_first_negative_day(materialize(shifted, batch.folder), steps.read())
-        balances.upsert(materialize(updated, batch.folder), BRANCH_ITEM)
+        weeks = log.sections_of(batch)
+        log.append(batch, log.unseen(batch, weeks, "id_movimiento"))
+        recent = log.read().where(F.col("week_start") >= F.lit(min(weeks, default=None)))
+        balances = _shifted_balances(recent, table.read(), opening, batch.number)
+        balances = balances.withColumns({"batch": F.lit(batch.number), "bucket": bucket_of(BRANCH_ITEM, buckets)})
+        table.upsert(materialize(balances, batch.folder), BRANCH_ITEM)
 
-    lines = attributed(movements).where(period.covers("fecha"))
-    return run.start(first_deliveries(lines, "sucursal", item_code(), "fecha", signed_units().alias("units")), apply)
+    return run.start(as_lines(attributed(movements).where(period.covers("fecha"))), apply)
 
 
 def keep_overdue_stock(
@@ -85,43 +68,61 @@ def keep_overdue_stock(
 ) -> StreamingQuery:
     """Keep a case for each item-day that moved and whose stock snapshot is 'missing' or came 'late'.
 
-    Both feeds update one small state per item-day, so it doesn't matter which arrives first.
+    What either feed says about an item-day is logged in ``<cases_table>_sightings``, so it doesn't
+    matter which of them arrives first.
     """
     table = Table.open(movements.sparkSession, cases_table, OPEN_CASES)
+    log = BatchLog.open(movements.sparkSession, f"{cases_table}_sightings", SIGHTINGS)
+    item_day = [*BRANCH_ITEM_DAY, "week_start"]
+    facts = [F.bool_or("moved").alias("moved"), F.min("delay_days").alias("delay_days")]
+    status = F.when(F.col("delay_days").isNull(), "missing").when(F.col("delay_days") > allowed_delay_days, "late")
+
+    def apply(batch: Batch) -> None:
+        log.append(batch, batch.rows.groupBy(*item_day).agg(*facts))
+        changed = F.bool_or(F.col("batch") == batch.number).alias("changed")
+        known = log.read(log.sections_of(batch)).groupBy(*item_day).agg(*facts, changed)
+        judged = materialize(known.where("changed AND moved").withColumn("status", status), batch.folder)
+        table.replace_groups(judged.select(*item_day), judged.where("status IS NOT NULL"))
+
     moves = attributed(movements).select("sucursal", item_code(), "fecha", F.lit(True).alias("moved"))
     delay = F.datediff(F.to_date("fecha_carga"), "fecha_stock")
     counts = stock.select(*BRANCH_ITEM, F.col("fecha_stock").alias("fecha"), delay.alias("delay_days"))
-    status = F.when(F.col("delay_days").isNull(), "missing").when(F.col("delay_days") > allowed_delay_days, "late")
-    item_days = (
-        moves.unionByName(counts, allowMissingColumns=True)
-        .groupBy(*BRANCH_ITEM_DAY)
-        .agg(F.bool_or("moved").alias("moved"), F.min("delay_days").alias("delay_days"))
-        .where("moved")
-        .withColumns({"status": status, "week_start": week_start("fecha")})
-    )
+    return run.start(moves.unionByName(counts, allowMissingColumns=True).select("*", business_week()), apply)
 
-    def apply(batch: Batch) -> None:
-        table.replace_groups(batch.rows.select(*BRANCH_ITEM_DAY, "week_start"), batch.rows.where("status IS NOT NULL"))
-
-    return run.start(item_days, apply)
-
-
-def _with_first_negative_day(shifted: DataFrame, steps: DataFrame) -> DataFrame:
-    """Work back from each new ``balance`` to the closings from ``since`` on; an earlier negative day stands."""
-    earliest = shifted.agg(F.min("since")).first()[0]
-    later_days = Window.partitionBy(*BRANCH_ITEM).orderBy(F.desc("fecha")).rowsBetween(Window.unboundedPreceding, -1)
-    negative = (
-        steps.where(F.col("fecha") >= F.lit(earliest))
-        .join(shifted.select(*BRANCH_ITEM, "since", "balance"), BRANCH_ITEM)
-        .where(F.col("fecha") >= F.col("since"))
-        .groupBy(*BRANCH_ITEM_DAY, "balance")
-        .agg(F.sum("units").alias("units"))
-        .withColumn("closing", F.col("balance") - F.coalesce(F.sum("units").over(later_days), F.lit(0)))
-        .where("closing < 0")
-        .groupBy(*BRANCH_ITEM)
-        .agg(F.min("fecha").alias("negative_since"))
+
+def _shifted_balances(lines: DataFrame, stored: DataFrame, opening: DataFrame, batch_number: int) -> DataFrame:
+    """The balances that a batch changes; one that has taken this batch already is left alone.
+
+    A day's closing is the new balance less all that came later. Closings before the first day
+    with a new line, ``since``, haven't moved, so a negative day among them stands.
+    """
+    is_new = F.col("batch") == batch_number
+    backwards = Window.partitionBy(*BRANCH_ITEM).orderBy(F.desc("fecha"))
+    all_days = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = lines.groupBy("sucursal", item_code(), "fecha").agg(
+        total("units").alias("units"),
+        total(F.when(is_new, F.col("units"))).alias("added"),
+        F.bool_or(is_new).alias("has_new_line"),
     )
+    tails = days.withColumns(
+        {
+            "since": F.min(F.when(F.col("has_new_line"), F.col("fecha"))).over(all_days),
+            "added": F.sum("added").over(all_days),
+            "later_units": F.sum("units").over(backwards) - F.col("units"),
+        }
+    ).where("fecha >= since")
+
+    balance = F.coalesce("balance", "stock_units", F.lit(0)) + F.col("added")
     standing = F.when(F.col("first_negative_day") < F.col("since"), F.col("first_negative_day"))
-    return shifted.join(negative, BRANCH_ITEM, "left").withColumn(
-        "first_negative_day", F.coalesce(standing, "negative_since")
+    negative = F.when(balance < F.col("later_units"), F.col("fecha"))
+    return (
+        tails.join(stored, BRANCH_ITEM, "left")
+        .where(~F.col("batch").eqNullSafe(batch_number))
+        .join(opening, BRANCH_ITEM, "left")
+        .groupBy(*BRANCH_ITEM)
+        .agg(
+            F.max("fecha").alias("last_day"),
+            F.max(balance).alias("balance"),
+            F.min(F.coalesce(standing, negative)).alias("first_negative_day"),
+        )
     )
