@@ -24,7 +24,7 @@ def stream_movement_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     table, run = _fresh_start(spark, "valued_journal")
     data = RetailData.from_folder(spark, data_dir)
     movements.keep_valued_journal(_feed(spark, data_dir, MOVEMENTS), data, table, run).awaitTermination()
-    return spark.table(table).drop("batch")
+    return spark.table(table).drop("week_start", "batch")
 
 
 def stream_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
