@@ -32,6 +32,11 @@ def to_spans(changes: DataFrame, keys: Sequence[str], day: str, period: Period,
     return changes.withColumns(bounds).where(F.col("first_day") <= F.col("last_day"))
 
 
+def as_spans(daily: DataFrame, day: str) -> DataFrame:
+    """Each row as a span of its one ``day``."""
+    return daily.withColumns({bound: F.col(day) for bound in SPAN})
+
+
 def span_days() -> Column:
     """The number of days in the span."""
     return F.datediff("last_day", "first_day") + 1

@@ -15,11 +15,12 @@ from shelfworth.functions.amounts import total
 from shelfworth.functions.text import read_integer
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items
-from shelfworth.plans.core.keys import BRANCH_ITEM_DAY
 
 # Values of tipo_movimiento.
 SALE = "VENTA"
 PURCHASE = "COMPRA"
+WASTE = "MERMA"
+ADJUSTMENT = "AJUSTE"
 TRANSFER_OUT = "ENVIO"
 TRANSFER_IN = "RECEPCION"
 
@@ -34,7 +35,9 @@ def quantity() -> Column:
 
 def sign() -> Column:
     """A line's effect on stock per unit, null if it can't be read."""
-    return read_integer(F.col("multiplicador_stock"))
+    text = F.col("multiplicador_stock")
+    # Nearly every line has one of the two plain signs, which spares it the pattern match.
+    return F.when(text == "-1", -1).when(text == "1", 1).otherwise(read_integer(text))
 
 
 def signed_units() -> Column:

@@ -80,10 +80,11 @@ def price_changes(prices: DataFrame, period: Period) -> DataFrame:
     return closing_entries(with_previous_cost(known_by(prices, period.last)).where(period.covers(PRICE_DAY)))
 
 
-def prices_in_force(data: RetailData, period: Period) -> DataFrame:
-    """For each active barcode and ``fecha``, all entries of its latest day strictly before."""
+def prices_in_force(data: RetailData, period: Period, closing_only: bool = False) -> DataFrame:
+    """For each active barcode and ``fecha``, the entries of its latest day strictly before: all, or the closing one."""
     active = active_items(data.items).select("barras").distinct()
-    carried = carry_forward(price_history(data.prices), active, PRICE_DAY, period, "fecha")
+    history = daily_prices(data.prices) if closing_only else price_history(data.prices)
+    carried = carry_forward(history, active, PRICE_DAY, period, "fecha")
     return carried.select("barras", "fecha", PRICE_ID, PRICE_DAY, *AMOUNTS)
 
 
@@ -114,6 +115,11 @@ def item_prices(data: RetailData) -> DataFrame:
     return priced.select("codigo", F.col(PRICE_DAY).alias("fecha"), *AMOUNTS)
 
 
+def plausible_item_prices(data: RetailData, until: date) -> DataFrame:
+    """``item_prices`` up to a day, as if the entries with an implausible markup had never been made."""
+    return item_prices(data.replace(prices=known_by(data.prices, until).where(has_plausible_markup())))
+
+
 def item_costs(data: RetailData, until: date | None = None, report_day: Column | None = None) -> DataFrame:
     """Each item's replacement cost over time: ``unit_cost`` holds from ``fecha`` until its next row.
 

@@ -1,0 +1,6 @@
+-- Each item's closing entries among those whose retail price is from half to four times a positive cost.
+SELECT codigo, fecha_vigencia_desde AS fecha, costo, precio_minorista, precio_mayorista
+FROM (${pricing_barcodes})
+JOIN costos USING (barras)
+WHERE fecha_vigencia_desde IS NOT NULL AND costo > 0 AND precio_minorista * 2 >= costo AND precio_minorista <= costo * 4
+QUALIFY id_costo_unificado = max(id_costo_unificado) OVER (PARTITION BY codigo, fecha_vigencia_desde)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY, money_total, ratio, total
-from shelfworth.functions.days import month_start, month_starts
+from shelfworth.functions.days import month_starts
 from shelfworth.operators.running import with_running_total
 from shelfworth.operators.spans import SPAN
 from shelfworth.period import Period
@@ -121,6 +121,12 @@ def net_of_inflation(spans: DataFrame, items: DataFrame, daily_rate: Decimal) ->
     )
 
 
+def item_day_results(spans: DataFrame) -> DataFrame:
+    """The branch-item-days whose results don't add up to zero, with that sum as ``amount``."""
+    earning_days = result_days(_earning(spans)).where(F.col("result") != 0)
+    return earning_days.groupBy(*BRANCH_ITEM, "fecha_stock").agg(F.sum("result").alias("amount")).where("amount != 0")
+
+
 def audit_sample(spans: DataFrame, draws: int = 500) -> DataFrame:
     """A systematic monetary-unit sample of item-days: the larger the result, the likelier the draw.
 
@@ -128,8 +134,7 @@ def audit_sample(spans: DataFrame, draws: int = 500) -> DataFrame:
     middle of each part is drawn. The arithmetic is exact, so the sample can be reproduced.
     """
     item_day = ["sucursal", "fecha_stock", "codigo"]
-    amounts = result_days(_earning(spans)).where(F.col("result") != 0).groupBy(*item_day)
-    sized = amounts.agg(F.sum("result").alias("amount")).where("amount != 0").withColumn("size", F.abs("amount"))
+    sized = item_day_results(spans).withColumn("size", F.abs("amount"))
     end, whole = F.col("running_total"), F.col("group_total")
 
     def draws_up_to(point: Column) -> Column:

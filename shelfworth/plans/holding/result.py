@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY
 from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lots
-from shelfworth.operators.neighbours import with_neighbour
 from shelfworth.operators.spans import SPAN, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
@@ -68,17 +67,29 @@ def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) ->
     A day's last row is followed by the first row of the same span on the next day, or by that of
     the next span once the span ends. Of a row's copies only one meets a different row, so the
     results belong to a single copy, in lot 0.
+
+    Rows are first ordered within their days. Only each day's last row then meets the item's other
+    days, so the calendar bounds that window; the rest pass through it in lanes of their own.
     """
-    costs = F.struct("first_day", "costo_unitario", "costo_anterior")
-    lot_keys = [*keys, "lot"]
-    same_days = Window.partitionBy(*lot_keys, "first_day").orderBy(*ROW_ORDER)
-    lots = split_into_lots(spans).withColumn("opener", F.first(costs).over(same_days))
-    linked = with_neighbour(lots, "follower", costs, side="next", keys=lot_keys, blocks=["first_day"], order=ROW_ORDER)
+    cost, step = F.col("costo_unitario"), F.col("costo_unitario") - F.col("costo_anterior")
+    same_days = Window.partitionBy(*keys, "lot", "first_day").orderBy(*ROW_ORDER)
+    is_last = F.lead("copies").over(same_days).isNull()
+
+    def first(value: Column) -> Column:
+        return F.first(value).over(same_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def after(value: Column) -> Column:
+        return F.when(is_last, first(value)).otherwise(F.lead(value).over(same_days))
 
-    follower = F.col("follower")
-    follower_in_span = F.when(follower["first_day"] == F.col("first_day"), follower).otherwise(F.col("opener"))
-    results = {"daily_result": _result_before(follower_in_span), "closing_result": _result_before(follower)}
-    return linked.withColumns(results).drop("opener", "follower")
+    within_days = split_into_lots(spans).withColumns(
+        {"next_cost": after(cost), "next_step": after(step), "lane": F.when(~is_last, F.col("first_day"))}
+    )
+    by_day = Window.partitionBy(*keys, "lot", "lane").orderBy("first_day")
+    next_cost, next_step = F.col("next_cost"), F.col("next_step")
+    daily = _result_before(next_cost, next_step)
+    across_days = _result_before(F.lead(next_cost).over(by_day), F.lead(next_step).over(by_day))
+    results = {"daily_result": daily, "closing_result": F.when(F.col("lane").isNull(), across_days).otherwise(daily)}
+    return within_days.withColumns(results).drop("next_cost", "next_step", "lane")
 
 
 def result_days(spans: DataFrame) -> DataFrame:
@@ -95,7 +106,6 @@ def table_rows(spans: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame
     return rows.select(*HOLDING_TABLE.columns, *extra_columns)
 
 
-def _result_before(next_row: Column) -> Column:
-    cost_changes = (F.col("lot") == 0) & (next_row["costo_unitario"] != F.col("costo_unitario"))
-    step = next_row["costo_unitario"] - next_row["costo_anterior"]
-    return F.when(cost_changes, step * F.col("total_unidades")).otherwise(0).cast(MONEY)
+def _result_before(next_cost: Column, next_step: Column) -> Column:
+    cost_changes = (F.col("lot") == 0) & (next_cost != F.col("costo_unitario"))
+    return F.when(cost_changes, next_step * F.col("total_unidades")).otherwise(0).cast(MONEY)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +13,9 @@ from shelfworth.functions.days import week_end
 from shelfworth.operators.spans import span_days, to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
-from shelfworth.plans.core.movements import SALE, is_type, item_code, units_sold_by
+from shelfworth.plans.core.movements import SALE, daily_sales, is_type, item_code, regular_lines, units_sold_by
 from shelfworth.plans.core.prices import item_costs_on
-from shelfworth.plans.core.stock import counted_stock, latest_units, stock_levels, stock_spans
+from shelfworth.plans.core.stock import counted_stock, latest_units, stock_levels, stock_on, stock_spans
 from shelfworth.sources.dataset import RetailData
 
 
@@ -86,3 +87,23 @@ def weekly_cover(data: RetailData, period: Period, trailing_weeks: int = 4) -> D
         .fillna(0, ["units_sold"])
         .withColumn("cover_days", F.when(sold > 0, not_negative("stock_units") * float(trailing_days) / sold))
     )
+
+
+def reorder_levels(data: RetailData, history: Period, lead_days: int = 7, safety_factor: float = 1.65) -> DataFrame:
+    """Per branch and item sold in the ``history``: the stock at which to reorder, and the units to order at its end.
+
+    The ``reorder_point`` covers the mean demand of ``lead_days`` plus ``safety_factor`` standard
+    deviations of it; 1.65 gets through about 19 of 20 such stretches. Days without sales count.
+    """
+    sold = F.col("units_sold")
+    mean = F.sum(sold) / history.days
+    deviation = F.sqrt(F.sum(sold * sold) * history.days - F.sum(sold) * F.sum(sold)) / history.days
+    needed = F.col("daily_units") * lead_days + F.col("daily_deviation") * safety_factor * math.sqrt(lead_days)
+    return (
+        daily_sales(regular_lines(data.movements).where(history.covers("fecha")))
+        .groupBy(*BRANCH_ITEM)
+        .agg(mean.alias("daily_units"), deviation.alias("daily_deviation"))
+        .withColumn("reorder_point", F.ceil(needed))
+        .join(stock_on(data.stock, history.last), BRANCH_ITEM, "left")
+        .withColumn("order_units", not_negative(F.col("reorder_point") - not_negative("stock_units")))
+    )

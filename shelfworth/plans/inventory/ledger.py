@@ -18,24 +18,20 @@ LEDGER = Layout(
 )
 
 
-def book_stock(data: RetailData, period: Period) -> DataFrame:
-    """The opening stock plus all movements so far, for each branch, item and day with a movement."""
+def book_balances(data: RetailData, period: Period) -> DataFrame:
+    """The book stock as ``existencia``: the count on the period's eve, then the balance after each day with a line."""
     opening = stock_on(data.stock, period.eve).select(
         *BRANCH_ITEM, F.lit(period.eve).alias("fecha"), F.col("stock_units").alias("net_units")
     )
-    return (
-        daily_net_units(data.movements.where(period.covers("fecha")))
-        .unionByName(opening)
-        .withColumn("existencia", F.sum("net_units").over(Window.partitionBy(*BRANCH_ITEM).orderBy("fecha")))
-        .where(period.covers("fecha"))
-        .withColumnRenamed("fecha", "fecha_stock")
-    )
+    flows = daily_net_units(data.movements.where(period.covers("fecha"))).unionByName(opening)
+    return flows.withColumn("existencia", F.sum("net_units").over(Window.partitionBy(*BRANCH_ITEM).orderBy("fecha")))
 
 
 def rebuild_ledger(data: RetailData, period: Period, output_table: str) -> Table:
-    """Replace a stock table with the ``book_stock``. The holding job can be run on that table."""
+    """Replace a stock table with the ``book_balances`` of a period. The holding job can be run on that table."""
     table = Table.open(data.spark, output_table, LEDGER)
-    table.replace_all(book_stock(data, period))
+    balances = book_balances(data, period).where(period.covers("fecha"))
+    table.replace_all(balances.withColumnRenamed("fecha", "fecha_stock"))
     return table
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
-from shelfworth.plans.inventory import availability, ledger, rotation, transfers
+from shelfworth.plans.inventory import availability, ledger, rotation, shrinkage, transfers
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import new_database
 
 
 def stock_ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily stock table rebuilt from the opening count and the season's movements, as read back."""
-    return ledger.rebuild_ledger(RetailData.from_folder(spark, data_dir), SEASON, f"{new_database(spark)}.ledger").read()
+    data = RetailData.from_folder(spark, data_dir)
+    return ledger.rebuild_ledger(data, SEASON, f"{new_database(spark)}.ledger").read()
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.unexplained_changes(RetailData.from_folder(spark, data_dir))
 
 
+def shrinkage_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waste, adjustments and unbooked losses cost each branch and section per month, against its sales."""
+    return shrinkage.section_shrinkage(RetailData.from_folder(spark, data_dir), SEASON)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the season in which a branch had none of an item."""
     return availability.stockouts(RetailData.from_folder(spark, data_dir).stock, SEASON)
@@ -36,6 +42,11 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.weekly_cover(RetailData.from_folder(spark, data_dir), QUARTER)
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch should order at the quarter's end to get through a week, by its last twelve weeks' sales."""
+    return availability.reorder_levels(RetailData.from_folder(spark, data_dir), Period.ending(QUARTER.last, 84))
+
+
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each branch turned over each section's stock in the quarter."""
     return rotation.turnover(RetailData.from_folder(spark, data_dir), QUARTER)

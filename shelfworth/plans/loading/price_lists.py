@@ -90,7 +90,8 @@ def column_types(lines: DataFrame) -> DataFrame:
 def start_daily_prices(prices: DataFrame, prices_table: str) -> Table:
     """Replace the table of daily prices with the closing entry of each barcode and day in the history."""
     table = Table.open(prices.sparkSession, prices_table, DAILY_PRICES)
-    table.replace_all(daily_prices(prices).withColumns({"outcome": F.lit("kept"), "month_start": month_start(PRICE_DAY)}))
+    untouched = {"outcome": F.lit("kept"), "month_start": month_start(PRICE_DAY)}
+    table.replace_all(daily_prices(prices).withColumns(untouched))
     return table
 
 

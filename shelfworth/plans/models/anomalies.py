@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import money_total, ratio
-from shelfworth.operators.spans import SPAN, span_days
+from shelfworth.operators.spans import SPAN, span_days, to_days
 from shelfworth.plans.core.keys import BRANCH_ITEM
-from shelfworth.plans.holding.result import result_days
 from shelfworth.sources.scratch import materialize
 
 # Signals are on a log scale and are counted in bins of a tenth, this many to either side of zero.
@@ -28,21 +27,17 @@ def anomaly_scores(spans: DataFrame, review_score: float = 5.0) -> DataFrame:
     A score of n reads as one item-day in 10**n if the signals were independent. ``needs_review``
     marks those from ``review_score`` up.
     """
-    days = result_days(materialize(_item_spans(spans)))
-    signals = _signals()
-    binned = days.withColumns({name: _bin(signal) for name, signal in signals.items()})
+    signals, facts = _signals(), ["net_units", "stock_units", "unit_cost", "holding_result"]
+    bins = [_bin(signal).alias(name) for name, signal in signals.items()]
+    binned = materialize(_even_stretches(_item_spans(spans)).select(*BRANCH_ITEM, *SPAN, *facts, *bins))
     rarities = _rarities(binned, list(signals))
-    surprises = {name: F.get(F.lit(rarities[name]), F.col(name)) for name in signals}
-
-    score = sum(surprises.values())
-    strongest = F.greatest(*[F.struct(x.alias("surprise"), F.lit(name).alias("name")) for name, x in surprises.items()])
-    return binned.select(
-        *BRANCH_ITEM,
-        *("fecha_stock", "net_units", "stock_units", "unit_cost"),
-        F.col("result").alias("holding_result"),
-        score.alias("score"),
-        strongest["name"].alias("main_signal"),
-        (score >= review_score).alias("needs_review"),
+    surprises = [F.get(F.lit(rarities[name]), F.col(name)) for name in signals]
+
+    strongest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
+    scored = binned.withColumns({"score": sum(surprises), "main_signal": F.element_at(F.lit(list(signals)), strongest)})
+    needs_review = (F.col("score") >= review_score).alias("needs_review")
+    return to_days(scored, "fecha_stock").select(
+        *BRANCH_ITEM, "fecha_stock", *facts, "score", "main_signal", needs_review
     )
 
 
@@ -73,16 +68,35 @@ def _item_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _even_stretches(item_spans: DataFrame) -> DataFrame:
+    """Cut off each span's first and last day, so that every signal is the same on all days of a stretch."""
+    first, last = F.col("first_day"), F.col("last_day")
+    second = F.date_add(first, 1)
+    cuts = [(first, first), (second, F.date_sub(last, 1)), (F.greatest(second, last), last)]
+    starts, ends = F.col("starts"), F.col("ends")
+    stretches = F.array(*[F.struct(start.alias("starts"), end.alias("ends")) for start, end in cuts])
+    return (
+        item_spans.select("*", F.inline(stretches))
+        .where(starts <= ends)
+        .withColumns(
+            {
+                "holding_result": F.when(ends == last, F.col("closing_result")).otherwise(F.col("daily_result")),
+                "stock_before": F.when(starts == first, F.col("stock_before")),
+            }
+        )
+        .withColumns({"first_day": starts, "last_day": ends})
+    )
+
+
 def _signals() -> dict[str, Column]:
-    """What is measured on an item-day: three levels against the item's own, and two ways they may not fit together."""
-    stock = F.col("stock_units")
-    unexplained = F.when(F.col("fecha_stock") == F.col("first_day"), stock - F.col("stock_before") - F.col("net_units"))
+    """What is measured on an item-day: three levels against the item's own, and two ways in which they may not fit."""
+    stock, value = F.col("stock_units"), F.abs(F.col("stock_units") * F.col("unit_cost"))
     return {
         "movement": F.greatest(F.log(F.abs("net_units")) - F.col("usual_movement"), F.lit(0)),
         "stock": F.asinh(stock) - F.col("usual_stock"),
         "cost": F.log(F.abs("unit_cost") + 0.001) - F.col("usual_cost"),
-        "unexplained_stock": F.asinh(unexplained),
-        "result_to_value": F.asinh(ratio(F.col("result"), F.abs(stock * F.col("unit_cost")) + 0.01) * 10),
+        "unexplained_stock": F.asinh(stock - F.col("stock_before") - F.col("net_units")),
+        "result_to_value": F.asinh(ratio(F.col("holding_result"), value + 0.01) * 10),
     }
 
 
@@ -94,7 +108,8 @@ def _bin(signal: Column) -> Column:
 def _rarities(binned: DataFrame, signals: list[str]) -> dict[str, np.ndarray]:
     """Per signal and bin, minus the decimal logarithm of its smaller tail. Only the histograms are collected."""
     counts = {name: np.zeros(2 * _BINS + 1) for name in signals}
-    for signal, position, days in binned.unpivot([], signals, "signal", "bin").groupBy("signal", "bin").count().collect():
+    per_signal = binned.withColumn("days", span_days()).unpivot("days", signals, "signal", "bin")
+    for signal, position, days in per_signal.groupBy("signal", "bin").sum("days").collect():
         counts[signal][position] = days
 
     def rarity(histogram: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ SLIP_FACTOR = 3
 def change_probabilities(
     prices: DataFrame, cutoff: date, horizon_days: int = 14, training_days: int = 180, prior_days: int = 20
 ) -> DataFrame:
-    """Per barcode, the ``probability`` of a different cost ``horizon_days`` after ``cutoff``, and whether it ``changed``.
+    """Per barcode, the ``probability`` of another cost ``horizon_days`` after ``cutoff``, and whether it ``changed``.
 
     The model is a hazard table. Every barcode-day whose outcome was known by the cutoff is filed
     by how far into its usual gap it was and would be at the horizon; a cell's rate of change,
@@ -133,7 +133,7 @@ def _cost_changes(prices: DataFrame, until: date) -> DataFrame:
 
 
 def _standing_costs(changes: DataFrame, cutoff: date) -> DataFrame:
-    """Each barcode's last change up to the cutoff, with its cost as ``current_cost`` and the last of all as ``actual_cost``."""
+    """Each barcode's last change up to the cutoff, as ``current_cost``, with its last of all as ``actual_cost``."""
     by_day = Window.partitionBy("barras").orderBy(PRICE_DAY)
     final_cost = F.last("costo").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     standing = to_spans(changes.withColumn("actual_cost", final_cost), ["barras"], PRICE_DAY, Period(cutoff, cutoff))

@@ -6,7 +6,7 @@ carries weekdays, seasons and closing days, which a single item sells too little
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shelfworth.operators.spans import to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
 from shelfworth.plans.core.movements import daily_sales, regular_lines
-from shelfworth.plans.core.prices import has_plausible_markup, item_prices, list_price
+from shelfworth.plans.core.prices import list_price, plausible_item_prices
 from shelfworth.plans.core.stock import stock_spans
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import materialize
@@ -32,8 +32,9 @@ def forecast_demand(
     The forecast is the item's share of its branch's sales, recent days weighing more, times the
     branch's mean sales on that weekday. Nothing dated after the cutoff enters it.
     """
-    history, horizon = Period.ending(cutoff, history_days), Period(cutoff + timedelta(1), cutoff + timedelta(horizon_days))
-    sales = materialize(daily_sales(regular_lines(movements).where(Period(history.first, horizon.last).covers("fecha"))))
+    history, horizon = Period.ending(cutoff, history_days), Period.ending(cutoff, horizon_days).shifted(horizon_days)
+    both = Period(history.first, horizon.last)
+    sales = materialize(daily_sales(regular_lines(movements).where(both.covers("fecha"))))
     past = sales.where(history.covers("fecha")).withColumn("age", F.datediff(F.lit(cutoff), "fecha"))
     recent_units = F.sum(F.col("units_sold") * F.pow(F.lit(0.5), F.col("age") / half_life_days))
 
@@ -69,7 +70,7 @@ def lost_sales(data: RetailData, period: Period) -> DataFrame:
     sales = materialize(daily_sales(regular_lines(data.movements).where(period.covers("fecha"))))
     spans = materialize(stock_spans(data.stock, period))
     volume = sales.groupBy("sucursal", "fecha").agg(F.sum("units_sold").alias("branch_units"))
-    prices = item_prices(data.replace(prices=data.prices.where(has_plausible_markup())))
+    prices = plausible_item_prices(data, period.last)
 
     empty_days = (
         to_days(spans.where("stock_units <= 0"), "fecha")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworth.defaults import SEASON
-from shelfworth.plans.pricing import elasticity, indexes, versions
+from shelfworth.defaults import QUARTER, SEASON
+from shelfworth.period import Period
+from shelfworth.plans.pricing import elasticity, indexes, shelf, versions
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import new_database
 
@@ -34,3 +35,13 @@ def panel_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each section's weekly sales respond to the markup, as a guide to passing cost rises on."""
     return elasticity.markup_elasticity(RetailData.from_folder(spark, data_dir))
+
+
+def shelf_price_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New retail prices for the items whose markup had fallen behind their usual one at the quarter's end."""
+    return shelf.eroded_markups(RetailData.from_folder(spark, data_dir), Period(SEASON.first, QUARTER.last))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season's promotions, found in the price history, and how much more each one sold."""
+    return shelf.promotions(RetailData.from_folder(spark, data_dir), SEASON)

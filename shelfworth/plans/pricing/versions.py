@@ -54,7 +54,7 @@ def pass_through(prices: DataFrame) -> DataFrame:
     day, price = F.col(PRICE_DAY), F.col("precio_minorista")
     markup = F.when(price > F.col("old_price"), F.struct(day.alias("follow_day"), price.alias("new_price")))
     markups = F.collect_list(markup).over(barcode.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    answers = F.filter("markups", lambda later: (later["follow_day"] >= day) & (later["new_price"] > F.col("old_price")))
+    answers = F.filter("markups", lambda rise: (rise["follow_day"] >= day) & (rise["new_price"] > F.col("old_price")))
     return (
         with_cost_before(daily_costs(prices.where(price > 0)))
         .withColumn("old_price", F.lag(price).over(barcode))

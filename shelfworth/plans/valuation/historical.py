@@ -1,4 +1,4 @@
-"""Stock valued at what it cost when it came in: first-in first-out and moving average."""
+"""Stock valued at what it cost when it came in: first-in first-out, last-in first-out and moving average."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.operators.matching import match_in_order
 from shelfworth.period import Period
-from shelfworth.plans.core.keys import BRANCH_ITEM
+from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
 from shelfworth.plans.core.movements import daily_net_units, daily_purchases
 from shelfworth.plans.core.prices import item_costs, item_costs_during, with_unit_cost
 from shelfworth.plans.core.stock import stock_levels, stock_on
+from shelfworth.plans.inventory.ledger import book_balances
 from shelfworth.sources.dataset import RetailData
 
 
@@ -37,14 +38,26 @@ def fifo_layers(data: RetailData, day: date) -> DataFrame:
         .where(F.col("demand").isNotNull())
         .select(*BRANCH_ITEM, F.date_sub(F.lit(day), F.col("supply.age")).alias("fecha"), "layer_units")
     )
-    closing_cost = F.max_by("unit_cost", "fecha").over(Window.partitionBy("codigo"))
-    costs = item_costs(data, day).withColumn("rise_since", closing_cost - F.col("unit_cost"))
-    return with_unit_cost(layers, costs).select(
-        *BRANCH_ITEM,
-        F.col("fecha").alias("purchase_day"),
-        "layer_units",
-        F.col("unit_cost").alias("purchase_cost"),
-        (F.col("layer_units") * F.col("rise_since")).cast(MONEY).alias("unrealized_gain"),
+    return _with_unrealized_gain(layers, data, day).withColumnsRenamed(
+        {"fecha": "purchase_day", "unit_cost": "purchase_cost"}
+    )
+
+
+def lifo_layers(data: RetailData, period: Period) -> DataFrame:
+    """The inflows that make up the period's closing book stock if the newest units left first, and the gain in them.
+
+    What is left of everything that had come in by a day is the lowest stock from that day on, so a
+    day's layer is the rise in that floor. The opening stock is the oldest layer.
+    """
+    backwards = Window.partitionBy(*BRANCH_ITEM).orderBy(F.desc("fecha"))
+    layers = (
+        book_balances(data, period)
+        .withColumn("floor", not_negative(F.min("existencia").over(backwards)))
+        .select(*BRANCH_ITEM_DAY, (F.col("floor") - F.lead("floor", default=0).over(backwards)).alias("layer_units"))
+        .where("layer_units > 0")
+    )
+    return _with_unrealized_gain(layers, data, period.last).withColumnsRenamed(
+        {"fecha": "inflow_day", "unit_cost": "inflow_cost"}
     )
 
 
@@ -100,3 +113,11 @@ def moving_averages(data: RetailData) -> DataFrame:
         .select(*BRANCH_ITEM, F.inline(F.arrays_zip("purchase", "average_cost")))
         .select(*BRANCH_ITEM, "purchase.*", "average_cost")
     )
+
+
+def _with_unrealized_gain(layers: DataFrame, data: RetailData, day: date) -> DataFrame:
+    """Add the ``unit_cost`` on each layer's ``fecha`` and what its units have gained from then until ``day``."""
+    closing_cost = F.max_by("unit_cost", "fecha").over(Window.partitionBy("codigo"))
+    costs = item_costs(data, day).withColumn("rise_since", closing_cost - F.col("unit_cost"))
+    gain = (F.col("layer_units") * F.col("rise_since")).cast(MONEY)
+    return with_unit_cost(layers, costs).withColumn("unrealized_gain", gain).drop("rise_since")

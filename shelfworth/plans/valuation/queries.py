@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
-from shelfworth.plans.valuation import historical, replacement, trading
+from shelfworth.plans.valuation import audit, historical, replacement, trading
 from shelfworth.sources.dataset import RetailData
 
+SELLING_COST_SHARE = Decimal("0.05")
+
 
 def gapless_daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per branch, item and day of the quarter, with a result that doesn't depend on the period."""
     return replacement.gapless_position(RetailData.from_folder(spark, data_dir), QUARTER)
 
 
+def holding_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the quarter's booked holding result is real, and how much the job repeated or missed."""
+    return audit.result_findings(RetailData.from_folder(spark, data_dir), QUARTER)
+
+
 def holding_by_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's revaluation, traced to the single cost changes that caused it."""
     return replacement.revaluations(RetailData.from_folder(spark, data_dir))
@@ -45,6 +54,11 @@ def fifo_realized_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return historical.fifo_outflows(RetailData.from_folder(spark, data_dir), SEASON)
 
 
+def lifo_closing_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layers in the quarter's closing book stock, last-in first-out, and the gain that this method defers."""
+    return historical.lifo_layers(RetailData.from_folder(spark, data_dir), Period(SEASON.first, QUARTER.last))
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book cost of each branch-item after every purchase day."""
     return historical.moving_averages(RetailData.from_folder(spark, data_dir))
@@ -58,3 +72,8 @@ def replacement_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_buying_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buyers gained or lost by not purchasing two weeks later."""
     return trading.purchase_timing(RetailData.from_folder(spark, data_dir))
+
+
+def stock_writedowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock at the quarter's end that must be written down because it would sell for less than it costs."""
+    return trading.writedowns(RetailData.from_folder(spark, data_dir), QUARTER.last, SELLING_COST_SHARE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfworth.functions.amounts import MONEY, money_total
 from shelfworth.functions.days import month_start, month_starts
 from shelfworth.operators.asof import asof_join
-from shelfworth.operators.spans import SPAN, intersect_spans, to_days, to_spans
+from shelfworth.operators.spans import SPAN, as_spans, intersect_spans, to_days, to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
@@ -55,6 +55,15 @@ def gapless_position(data: RetailData, period: Period) -> DataFrame:
     )
 
 
+def overnight_results(data: RetailData, period: Period) -> DataFrame:
+    """The ``holding_result`` of the ``gapless_position`` on just the days after which the cost changed."""
+    costs = item_costs_during(data, Period(period.first, period.last + timedelta(1)))
+    eves = item_cost_changes(costs).where("old_cost IS NOT NULL").withColumn("fecha", F.date_sub("fecha", 1))
+    held = intersect_spans(stock_spans(data.stock, period), as_spans(eves, "fecha"), ["codigo"])
+    result = F.col("stock_units") * (F.col("unit_cost") - F.col("old_cost"))
+    return held.select(*BRANCH_ITEM_DAY, result.alias("holding_result"))
+
+
 def revaluations(data: RetailData) -> DataFrame:
     """Every change of an item's cost, with the chain's stock on the day before and the gain or loss on it."""
     changes = item_cost_changes(item_costs(data)).where(F.col("old_cost").isNotNull())
@@ -124,11 +133,10 @@ def value_bridge(data: RetailData, months: Period) -> DataFrame:
         .groupBy("sucursal", month_start("fecha").alias("month_start"))
         .agg(F.sum(F.col("net_units") * F.col("unit_cost")).alias("movement_value"))
     )
-    change_eves = item_cost_changes(costs).withColumns({bound: F.date_sub("fecha", 1) for bound in SPAN})
     held = (
-        intersect_spans(stock_spans(data.stock, months.shifted(-1)), change_eves, ["codigo"])
-        .groupBy("sucursal", month_start("fecha").alias("month_start"))
-        .agg(F.sum(F.col("stock_units") * (F.col("unit_cost") - F.col("old_cost"))).alias("holding_result"))
+        overnight_results(data, months.shifted(-1))
+        .groupBy("sucursal", month_start(F.date_add("fecha", 1)).alias("month_start"))
+        .agg(F.sum("holding_result").alias("holding_result"))
     )
 
     every_month = F.explode(month_starts(F.lit(months.first), F.lit(months.last))).alias("month_start")

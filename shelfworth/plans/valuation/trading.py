@@ -1,16 +1,27 @@
-"""What selling and buying earned, measured against replacement cost."""
+"""What selling and buying earned, or will lose, measured against replacement cost."""
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.amounts import money_total, total
+from shelfworth.functions.amounts import MONEY, PRICE, money_total, total
 from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.movements import daily_purchases, item_code, units_sold_by
-from shelfworth.plans.core.prices import item_costs, item_prices, list_price, with_unit_cost
+from shelfworth.plans.core.prices import (
+    AMOUNTS,
+    item_costs,
+    item_prices,
+    list_price,
+    plausible_item_prices,
+    with_unit_cost,
+)
+from shelfworth.plans.core.stock import stock_on
 from shelfworth.sources.dataset import RetailData
 
 
@@ -52,3 +63,28 @@ def purchase_timing(data: RetailData, days_later: int = 14) -> DataFrame:
             money_total(units * rise).alias("timing_gain"),
         )
     )
+
+
+def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> DataFrame:
+    """The stock on ``day`` that would fetch less than its cost, and the write-down to its net realizable value.
+
+    That value is the branch's list price less the cost of selling. Mistyped price entries are passed over.
+    """
+    latest = [F.max_by(name, "fecha").alias(name) for name in AMOUNTS]
+    prices = plausible_item_prices(data, day).groupBy("codigo").agg(*latest)
+    realizable = F.round(list_price() * F.lit(1 - selling_cost_share), 2).cast(PRICE)
+    return (
+        stock_on(data.stock, day)
+        .where("stock_units > 0")
+        .join(data.branches.select("sucursal", "canal"), "sucursal")
+        .join(prices, "codigo")
+        .where(realizable < F.col("costo"))
+        .select(
+            "sucursal",
+            "codigo",
+            "stock_units",
+            F.col("costo").alias("unit_cost"),
+            realizable.alias("realizable_value"),
+            (F.col("stock_units") * (F.col("costo") - realizable)).cast(MONEY).alias("writedown"),
+        )
+    )

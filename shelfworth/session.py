@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,9 +32,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block and restore the earlier values afterwards.
 
-    Threads take turns, so one of them never restores a setting that another still relies on.
+    Threads that share a session take turns, so none restores a setting that another still relies on.
     """
-    with _SETTINGS_LOCK:
+    with _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         earlier = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
