@@ -39,7 +39,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert (surplus("actual", "expected"), surplus("expected", "actual")) == ([], [])
         for name in floats:
             ours, theirs = (
-                connection.execute(f"SELECT coalesce({name}, 'nan') AS value FROM {side} ORDER BY {exact}, 1").fetchnumpy()
+                connection.sql(f"SELECT coalesce({name}, 'nan') AS value FROM {side} ORDER BY {exact}, 1").fetchnumpy()
                 for side in ("actual", "expected")
             )
             np.testing.assert_allclose(ours["value"], theirs["value"], rtol=1e-9, atol=1e-12, err_msg=name)
