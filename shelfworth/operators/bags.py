@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,31 @@ def repeat_copies(lots: DataFrame) -> DataFrame:
 
 def compare_bags(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either side with its ``old_copies`` and ``new_copies``; null equals null."""
-    sides = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    return sides.groupBy(*old.columns).agg(
-        F.count_if(~F.col("_is_new")).alias("old_copies"), F.count_if("_is_new").alias("new_copies")
+    equal_rows = _both_sides(old, new).groupBy(*old.columns)
+    return equal_rows.agg(F.count_if(~F.col("_is_new")).alias("old_copies"), F.count_if("_is_new").alias("new_copies"))
+
+
+def differing_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups of equal ``keys`` whose rows differ between the sides, with their ``old_rows`` and ``new_rows``.
+
+    Each side's 64-bit row hashes are added up where the rows lie, so unlike ``compare_bags`` this
+    shuffles only a checksum per group and task. A difference goes unseen once in about 2**64 cases.
+    """
+    # The hash passes over nulls, so a value that moved to the next column would otherwise not show.
+    row_hash = F.xxhash64(*[part for name in old.columns for part in (F.isnull(name), name)]).cast("decimal(20,0)")
+    is_new = F.col("_is_new")
+    return (
+        _both_sides(old, new)
+        .groupBy(*keys)
+        .agg(
+            F.count_if(~is_new).alias("old_rows"),
+            F.count_if(is_new).alias("new_rows"),
+            F.sum(F.when(is_new, row_hash).otherwise(-row_hash)).alias("_balance"),
+        )
+        .where("_balance != 0 OR old_rows != new_rows")
+        .drop("_balance")
     )
+
+
+def _both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))

@@ -33,6 +33,9 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"the first day {self.first} is after the last day {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     @classmethod
     def parse(cls, first: str | date, last: str | date) -> Period:
         """The period between two days given as dates or as ``yyyy-MM-dd`` text."""

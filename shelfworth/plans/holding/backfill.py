@@ -7,6 +7,7 @@ and many requests can share one pass over the inputs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -24,6 +25,8 @@ from shelfworth.sources.schemas import RUN_REQUESTS
 from shelfworth.sources.scratch import materialize, working_folder
 from shelfworth.sources.tables import Layout, Table
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG = Layout({**RUN_REQUESTS.columns, "status": "string", "reason": "string"})
 
 
@@ -62,7 +65,9 @@ def run_queue(data: RetailData, output_table: str, log_table: str, wave_size: in
         valid, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
         log.append(unlogged(rejected).withColumn("status", F.lit("rejected")))
         while wave := unlogged(valid).orderBy("id_corrida").take(wave_size):
-            running = valid.where(F.col("id_corrida").isin([request.id_corrida for request in wave]))
+            request_ids = [request.id_corrida for request in wave]
+            logger.info("running requests %s", request_ids)
+            running = valid.where(F.col("id_corrida").isin(request_ids))
             finished = valid.join(log.read().where(F.col("status") == "finished"), "id_corrida", "left_semi")
             table.replace_partitions(_wave_rows(_spans_for(data, wave), running, finished))
             log.append(running.withColumn("status", F.lit("finished")))

@@ -62,7 +62,11 @@ def position_spans(
     if codes is not None:
         # The rebalance lets Spark split the join of a barcode with very many entries.
         history = history.join(barcodes.select("barras").distinct(), "barras", "left_semi").hint("rebalance")
-    stock, prices = _stock_spans(data, period, codes), _item_price_spans(history, barcodes, period)
+    events = _price_events(history, period)
+    has_unmoved_repricings = case in (None, DayCase.REPRICED)
+    if has_unmoved_repricings:
+        events = events.join(shared_barcode_moves(data, period), ["barras", "fecha"], "left")
+    stock, prices = _stock_spans(data, period, codes), _price_spans(events, barcodes)
     if case is not None:
         stock = stock.where(F.col("moved") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.MOVED)))
         prices = prices.where(F.col("repriced") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.REPRICED)))
@@ -75,11 +79,9 @@ def position_spans(
             "copies": F.when(is_quiet, F.col("master_rows") * F.col("price_rows") * F.col("stock_rows")).otherwise(1),
         }
     )
-    if case in (None, DayCase.REPRICED):
-        taken = shared_barcode_moves(data, period).select(
-            "sucursal", "barras", F.col("fecha").alias("first_day"), F.lit(DayCase.REPRICED.value).alias("day_case")
-        )
-        spans = spans.join(taken, taken.columns, "left_anti")
+    if has_unmoved_repricings:
+        is_taken = F.col("repriced") & ~F.col("moved") & F.array_contains("moved_in", F.col("sucursal"))
+        spans = spans.where(~is_taken.eqNullSafe(True))
     return spans.select(*BRANCH_ITEM, "barras", *SPAN, *POSITION_VALUES, "day_case", "copies")
 
 
@@ -98,13 +100,13 @@ def moved_days(movements: DataFrame, period: Period) -> DataFrame:
 
 
 def shared_barcode_moves(data: RetailData, period: Period) -> DataFrame:
-    """Each branch, barcode and day on which one of several items active under the barcode moved.
+    """Each barcode and day on which one of several items active under it moved, with the branches as ``moved_in``.
 
-    A repricing on such a day belongs to the items that moved; the others get no row that day.
+    In those branches a repricing on that day belongs to the items that moved; the others get no row.
     """
     shared = shared_barcodes(active_barcodes(data.items).select("codigo", "barras"))
     moves = _only(moved_days(data.movements, period), shared)
-    return moves.join(shared, "codigo").select("sucursal", "barras", "fecha").distinct()
+    return moves.join(shared, "codigo").groupBy("barras", "fecha").agg(F.collect_set("sucursal").alias("moved_in"))
 
 
 def _day_case() -> Column:
@@ -161,8 +163,11 @@ def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> D
     return spans.select(*BRANCH_ITEM, *SPAN, "moved", "net_units", "total_unidades", "stock_rows")
 
 
-def _barcode_price_spans(history: DataFrame, period: Period) -> DataFrame:
-    """Per barcode and distinct set of amounts, the spans on which those amounts apply."""
+def _price_events(history: DataFrame, period: Period) -> DataFrame:
+    """The distinct amounts entered for a barcode on each day, and the day until which they are carried forward.
+
+    Of the days before the period only the last is kept, dated the period's eve.
+    """
     event_days = (
         dated_entries(history)
         .groupBy("barras", F.greatest(PRICE_DAY, F.lit(period.eve)).alias("fecha"))
@@ -171,7 +176,8 @@ def _barcode_price_spans(history: DataFrame, period: Period) -> DataFrame:
     next_event = F.lead("fecha").over(Window.partitionBy("barras").orderBy("fecha"))
     timeline = event_days.withColumn("carried_until", F.coalesce(F.date_sub(next_event, 1), F.lit(period.last)))
 
-    priced = (
+    closes_day = period.covers("fecha") & (F.max(PRICE_ID) == F.col("closing_id"))
+    return (
         with_previous_cost(history)
         .join(timeline, ["barras", PRICE_DAY])
         .groupBy(
@@ -181,24 +187,23 @@ def _barcode_price_spans(history: DataFrame, period: Period) -> DataFrame:
             F.col("precio_mayorista").alias("precio_actual_mayorista"),
             F.col("precio_minorista").alias("precio_actual_minorista"),
         )
-        .agg(F.count("*").alias("price_rows"), F.max(PRICE_ID).alias(PRICE_ID))
+        .agg(F.count("*").alias("price_rows"), closes_day.alias("closes_day"))
+        .drop(PRICE_DAY, "closing_id")
     )
-    closes_day = period.covers("fecha") & (F.col(PRICE_ID) == F.col("closing_id"))
-    return _event_and_aftermath(priced, "repriced", closes_day).drop(PRICE_DAY, PRICE_ID, "closing_id")
 
 
-def _item_price_spans(history: DataFrame, barcodes: DataFrame, period: Period) -> DataFrame:
-    """Price spans per active item and barcode.
+def _price_spans(events: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Per active item, barcode and distinct set of amounts, the spans on which those amounts apply.
 
     The barcodes of one item change on different days. For the few items that have several, spans
     are cut into single days, which lines them up with each other.
     """
     per_item = barcodes.groupBy("codigo").agg((F.count("*") > 1).alias("day_by_day"))
-    spans = _barcode_price_spans(history, period).join(barcodes.join(per_item, "codigo"), "barras")
     return (
-        spans.withColumn("day", F.explode_outer(F.when(F.col("day_by_day"), F.sequence(*SPAN))))
+        _event_and_aftermath(events.join(barcodes.join(per_item, "codigo"), "barras"), "repriced", F.col("closes_day"))
+        .withColumn("day", F.explode_outer(F.when(F.col("day_by_day"), F.sequence(*SPAN))))
         .withColumns({bound: F.coalesce("day", bound) for bound in SPAN})
-        .drop("day", "day_by_day")
+        .drop("day", "day_by_day", "closes_day")
     )
 
 

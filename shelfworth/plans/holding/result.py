@@ -55,10 +55,10 @@ def holding_rows(data: RetailData, period: Period, codes: DataFrame | None = Non
     return table_rows(with_results(position_spans(data, period, codes=codes)))
 
 
-def holding_rows_of(positions: DataFrame) -> DataFrame:
-    """The rows of the holding table for daily position rows, such as those read back from it."""
+def stored_spans(rows: DataFrame) -> DataFrame:
+    """Rows read back from the holding table as position spans of one day each, without their results."""
     bounds = [F.col("fecha_stock").alias(bound) for bound in SPAN]
-    return table_rows(with_results(count_copies(positions.select(*BRANCH_ITEM, "barras", *bounds, *POSITION_VALUES))))
+    return count_copies(rows.select(*BRANCH_ITEM, "barras", *bounds, *POSITION_VALUES))
 
 
 def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) -> DataFrame:

@@ -119,8 +119,7 @@ def merge_price_lists(lines: DataFrame, prices_table: str) -> Table:
         .withColumns({name: F.coalesce(f"offered.{name}", f"stored.{name}") for name in AMOUNTS})
         .select(*LIST_FIELDS, outcome.alias("outcome"), month_start(PRICE_DAY).alias("month_start"))
     )
-    with working_folder(lines.sparkSession) as folder:
-        table.upsert(materialize(merged, folder), PRICE_KEY)
+    table.upsert(merged, PRICE_KEY)
     return table
 
 

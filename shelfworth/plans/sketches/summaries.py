@@ -11,7 +11,6 @@ from shelfworth.functions.amounts import ratio
 from shelfworth.functions.days import month_start
 from shelfworth.plans.core.movements import attributed
 from shelfworth.plans.core.prices import PRICE_DAY, daily_costs, with_cost_before
-from shelfworth.sources.scratch import materialize, working_folder
 from shelfworth.sources.tables import Layout, Table
 
 DAILY_SUMMARIES = Layout(
@@ -34,8 +33,7 @@ def store_daily_summaries(movements: DataFrame, summary_table: str) -> Table:
         .agg(F.count("*").alias("movement_rows"), F.hll_sketch_agg("codigo_articulo", _HLL_PRECISION).alias("items"))
         .withColumn("month_start", month_start("fecha"))
     )
-    with working_folder(movements.sparkSession) as folder:
-        table.upsert(materialize(summaries, folder), ["sucursal", "fecha"])
+    table.upsert(summaries, ["sucursal", "fecha"])
     return table
 
 

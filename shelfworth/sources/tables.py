@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfworth.session import session_settings
 from shelfworth.sources.schemas import ddl
-from shelfworth.sources.scratch import path_exists, working_folder
+from shelfworth.sources.scratch import materialize, path_exists, working_folder
+
+logger = logging.getLogger(__name__)
 
 # Without these an overwriting insert empties the whole table, or is refused by a Hive-format one.
 # Spark ignores them as options of a single insert, so they are set on the session.
@@ -56,10 +59,12 @@ class Table:
         """
         table = cls(spark, name, layout)
         if not spark.catalog.tableExists(name):
+            logger.info("creating %s", name)
             table._create()
             return table
         table._check_layout()
         if spark.catalog.tableExists(table._pending_name):
+            logger.warning("finishing a rewrite of %s that an earlier run left halfway", name)
             table._publish_pending()
         return table
 
@@ -74,9 +79,17 @@ class Table:
 
         Only the partitions that ``groups`` names are scanned.
         """
-        within = self.read().where(self._within(self._partitions_of(groups)))
+        within = self.read().where(self._within(self.partitions_of(groups)))
         return within.join(groups, groups.columns, "left_semi").select(*self.layout.columns)
 
+    def partitions_of(self, rows: DataFrame) -> set[tuple]:
+        """The partition values among ``rows``: as many as the catalog lists, however many the rows."""
+        return {tuple(values) for values in rows.select(*self.layout.partition_by).distinct().collect()}
+
+    def has_partitions(self) -> bool:
+        """Whether anything was ever written to this partitioned table. Only the catalog is asked."""
+        return not self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).isEmpty()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
         self._arranged(rows).write.insertInto(self.name)
@@ -92,27 +105,45 @@ class Table:
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of stored rows with the same ``keys``; a key keeps its partition."""
-        self.replace_groups(rows.select(*dict.fromkeys([*keys, *self.layout.partition_by])), rows)
+        """Insert ``rows`` in place of stored rows with the same ``keys``; a key keeps its partition.
+
+        ``rows`` are computed a single time and may be derived from the table itself.
+        """
+        if not self.has_partitions():
+            self.replace_partitions(rows)
+            return
+        with working_folder(self.spark) as folder:
+            saved = materialize(rows, folder)
+            self.replace_groups(saved.select(*dict.fromkeys([*keys, *self.layout.partition_by])), saved)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows that match a row of ``groups`` and put ``rows`` in their place.
 
         ``groups`` has the partition columns and any further non-null keys, and covers ``rows``.
-        Only its partitions are read and rewritten. Their new content is saved and registered
-        before any of them is replaced, so a stop halfway loses nothing: opening the table
-        finishes the rewrite, and repeating the call changes nothing more.
         """
-        touched = self._partitions_of(groups)
-        if not touched:
+        if self.has_partitions():
+            self.rewrite(self.partitions_of(groups), groups, rows)
+        else:
+            self.replace_partitions(rows)
+
+    def rewrite(self, partitions: Collection[tuple], groups: DataFrame, rows: DataFrame) -> None:
+        """Within ``partitions``, replace the stored rows that match a row of ``groups`` with ``rows``.
+
+        No other partition is read or written. The new content is saved and registered before any
+        partition is replaced, so a stop halfway loses nothing: opening the table finishes the
+        rewrite, and repeating the call changes nothing more.
+        """
+        logger.info("rewriting %d partitions of %s", len(partitions), self.name)
+        if not partitions:
             return
-        stored = self.read().where(self._within(touched))
+        is_touched = self._within(partitions)
+        stored, incoming = self.read().where(is_touched), rows.where(is_touched).select(*self.layout.columns)
         if stored.isEmpty():
-            self.replace_partitions(rows)
+            self.replace_partitions(incoming)
             return
-        content = stored.join(groups, groups.columns, "left_anti").unionByName(rows.select(*self.layout.columns))
-        # A marker for every touched partition lets the pending table name those that end up empty.
-        markers = groups.select(*self.layout.partition_by, F.lit(True).alias("is_marker")).distinct()
+        content = stored.join(groups, groups.columns, "left_anti").unionByName(incoming)
+        # A marker for every stored partition lets the pending table name those that end up empty.
+        markers = stored.select(*self.layout.partition_by, F.lit(True).alias("is_marker")).distinct()
         pending = content.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         with working_folder(self.spark) as folder:
             pending.write.saveAsTable(self._pending_name, format="parquet", path=f"{folder}/pending")
@@ -125,7 +156,7 @@ class Table:
     def _publish_pending(self) -> None:
         pending = self.spark.table(self._pending_name)
         partitions = pending.groupBy(*self.layout.partition_by).agg(F.bool_and("is_marker").alias("is_empty"))
-        for partition in self._partitions_of(partitions.where("is_empty")):
+        for partition in self.partitions_of(partitions.where("is_empty")):
             self._empty_partition(partition)
         self.replace_partitions(pending.where(~F.col("is_marker")))
         # The pending table is external: dropping it removes its name and leaves its files.
@@ -164,10 +195,6 @@ class Table:
         ordered = rows.select(*self.spark.table(self.name).columns)
         return ordered.hint("rebalance", *self.layout.partition_by) if self.layout.partition_by else ordered
 
-    def _partitions_of(self, rows: DataFrame) -> set[tuple]:
-        """The partition values among ``rows``: as many as the catalog lists, however many the rows."""
-        return {tuple(values) for values in rows.select(*self.layout.partition_by).distinct().collect()}
-
     def _within(self, partitions: Collection[tuple]) -> Column:
         *outer, inner = self.layout.partition_by
         inner_values = defaultdict(list)

@@ -52,7 +52,7 @@ def keep_daily_totals(movements: DataFrame, totals_table: str, run: StreamRun) -
                 F.bool_or(F.col("batch") == batch.number).alias("changed"),
             )
         )
-        table.upsert(materialize(totals.where("changed"), batch.folder), list(_PLACE))
+        table.upsert(totals.where("changed"), list(_PLACE))
 
     return run.start(as_lines(attributed(movements)), apply)
 

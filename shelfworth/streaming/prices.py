@@ -76,8 +76,7 @@ def keep_current_prices(prices: DataFrame, prices_table: str, run: StreamRun, bu
             .agg(F.max(entry).alias("newest"), F.max(F.when(F.col("rank") == 2, entry)).alias("runner_up"))
         )
         previous_cost = F.coalesce("runner_up.costo", "newest.costo").alias("costo_anterior")
-        current = leaders.select(*barcode, "newest.*", previous_cost, "runner_up")
-        table.upsert(materialize(current, batch.folder), barcode)
+        table.upsert(leaders.select(*barcode, "newest.*", previous_cost, "runner_up"), barcode)
 
     return run.start(dated_entries(prices).withColumn("bucket", bucket_of(["barras"], buckets)), apply)
 

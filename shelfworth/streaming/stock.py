@@ -58,7 +58,7 @@ def keep_balances(
         recent = log.read().where(F.col("week_start") >= F.lit(min(weeks, default=None)))
         balances = _shifted_balances(recent, table.read(), opening, batch.number)
         balances = balances.withColumns({"batch": F.lit(batch.number), "bucket": bucket_of(BRANCH_ITEM, buckets)})
-        table.upsert(materialize(balances, batch.folder), BRANCH_ITEM)
+        table.upsert(balances, BRANCH_ITEM)
 
     return run.start(as_lines(attributed(movements).where(period.covers("fecha"))), apply)
 
