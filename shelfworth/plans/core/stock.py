@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.operators.asof import carry_forward
@@ -72,3 +72,26 @@ def stock_spans(stock: DataFrame, period: Period) -> DataFrame:
 def stock_on(stock: DataFrame, day: date) -> DataFrame:
     """The ``stock_units`` of each branch-item that has a stock on ``day``."""
     return stock_levels(stock, day, F.lit(day)).drop("fecha")
+
+
+def chain_stock(stock: DataFrame) -> DataFrame:
+    """Each item's ``units_held`` and ``branches_holding`` over all branches, from each day on which they may change.
+
+    Branches count on different days, so it is their changes that are added up. All three steps
+    share one partitioning by item, which holds at most a row per branch and day.
+    """
+    units = F.col("stock_units")
+    units_before = F.lag(units, default=0).over(Window.partitionBy("codigo", "sucursal").orderBy("fecha"))
+    steps = {
+        "units_held": units - units_before,
+        "branches_holding": (units > 0).cast("int") - (units_before > 0).cast("int"),
+    }
+    so_far = Window.partitionBy("codigo").orderBy("fecha")
+    return (
+        stock_levels(stock)
+        .repartition("codigo")
+        .withColumns(steps)
+        .groupBy("codigo", "fecha")
+        .agg(*[F.sum(name).alias(name) for name in steps])
+        .withColumns({name: F.sum(name).over(so_far) for name in steps})
+    )

@@ -48,6 +48,16 @@ class DayCase(IntEnum):
     REPRICED = 3
     QUIET = 4
 
+    @property
+    def moved(self) -> bool:
+        """Whether the item has a movement line that day."""
+        return self in (DayCase.MOVED_AND_REPRICED, DayCase.MOVED)
+
+    @property
+    def repriced(self) -> bool:
+        """Whether the barcode has a price entry that day."""
+        return self in (DayCase.MOVED_AND_REPRICED, DayCase.REPRICED)
+
 
 def position_spans(
     data: RetailData, period: Period, case: DayCase | None = None, codes: DataFrame | None = None
@@ -57,6 +67,8 @@ def position_spans(
     Spans of one branch-item either cover the same days or none in common. ``case`` keeps only the
     days of that case, and ``codes`` only the items that it lists in ``codigo``.
     """
+    if case is not None and case.moved:
+        data = data.replace(stock=data.stock.where(period.covers("fecha_stock")))
     barcodes = _only(active_barcodes(data.items).where(F.col("barras").isNotNull()), codes)
     history = known_by(data.prices, period.last)
     if codes is not None:
@@ -68,8 +80,7 @@ def position_spans(
         events = events.join(shared_barcode_moves(data, period), ["barras", "fecha"], "left")
     stock, prices = _stock_spans(data, period, codes), _price_spans(events, barcodes)
     if case is not None:
-        stock = stock.where(F.col("moved") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.MOVED)))
-        prices = prices.where(F.col("repriced") == (case in (DayCase.MOVED_AND_REPRICED, DayCase.REPRICED)))
+        stock, prices = stock.where(F.col("moved") == case.moved), prices.where(F.col("repriced") == case.repriced)
 
     is_quiet = ~F.col("moved") & ~F.col("repriced")
     spans = intersect_spans(stock, prices, ["codigo"]).withColumns(

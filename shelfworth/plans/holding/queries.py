@@ -118,11 +118,17 @@ def holding_nightly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main branch's item-days that changed through rows loaded after the quarter was closed."""
     data, output = RetailData.from_folder(spark, data_dir), f"{new_database(spark)}.holding"
-    at_close, _ = restatement.split_by_load_time(data, QUARTER_CLOSED_AT)
-    job.run_branch(at_close, MAIN_BRANCH, QUARTER, output)
+    _run_as_at_close(data, output)
     return restatement.restate_period(data, MAIN_BRANCH, QUARTER, output, QUARTER_CLOSED_AT).drop("sucursal")
 
 
+def holding_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of a holding table written at the quarter's close that its inputs no longer bear out."""
+    data, output = RetailData.from_folder(spark, data_dir), f"{new_database(spark)}.holding"
+    _run_as_at_close(data, output)
+    return restatement.outdated_days(data, MAIN_BRANCH, QUARTER, output)
+
+
 def holding_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the chain's holding table per branch, day and case."""
     return reports.control_totals(reports.chain_spans(RetailData.from_folder(spark, data_dir), QUARTER))
@@ -153,3 +159,8 @@ def holding_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def _branch_position(spark: SparkSession, data_dir: str, case: DayCase | None) -> DataFrame:
     data = for_branch(RetailData.from_folder(spark, data_dir), MAIN_BRANCH)
     return position_rows(data, QUARTER, case).drop("sucursal")
+
+
+def _run_as_at_close(data: RetailData, output_table: str) -> None:
+    at_close, _ = restatement.split_by_load_time(data, QUARTER_CLOSED_AT)
+    job.run_branch(at_close, MAIN_BRANCH, QUARTER, output_table)

@@ -82,7 +82,7 @@ def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) ->
         return F.when(is_last, first(value)).otherwise(F.lead(value).over(same_days))
 
     within_days = split_into_lots(spans).withColumns(
-        {"next_cost": after(cost), "next_step": after(step), "lane": F.when(~is_last, F.col("first_day"))}
+        {"next_cost": after(cost), "next_step": after(step), "lane": F.when(~is_last, F.hash(*ROW_ORDER))}
     )
     by_day = Window.partitionBy(*keys, "lot", "lane").orderBy("first_day")
     next_cost, next_step = F.col("next_cost"), F.col("next_step")

@@ -1,10 +1,4 @@
-WITH early_movements AS (SELECT * FROM movimientos WHERE fecha_carga < TIMESTAMP '2024-04-01 06:00:00'),
-early_prices AS (SELECT * FROM costos WHERE fecha_carga < TIMESTAMP '2024-04-01 06:00:00'),
-early_stock AS (SELECT * FROM existencias WHERE fecha_carga < TIMESTAMP '2024-04-01 06:00:00'),
-old_rows AS MATERIALIZED (
-    WITH movimientos AS (FROM early_movements), costos AS (FROM early_prices), existencias AS (FROM early_stock)
-    SELECT * FROM (${branch_holding_run})
-),
+WITH old_rows AS MATERIALIZED (${rows_at_close}),
 new_rows AS MATERIALIZED (${branch_holding_run}),
 parts AS (
     SELECT *, 'removed' AS part FROM (FROM old_rows EXCEPT ALL FROM new_rows)

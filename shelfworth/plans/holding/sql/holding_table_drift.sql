@@ -1,0 +1,7 @@
+WITH old_rows AS MATERIALIZED (${rows_at_close}),
+new_rows AS MATERIALIZED (${branch_holding_run}),
+unmatched AS ((FROM old_rows EXCEPT ALL FROM new_rows) UNION ALL (FROM new_rows EXCEPT ALL FROM old_rows))
+SELECT d.sucursal, d.fecha_stock,
+       (SELECT count(*) FROM old_rows AS o WHERE o.fecha_stock = d.fecha_stock) AS stored_rows,
+       (SELECT count(*) FROM new_rows AS n WHERE n.fecha_stock = d.fecha_stock) AS current_rows
+FROM (SELECT DISTINCT sucursal, fecha_stock FROM unmatched) AS d

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
-from shelfworth.plans.inventory import availability, ledger, rotation, shrinkage, transfers
+from shelfworth.plans.inventory import availability, ledger, phantoms, rotation, shrinkage, transfers
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import new_database
 
@@ -27,6 +27,11 @@ def shrinkage_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return shrinkage.section_shrinkage(RetailData.from_folder(spark, data_dir), SEASON)
 
 
+def phantom_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that the books show but that stopped selling so abruptly that it is probably not there."""
+    return phantoms.suspect_stock(RetailData.from_folder(spark, data_dir), QUARTER)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the season in which a branch had none of an item."""
     return availability.stockouts(RetailData.from_folder(spark, data_dir).stock, SEASON)
@@ -62,6 +67,11 @@ def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.matched_transfers(RetailData.from_folder(spark, data_dir).movements)
 
 
+def goods_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of the goods that were between two branches at each month end, and so in neither's stock."""
+    return transfers.month_end_transit(RetailData.from_folder(spark, data_dir), SEASON)
+
+
 def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that would cover the next fortnight's sales out of other branches' surplus."""
     return transfers.proposed_transfers(RetailData.from_folder(spark, data_dir), Period.ending(QUARTER.last, 14))

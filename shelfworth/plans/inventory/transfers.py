@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.amounts import not_negative, total
+from shelfworth.functions.amounts import money_total, not_negative, total
+from shelfworth.functions.days import month_starts
 from shelfworth.operators.matching import match_in_order
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
@@ -18,6 +19,7 @@ from shelfworth.plans.core.movements import (
     quantity,
     units_sold_by,
 )
+from shelfworth.plans.core.prices import item_costs, with_unit_cost
 from shelfworth.plans.core.stock import stock_on
 from shelfworth.sources.dataset import RetailData
 
@@ -53,6 +55,36 @@ def matched_transfers(movements: DataFrame) -> DataFrame:
     )
 
 
+def month_end_transit(data: RetailData, period: Period) -> DataFrame:
+    """Per month end and sending branch, the goods that had left and not arrived, at the cost of the day they left.
+
+    No branch counts them, so the branches' stock understates the chain's by this value.
+    ``unreceived_value`` is the part for which no receipt has come since.
+    """
+    month_end = F.col("month_end")
+    under_way = (
+        matched_transfers(data.movements)
+        .withColumn("month_end", F.explode(month_starts(F.lit(period.first), F.lit(period.last))))
+        .withColumn("month_end", F.last_day(month_end))
+        .where(month_end.between(F.col("sent_day"), F.lit(period.last)))
+        .withColumn("is_unreceived", F.col("status") == "not_received")
+        .where(F.col("is_unreceived") | (F.col("received_day") > month_end))
+        .groupBy(month_end, "from_branch", item_code(), F.col("sent_day").alias("fecha"), "is_unreceived")
+        .agg(F.count("*").alias("transfers"), F.sum("units_sent").alias("units"))
+    )
+    value = F.col("units") * F.col("unit_cost")
+    return (
+        with_unit_cost(under_way, item_costs(data, period.last))
+        .groupBy(month_end, "from_branch")
+        .agg(
+            F.sum("transfers").alias("transfers"),
+            F.sum("units").alias("units"),
+            money_total(value).alias("transit_value"),
+            money_total(F.when(F.col("is_unreceived"), value)).alias("unreceived_value"),
+        )
+    )
+
+
 def proposed_transfers(data: RetailData, recent: Period, reserve_factor: int = 3) -> DataFrame:
     """Transfers to branches that hold less than they sold in the ``recent`` period, as of its last day.
 

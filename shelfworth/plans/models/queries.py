@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.plans.holding.reports import chain_spans
-from shelfworth.plans.models import anomalies, costs, demand, segments
+from shelfworth.plans.models import anomalies, budget, costs, demand, segments
 from shelfworth.sources.dataset import RetailData
 
 
@@ -30,6 +30,11 @@ def replacement_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.forecast_costs(RetailData.from_folder(spark, data_dir).prices, QUARTER.last)
 
 
+def holding_result_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holding result that each branch and section can expect in the next month, beside the one that came."""
+    return budget.budget_result(RetailData.from_folder(spark, data_dir), QUARTER.last)
+
+
 def missing_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated costs for price entries that lack one, and for recent entries on which to check them."""
     return costs.impute_costs(RetailData.from_folder(spark, data_dir).prices, QUARTER.last)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.operators.matching import match_in_order
 from shelfworth.period import Period
+from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
 from shelfworth.plans.core.movements import daily_net_units, daily_purchases
 from shelfworth.plans.core.prices import item_costs, item_costs_during, with_unit_cost
@@ -43,6 +45,25 @@ def fifo_layers(data: RetailData, day: date) -> DataFrame:
     )
 
 
+def age_bands(data: RetailData, day: date, band_starts: Sequence[int] = (0, 30, 60, 90, 180)) -> DataFrame:
+    """The ``fifo_layers`` per branch, section and band of age, valued at their purchase cost.
+
+    A band is named after its ``min_age_days``, which is null for stock older than all known purchases.
+    """
+    age = F.datediff(F.lit(day), "purchase_day")
+    band = F.array_max(F.array(*[F.when(age >= start, start) for start in band_starts]))
+    return (
+        with_section(fifo_layers(data, day), data.items)
+        .groupBy("sucursal", "id_seccion", band.alias("min_age_days"))
+        .agg(
+            F.count_distinct("codigo").alias("item_count"),
+            F.sum("layer_units").alias("stock_units"),
+            money_total(F.col("layer_units") * F.col("purchase_cost")).alias("purchase_value"),
+            money_total("unrealized_gain").alias("unrealized_gain"),
+        )
+    )
+
+
 def lifo_layers(data: RetailData, period: Period) -> DataFrame:
     """The inflows that make up the period's closing book stock if the newest units left first, and the gain in them.
 

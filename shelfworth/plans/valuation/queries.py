@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
-from shelfworth.plans.valuation import audit, historical, replacement, trading
+from shelfworth.plans.valuation import audit, distortions, historical, replacement, trading
 from shelfworth.sources.dataset import RetailData
 
 SELLING_COST_SHARE = Decimal("0.05")
@@ -49,6 +49,11 @@ def fifo_closing_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return historical.fifo_layers(RetailData.from_folder(spark, data_dir), QUARTER.last)
 
 
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each branch's and section's closing stock is, and what it cost."""
+    return historical.age_bands(RetailData.from_folder(spark, data_dir), QUARTER.last)
+
+
 def fifo_realized_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding gain that the season's outflows realized, first-in first-out."""
     return historical.fifo_outflows(RetailData.from_folder(spark, data_dir), SEASON)
@@ -69,6 +74,11 @@ def replacement_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.sales_margins(RetailData.from_folder(spark, data_dir))
 
 
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the gross margin changed from month to month: by volume, prices, costs or range."""
+    return trading.margin_changes(RetailData.from_folder(spark, data_dir), SEASON)
+
+
 def forward_buying_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """What buyers gained or lost by not purchasing two weeks later."""
     return trading.purchase_timing(RetailData.from_folder(spark, data_dir))
@@ -77,3 +87,13 @@ def forward_buying_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_writedowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock at the quarter's end that must be written down because it would sell for less than it costs."""
     return trading.writedowns(RetailData.from_folder(spark, data_dir), QUARTER.last, SELLING_COST_SHARE)
+
+
+def cost_spike_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false holding result of each mistyped cost, and the part that stayed after its correction."""
+    return distortions.spike_residues(RetailData.from_folder(spark, data_dir))
+
+
+def backdated_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far margins were misjudged because cost entries were loaded after they took effect."""
+    return distortions.sales_at_outdated_cost(RetailData.from_folder(spark, data_dir), SEASON)

@@ -16,7 +16,7 @@ from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
 from shelfworth.plans.core.movements import daily_net_units
 from shelfworth.plans.core.prices import PRICE_DAY, item_cost_changes, item_costs, item_costs_during, with_unit_cost
-from shelfworth.plans.core.stock import stock_levels, stock_levels_during, stock_on, stock_spans
+from shelfworth.plans.core.stock import chain_stock, stock_levels, stock_levels_during, stock_on, stock_spans
 from shelfworth.sources.dataset import RetailData
 
 
@@ -67,7 +67,7 @@ def overnight_results(data: RetailData, period: Period) -> DataFrame:
 def revaluations(data: RetailData) -> DataFrame:
     """Every change of an item's cost, with the chain's stock on the day before and the gain or loss on it."""
     changes = item_cost_changes(item_costs(data)).where(F.col("old_cost").isNotNull())
-    held = asof_join(changes, _chain_stock(data.stock), ["codigo"], "fecha", strict=True)
+    held = asof_join(changes, chain_stock(data.stock), ["codigo"], "fecha", strict=True)
     return held.fillna(0, ["units_held", "branches_holding"]).select(
         "codigo",
         "fecha",
@@ -163,26 +163,3 @@ def stale_costs(data: RetailData, day: date, max_age_days: int = 60) -> DataFram
     return latest.join(held.agg(F.sum("stock_units").alias("stock_units")), "codigo").withColumn(
         "stock_value", (F.col("stock_units") * F.col("unit_cost")).cast(MONEY)
     )
-
-
-def _chain_stock(stock: DataFrame) -> DataFrame:
-    """Each item's ``units_held`` and ``branches_holding`` over all branches, from each day on which they may change.
-
-    Branches count on different days, so it is their changes that are added up. All three steps
-    share one partitioning by item, which holds at most a row per branch and day.
-    """
-    units = F.col("stock_units")
-    units_before = F.lag(units, default=0).over(Window.partitionBy("codigo", "sucursal").orderBy("fecha"))
-    steps = {
-        "units_held": units - units_before,
-        "branches_holding": (units > 0).cast("int") - (units_before > 0).cast("int"),
-    }
-    so_far = Window.partitionBy("codigo").orderBy("fecha")
-    return (
-        stock_levels(stock)
-        .repartition("codigo")
-        .withColumns(steps)
-        .groupBy("codigo", "fecha")
-        .agg(*[F.sum(name).alias(name) for name in steps])
-        .withColumns({name: F.sum(name).over(so_far) for name in steps})
-    )

@@ -1,18 +1,8 @@
-WITH sales AS (
-    SELECT s.*, i.id_seccion, p.costo,
-           CASE WHEN b.canal = 'MAYORISTA' THEN p.precio_mayorista ELSE p.precio_minorista END AS price
-    FROM (${sale_lines}) AS s
-    JOIN sucursales AS b ON b.sucursal = s.sucursal
-    LEFT JOIN (${item_sections}) AS i ON i.codigo = s.codigo
-    LEFT JOIN (${pricing_barcodes}) AS k ON k.codigo = s.codigo
-    ASOF LEFT JOIN (${daily_prices}) AS p ON p.barras = k.barras AND p.fecha_vigencia_desde <= s.fecha
-    WHERE s.fecha IS NOT NULL
-)
 SELECT sucursal, id_seccion, CAST(date_trunc('month', fecha) AS DATE) AS month_start,
        CAST(sum(quantity) AS BIGINT) AS units_sold,
        CAST(coalesce(sum(quantity) FILTER (price IS NULL OR costo IS NULL), 0) AS BIGINT) AS unpriced_units,
        coalesce(sum(quantity * price) FILTER (costo IS NOT NULL), 0) AS revenue,
        coalesce(sum(quantity * (price - costo)), 0) AS margin,
        CAST(coalesce(sum(quantity) FILTER (price < costo), 0) AS BIGINT) AS below_cost_units
-FROM sales
+FROM (${priced_sale_lines})
 GROUP BY ALL

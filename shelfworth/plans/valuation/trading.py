@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.amounts import MONEY, PRICE, money_total, total
+from shelfworth.functions.amounts import MONEY, PRICE, money_total, ratio, total
 from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
+from shelfworth.period import Period
 from shelfworth.plans.core.items import with_section
+from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.plans.core.movements import daily_purchases, item_code, units_sold_by
 from shelfworth.plans.core.prices import (
     AMOUNTS,
@@ -27,13 +29,9 @@ from shelfworth.sources.dataset import RetailData
 
 def sales_margins(data: RetailData) -> DataFrame:
     """Revenue and gross margin per branch, section and month, at the list price and cost in force on each day."""
-    dated = data.movements.where(F.col("fecha").isNotNull())
-    sales = units_sold_by(dated, "sucursal", item_code(), "fecha").join(
-        data.branches.select("sucursal", "canal"), "sucursal"
-    )
     units, unit_margin = F.col("units_sold"), list_price() - F.col("costo")
     return (
-        with_section(asof_join(sales, item_prices(data), ["codigo"], "fecha"), data.items)
+        with_section(_priced_sales(data, F.col("fecha").isNotNull()), data.items)
         .groupBy("sucursal", "id_seccion", month_start("fecha").alias("month_start"))
         .agg(
             F.sum(units).alias("units_sold"),
@@ -45,6 +43,49 @@ def sales_margins(data: RetailData) -> DataFrame:
     )
 
 
+def margin_changes(data: RetailData, months: Period) -> DataFrame:
+    """From each month's gross margin to the next one's, per branch and section, split by cause.
+
+    For an item sold in both months, the change in units counts at the earlier margin, and the
+    changes in mean price and mean cost count for the later units. Items that came or went make up
+    the ``range_effect``. The four effects add up to the change.
+    """
+    is_own_month = F.col("month_start") == month_start("fecha")
+    units = F.col("units_sold")
+    figures = {"units": units, "revenue": units * list_price(), "cost": units * F.col("costo")}
+    side_by_side = (
+        _priced_sales(data, months.covers("fecha"))
+        .where(list_price().isNotNull() & F.col("costo").isNotNull())
+        .withColumn("month_start", F.explode(F.array(month_start("fecha"), F.add_months(month_start("fecha"), 1))))
+        .where(F.col("month_start").between(F.date_add(F.lit(months.first), 1), F.lit(months.last)))
+        .groupBy(*BRANCH_ITEM, "month_start")
+        .agg(
+            *[total(F.when(is_own_month, value)).alias(name) for name, value in figures.items()],
+            *[total(F.when(~is_own_month, value)).alias(f"old_{name}") for name, value in figures.items()],
+        )
+    )
+
+    margin, old_margin = F.col("revenue") - F.col("cost"), F.col("old_revenue") - F.col("old_cost")
+    new_units, old_units = F.col("units"), F.col("old_units")
+    sold_in_both = (new_units > 0) & (old_units > 0)
+
+    def effect(times_old_units: Column) -> Column:
+        return total(F.when(sold_in_both, ratio(times_old_units, old_units)))
+
+    return (
+        with_section(side_by_side, data.items)
+        .groupBy("sucursal", "id_seccion", "month_start")
+        .agg(
+            money_total(old_margin).alias("previous_margin"),
+            effect((new_units - old_units) * old_margin).alias("volume_effect"),
+            effect(F.col("revenue") * old_units - F.col("old_revenue") * new_units).alias("price_effect"),
+            effect(F.col("old_cost") * new_units - F.col("cost") * old_units).alias("cost_effect"),
+            money_total(F.when(~sold_in_both, margin - old_margin)).alias("range_effect"),
+            money_total(margin).alias("margin"),
+        )
+    )
+
+
 def purchase_timing(data: RetailData, days_later: int = 14) -> DataFrame:
     """Per branch, section and month, what purchases saved or lost against buying ``days_later``."""
     costs = item_costs(data)
@@ -88,3 +129,10 @@ def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> Data
             (F.col("stock_units") * (F.col("costo") - realizable)).cast(MONEY).alias("writedown"),
         )
     )
+
+
+def _priced_sales(data: RetailData, days: Column) -> DataFrame:
+    """The listed branches' ``units_sold`` per item on the given ``days``, with the price entry then in force."""
+    sales = units_sold_by(data.movements.where(days), "sucursal", item_code(), "fecha")
+    listed = sales.join(data.branches.select("sucursal", "canal"), "sucursal")
+    return asof_join(listed, item_prices(data), ["codigo"], "fecha")
