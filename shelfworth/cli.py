@@ -1,97 +1,124 @@
-"""Run the holding jobs and the ready-made queries."""
+"""Run the holding jobs, the loads, the streams and the ready-made queries."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import inspect
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from shelfworth.catalog import ready_made_queries
+from shelfworth.commands import HOLDING_JOBS, LOADS, STREAMS
 from shelfworth.period import Period, parse_day
-from shelfworth.plans.holding import backfill, job, nightly, restatement
 from shelfworth.session import build_session
 from shelfworth.sources.dataset import RetailData
+from shelfworth.sources.schemas import SOURCES
+from shelfworth.streaming.feeds import StreamRun
 
-# Each job's purpose and its arguments, in order.
-_JOBS = {
-    "run": ("write a branch's holding rows for a period", "branch stock_table output_table first_day last_day"),
-    "chain": ("write all branches' holding rows for a period", "output_table first_day last_day"),
-    "night": ("add one day to a branch's holding rows", "branch output_table day"),
-    "restate": ("correct a period for rows loaded since its close", "branch output_table first_day last_day closed_at"),
-    "backfill": ("work off the scheduler's run requests", "output_table log_table"),
+
+class _ReadPeriod(argparse.Action):
+    """Store a first and a last day as a ``Period``."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            setattr(namespace, self.dest, Period.parse(*values))
+        except ValueError as error:
+            parser.error(str(error))
+
+
+# How the arguments that aren't plain text are read.
+_ARGUMENTS = {
+    "period": {"nargs": 2, "action": _ReadPeriod, "metavar": "DAY", "help": "the first and the last day, yyyy-MM-dd"},
+    "day": {"type": parse_day, "help": "a day, yyyy-MM-dd"},
+    "closed_at": {"type": datetime.fromisoformat, "help": "a local time, such as 2024-04-01T06:00"},
+    "inbox": {"help": "holds the folders movements, prices and stock, in which Parquet files arrive"},
 }
 
-_READERS = {"first_day": parse_day, "last_day": parse_day, "day": parse_day, "closed_at": datetime.fromisoformat}
+_QUERY_OPTIONS = ("branch", "period", "day")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command. Bad arguments end the process before a Spark session is started."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Carry out one command and return its exit status. Bad arguments end the process before Spark is started."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if "first_day" in options and options.first_day > options.last_day:
-        parser.error("the first day is after the last day")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfworth").setLevel(logging.INFO)
 
     if options.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__}", *(f"[--{option}]" for option in _parameters(query)[2:]))
     elif options.command == "query":
-        result = ready_made_queries()[options.name](build_session(f"shelfworth {options.name}"), options.data_dir)
-        result.write.parquet(options.output_dir)
+        _save_query(parser, options)
+    elif options.function in STREAMS:
+        options.stream = StreamRun(options.checkpoint, options.interval)
+        _call(options).awaitTermination()
     else:
-        _run_job(_inputs(options), options)
+        return _call(options) or 0
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfworth", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (purpose, positionals) in _JOBS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        for argument in positionals.split():
-            command.add_argument(argument, type=_READERS.get(argument, str))
-        source = command.add_mutually_exclusive_group()
-        source.add_argument("--data-dir", help="read the inputs from this folder instead of the catalog")
-        source.add_argument(
-            "--table",
-            action="append",
-            default=[],
-            type=_role_and_name,
-            metavar="ROLE=NAME",
-            help="an input's name in the catalog, such as items=erp.items",
-        )
-
-    commands.add_parser("list", help="list the ready-made queries")
-    query = commands.add_parser("query", help="save a ready-made query's result as Parquet in a new folder")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for function in (*HOLDING_JOBS, *LOADS, *STREAMS):
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        _add_job_arguments(commands.add_parser(name, help=purpose, description=purpose), function)
+
+    commands.add_parser("list", help="List the ready-made queries and their options.")
+    query = commands.add_parser("query", help="Save a ready-made query's result as Parquet in a new folder.")
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("output_dir")
+    for option in _QUERY_OPTIONS:
+        query.add_argument(f"--{option}", default=argparse.SUPPRESS, **_ARGUMENTS.get(option, {}))
     return parser
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
+    command.set_defaults(function=function)
+    for name in _parameters(function)[1:]:
+        if name == "stream":
+            command.add_argument("checkpoint", help="a shared folder of this stream's own; name it again to resume")
+            command.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once caught up")
+        else:
+            command.add_argument(name, **_ARGUMENTS.get(name, {}))
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--data-dir", help="read the inputs from this folder instead of the catalog")
+    source.add_argument(
+        "--table",
+        dest="input_tables",
+        action="append",
+        default=[],
+        type=_role_and_name,
+        metavar="ROLE=NAME",
+        help="an input's name in the catalog, such as items=erp.items",
+    )
+
+
 def _role_and_name(text: str) -> tuple[str, str]:
-    role, name = text.split("=")
+    role, _, name = text.partition("=")
+    if role not in SOURCES or not name:
+        raise argparse.ArgumentTypeError(f"expected ROLE=NAME with one of the roles {', '.join(SOURCES)}")
     return role, name
 
 
-def _inputs(options: argparse.Namespace) -> RetailData:
+def _parameters(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)
+
+
+def _call(options: argparse.Namespace):
     spark = build_session(f"shelfworth {options.command}")
     if options.data_dir:
-        return RetailData.from_folder(spark, options.data_dir)
-    return RetailData.from_catalog(spark, **dict(options.table))
-
-
-def _run_job(data: RetailData, options: argparse.Namespace) -> None:
-    output = options.output_table
-    match options.command:
-        case "run":
-            days = options.first_day, options.last_day
-            job.run_branch_period(data.spark, options.branch, options.stock_table, output, *days, data)
-        case "chain":
-            job.run_chain(data, Period(options.first_day, options.last_day), output)
-        case "night":
-            nightly.run_night(data, options.branch, options.day, output)
-        case "restate":
-            period = Period(options.first_day, options.last_day)
-            changes = restatement.restate_period(data, options.branch, period, output, options.closed_at)
-            print(f"item-days restated: {changes.count()}")
-        case "backfill":
-            backfill.run_queue(data, output, options.log_table)
+        data = RetailData.from_folder(spark, options.data_dir)
+    else:
+        data = RetailData.from_catalog(spark, **dict(options.input_tables))
+    return options.function(data, *[getattr(options, name) for name in _parameters(options.function)[1:]])
+
+
+def _save_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    query = ready_made_queries()[options.name]
+    given = {name: getattr(options, name) for name in _QUERY_OPTIONS if name in options}
+    if surplus := sorted(set(given) - set(_parameters(query))):
+        parser.error(f"{options.name} takes no {' or '.join(surplus)}")
+    query(build_session(f"shelfworth {options.name}"), options.data_dir, **given).write.parquet(options.output_dir)

@@ -1,4 +1,4 @@
-"""The branch and reporting calendar that the ready-made queries use.
+"""The branch and reporting calendar that the ready-made queries use unless they are given others.
 
 Only the ``queries`` modules read these values; every plan takes its own as arguments.
 """
@@ -13,5 +13,6 @@ MAIN_BRANCH = "01"
 QUARTER = Period(date(2024, 1, 1), date(2024, 3, 31))
 QUARTER_CLOSED_AT = datetime(2024, 4, 1, 6)
 
-# All trading days since the opening stock count.
+# All trading days since the opening stock count, and those up to the quarter's end.
 SEASON = Period(date(2023, 10, 1), date(2024, 4, 30))
+SEASON_TO_CLOSE = Period(SEASON.first, QUARTER.last)

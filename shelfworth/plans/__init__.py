@@ -1,5 +1,5 @@
 """The chain's jobs and reports, by subject.
 
 Plans take DataFrames or a ``RetailData`` and their parameters. Each subject's ``queries`` module
-binds them to the standard reporting calendar as functions of ``(spark, data_dir)``.
+offers them as functions of ``(spark, data_dir)`` whose branch and days have standard defaults.
 """

@@ -1,10 +1,11 @@
-"""The holding job's building blocks, for the main branch and the quarter being closed."""
+"""The holding job's building blocks, by default for the main branch and the quarter being closed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import MAIN_BRANCH, QUARTER
+from shelfworth.period import Period
 from shelfworth.plans.core import items, movements, prices, stock
 from shelfworth.sources.dataset import RetailData
 
@@ -14,21 +15,27 @@ def active_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.active_items(RetailData.from_folder(spark, data_dir).items)
 
 
-def scoped_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch's movement lines of the quarter."""
-    return movements.branch_movements(RetailData.from_folder(spark, data_dir).movements, MAIN_BRANCH, QUARTER)
+def scoped_movements(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's movement lines of the period."""
+    return movements.branch_movements(RetailData.from_folder(spark, data_dir).movements, branch, period)
 
 
-def movements_with_item_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def movements_with_item_barcode(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
     """The branch's movement lines with the master's barcode beside the scanned one."""
     data = RetailData.from_folder(spark, data_dir)
-    return movements.with_master_barcode(movements.branch_movements(data.movements, MAIN_BRANCH, QUARTER), data.items)
+    return movements.with_master_barcode(movements.branch_movements(data.movements, branch, period), data.items)
 
 
-def net_daily_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_daily_movement(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
     """Net units that the branch moved per active item, master barcode and day."""
     data = RetailData.from_folder(spark, data_dir)
-    lines = movements.branch_movements(data.movements, MAIN_BRANCH, QUARTER)
+    lines = movements.branch_movements(data.movements, branch, period)
     return movements.net_movement_by_barcode(lines, data.items)
 
 
@@ -47,26 +54,28 @@ def latest_price_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.closing_entries(previous_cost(spark, data_dir))
 
 
-def price_changes_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing price of each day of the quarter on which a barcode was repriced."""
-    return prices.price_changes(RetailData.from_folder(spark, data_dir).prices, QUARTER)
+def price_changes_in_period(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """The closing price of each day of the period on which a barcode was repriced."""
+    return prices.price_changes(RetailData.from_folder(spark, data_dir).prices, period)
 
 
-def asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price entries with which each active barcode began each day of the quarter."""
-    return prices.prices_in_force(RetailData.from_folder(spark, data_dir), QUARTER)
+def asof_price(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """The price entries with which each active barcode began each day of the period."""
+    return prices.prices_in_force(RetailData.from_folder(spark, data_dir), period)
 
 
-def stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_snapshots(spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH) -> DataFrame:
     """The branch's stock snapshots, of any date."""
-    return stock.branch_stock(RetailData.from_folder(spark, data_dir).stock, MAIN_BRANCH)
+    return stock.branch_stock(RetailData.from_folder(spark, data_dir).stock, branch)
 
 
-def stock_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch's stock snapshots of the quarter."""
-    return stock_snapshots(spark, data_dir).where(QUARTER.covers("fecha_stock"))
+def stock_in_period(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's stock snapshots of the period."""
+    return stock_snapshots(spark, data_dir, branch=branch).where(period.covers("fecha_stock"))
 
 
-def asof_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots with which each active item began each day of the quarter in the branch."""
-    return stock.stock_carried_forward(RetailData.from_folder(spark, data_dir), MAIN_BRANCH, QUARTER)
+def asof_stock(spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER) -> DataFrame:
+    """The snapshots with which each active item began each day of the period in the branch."""
+    return stock.stock_carried_forward(RetailData.from_folder(spark, data_dir), branch, period)

@@ -1,4 +1,4 @@
-"""The holding job, its steps and its reports, for the quarter being closed.
+"""The holding job, its steps and its reports, by default for the quarter being closed.
 
 Queries that write do so into a new database in the shared folder and return what they read back.
 """
@@ -22,71 +22,89 @@ from shelfworth.sources.scratch import new_database
 DAILY_INFLATION = Decimal("0.002")
 
 
-def calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active row of the item master on every day of the quarter."""
-    return coverage.item_calendar(RetailData.from_folder(spark, data_dir).items, QUARTER)
+def calendar_spine(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """Every active row of the item master on every day of the period."""
+    return coverage.item_calendar(RetailData.from_folder(spark, data_dir).items, period)
 
 
-def days_without_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an active item didn't move in the main branch."""
-    return coverage.unmoved_days(RetailData.from_folder(spark, data_dir), MAIN_BRANCH, QUARTER)
+def days_without_movement(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The days on which an active item didn't move in the branch."""
+    return coverage.unmoved_days(RetailData.from_folder(spark, data_dir), branch, period)
 
 
-def idle_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an active item neither moved in the main branch nor was repriced."""
-    return coverage.idle_days(RetailData.from_folder(spark, data_dir), MAIN_BRANCH, QUARTER)
+def idle_item_days(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The days on which an active item neither moved in the branch nor was repriced."""
+    return coverage.idle_days(RetailData.from_folder(spark, data_dir), branch, period)
 
 
-def dropped_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each item-day that is missing from the main branch's holding table is missing."""
-    return coverage.dropped_days(RetailData.from_folder(spark, data_dir), MAIN_BRANCH, QUARTER)
+def dropped_item_days(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """Why each item-day that is missing from the branch's holding table is missing."""
+    return coverage.dropped_days(RetailData.from_folder(spark, data_dir), branch, period)
 
 
-def moved_and_repriced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position on days when an item moved and its barcode was repriced."""
-    return _branch_position(spark, data_dir, DayCase.MOVED_AND_REPRICED)
+def moved_and_repriced(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's position on days when an item moved and its barcode was repriced."""
+    return _branch_position(spark, data_dir, branch, period, DayCase.MOVED_AND_REPRICED)
 
 
-def moved_not_repriced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position on days when an item moved, at prices carried forward."""
-    return _branch_position(spark, data_dir, DayCase.MOVED)
+def moved_not_repriced(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's position on days when an item moved, at prices carried forward."""
+    return _branch_position(spark, data_dir, branch, period, DayCase.MOVED)
 
 
-def repriced_not_moved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position on days when a barcode was repriced, with stock carried forward."""
-    return _branch_position(spark, data_dir, DayCase.REPRICED)
+def repriced_not_moved(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's position on days when a barcode was repriced, with stock carried forward."""
+    return _branch_position(spark, data_dir, branch, period, DayCase.REPRICED)
 
 
-def quiet_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position on days when both stock and prices are carried forward."""
-    return _branch_position(spark, data_dir, DayCase.QUIET)
+def quiet_days(spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER) -> DataFrame:
+    """The branch's position on days when both stock and prices are carried forward."""
+    return _branch_position(spark, data_dir, branch, period, DayCase.QUIET)
 
 
-def daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position on days of all four cases."""
-    return _branch_position(spark, data_dir, None)
+def daily_position(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's position on days of all four cases."""
+    return _branch_position(spark, data_dir, branch, period, None)
 
 
-def holding_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main branch's position with its holding result, in the holding table's columns but not written."""
-    return holding_rows(for_branch(RetailData.from_folder(spark, data_dir), MAIN_BRANCH), QUARTER)
+def holding_result(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The branch's position with its holding result, in the holding table's columns but not written."""
+    return holding_rows(for_branch(RetailData.from_folder(spark, data_dir), branch), period)
 
 
-def branch_holding_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holding table after one run of the job for the main branch."""
+def branch_holding_run(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The holding table after one run of the job for the branch."""
     data, database = RetailData.from_folder(spark, data_dir), new_database(spark)
     stock_view = f"{database}_stock"
     data.stock.createTempView(stock_view)
     try:
         output = f"{database}.holding"
-        return job.run_branch_period(spark, MAIN_BRANCH, stock_view, output, QUARTER.first, QUARTER.last, data).read()
+        return job.run_branch_period(spark, branch, stock_view, output, period.first, period.last, data).read()
     finally:
         spark.catalog.dropTempView(stock_view)
 
 
-def chain_holding_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_holding_run(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """The holding table after one run for all branches."""
-    return job.run_chain(RetailData.from_folder(spark, data_dir), QUARTER, f"{new_database(spark)}.holding").read()
+    return job.run_chain(RetailData.from_folder(spark, data_dir), period, f"{new_database(spark)}.holding").read()
 
 
 def holding_partition_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,36 +147,38 @@ def holding_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.outdated_days(data, MAIN_BRANCH, QUARTER, output)
 
 
-def holding_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_control_totals(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """Control totals of the chain's holding table per branch, day and case."""
-    return reports.control_totals(reports.chain_spans(RetailData.from_folder(spark, data_dir), QUARTER))
+    return reports.control_totals(reports.chain_spans(RetailData.from_folder(spark, data_dir), period))
 
 
-def holding_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_category_rollup(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """The chain's monthly holding gains and losses at every level of the merchandise hierarchy."""
     data = RetailData.from_folder(spark, data_dir)
-    return reports.category_rollup(reports.chain_spans(data, QUARTER), data.items)
+    return reports.category_rollup(reports.chain_spans(data, period), data.items)
 
 
-def top_holding_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_holding_items(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """The ten largest holding gains and the ten largest losses per branch and month."""
-    return reports.top_items(reports.chain_spans(RetailData.from_folder(spark, data_dir), QUARTER))
+    return reports.top_items(reports.chain_spans(RetailData.from_folder(spark, data_dir), period))
 
 
-def holding_net_of_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_net_of_inflation(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """The holding result per branch, section and month, before and after general inflation."""
     data = RetailData.from_folder(spark, data_dir)
-    return reports.net_of_inflation(reports.chain_spans(data, QUARTER), data.items, DAILY_INFLATION)
+    return reports.net_of_inflation(reports.chain_spans(data, period), data.items, DAILY_INFLATION)
 
 
-def holding_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_audit_sample(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """500 item-days for the auditors, drawn in proportion to the size of their holding result."""
-    return reports.audit_sample(reports.chain_spans(RetailData.from_folder(spark, data_dir), QUARTER))
+    return reports.audit_sample(reports.chain_spans(RetailData.from_folder(spark, data_dir), period))
 
 
-def _branch_position(spark: SparkSession, data_dir: str, case: DayCase | None) -> DataFrame:
-    data = for_branch(RetailData.from_folder(spark, data_dir), MAIN_BRANCH)
-    return position_rows(data, QUARTER, case).drop("sucursal")
+def _branch_position(
+    spark: SparkSession, data_dir: str, branch: str, period: Period, case: DayCase | None
+) -> DataFrame:
+    data = for_branch(RetailData.from_folder(spark, data_dir), branch)
+    return position_rows(data, period, case).drop("sucursal")
 
 
 def _run_as_at_close(data: RetailData, output_table: str) -> None:

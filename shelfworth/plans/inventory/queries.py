@@ -1,7 +1,9 @@
-"""Inventory reports on the standard reporting calendar."""
+"""Inventory reports, by default on the standard reporting calendar."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
@@ -11,10 +13,10 @@ from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import new_database
 
 
-def stock_ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily stock table rebuilt from the opening count and the season's movements, as read back."""
+def stock_ledger_rebuild(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """A daily stock table rebuilt from the opening count and the period's movements, as read back."""
     data = RetailData.from_folder(spark, data_dir)
-    return ledger.rebuild_ledger(data, SEASON, f"{new_database(spark)}.ledger").read()
+    return ledger.rebuild_ledger(data, period, f"{new_database(spark)}.ledger").read()
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,39 +24,39 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.unexplained_changes(RetailData.from_folder(spark, data_dir))
 
 
-def shrinkage_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrinkage_by_section(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """What waste, adjustments and unbooked losses cost each branch and section per month, against its sales."""
-    return shrinkage.section_shrinkage(RetailData.from_folder(spark, data_dir), SEASON)
+    return shrinkage.section_shrinkage(RetailData.from_folder(spark, data_dir), period)
 
 
-def phantom_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def phantom_stock(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """Stock that the books show but that stopped selling so abruptly that it is probably not there."""
-    return phantoms.suspect_stock(RetailData.from_folder(spark, data_dir), QUARTER)
+    return phantoms.suspect_stock(RetailData.from_folder(spark, data_dir), period)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the season in which a branch had none of an item."""
-    return availability.stockouts(RetailData.from_folder(spark, data_dir).stock, SEASON)
+def stockout_spells(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The stretches of the period in which a branch had none of an item."""
+    return availability.stockouts(RetailData.from_folder(spark, data_dir).stock, period)
 
 
-def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock that had not sold for 60 days at the quarter's end, and the money tied up in it."""
-    return availability.unsold_stock(RetailData.from_folder(spark, data_dir), QUARTER.last)
+def dead_stock(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """Stock that had not sold for 60 days on the closing day, and the money tied up in it."""
+    return availability.unsold_stock(RetailData.from_folder(spark, data_dir), day)
 
 
-def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each branch's stock of an item would last, on every Sunday of the quarter."""
-    return availability.weekly_cover(RetailData.from_folder(spark, data_dir), QUARTER)
+def days_of_cover(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """How long each branch's stock of an item would last, on every Sunday of the period."""
+    return availability.weekly_cover(RetailData.from_folder(spark, data_dir), period)
 
 
-def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each branch should order at the quarter's end to get through a week, by its last twelve weeks' sales."""
-    return availability.reorder_levels(RetailData.from_folder(spark, data_dir), Period.ending(QUARTER.last, 84))
+def reorder_points(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """What each branch should order on the closing day to get through a week, by its last twelve weeks' sales."""
+    return availability.reorder_levels(RetailData.from_folder(spark, data_dir), Period.ending(day, 84))
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each branch turned over each section's stock in the quarter."""
-    return rotation.turnover(RetailData.from_folder(spark, data_dir), QUARTER)
+def inventory_turnover(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """How often each branch turned over each section's stock in the period."""
+    return rotation.turnover(RetailData.from_folder(spark, data_dir), period)
 
 
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +69,11 @@ def transfer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.matched_transfers(RetailData.from_folder(spark, data_dir).movements)
 
 
-def goods_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+def goods_in_transit(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """The value of the goods that were between two branches at each month end, and so in neither's stock."""
-    return transfers.month_end_transit(RetailData.from_folder(spark, data_dir), SEASON)
+    return transfers.month_end_transit(RetailData.from_folder(spark, data_dir), period)
 
 
-def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_rebalancing(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """Transfers that would cover the next fortnight's sales out of other branches' surplus."""
-    return transfers.proposed_transfers(RetailData.from_folder(spark, data_dir), Period.ending(QUARTER.last, 14))
+    return transfers.proposed_transfers(RetailData.from_folder(spark, data_dir), Period.ending(day, 14))

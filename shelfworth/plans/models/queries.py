@@ -1,50 +1,53 @@
-"""The models, trained up to the quarter's end; later rows serve only to judge them."""
+"""The models, trained up to a closing day; later rows serve only to judge them."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
+from shelfworth.period import Period
 from shelfworth.plans.holding.reports import chain_spans
 from shelfworth.plans.models import anomalies, budget, costs, demand, segments
 from shelfworth.sources.dataset import RetailData
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily units that each branch will sell of each item in the two weeks after the quarter."""
-    return demand.forecast_demand(RetailData.from_folder(spark, data_dir).movements, QUARTER.last)
+def demand_forecast(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """Daily units that each branch will sell of each item in the two weeks after the closing day."""
+    return demand.forecast_demand(RetailData.from_folder(spark, data_dir).movements, day)
 
 
-def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units, revenue and margin that each branch lost in the season while items were out of stock."""
-    return demand.lost_sales(RetailData.from_folder(spark, data_dir), SEASON)
+def lost_sales_estimate(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The units, revenue and margin that each branch lost in the period while items were out of stock."""
+    return demand.lost_sales(RetailData.from_folder(spark, data_dir), period)
 
 
-def cost_change_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_change_probability(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """How likely each barcode's cost is to change within two weeks, so that buyers can stock up first."""
-    return costs.change_probabilities(RetailData.from_folder(spark, data_dir).prices, QUARTER.last)
+    return costs.change_probabilities(RetailData.from_folder(spark, data_dir).prices, day)
 
 
-def replacement_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each barcode's cost a month after the quarter, to budget the coming holding result."""
-    return costs.forecast_costs(RetailData.from_folder(spark, data_dir).prices, QUARTER.last)
+def replacement_cost_forecast(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """Each barcode's cost a month after the closing day, to budget the coming holding result."""
+    return costs.forecast_costs(RetailData.from_folder(spark, data_dir).prices, day)
 
 
-def holding_result_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_result_budget(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """The holding result that each branch and section can expect in the next month, beside the one that came."""
-    return budget.budget_result(RetailData.from_folder(spark, data_dir), QUARTER.last)
+    return budget.budget_result(RetailData.from_folder(spark, data_dir), day)
 
 
-def missing_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_cost_imputation(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """Estimated costs for price entries that lack one, and for recent entries on which to check them."""
-    return costs.impute_costs(RetailData.from_folder(spark, data_dir).prices, QUARTER.last)
+    return costs.impute_costs(RetailData.from_folder(spark, data_dir).prices, day)
 
 
-def item_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six groups of items by their sales in the quarter, each to get its own stock policy."""
-    return segments.segment_items(RetailData.from_folder(spark, data_dir).movements, QUARTER)
+def item_segments(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """Six groups of items by their sales in the period, each to get its own stock policy."""
+    return segments.segment_items(RetailData.from_folder(spark, data_dir).movements, period)
 
 
-def holding_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_anomaly_scores(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """How unusual each item-day of the chain's holding table is, and in what respect."""
-    return anomalies.anomaly_scores(chain_spans(RetailData.from_folder(spark, data_dir), QUARTER))
+    return anomalies.anomaly_scores(chain_spans(RetailData.from_folder(spark, data_dir), period))

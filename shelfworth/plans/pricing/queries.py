@@ -1,10 +1,10 @@
-"""Price analyses on the standard reporting calendar."""
+"""Price analyses, by default on the standard reporting calendar."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworth.defaults import QUARTER, SEASON
+from shelfworth.defaults import QUARTER, SEASON, SEASON_TO_CLOSE
 from shelfworth.period import Period
 from shelfworth.plans.pricing import elasticity, indexes, shelf, versions
 from shelfworth.sources.dataset import RetailData
@@ -22,14 +22,14 @@ def cost_pass_through_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.pass_through(RetailData.from_folder(spark, data_dir).prices)
 
 
-def chained_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season's monthly cost inflation per section, weighted by what was sold."""
-    return indexes.chained_index(RetailData.from_folder(spark, data_dir), SEASON)
+def chained_cost_index(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The period's monthly cost inflation per section, weighted by what was sold."""
+    return indexes.chained_index(RetailData.from_folder(spark, data_dir), period)
 
 
-def panel_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season's weekly cost inflation, unbiased by which barcodes happened to be repriced."""
-    return indexes.panel_index(RetailData.from_folder(spark, data_dir).prices, SEASON)
+def panel_cost_index(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The period's weekly cost inflation, unbiased by which barcodes happened to be repriced."""
+    return indexes.panel_index(RetailData.from_folder(spark, data_dir).prices, period)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.markup_elasticity(RetailData.from_folder(spark, data_dir))
 
 
-def shelf_price_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New retail prices for the items whose markup had fallen behind their usual one at the quarter's end."""
-    return shelf.eroded_markups(RetailData.from_folder(spark, data_dir), Period(SEASON.first, QUARTER.last))
+def shelf_price_proposals(spark: SparkSession, data_dir: str, *, period: Period = SEASON_TO_CLOSE) -> DataFrame:
+    """New retail prices for the items whose markup had fallen behind their usual one at the period's end."""
+    return shelf.eroded_markups(RetailData.from_folder(spark, data_dir), period)
 
 
-def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season's promotions, found in the price history, and how much more each one sold."""
-    return shelf.promotions(RetailData.from_folder(spark, data_dir), SEASON)
+def promotion_lift(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The period's promotions, found in the price history, and how much more each one sold."""
+    return shelf.promotions(RetailData.from_folder(spark, data_dir), period)

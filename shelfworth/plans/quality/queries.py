@@ -1,10 +1,13 @@
-"""Data quality reports on the standard reporting calendar."""
+"""Data quality reports, by default on the standard reporting calendar."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
+from shelfworth.period import Period
 from shelfworth.plans.quality import families, feeds, keying, master
 from shelfworth.sources.dataset import RetailData
 
@@ -29,9 +32,9 @@ def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return keying.unusual_quantities(RetailData.from_folder(spark, data_dir).movements)
 
 
-def branch_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each branch and day of the season, whether its movements and stock arrived, and on time."""
-    return feeds.feed_completeness(RetailData.from_folder(spark, data_dir), SEASON)
+def branch_feed_completeness(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """For each branch and day of the period, whether its movements and stock arrived, and on time."""
+    return feeds.feed_completeness(RetailData.from_folder(spark, data_dir), period)
 
 
 def barcode_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,6 @@ def barcode_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.item_families(RetailData.from_folder(spark, data_dir).items)
 
 
-def family_cost_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A relative's cost for each item that has none at the quarter's end, so that its stock can be valued."""
-    return families.borrowed_costs(RetailData.from_folder(spark, data_dir), QUARTER.last)
+def family_cost_fallback(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """A relative's cost for each item that has none on the closing day, so that its stock can be valued."""
+    return families.borrowed_costs(RetailData.from_folder(spark, data_dir), day)

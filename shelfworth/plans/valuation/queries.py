@@ -1,12 +1,13 @@
-"""Valuation reports on the standard reporting calendar."""
+"""Valuation reports, by default on the standard reporting calendar."""
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworth.defaults import QUARTER, SEASON
+from shelfworth.defaults import QUARTER, SEASON, SEASON_TO_CLOSE
 from shelfworth.period import Period
 from shelfworth.plans.valuation import audit, distortions, historical, replacement, trading
 from shelfworth.sources.dataset import RetailData
@@ -14,14 +15,14 @@ from shelfworth.sources.dataset import RetailData
 SELLING_COST_SHARE = Decimal("0.05")
 
 
-def gapless_daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per branch, item and day of the quarter, with a result that doesn't depend on the period."""
-    return replacement.gapless_position(RetailData.from_folder(spark, data_dir), QUARTER)
+def gapless_daily_position(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """One row per branch, item and day of the period, with a result that doesn't depend on the period."""
+    return replacement.gapless_position(RetailData.from_folder(spark, data_dir), period)
 
 
-def holding_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the quarter's booked holding result is real, and how much the job repeated or missed."""
-    return audit.result_findings(RetailData.from_folder(spark, data_dir), QUARTER)
+def holding_result_audit(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """How much of the period's booked holding result is real, and how much the job repeated or missed."""
+    return audit.result_findings(RetailData.from_folder(spark, data_dir), period)
 
 
 def holding_by_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,39 +30,39 @@ def holding_by_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return replacement.revaluations(RetailData.from_folder(spark, data_dir))
 
 
-def month_end_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock at replacement cost per branch and section, at the opening count and every month end since."""
-    return replacement.section_values(RetailData.from_folder(spark, data_dir), Period(SEASON.eve, SEASON.last))
+def month_end_valuation(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """Stock at replacement cost per branch and section, at every month end from the period's eve on."""
+    return replacement.section_values(RetailData.from_folder(spark, data_dir), Period(period.eve, period.last))
 
 
-def inventory_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_value_bridge(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """Each branch's monthly change in stock value, split by cause."""
-    return replacement.value_bridge(RetailData.from_folder(spark, data_dir), SEASON)
+    return replacement.value_bridge(RetailData.from_folder(spark, data_dir), period)
 
 
-def stale_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock at the quarter's end that is valued at a cost more than 60 days old."""
-    return replacement.stale_costs(RetailData.from_folder(spark, data_dir), QUARTER.last)
+def stale_cost_exposure(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """Stock on the closing day that is valued at a cost more than 60 days old."""
+    return replacement.stale_costs(RetailData.from_folder(spark, data_dir), day)
 
 
-def fifo_closing_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase layers in the quarter's closing stock and their unrealized holding gain."""
-    return historical.fifo_layers(RetailData.from_folder(spark, data_dir), QUARTER.last)
+def fifo_closing_layers(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """The purchase layers in the closing stock and their unrealized holding gain."""
+    return historical.fifo_layers(RetailData.from_folder(spark, data_dir), day)
 
 
-def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_ageing(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """How old each branch's and section's closing stock is, and what it cost."""
-    return historical.age_bands(RetailData.from_folder(spark, data_dir), QUARTER.last)
+    return historical.age_bands(RetailData.from_folder(spark, data_dir), day)
 
 
-def fifo_realized_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holding gain that the season's outflows realized, first-in first-out."""
-    return historical.fifo_outflows(RetailData.from_folder(spark, data_dir), SEASON)
+def fifo_realized_gain(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """The holding gain that the period's outflows realized, first-in first-out."""
+    return historical.fifo_outflows(RetailData.from_folder(spark, data_dir), period)
 
 
-def lifo_closing_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layers in the quarter's closing book stock, last-in first-out, and the gain that this method defers."""
-    return historical.lifo_layers(RetailData.from_folder(spark, data_dir), Period(SEASON.first, QUARTER.last))
+def lifo_closing_layers(spark: SparkSession, data_dir: str, *, period: Period = SEASON_TO_CLOSE) -> DataFrame:
+    """The layers in the period's closing book stock, last-in first-out, and the gain that this method defers."""
+    return historical.lifo_layers(RetailData.from_folder(spark, data_dir), period)
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def replacement_cost_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.sales_margins(RetailData.from_folder(spark, data_dir))
 
 
-def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_bridge(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """Why the gross margin changed from month to month: by volume, prices, costs or range."""
-    return trading.margin_changes(RetailData.from_folder(spark, data_dir), SEASON)
+    return trading.margin_changes(RetailData.from_folder(spark, data_dir), period)
 
 
 def forward_buying_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,9 @@ def forward_buying_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.purchase_timing(RetailData.from_folder(spark, data_dir))
 
 
-def stock_writedowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock at the quarter's end that must be written down because it would sell for less than it costs."""
-    return trading.writedowns(RetailData.from_folder(spark, data_dir), QUARTER.last, SELLING_COST_SHARE)
+def stock_writedowns(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
+    """Stock on the closing day that must be written down because it would sell for less than it costs."""
+    return trading.writedowns(RetailData.from_folder(spark, data_dir), day, SELLING_COST_SHARE)
 
 
 def cost_spike_residue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,6 @@ def cost_spike_residue(spark: SparkSession, data_dir: str) -> DataFrame:
     return distortions.spike_residues(RetailData.from_folder(spark, data_dir))
 
 
-def backdated_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def backdated_cost_exposure(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """How far margins were misjudged because cost entries were loaded after they took effect."""
-    return distortions.sales_at_outdated_cost(RetailData.from_folder(spark, data_dir), SEASON)
+    return distortions.sales_at_outdated_cost(RetailData.from_folder(spark, data_dir), period)

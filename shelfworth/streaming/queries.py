@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import SEASON
+from shelfworth.period import Period
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import MOVEMENTS, PRICES, STOCK, Source
 from shelfworth.sources.scratch import new_database, new_folder
@@ -27,11 +28,11 @@ def stream_movement_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).drop("week_start", "batch")
 
 
-def stream_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch-item's book stock after the season's movements, and the day it first went negative."""
+def stream_stock_balance(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
+    """Each branch-item's book stock after the period's movements, and the day it first went negative."""
     table, run = _fresh_start(spark, "balances")
     snapshots = RetailData.from_folder(spark, data_dir).stock
-    stock.keep_balances(_feed(spark, data_dir, MOVEMENTS), snapshots, SEASON, table, run).awaitTermination()
+    stock.keep_balances(_feed(spark, data_dir, MOVEMENTS), snapshots, period, table, run).awaitTermination()
     return spark.table(table).drop("batch", "bucket")
 
 

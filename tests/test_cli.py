@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfworth import cli
 from shelfworth.catalog import ready_made_queries
 from shelfworth.sources.schemas import SOURCES
-from tests.tables import bag, item, jan, price, retail_data, snapshot, write_tables
+from shelfworth.streaming.feeds import FEEDS
+from tests.tables import arrow_table, bag, item, jan, movement, price, retail_data, snapshot, write_tables
 
 TABLES = {
     "branches": [{"sucursal": "01"}],
@@ -42,6 +44,50 @@ def test_every_job_writes_the_holding_table(spark, tmp_path, database, commands)
     assert sorted(results.collect()) == [(jan(2), 10), (jan(3), 0)]
 
 
+def test_verify_names_the_outdated_days_and_fails_only_if_there_are_any(tmp_path, database, capsys):
+    original = write_tables(tmp_path / "original", **TABLES)
+    recounted = write_tables(tmp_path / "recounted", **TABLES | {"stock": [*TABLES["stock"], snapshot(1, jan(2), 4)]})
+    table_and_days = [f"{database}.out", "2024-01-02", "2024-01-03"]
+    cli.main(["chain", *table_and_days, "--data-dir", original])
+
+    assert cli.main(["verify", "01", *table_and_days, "--data-dir", original]) == 0
+    assert cli.main(["verify", "01", *table_and_days, "--data-dir", recounted]) == 1
+    assert capsys.readouterr().out == "2024-01-03 is outdated: 1 rows stored, 1 now\n"
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("load-movements {db}.out {db}.quarantine", "multiplicador_stock", -1),
+        ("load-price-lists {db}.out {db}.quarantine", "costo", 17),
+        ("merge-price-lists {db}.out", "outcome", "inserted"),
+        ("rebuild-ledger {db}.out 2024-01-02 2024-01-09", "existencia", 3),
+        ("keep-holding {inbox} 01 {db}.out 2024-01-03 2024-01-03 {checkpoint}", "costo_unitario", 12),
+        ("keep-totals {inbox} {db}.out {checkpoint}", "net_units", -2),
+        ("keep-journal {inbox} {db}.out {checkpoint}", "movement_value", -24),
+        ("keep-balances {inbox} {db}.out 2024-01-02 2024-01-09 {checkpoint}", "balance", 3),
+        ("keep-overdue-stock {inbox} {db}.out {checkpoint}", "status", "missing"),
+        ("keep-prices {inbox} {db}.out {checkpoint}", "costo", 16),
+        ("keep-alerts {inbox} {db}.out {checkpoint}", "old_cost", 12),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_every_load_and_stream_fills_its_table(spark, tmp_path, database, command, column, expected):
+    # A supplier's file, made up for the test.
+    price_list = ["barras|fecha_vigencia_desde|costo", "A|2024-01-09|17"]
+    tables = TABLES | {
+        "movements": [movement(1, jan(4), 2)],
+        "prices": [*TABLES["prices"], price("A", jan(5), 16)],
+        "price_lists": [{"archivo": "a", "nro_linea": number, "linea": line} for number, line in enumerate(price_list)],
+    }
+    for feed in FEEDS:
+        pq.write_to_dataset(arrow_table(feed, tables[feed]), tmp_path / "inbox" / feed)
+    arguments = command.format(db=database, inbox=tmp_path / "inbox", checkpoint=tmp_path / "checkpoint").split()
+
+    assert cli.main([*arguments, "--data-dir", write_tables(tmp_path / "tables", **tables)]) == 0
+    assert spark.table(f"{database}.out").select(column).collect() == [(expected,)]
+
+
 def test_inputs_can_be_named_in_the_catalog(spark, tmp_path, database):
     data = retail_data(spark, tmp_path, **TABLES)
     for role in SOURCES:
@@ -56,13 +102,29 @@ def test_a_query_is_saved_as_parquet(spark, tmp_path):
     assert set(bag(spark.read.parquet(str(tmp_path / "out")).select("costo", "costo_anterior"))) == {(10, 10), (12, 10)}
 
 
+def test_a_query_takes_another_branch_and_period(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **TABLES | {"stock": [snapshot(1, jan(1), 7, sucursal="02")]})
+    options = ["--branch", "02", "--period", "2025-06-01", "2025-06-02"]
+    cli.main(["query", "asof_stock", data_dir, str(tmp_path / "out"), *options])
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(saved.selectExpr("string(fecha)", "existencia").collect()) == [("2025-06-01", 7), ("2025-06-02", 7)]
+
+
 def test_the_list_has_a_line_for_every_query(capsys):
     cli.main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(ready_made_queries())
 
 
 @pytest.mark.parametrize(
-    "command", ["chain out 2024-01-03 2024-01-02", "night 01 out 2024-02-30", "query unknown in out", "chain out"]
+    "command",
+    [
+        "chain out 2024-01-03 2024-01-02",
+        "chain out 2024-01-02 2024-01-03 --table articles=erp.items",
+        "chain out",
+        "night 01 out 2024-02-30",
+        "query unknown in out",
+        "query previous_cost in out --day 2024-01-02",
+    ],
 )
 def test_bad_arguments_end_the_process(command):
     with pytest.raises(SystemExit) as stopped:
