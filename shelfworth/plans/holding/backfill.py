@@ -81,12 +81,15 @@ def _spans_for(data: RetailData, wave: Sequence[Row]) -> DataFrame:
 
 
 def _wave_rows(spans: DataFrame, running: DataFrame, finished: DataFrame) -> DataFrame:
-    """Each running request's rows, with results over its own period, on the days that it has the last word on."""
+    """Each running request's rows, with results over its own period, on the days that it has the last word on.
+
+    The periods are broadcast, since a wave has no more of them than its fixed size.
+    """
     last_word = (
         to_days(running.unionByName(finished), "fecha_stock")
         .groupBy("sucursal", "fecha_stock")
         .agg(F.max("id_corrida").alias("id_corrida"))
     )
-    periods = running.join(last_word, "id_corrida", "left_semi").select("id_corrida", "sucursal", *SPAN)
+    periods = F.broadcast(running.join(last_word, "id_corrida", "left_semi").select("id_corrida", "sucursal", *SPAN))
     per_request = with_results(intersect_spans(spans, periods, ["sucursal"]), ["id_corrida", *BRANCH_ITEM])
     return table_rows(per_request, ["id_corrida"]).join(last_word, last_word.columns, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.period import Period
+from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.items import active_items
 from shelfworth.plans.core.movements import item_code
 from shelfworth.plans.core.prices import known_by
@@ -29,9 +30,10 @@ def for_branches(data: RetailData, branches: Collection[str]) -> RetailData:
 
 def for_chain(data: RetailData) -> RetailData:
     """The movements and stock of every branch in the table of branches."""
+    listed = branch_lookup(data.branches)
     return data.replace(
-        movements=data.movements.join(data.branches, "sucursal", "left_semi"),
-        stock=data.stock.join(data.branches, "sucursal", "left_semi"),
+        movements=data.movements.join(listed, "sucursal", "left_semi"),
+        stock=data.stock.join(listed, "sucursal", "left_semi"),
     )
 
 

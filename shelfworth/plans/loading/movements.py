@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies
+from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.movements import sign, signed_units
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import MOVEMENTS
@@ -20,7 +21,7 @@ MAX_DELAY_DAYS = 90
 
 def checked_movements(data: RetailData) -> DataFrame:
     """Each line once, with its ``copies`` and a ``status``: 'ok', or the first field that is at fault."""
-    branches = data.branches.select("sucursal", F.lit(True).alias("known_branch"))
+    branches = branch_lookup(data.branches).withColumn("known_branch", F.lit(True))
     items = data.items.select(F.col("codigo").alias("codigo_articulo"), F.lit(True).alias("known_item")).distinct()
     rules = {
         "branch": F.col("known_branch"),

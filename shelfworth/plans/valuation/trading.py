@@ -12,6 +12,7 @@ from shelfworth.functions.amounts import MONEY, PRICE, money_total, ratio, total
 from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.period import Period
+from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.plans.core.movements import daily_purchases, item_code, units_sold_by
@@ -117,7 +118,7 @@ def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> Data
     return (
         stock_on(data.stock, day)
         .where("stock_units > 0")
-        .join(data.branches.select("sucursal", "canal"), "sucursal")
+        .join(branch_lookup(data.branches, "canal"), "sucursal")
         .join(prices, "codigo")
         .where(realizable < F.col("costo"))
         .select(
@@ -134,5 +135,5 @@ def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> Data
 def _priced_sales(data: RetailData, days: Column) -> DataFrame:
     """The listed branches' ``units_sold`` per item on the given ``days``, with the price entry then in force."""
     sales = units_sold_by(data.movements.where(days), "sucursal", item_code(), "fecha")
-    listed = sales.join(data.branches.select("sucursal", "canal"), "sucursal")
+    listed = sales.join(branch_lookup(data.branches, "canal"), "sucursal")
     return asof_join(listed, item_prices(data), ["codigo"], "fecha")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
+from shelfworth.plans.core.prices import known_by
 from shelfworth.plans.holding.reports import chain_spans
-from shelfworth.plans.models import anomalies, costs, demand, segments
+from shelfworth.plans.models import anomalies, budget, costs, demand, segments
 from shelfworth.plans.pricing.indexes import panel_index
 from shelfworth.sources.dataset import RetailData
 from shelfworth.statements import statement
@@ -34,7 +35,8 @@ def table(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def assert_same_predictions(left, right, keys: list[str], prediction: str) -> None:
-    first, second = ({row[:-1]: row[-1] for row in side.select(*keys, prediction).collect()} for side in (left, right))
+    predicted = F.col(prediction).cast("double")
+    first, second = ({row[:-1]: row[-1] for row in side.select(*keys, predicted).collect()} for side in (left, right))
     assert first == pytest.approx(second, rel=1e-9)
 
 
@@ -97,6 +99,26 @@ def test_cost_models_report_the_outcome_and_are_blind_to_it(messy, messy_dir, mo
     assert_same_predictions(predicted, blind, ["barras"], prediction)
 
 
+def test_the_budget_comes_closer_to_the_actual_result_than_expecting_none(data):
+    rows = budget.budget_result(data, CUTOFF).select("budgeted_result", "actual_result").toPandas().astype(float)
+    assert (rows.budgeted_result - rows.actual_result).abs().sum() < 0.5 * rows.actual_result.abs().sum()
+
+
+def test_the_budget_covers_all_costed_stock_and_is_blind_to_later_costs(messy, messy_dir):
+    budgeted = budget.budget_result(messy, CUTOFF)
+    sql = f"""SELECT sucursal, id_seccion, count(*) AS item_count, sum(stock_units * cost) AS stock_value,
+                     sum(stock_units * (later_cost - cost)) AS actual_result
+              FROM (SELECT barras, {last_cost("2024-03-31")} AS cost, {last_cost("2024-04-30")} AS later_cost
+                    FROM {COSTS} GROUP BY barras HAVING cost IS NOT NULL)
+              JOIN ({statement("pricing_barcodes")}) USING (barras)
+              JOIN ({statement("stock_levels")}) USING (codigo)
+              JOIN ({statement("item_sections")}) USING (codigo)
+              WHERE DATE '2024-03-31' BETWEEN since AND until AND stock_units > 0 GROUP BY ALL"""
+    assert_matches_sql(budgeted.drop("budgeted_result"), sql, messy_dir)
+    blind = budget.budget_result(messy.replace(prices=known_by(messy.prices, CUTOFF)), CUTOFF)
+    assert_same_predictions(budgeted, blind, ["sucursal", "id_seccion"], "budgeted_result")
+
+
 def test_imputed_costs_are_far_closer_than_the_chains_usual_markup(data, training_dir):
     entries = table(training_dir, "FROM costos WHERE costo > 0 AND precio_minorista > 0")
     learning = entries[entries.fecha_vigencia_desde < "2024-04-01"]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfworth.operators.asof import asof_join
-from shelfworth.operators.bags import compare_bags, count_copies, repeat_copies, split_into_lots
+from shelfworth.operators.bags import compare_bags, count_copies, differing_groups, repeat_copies, split_into_lots
 from shelfworth.operators.graph import connected_components, nearest_sources
 from shelfworth.operators.histograms import with_median
 from shelfworth.operators.matching import match_in_order
@@ -127,6 +127,26 @@ def test_bags_are_compared_with_null_equal_to_null(spark):
     assert set(bag(compare_bags(old, new))) == {(1, 1, 0), (None, 2, 1), (2, 0, 1)}
 
 
+def test_checksums_find_the_groups_whose_bags_differ(spark):
+    sides_by_group = {
+        "reordered": ([(1, 2), (None, 3)], [(None, 3), (1, 2)]),
+        "edited": ([(1, 2)], [(1, 3)]),
+        "null moved": ([(1, None)], [(None, 1)]),
+        "values traded": ([(1, 2), (3, 4)], [(1, 4), (3, 2)]),
+        "other pair of copies": ([(1, 2)] * 2, [(3, 4)] * 2),
+        "copied": ([(1, 2)], [(1, 2)] * 2),
+        "emptied": ([(1, 2)], []),
+        None: ([], [(1, 2)]),
+    }
+    old, new = (
+        spark.createDataFrame([(key, *row) for key, sides in sides_by_group.items() for row in sides[side]], ["key"])
+        for side in (0, 1)
+    )
+    assert set(bag(differing_groups(old, new, ["key"]))) == {
+        (key, len(before), len(after)) for key, (before, after) in sides_by_group.items() if key != "reordered"
+    }
+
+
 @pytest.fixture
 def edges(random) -> list[tuple[int, int]]:
     """A long chain, a ring, a star and a random tangle, on nodes numbered in no helpful order."""

@@ -48,6 +48,12 @@ def test_an_upsert_replaces_and_adds_by_key(spark, table):
     assert bag(table.read()) == Counter(changes + STORED[1:4])
 
 
+def test_a_rewrite_keeps_to_the_partitions_that_it_is_given(spark, table):
+    changes = frame(spark, [(1, "new", "01"), (3, "new", "1")])
+    table.rewrite({("01",)}, changes.select("key"), changes)
+    assert bag(table.read()) == Counter([(1, "new", "01"), *STORED[1:]])
+
+
 def test_a_rewrite_that_stopped_halfway_is_finished_when_the_table_is_opened(spark, table, monkeypatch):
     def lose_partitions_and_stop(self, rows):
         self._empty_partition(("01",))
