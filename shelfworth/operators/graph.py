@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfworth.operators.joins import join_lookup
 from shelfworth.sources.scratch import materialize, working_folder
 
 # Pointers followed in one pass; a chain gets this many times shorter, plus one.
@@ -68,12 +69,12 @@ def _contract(edges: DataFrame) -> DataFrame:
     least_parents = edges.groupBy(F.col("node").alias("target")).agg(F.min("parent").alias("further"))
     jumped = edges.select("node", "parent", F.col("parent").alias("target"))
     for _ in range(_JUMPS):
-        jumped = jumped.join(least_parents, "target", "left").select(
+        jumped = join_lookup(jumped, least_parents, ["target"], "left").select(
             "node", "parent", F.coalesce("further", "target").alias("target")
         )
     is_least = F.col("target") == F.col("least")
     return (
-        jumped.join(jumped.groupBy("node").agg(F.min("target").alias("least")), "node")
+        join_lookup(jumped, jumped.groupBy("node").agg(F.min("target").alias("least")), ["node"])
         .select(
             F.when(is_least, F.col("node")).otherwise(F.col("target")).alias("node"),
             (~is_least | (F.col("target") != F.col("parent"))).alias("changed"),
@@ -95,8 +96,8 @@ def _routes_to_junctions(edges: DataFrame, sources: DataFrame, folder: str) -> D
     arcs = materialize(both_ways.where("node != `end`").distinct().join(sources, "node", "left_anti"), folder)
     passing = arcs.groupBy("node").count().where("count = 2").select("node", F.lit(True).alias("passes"))
     steps = (
-        arcs.join(passing, "node", "left")
-        .join(passing.toDF("end", "open"), "end", "left")
+        join_lookup(arcs, passing, ["node"], "left")
+        .transform(join_lookup, passing.toDF("end", "open"), ["end"], "left")
         .fillna(False, ["passes", "open"])
         .withColumns({"first": F.col("end"), "via": F.col("node"), "length": F.lit(1).cast("bigint")})
     )

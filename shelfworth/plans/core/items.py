@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies
+from shelfworth.operators.joins import join_lookup
 
 # The merchandise hierarchy, widest level first.
 HIERARCHY = ["id_seccion", "id_departamento", "id_grupo", "id_rubro"]
@@ -36,10 +37,15 @@ def pricing_barcodes(items: DataFrame) -> DataFrame:
     return with_barcode.groupBy("codigo").agg(F.min("barras").alias("barras"))
 
 
+def for_priced_items(by_barcode: DataFrame, items: DataFrame) -> DataFrame:
+    """Each row about a barcode once for every item that is valued under it, with that item's ``codigo``."""
+    return join_lookup(pricing_barcodes(items), by_barcode, ["barras"])
+
+
 def shared_barcodes(listed: DataFrame) -> DataFrame:
     """The rows of ``listed`` whose barcode is also listed for another item."""
     owners = listed.groupBy("barras").agg((F.min("codigo") != F.max("codigo")).alias("shared"))
-    return listed.join(owners.where("shared"), "barras", "left_semi")
+    return join_lookup(listed, owners.where("shared"), ["barras"], "left_semi")
 
 
 def category_paths(items: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfworth.operators.asof import asof_join, carry_forward
 from shelfworth.operators.neighbours import with_neighbour
 from shelfworth.operators.spans import to_spans
 from shelfworth.period import Period
-from shelfworth.plans.core.items import active_items, pricing_barcodes
+from shelfworth.plans.core.items import active_items, for_priced_items
 from shelfworth.sources.dataset import RetailData
 
 PRICE_ID = "id_costo_unificado"
@@ -111,7 +111,7 @@ def with_cost_before(costs: DataFrame) -> DataFrame:
 
 def item_prices(data: RetailData) -> DataFrame:
     """Each item's closing entries, under its pricing barcode: the amounts hold from ``fecha`` until its next row."""
-    priced = daily_prices(data.prices).join(pricing_barcodes(data.items), "barras")
+    priced = for_priced_items(daily_prices(data.prices), data.items)
     return priced.select("codigo", F.col(PRICE_DAY).alias("fecha"), *AMOUNTS)
 
 
@@ -132,7 +132,7 @@ def item_costs(data: RetailData, until: date | None = None, report_day: Column |
         entries = entries.where(F.col(PRICE_DAY) <= F.lit(until))
     day, order = (F.col(PRICE_DAY), PRICE_ID) if report_day is None else (report_day, F.struct(PRICE_DAY, PRICE_ID))
     costs = entries.groupBy("barras", day.alias("fecha")).agg(F.max_by("costo", order).alias("unit_cost"))
-    return costs.join(pricing_barcodes(data.items), "barras").select("codigo", "fecha", "unit_cost")
+    return for_priced_items(costs, data.items).select("codigo", "fecha", "unit_cost")
 
 
 def item_costs_during(data: RetailData, period: Period) -> DataFrame:

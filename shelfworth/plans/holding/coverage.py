@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import repeat_copies, split_into_lots
+from shelfworth.operators.joins import join_lookup
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items
 from shelfworth.plans.core.prices import PRICE_DAY
@@ -46,8 +47,8 @@ def dropped_days(data: RetailData, branch: str, period: Period) -> DataFrame:
     pairs = (
         active_barcodes(data.items)
         .drop("master_rows")
-        .join(first_price, "barras", "left")
-        .join(first_stock, "codigo", "left")
+        .transform(join_lookup, first_price, ["barras"], "left")
+        .transform(join_lookup, first_stock, ["codigo"], "left")
         .withColumns({start: F.least(start, never) for start in ("priced_from", "carried_from")})
     )
 
@@ -92,7 +93,7 @@ def _calendar_without(items: DataFrame, period: Period, busy_by_key: dict[str, D
     """
     rows = active_barcodes(items).withColumn("days", F.sequence(F.lit(period.first), F.lit(period.last)))
     for key, busy in busy_by_key.items():
-        rows = rows.join(busy.groupBy(key).agg(F.collect_set("fecha").alias("busy")), key, "left")
+        rows = join_lookup(rows, busy.groupBy(key).agg(F.collect_set("fecha").alias("busy")), [key], "left")
         rows = rows.withColumn("days", F.array_except("days", F.coalesce("busy", F.array()))).drop("busy")
     lots = split_into_lots(rows.withColumnRenamed("master_rows", "copies")).repartition("codigo", "barras", "lot")
     return repeat_copies(lots).select("codigo", "barras", F.explode("days").alias("fecha"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lots
+from shelfworth.operators.joins import join_lookup
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, shared_barcodes
@@ -72,12 +73,11 @@ def position_spans(
     barcodes = _only(active_barcodes(data.items).where(F.col("barras").isNotNull()), codes)
     history = known_by(data.prices, period.last)
     if codes is not None:
-        # The rebalance lets Spark split the join of a barcode with very many entries.
-        history = history.join(barcodes.select("barras").distinct(), "barras", "left_semi").hint("rebalance")
+        history = join_lookup(history, barcodes.select("barras").distinct(), ["barras"], "left_semi")
     events = _price_events(history, period)
     has_unmoved_repricings = case in (None, DayCase.REPRICED)
     if has_unmoved_repricings:
-        events = events.join(shared_barcode_moves(data, period), ["barras", "fecha"], "left")
+        events = join_lookup(events, shared_barcode_moves(data, period), ["barras", "fecha"], "left")
     stock, prices = _stock_spans(data, period, codes), _price_spans(events, barcodes)
     if case is not None:
         stock, prices = stock.where(F.col("moved") == case.moved), prices.where(F.col("repriced") == case.repriced)
@@ -189,8 +189,7 @@ def _price_events(history: DataFrame, period: Period) -> DataFrame:
 
     closes_day = period.covers("fecha") & (F.max(PRICE_ID) == F.col("closing_id"))
     return (
-        with_previous_cost(history)
-        .join(timeline, ["barras", PRICE_DAY])
+        join_lookup(with_previous_cost(history), timeline, ["barras", PRICE_DAY])
         .groupBy(
             *timeline.columns,
             F.col("costo").alias("costo_unitario"),
@@ -210,8 +209,9 @@ def _price_spans(events: DataFrame, barcodes: DataFrame) -> DataFrame:
     are cut into single days, which lines them up with each other.
     """
     per_item = barcodes.groupBy("codigo").agg((F.count("*") > 1).alias("day_by_day"))
+    item_events = events.join(join_lookup(barcodes, per_item, ["codigo"]), "barras")
     return (
-        _event_and_aftermath(events.join(barcodes.join(per_item, "codigo"), "barras"), "repriced", F.col("closes_day"))
+        _event_and_aftermath(item_events, "repriced", F.col("closes_day"))
         .withColumn("day", F.explode_outer(F.when(F.col("day_by_day"), F.sequence(*SPAN))))
         .withColumns({bound: F.coalesce("day", bound) for bound in SPAN})
         .drop("day", "day_by_day", "closes_day")

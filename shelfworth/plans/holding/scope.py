@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfworth.operators.joins import join_lookup
 from shelfworth.period import Period
 from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.items import active_items
@@ -43,6 +44,6 @@ def items_affected_by(arrivals: RetailData, period: Period) -> DataFrame:
     moved = arrivals.movements.where(period.covers("fecha")).select(item_code()).distinct()
     repriced = known_by(arrivals.prices, period.last).select("barras")
     # A movement also matters to the other items under the same barcode.
-    barcodes = active.join(moved, "codigo", "left_semi").select("barras").union(repriced).distinct()
+    barcodes = join_lookup(active, moved, ["codigo"], "left_semi").select("barras").union(repriced).distinct()
     counted = arrivals.stock.where(F.col("fecha_stock") <= F.lit(period.last)).select("codigo")
-    return active.join(barcodes, "barras", "left_semi").select("codigo").union(counted).distinct()
+    return join_lookup(active, barcodes, ["barras"], "left_semi").select("codigo").union(counted).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY
+from shelfworth.operators.joins import join_lookup
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.plans.core.movements import SALE, is_type, item_code, regular_lines
@@ -48,7 +49,7 @@ def suspect_stock(data: RetailData, history: Period, max_chance: float = 0.01, m
     return (
         sellers.where(F.col("selling_days") >= min_selling_days)
         .join(stocked.where("stock_units > 0"), BRANCH_ITEM)
-        .join(calendars, "sucursal")
+        .transform(join_lookup, calendars, ["sucursal"])
         .withColumn("selling_share", F.col("selling_days") / days_observed)
         .withColumn("silent_days", trading_days_after(F.greatest("last_sale", "last_out")))
         .withColumn("chance", F.pow(1 - F.col("selling_share"), "silent_days"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies
+from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.movements import sign, signed_units
 from shelfworth.sources.dataset import RetailData
@@ -34,7 +35,7 @@ def checked_movements(data: RetailData) -> DataFrame:
     return (
         count_copies(data.movements)
         .join(branches, "sucursal", "left")
-        .join(items, "codigo_articulo", "left")
+        .transform(join_lookup, items, ["codigo_articulo"], "left")
         .select(*MOVEMENTS.columns, "copies", F.coalesce(*faults, F.lit("ok")).alias("status"))
     )
 

@@ -1,6 +1,6 @@
 """Suppliers' pipe-delimited price lists, each with its own order of columns.
 
-Lines are parsed where they lie. A file's header is joined to them, so no file is gathered in one task.
+Each line is parsed on its own, with its file's header joined to it, so no file is gathered in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.days import month_start
 from shelfworth.functions.text import field_value, read_day, read_price, split_fields
+from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core.prices import AMOUNTS, PRICE_DAY, daily_prices
 from shelfworth.sources.schemas import PRICE_LISTS, PRICES
 from shelfworth.sources.scratch import materialize, working_folder
@@ -132,5 +133,5 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are neither empty nor a repeat of their header, split into raw ``fields``."""
     line = F.col("linea")
-    with_header = lines.where(line != "").join(headers, "archivo")
+    with_header = join_lookup(lines.where(line != ""), headers, ["archivo"])
     return with_header.where(line != F.col("header")).withColumn("fields", split_fields(line))

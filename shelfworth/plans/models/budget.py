@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY, money_total
-from shelfworth.plans.core.items import pricing_barcodes, with_section
+from shelfworth.plans.core.items import for_priced_items, with_section
 from shelfworth.plans.core.stock import stock_on
 from shelfworth.plans.models.costs import forecast_costs
 from shelfworth.sources.dataset import RetailData
@@ -20,7 +20,7 @@ def budget_result(data: RetailData, cutoff: date, horizon_days: int = 30) -> Dat
     It rests on ``forecast_costs``. ``actual_result`` is what the same stock gained by the costs
     that really came, so the difference between the two is due to the forecast alone.
     """
-    forecasts = forecast_costs(data.prices, cutoff, horizon_days).join(pricing_barcodes(data.items), "barras")
+    forecasts = for_priced_items(forecast_costs(data.prices, cutoff, horizon_days), data.items)
     held = stock_on(data.stock, cutoff).where("stock_units > 0").join(forecasts, "codigo")
     units, cost = F.col("stock_units"), F.col("current_cost")
     return (

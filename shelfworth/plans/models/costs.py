@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import ratio
+from shelfworth.operators.joins import join_lookup
 from shelfworth.operators.spans import to_days, to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.prices import PRICE_DAY, PRICE_ID, daily_costs, with_cost_before
@@ -51,7 +52,7 @@ def change_probabilities(
     return (
         _standing_costs(changes, cutoff)
         .withColumn("cell", _hazard_cell(F.lit(cutoff), horizon_days))
-        .join(cells, "cell", "left")
+        .join(F.broadcast(cells), "cell", "left")
         .fillna(0, ["seen", "hits"])
         .select(
             "barras",
@@ -104,7 +105,7 @@ def impute_costs(prices: DataFrame, cutoff: date) -> DataFrame:
     ]
     return (
         entries.where(F.col("costo").isNull() | (F.col(PRICE_DAY) > F.lit(cutoff)))
-        .join(per_barcode, "barras", "left")
+        .transform(join_lookup, per_barcode, ["barras"], "left")
         .select(PRICE_ID, PRICE_DAY, "barras", "costo", F.exp(F.coalesce(*log_estimates)).alias("estimated_cost"))
     )
 
@@ -141,7 +142,10 @@ def _standing_costs(changes: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _hazard_cell(day: Column, horizon_days: int) -> Column:
-    """Usual gaps gone by on ``day``, in whole gaps, and at the horizon, in tenths; and how well the gap is known."""
+    """Usual gaps gone by on ``day``, in whole gaps, and at the horizon, in tenths; and how well the gap is known.
+
+    Each part is capped, so there are at most 4 * 16 * 3 cells.
+    """
     age, gap = F.datediff(day, PRICE_DAY), F.col("usual_gap")
     return F.struct(
         F.least(F.floor(age / gap), F.lit(ABANDONED_AFTER_GAPS)).alias("gaps_now"),

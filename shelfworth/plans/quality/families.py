@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfworth.functions.amounts import total
 from shelfworth.functions.text import has_text
 from shelfworth.operators.graph import connected_components, nearest_sources
+from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core.items import shared_barcodes
 from shelfworth.plans.core.prices import item_costs_on
 from shelfworth.sources.dataset import RetailData
@@ -24,7 +25,7 @@ def item_families(items: DataFrame) -> DataFrame:
     """Every item with its family's least code, and the numbers of items and barcodes in the family."""
     listed = _listed_barcodes(items)
     first_owners = listed.groupBy("barras").agg(F.min("codigo").alias("owner"))
-    edges = listed.join(first_owners, "barras").select("codigo", "owner").toDF("a", "b")
+    edges = join_lookup(listed, first_owners, ["barras"]).select("codigo", "owner").toDF("a", "b")
     members = (
         items.select("codigo")
         .distinct()
@@ -38,7 +39,7 @@ def item_families(items: DataFrame) -> DataFrame:
         .groupBy("family_code")
         .agg(F.count("*").alias("family_items"), total("barcodes").alias("family_barcodes"))
     )
-    return members.join(sizes, "family_code").select("codigo", "family_code", "family_items", "family_barcodes")
+    return join_lookup(members, sizes, ["family_code"]).select("codigo", *sizes.columns)
 
 
 def borrowed_costs(data: RetailData, day: date) -> DataFrame:

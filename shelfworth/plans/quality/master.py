@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.text import has_text
+from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core.items import ACTIVE, LINKED, active_barcodes, is_active
 from shelfworth.plans.core.movements import distinct_lines
 from shelfworth.sources.dataset import RetailData
@@ -23,7 +24,7 @@ def master_conflicts(data: RetailData) -> DataFrame:
     priced = data.prices.select("barras", F.lit(True).alias("priced")).distinct()
     barcodes = usable.groupBy("barras").agg(rows.alias("owners")).join(priced, "barras", "left")
     barcode_problems = (
-        usable.join(barcodes, "barras")
+        join_lookup(usable, barcodes, ["barras"])
         .groupBy("codigo")
         .agg(
             F.when(rows > 1, rows).alias("several_barcodes"),
@@ -53,8 +54,8 @@ def foreign_scans(data: RetailData) -> DataFrame:
             F.max("fecha").alias("last_day"),
         )
         .join(listed.distinct(), scan, "left_anti")
-        .join(known, "codigo_articulo", "left")
-        .join(owners, "codigo_barra", "left")
+        .transform(join_lookup, known, ["codigo_articulo"], "left")
+        .transform(join_lookup, owners, ["codigo_barra"], "left")
         .fillna(False, ["item_known"])
         .select(*scan, "movements", "branches", "first_day", "last_day", "item_known", "barcode_owner")
     )

@@ -10,7 +10,7 @@ from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
 from shelfworth.operators.spans import to_days, to_spans
 from shelfworth.period import Period
-from shelfworth.plans.core.items import pricing_barcodes, with_section
+from shelfworth.plans.core.items import for_priced_items, with_section
 from shelfworth.plans.core.movements import daily_sales
 from shelfworth.plans.core.prices import PRICE_DAY, PRICE_ID
 from shelfworth.plans.core.stock import chain_stock
@@ -24,15 +24,11 @@ def spike_residues(data: RetailData) -> DataFrame:
     The error is booked on the chain's stock of the evening before the slip and taken back on that
     of the evening before the correction. What was bought or sold in between never cancels.
     """
-    slips = (
-        cost_spikes(data.prices)
-        .join(pricing_barcodes(data.items), "barras")
-        .select(
-            "codigo",
-            F.col(PRICE_DAY).alias("slip_day"),
-            F.date_add(PRICE_DAY, F.col("days_in_force")).alias("corrected_on"),
-            (F.col("costo") - F.col("cost_before")).alias("cost_error"),
-        )
+    slips = for_priced_items(cost_spikes(data.prices), data.items).select(
+        "codigo",
+        F.col(PRICE_DAY).alias("slip_day"),
+        F.date_add(PRICE_DAY, F.col("days_in_force")).alias("corrected_on"),
+        (F.col("costo") - F.col("cost_before")).alias("cost_error"),
     )
     both_days = slips.withColumn("fecha", F.explode(F.array("slip_day", "corrected_on")))
     at_slip, at_correction = (
@@ -55,7 +51,7 @@ def sales_at_outdated_cost(data: RetailData, period: Period) -> DataFrame:
 
     ``margin_overstated`` is how much more those sales seemed to earn on their day than they did.
     """
-    misinformed = _outdated_cost_spans(data.prices, period).join(pricing_barcodes(data.items), "barras")
+    misinformed = for_priced_items(_outdated_cost_spans(data.prices, period), data.items)
     sales = daily_sales(data.movements.where(period.covers("fecha")))
     units = F.col("units_sold")
     return (

@@ -1,7 +1,7 @@
-"""Queries on tables in which one key holds a third of the rows: results stay whole, and windows stay spread out.
+"""Queries on tables in which one key holds a third of the rows: results stay whole, and work stays spread out.
 
-Spark can split a skewed join by itself, but not a skewed window. So it is the shuffles that feed
-windows whose largest partition is measured.
+Spark splits a skewed partition by itself only for a join whose sides both come straight from a
+shuffle. The shuffles that feed any other join, or a window, must be even to begin with.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.catalog import ready_made_queries
 from shelfworth.defaults import QUARTER
+from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core import branches
 from shelfworth.plans.holding.scope import for_chain
 from shelfworth.sources.dataset import RetailData
@@ -28,10 +29,16 @@ ITEMS, ROWS, PARTITIONS = 1_500, 24_000, 16
 # Well below the hot key's third, and well above an even share.
 MAX_SHARE = 0.2
 
+# A shuffle of a handful of rows is uneven by chance.
+MIN_SHUFFLE_BYTES = 5_000
+
 
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Item 1 has a third of the movements and snapshots, item 2 of the prices, and item 3 of the barcodes."""
+    """Item 1 has a third of the movements and snapshots, item 2 of the prices, and item 3 of the barcodes.
+
+    Likewise, one of the made-up price lists has a third of their lines.
+    """
     random = Random(3)
 
     def code(hot: int) -> int:
@@ -47,6 +54,7 @@ def skewed_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
         movements=[movement(code(1), day(), random.randrange(1, 9)) for _ in range(ROWS)],
         stock=[snapshot(code(1), day(), units) for units in range(ROWS)],
         prices=[price(f"B{code(2)}", day(), cost, precio_minorista=2 * cost) for cost in range(ROWS)],
+        price_lists=[{"archivo": f"{code(4)}.txt", "nro_linea": line, "linea": f"a|{line}"} for line in range(ROWS)],
     )
 
 
@@ -59,27 +67,45 @@ def cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
-def largest_window_share(executed: DataFrame) -> float:
-    """The largest share of its bytes that any shuffle feeding a window put into one partition."""
+def largest_unsplittable_share(executed: DataFrame) -> float:
+    """The largest share of its bytes that any shuffle put into one partition which Spark could not split."""
+
+    def children(node) -> list:
+        return [node.children().apply(place) for place in range(node.children().size())]
 
-    def shares(node, feeds_window: bool) -> Iterator[float]:
+    def is_shuffle(node) -> bool:
+        passes_rows_on = node.nodeName().split()[0] in ("Sort", "InputAdapter", "WholeStageCodegen", "AQEShuffleRead")
+        return is_shuffle(children(node)[0]) if passes_rows_on else node.nodeName() == "ShuffleQueryStage"
+
+    def shares(node, is_pinned: bool) -> Iterator[float]:
         name = node.nodeName()
-        if name == "ShuffleQueryStage" and feeds_window:
+        if name == "ShuffleQueryStage" and is_pinned:
             sizes = list(node.mapStats().get().bytesByPartitionId())
-            yield max(sizes) / sum(sizes)
+            yield max(sizes) / max(sum(sizes), MIN_SHUFFLE_BYTES)
         if name.endswith("QueryStage"):
             yield from shares(node.plan(), False)
-        for child in range(node.children().size()):
-            yield from shares(node.children().apply(child), feeds_window or name == "Window")
+        pins = name == "Window" or (name == "SortMergeJoin" and not all(map(is_shuffle, children(node))))
+        for child in children(node):
+            yield from shares(child, is_pinned or pins)
+
+    return max(shares(executed._jdf.queryExecution().executedPlan().executedPlan(), False), default=0)
+
 
-    return max(shares(executed._jdf.queryExecution().executedPlan().executedPlan(), False))
+def test_a_plain_window_and_a_plain_lookup_would_be_caught(cluster, skewed_dir):
+    prices = RetailData.from_folder(cluster, skewed_dir).prices
+    windowed = prices.withColumn("highest", F.max("costo").over(Window.partitionBy("barras")))
+    for plain in (windowed, prices.join(prices.groupBy("barras").max("costo"), "barras")):
+        plain.toArrow()
+        assert largest_unsplittable_share(plain) > MAX_SHARE
 
 
-def test_a_plain_window_would_be_caught(cluster, skewed_dir):
-    by_day = Window.partitionBy("barras").orderBy("fecha_vigencia_desde")
-    plain = RetailData.from_folder(cluster, skewed_dir).prices.withColumn("before", F.lag("costo").over(by_day))
-    plain.toArrow()
-    assert largest_window_share(plain) > MAX_SHARE
+def test_spark_splits_the_hot_key_of_a_lookup_join(cluster, skewed_dir):
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    prices = RetailData.from_folder(cluster, skewed_dir).prices.repartition(4)
+    joined = join_lookup(prices, prices.groupBy("barras").max("costo"), ["barras"])
+    assert len(joined.toArrow()) == ROWS
+    assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(
@@ -94,12 +120,14 @@ def test_a_plain_window_would_be_caught(cluster, skewed_dir):
         "fifo_realized_gain",
         "stock_reconciliation",
         "cost_pass_through_lag",
+        "item_master_conflicts",
+        "price_list_column_types",
     ],
 )
-def test_no_window_gathers_a_hot_key(cluster, skewed_dir, name):
+def test_no_task_is_left_with_a_hot_key(cluster, skewed_dir, name):
     result = ready_made_queries()[name](cluster, skewed_dir)
     assert_matches_sql(result, statement(name), skewed_dir)
-    assert largest_window_share(result) < MAX_SHARE
+    assert largest_unsplittable_share(result) < MAX_SHARE
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
