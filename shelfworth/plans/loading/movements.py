@@ -24,14 +24,7 @@ def checked_movements(data: RetailData) -> DataFrame:
     """Each line once, with its ``copies`` and a ``status``: 'ok', or the first field that is at fault."""
     branches = branch_lookup(data.branches).withColumn("known_branch", F.lit(True))
     items = data.items.select(F.col("codigo").alias("codigo_articulo"), F.lit(True).alias("known_item")).distinct()
-    rules = {
-        "branch": F.col("known_branch"),
-        "day": F.datediff(F.to_date("fecha_carga"), "fecha").between(0, MAX_DELAY_DAYS),
-        "item": F.col("known_item"),
-        "quantity": F.col("cantidad_movimiento").isNotNull(),
-        "sign": sign().isin(-1, 0, 1),
-    }
-    faults = [F.when(~holds.eqNullSafe(True), field) for field, holds in rules.items()]
+    faults = [F.when(~holds.eqNullSafe(True), field) for field, holds in _rules().items()]
     return (
         count_copies(data.movements)
         .join(branches, "sucursal", "left")
@@ -52,14 +45,21 @@ def load_movements(data: RetailData, curated_table: str, quarantine_table: str)
     with working_folder(data.spark) as folder:
         checked = materialize(checked_movements(data), folder)
         curated.upsert(checked.where(is_ok).withColumn("multiplicador_stock", sign()), key)
-
-        rejected = checked.where(~is_ok)
-        rejected_before = quarantine.read().join(checked, key, "left_semi").select(*key, "status")
-        quarantine.replace_groups(materialize(rejected_before.union(rejected.select(*key, "status")), folder), rejected)
-
+        quarantine.rewrite([(status,) for status in _rules()], checked.select(*key), checked.where(~is_ok))
         totals = checked.groupBy(F.to_date("fecha_carga").alias("load_day"), "status").agg(
             F.count("*").alias("movements"),
             F.sum(F.col("copies") - 1).alias("copies_dropped"),
             F.sum(F.when(is_ok, signed_units())).alias("net_units"),
         )
         return materialize(totals)
+
+
+def _rules() -> dict[str, Column]:
+    """What must hold for each field of a line, in the order in which faults are reported."""
+    return {
+        "branch": F.col("known_branch"),
+        "day": F.datediff(F.to_date("fecha_carga"), "fecha").between(0, MAX_DELAY_DAYS),
+        "item": F.col("known_item"),
+        "quantity": F.col("cantidad_movimiento").isNotNull(),
+        "sign": sign().isin(-1, 0, 1),
+    }

@@ -15,6 +15,7 @@ from shelfworth.plans.core.items import with_section
 from shelfworth.plans.core.movements import item_code, units_sold_by
 from shelfworth.plans.core.prices import PRICE_DAY, daily_costs, item_cost_changes, item_costs, with_unit_cost
 from shelfworth.sources.dataset import RetailData
+from shelfworth.sources.scratch import materialize
 
 
 def chained_index(data: RetailData, months: Period) -> DataFrame:
@@ -58,20 +59,23 @@ def panel_index(prices: DataFrame, period: Period) -> DataFrame:
         .groupBy("barras", week)
         .agg(F.count("*").alias("seen"), F.sum(F.log("costo")).alias("log_sum"))
     )
-    equations = sorted(_week_equations(cells, week_count).collect(), key=lambda equation: equation.week)
+    per_week = materialize(_week_equations(cells, week_count))
+    equations = sorted(per_week.collect(), key=lambda equation: equation.week)
 
-    weeks = [equation.week for equation in equations]
+    weeks = np.array([equation.week for equation in equations], dtype=int)
     overlap = np.array([equation.overlap for equation in equations]).reshape(-1, week_count)[:, weeks]
     matrix = np.diag([equation.observations for equation in equations]) - overlap
     tied = _tied_to_first(overlap > 0)
     effects, free = np.zeros(len(weeks)), tied[1:]
     effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], [equations[i].deviation for i in free])
 
-    index = [
-        (first_monday + timedelta(weeks=weeks[i]), equations[i].observations, float(100 * np.exp(effects[i])))
-        for i in tied
-    ]
-    return prices.sparkSession.createDataFrame(index, "week_start date, observations bigint, cost_index double")
+    index = np.full(week_count, np.nan)
+    index[weeks[tied]] = 100 * np.exp(effects[tied])
+    return per_week.select(
+        F.date_add(F.lit(first_monday), F.col("week") * 7).alias("week_start"),
+        "observations",
+        F.get(F.lit(index), F.col("week")).alias("cost_index"),
+    ).where(~F.isnan("cost_index"))
 
 
 def _week_equations(cells: DataFrame, week_count: int) -> DataFrame:

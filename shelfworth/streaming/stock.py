@@ -79,9 +79,15 @@ def keep_overdue_stock(
 
     def apply(batch: Batch) -> None:
         log.append(batch, batch.rows.groupBy(*item_day).agg(*facts))
-        changed = F.bool_or(F.col("batch") == batch.number).alias("changed")
-        known = log.read(log.sections_of(batch)).groupBy(*item_day).agg(*facts, changed)
-        judged = materialize(known.where("changed AND moved").withColumn("status", status), batch.folder)
+        is_new = F.col("batch") == batch.number
+        judged = materialize(
+            log.read(log.sections_of(batch))
+            .groupBy(*item_day)
+            .agg(*facts, F.bool_or(is_new).alias("changed"), F.bool_or(~is_new).alias("seen_before"))
+            .withColumn("status", status)
+            .where("changed AND moved AND (status IS NOT NULL OR seen_before)"),
+            batch.folder,
+        )
         table.replace_groups(judged.select(*item_day), judged.where("status IS NOT NULL"))
 
     moves = attributed(movements).select("sucursal", item_code(), "fecha", F.lit(True).alias("moved"))
