@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworth.defaults import QUARTER, SEASON, SEASON_TO_CLOSE
+from shelfworth.defaults import SEASON, SEASON_TO_CLOSE
 from shelfworth.period import Period
 from shelfworth.plans.pricing import elasticity, indexes, shelf, versions
 from shelfworth.sources.dataset import RetailData

@@ -14,6 +14,20 @@ from shelfworth.sources.scratch import CHECKPOINT_SETTING, new_database
 from tests.messy import messy_tables
 from tests.tables import write_tables
 
+# The tests run many plans on few rows, so compiling, reporting and creating files cost more than the rows do.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,14 +37,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many small plans, for which the quick compiler alone is the faster choice.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_SETTING: str(folder / "shared"),
+            **LOW_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,14 +1,18 @@
-"""The command line, run inside the tests' session."""
+"""The command line, run on the tests' Spark context."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth import cli
 from shelfworth.catalog import ready_made_queries
+from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import SOURCES
+from shelfworth.sources.scratch import new_database
 from shelfworth.streaming.feeds import FEEDS
+from tests.cases import side_by_side
 from tests.tables import arrow_table, bag, item, jan, movement, price, retail_data, snapshot, write_tables
 
 TABLES = {
@@ -19,29 +23,66 @@ TABLES = {
     "run_requests": [{"id_corrida": 1, "sucursal": "01", "fecha_inicial": "2024-01-02", "fecha_final": "2024-01-03"}],
 }
 
+# A supplier's file, made up for the test.
+PRICE_LIST = ["barras|fecha_vigencia_desde|costo", "A|2024-01-09|17"]
 
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
+LATER_TABLES = TABLES | {
+    "movements": [movement(1, jan(4), 2)],
+    "prices": [*TABLES["prices"], price("A", jan(5), 16)],
+    "price_lists": [{"archivo": "a", "nro_linea": number, "linea": line} for number, line in enumerate(PRICE_LIST)],
+}
 
+HOLDING_RESULTS = ["fecha_stock", "resultado_por_tenencia"], [(jan(2), 10), (jan(3), 0)]
+
+# Command lines, and some columns of the table that they must leave with the rows in them.
+OUTCOMES = {
+    "run 01 {db}.stock {db}.out 2024-01-02 2024-01-03": HOLDING_RESULTS,
+    "chain {db}.out 2024-01-02 2024-01-03": HOLDING_RESULTS,
+    "night 01 {db}.out 2024-01-02; night 01 {db}.out 2024-01-03": HOLDING_RESULTS,
+    "restate 01 {db}.out 2024-01-02 2024-01-03 2024-01-04T06:00": HOLDING_RESULTS,
+    "backfill {db}.out {db}.log": HOLDING_RESULTS,
+    "load-movements {db}.out {db}.quarantine": (["multiplicador_stock"], [(-1,)]),
+    "load-price-lists {db}.out {db}.quarantine": (["costo"], [(17,)]),
+    "merge-price-lists {db}.out": (["outcome"], [("inserted",)]),
+    "rebuild-ledger {db}.out 2024-01-02 2024-01-09": (["existencia"], [(3,)]),
+    "keep-holding {inbox} 01 {db}.out 2024-01-03 2024-01-03 {checkpoint}": (["costo_unitario"], [(12,)]),
+    "keep-totals {inbox} {db}.out {checkpoint}": (["net_units"], [(-2,)]),
+    "keep-journal {inbox} {db}.out {checkpoint}": (["movement_value"], [(-24,)]),
+    "keep-balances {inbox} {db}.out 2024-01-02 2024-01-09 {checkpoint}": (["balance"], [(3,)]),
+    "keep-overdue-stock {inbox} {db}.out {checkpoint}": (["status"], [("missing",)]),
+    "keep-prices {inbox} {db}.out {checkpoint}": (["costo"], [(16,)]),
+    "keep-alerts {inbox} {db}.out {checkpoint}": (["old_cost"], [(12,)]),
+}
 
-@pytest.mark.parametrize(
-    "commands",
-    [
-        ["run 01 {db}.stock {db}.out 2024-01-02 2024-01-03"],
-        ["chain {db}.out 2024-01-02 2024-01-03"],
-        ["night 01 {db}.out 2024-01-02", "night 01 {db}.out 2024-01-03"],
-        ["restate 01 {db}.out 2024-01-02 2024-01-03 2024-01-04T06:00"],
-        ["backfill {db}.out {db}.log"],
-    ],
-    ids=lambda commands: commands[0].split()[0],
-)
-def test_every_job_writes_the_holding_table(spark, tmp_path, database, commands):
-    retail_data(spark, tmp_path, **TABLES).stock.write.saveAsTable(f"{database}.stock")
-    for command in commands:
-        cli.main([*command.format(db=database).split(), "--data-dir", str(tmp_path)])
-    results = spark.table(f"{database}.out").select("fecha_stock", "resultado_por_tenencia")
-    assert sorted(results.collect()) == [(jan(2), 10), (jan(3), 0)]
+
+@pytest.fixture(scope="module", autouse=True)
+def shared_context(spark):
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(cli, "build_session", lambda app_name: spark.newSession())
+        yield
+
+
+@pytest.fixture(scope="module")
+def written(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory):
+    folder = tmp_path_factory.mktemp("commands")
+    data_dir = write_tables(folder / "tables", **LATER_TABLES)
+    for feed in FEEDS:
+        pq.write_to_dataset(arrow_table(feed, LATER_TABLES[feed]), folder / "inbox" / feed)
+
+    def carry_out(spark: SparkSession, commands: str) -> DataFrame:
+        database = new_database(spark)
+        RetailData.from_folder(spark, data_dir).stock.write.saveAsTable(f"{database}.stock")
+        for command in commands.format(db=database, inbox=folder / "inbox", checkpoint=folder / database).split(";"):
+            assert cli.main([*command.split(), "--data-dir", data_dir]) == 0
+        return spark.table(f"{database}.out")
+
+    yield from side_by_side(request, carry_out)
+
+
+@pytest.mark.parametrize("commands", OUTCOMES, ids=lambda commands: commands.split()[0])
+def test_every_job_fills_its_table(written, commands):
+    columns, rows = OUTCOMES[commands]
+    assert sorted(written(commands=commands).select(columns).collect()) == rows
 
 
 def test_verify_names_the_outdated_days_and_fails_only_if_there_are_any(tmp_path, database, capsys):
@@ -55,39 +96,6 @@ def test_verify_names_the_outdated_days_and_fails_only_if_there_are_any(tmp_path
     assert capsys.readouterr().out == "2024-01-03 is outdated: 1 rows stored, 1 now\n"
 
 
-@pytest.mark.parametrize(
-    ("command", "column", "expected"),
-    [
-        ("load-movements {db}.out {db}.quarantine", "multiplicador_stock", -1),
-        ("load-price-lists {db}.out {db}.quarantine", "costo", 17),
-        ("merge-price-lists {db}.out", "outcome", "inserted"),
-        ("rebuild-ledger {db}.out 2024-01-02 2024-01-09", "existencia", 3),
-        ("keep-holding {inbox} 01 {db}.out 2024-01-03 2024-01-03 {checkpoint}", "costo_unitario", 12),
-        ("keep-totals {inbox} {db}.out {checkpoint}", "net_units", -2),
-        ("keep-journal {inbox} {db}.out {checkpoint}", "movement_value", -24),
-        ("keep-balances {inbox} {db}.out 2024-01-02 2024-01-09 {checkpoint}", "balance", 3),
-        ("keep-overdue-stock {inbox} {db}.out {checkpoint}", "status", "missing"),
-        ("keep-prices {inbox} {db}.out {checkpoint}", "costo", 16),
-        ("keep-alerts {inbox} {db}.out {checkpoint}", "old_cost", 12),
-    ],
-    ids=lambda value: str(value).split()[0],
-)
-def test_every_load_and_stream_fills_its_table(spark, tmp_path, database, command, column, expected):
-    # A supplier's file, made up for the test.
-    price_list = ["barras|fecha_vigencia_desde|costo", "A|2024-01-09|17"]
-    tables = TABLES | {
-        "movements": [movement(1, jan(4), 2)],
-        "prices": [*TABLES["prices"], price("A", jan(5), 16)],
-        "price_lists": [{"archivo": "a", "nro_linea": number, "linea": line} for number, line in enumerate(price_list)],
-    }
-    for feed in FEEDS:
-        pq.write_to_dataset(arrow_table(feed, tables[feed]), tmp_path / "inbox" / feed)
-    arguments = command.format(db=database, inbox=tmp_path / "inbox", checkpoint=tmp_path / "checkpoint").split()
-
-    assert cli.main([*arguments, "--data-dir", write_tables(tmp_path / "tables", **tables)]) == 0
-    assert spark.table(f"{database}.out").select(column).collect() == [(expected,)]
-
-
 def test_inputs_can_be_named_in_the_catalog(spark, tmp_path, database):
     data = retail_data(spark, tmp_path, **TABLES)
     for role in SOURCES:

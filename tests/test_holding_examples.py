@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import SparkSession
 
 from shelfworth.operators.bags import LOT_SIZE
 from shelfworth.period import Period
@@ -13,6 +14,7 @@ from shelfworth.plans.core.prices import prices_in_force
 from shelfworth.plans.holding.coverage import dropped_days
 from shelfworth.plans.holding.result import holding_rows
 from shelfworth.plans.valuation.audit import result_findings
+from tests.cases import side_by_side
 from tests.tables import bag, item, jan, movement, price, retail_data, snapshot
 
 DAYS = Period(jan(2), jan(4))
@@ -84,19 +86,23 @@ EXAMPLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def computed(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory):
+    folders = {rule: tmp_path_factory.mktemp("example") for rule in EXAMPLES}
+    values = ["movimientos_agrupados", "total_unidades", "costo_unitario", "costo_anterior", "resultado_por_tenencia"]
+
+    def compute(spark: SparkSession, rule: str) -> Counter:
+        changes, _ = EXAMPLES[rule]
+        rows = holding_rows(retail_data(spark, folders[rule], **BASE | changes), DAYS)
+        return bag(rows.selectExpr("codigo", "day(fecha_stock)", *values))
+
+    yield from side_by_side(request, compute)
+
+
 @pytest.mark.parametrize("rule", EXAMPLES)
-def test_holding_rows(spark, tmp_path, rule):
-    changes, expected = EXAMPLES[rule]
-    rows = holding_rows(retail_data(spark, tmp_path, **BASE | changes), DAYS).selectExpr(
-        "codigo",
-        "day(fecha_stock)",
-        "movimientos_agrupados",
-        "total_unidades",
-        "costo_unitario",
-        "costo_anterior",
-        "resultado_por_tenencia",
-    )
-    assert bag(rows) == Counter(expected)
+def test_holding_rows(computed, rule):
+    _, expected = EXAMPLES[rule]
+    assert computed(rule=rule) == Counter(expected)
 
 
 def test_a_day_without_a_row_is_explained(spark, tmp_path):

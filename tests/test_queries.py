@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfworth.catalog import ready_made_queries
 from shelfworth.statements import statement, statement_files
+from tests.cases import side_by_side
 from tests.comparing import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -21,39 +21,32 @@ UNSTATED.add("panel_cost_index")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def check(spark: SparkSession, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    if name in UNSTATED:
-        result.collect()
-    else:
-        assert_matches_sql(result, statement(name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-
-
 @pytest.fixture(scope="module")
-def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, started side by side: on small tables Spark mostly plans, on one core."""
-    selected = [test.callspec.params for test in request.session.items if "checks" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(
-                check, spark.newSession(), case["name"], request.getfixturevalue(f"{case['tables']}_dir")
-            )
-            for case in selected
-        }
-        pool.shutdown(cancel_futures=True)
+def checked(request: pytest.FixtureRequest, sample_dir: str, messy_dir: str, empty_dir: str):
+    def check(spark: SparkSession, name: str, tables: str) -> None:
+        data_dir = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}[tables]
+        spark.conf.set("spark.sql.codegen.wholeStage", tables == "sample")
+        result = QUERIES[name](spark, data_dir)
+        if name in UNSTATED:
+            result.collect()
+        else:
+            assert_matches_sql(result, statement(name), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-def test_query_returns_what_its_statement_says(checks, name, tables):
-    checks[name, tables].result()
+def test_query_returns_what_its_statement_says(checked, name, tables):
+    checked(name=name, tables=tables)
 
 
 def test_only_open_ended_queries_lack_a_statement():
     assert set(QUERIES) - set(statement_files()) == UNSTATED
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_says_what_it_is_for_in_its_docstring_and_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in guide] == []

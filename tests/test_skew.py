@@ -62,6 +62,7 @@ def skewed_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def cluster(spark: SparkSession) -> SparkSession:
     """A session that plans as for large tables: nothing is small enough to broadcast."""
     session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
     return session
