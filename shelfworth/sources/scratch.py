@@ -68,16 +68,16 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
     A step that fails leaves its folder behind, since the next run may need it to recover.
     """
     folder = new_folder(spark)
-    files, path = _locate(spark, folder)
-    files.mkdirs(path)
+    make_folder(spark, folder)
     yield folder
+    files, path = _locate(spark, folder)
     files.delete(path, True)
 
 
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that the session can reach."""
+def make_folder(spark: SparkSession, location: str) -> bool:
+    """Make a folder on any file system that the session can reach, and say whether it is new."""
     files, path = _locate(spark, location)
-    return files.exists(path)
+    return not files.exists(path) and files.mkdirs(path)
 
 
 def _locate(spark: SparkSession, location: str):

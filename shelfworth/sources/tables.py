@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.session import session_settings
 from shelfworth.sources.schemas import ddl
-from shelfworth.sources.scratch import materialize, path_exists, working_folder
+from shelfworth.sources.scratch import make_folder, materialize, working_folder
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +59,6 @@ class Table:
         """
         table = cls(spark, name, layout)
         if not spark.catalog.tableExists(name):
-            logger.info("creating %s", name)
             table._create()
             return table
         table._check_layout()
@@ -167,6 +166,8 @@ class Table:
         catalog = self.spark.catalog
         database, _, short_name = self.name.rpartition(".")
         location = f"{catalog.getDatabase(database or catalog.currentDatabase()).locationUri}/{short_name.lower()}"
+        is_new = make_folder(self.spark, location)
+        logger.info("%s table %s in %s", "creating" if is_new else "adopting", self.name, location)
         partition_by = ", ".join(self.layout.partition_by)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
@@ -174,7 +175,7 @@ class Table:
             "OPTIONS (path :location)",
             {"name": self.name, "location": location},
         )
-        if partition_by and path_exists(self.spark, location):
+        if partition_by and not is_new:
             catalog.recoverPartitions(self.name)
 
     def _check_layout(self) -> None:
