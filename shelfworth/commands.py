@@ -67,6 +67,11 @@ def load_price_lists(data: RetailData, accepted_table: str, quarantine_table: st
     price_lists.load_price_lists(data.price_lists, accepted_table, quarantine_table)
 
 
+def rebuild_prices(data: RetailData, prices_table: str) -> None:
+    """Rebuild the table of daily prices from the price history."""
+    price_lists.start_daily_prices(data.prices, prices_table)
+
+
 def merge_price_lists(data: RetailData, prices_table: str) -> None:
     """Upsert the suppliers' accepted lines into the table of daily prices."""
     price_lists.merge_price_lists(data.price_lists, prices_table)
@@ -116,5 +121,5 @@ def keep_alerts(data: RetailData, inbox: str, table: str, stream: StreamRun) ->
 
 
 HOLDING_JOBS = (run, chain, night, restate, verify, backfill)
-LOADS = (load_movements, load_price_lists, merge_price_lists, rebuild_ledger)
+LOADS = (load_movements, load_price_lists, rebuild_prices, merge_price_lists, rebuild_ledger)
 STREAMS = (keep_holding, keep_totals, keep_journal, keep_balances, keep_overdue_stock, keep_prices, keep_alerts)

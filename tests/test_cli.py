@@ -43,6 +43,7 @@ OUTCOMES = {
     "backfill {db}.out {db}.log": HOLDING_RESULTS,
     "load-movements {db}.out {db}.quarantine": (["multiplicador_stock"], [(-1,)]),
     "load-price-lists {db}.out {db}.quarantine": (["costo"], [(17,)]),
+    "rebuild-prices {db}.out": (["costo"], [(10,), (12,), (16,)]),
     "merge-price-lists {db}.out": (["outcome"], [("inserted",)]),
     "rebuild-ledger {db}.out 2024-01-02 2024-01-09": (["existencia"], [(3,)]),
     "keep-holding {inbox} 01 {db}.out 2024-01-03 2024-01-03 {checkpoint}": (["costo_unitario"], [(12,)]),
