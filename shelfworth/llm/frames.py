@@ -54,20 +54,24 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return filter_by_ids(docs, repeated, keep=False).union(chosen)
 
 
+def arrow_layout(schema: str) -> pa.Schema:
+    """The Arrow schema that Spark expects of a task's results."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def per_text(measure: Callable[..., Mapping], schema: str, text: Column | str, *more: Column | str) -> Column:
     """A struct that ``measure`` computes from slices of a text column and of ``more`` columns.
 
     ``measure`` returns one sequence for each field of ``schema``. Use the result in a ``select``: it
     passes through a generator, so that filters on its fields can't make Spark compute it twice.
     """
-    fields = StructType.fromDDL(schema)
-    layout = to_arrow_schema(fields)
+    layout = arrow_layout(schema)
 
-    def measure_batch(*columns):
+    def measure_batch(*columns: pa.Array) -> pa.Array:
         parts = [measure(*(column[rows] for column in columns)) for rows in slices(columns[0])]
         return pa.concat_arrays([pa.RecordBatch.from_pydict(part, layout).to_struct_array() for part in parts])
 
-    measured = F.arrow_udf(measure_batch, fields, F.ArrowUDFType.SCALAR)(text, *more)
+    measured = F.arrow_udf(measure_batch, schema)(text, *more)
     return F.explode(F.array(measured))
 
 
@@ -75,7 +79,7 @@ def map_texts(
     rows: DataFrame, produce: Callable[[pa.RecordBatch], Mapping], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``produce`` makes, column by column, from slices of ``rows`` with a bounded amount of ``text``."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    layout = arrow_layout(schema)
 
     def produce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

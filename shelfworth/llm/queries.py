@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfworth.llm.decontamination import find_leaks
+from shelfworth.llm.html_extraction import extract_main_text
+from shelfworth.llm.licenses import scan_licenses
 from shelfworth.llm.line_dedup import remove_boilerplate_lines
+from shelfworth.llm.near_duplicates import near_duplicate_groups
+from shelfworth.llm.packing import cut_into_pieces, pack_pieces
 from shelfworth.llm.pii import find_personal_data
+from shelfworth.llm.quality import calibrate, judge_quality, measure_quality
 from shelfworth.llm.token_counts import count_tokens
 from shelfworth.llm.tokenizing import Vocabulary
-from shelfworth.sources.scratch import new_folder
+from shelfworth.llm.toxicity import train_toxicity
+from shelfworth.sources.scratch import materialize, new_folder
 
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
-CONTEXT_LIMIT = 4096
+COUNTING_VOCABULARY, CONTEXT_LIMIT = "piece_bpe_32k.model", 4096
+PACKING_VOCABULARY, WINDOW, END_ID = "byte_bpe_50k.json", 2048, 1
+HELD_OUT_ONE_IN = 5
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -21,6 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of the ``held_out`` fifth are left unseen, to judge it by."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    scores = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds the context. Without a folder, the cache is new."""
     docs = read_table(spark, data_dir, "documents")
@@ -28,10 +45,74 @@ def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and the closest copy with its place."""
+    docs = read_table(spark, data_dir, "documents")
+    closest = F.max(F.struct("score", "item_id", "first_word", "last_word")).alias("closest")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return (
+        docs.select("doc_id")
+        .join(leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest), "doc_id", "left")
+        .select("doc_id", F.col("closest").isNotNull().alias("contaminated"), "n_items", "closest.*")
+        .fillna(0, ["n_items", "score"])
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The placed pieces of ``docs``, with a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, Vocabulary.read(PACKING_VOCABULARY), window=WINDOW, end_id=END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), window=WINDOW)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses. The three base phrases are reported even where a fuller notice suppresses them."""
+    base = F.filter("licenses.detections", lambda found: found.evidence == "phrase")
+    reported = F.filter("licenses.detections", lambda found: (found.evidence == "phrase") | ~found.suppressed)
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections.label)), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(reported).alias("labels"),
+        F.coalesce(F.array_max(reported.score), F.lit(0.0)).alias("score"),
+    )
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article without its site's template."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's basic counts, and whether it passes the rules calibrated for its language."""
+    measured = materialize(measure_quality(read_table(spark, data_dir, "documents")).select("doc_id", "quality"))
+    judged = judge_quality(measured, calibrate(measured, read_table(spark, data_dir, "labels")))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *(f"quality.{name}" for name in (*counts, "base_failed", "kept", "rejected_by")))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate in its source."""
-    cleaned = remove_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return cleaned.select("doc_id", "source", "text", "n_lines", "n_lines_removed")
+    return remove_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its group at a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

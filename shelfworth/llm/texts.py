@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -93,10 +94,9 @@ class Spans:
     owner: np.ndarray
     counts: np.ndarray
 
-    def hashes(self, prefix: int | None = None) -> np.ndarray:
-        """A hash of each span, or of its first ``prefix`` bytes."""
-        ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
-        return hash_spans(self.raw, self.starts, ends)
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_spans(self.raw, self.starts, self.ends)
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """How many of the spans picked by a mask or by their places each text has."""
@@ -104,7 +104,7 @@ class Spans:
 
     def ngrams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every run of ``width`` spans within one text, and the place of its first span."""
-        hashes = self.hashes()
+        hashes = self.hashes
         runs = max(len(hashes) - width + 1, 0)
         combined = hashes[:runs].copy()
         for step in range(1, width):
@@ -130,6 +130,16 @@ class Texts:
         """The same texts with A to Z in lower case."""
         return Texts(self.raw.lower(), self.bounds)
 
+    def folded(self) -> Texts:
+        """The same texts with all Latin-1 letters in lower case, and spaces for typographic punctuation."""
+        data = np.frombuffer(self.raw.lower() + bytes(2), np.uint8).copy()
+        leads = np.flatnonzero(data >= 0xC2)
+        lead, second = data[leads], data[leads + 1]
+        data[leads[(lead == 0xC3) & (second >= 0x80) & (second <= 0x9E)] + 1] += 0x20
+        for width, signs in ((2, lead == 0xC2), (3, (lead == 0xE2) & (second == 0x80))):
+            data[leads[signs, None] + np.arange(width)] = ord(" ")
+        return Texts(data[:-2].tobytes(), self.bounds)
+
     def mask(self, kind: bytes) -> np.ndarray:
         """Whether each byte belongs to the byte class ``kind``."""
         return np.frombuffer(self.raw.translate(kind), bool)
