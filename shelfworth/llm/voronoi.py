@@ -76,8 +76,10 @@ def cells_and_windows(distances: np.ndarray, home: np.ndarray, threshold: Fracti
     """From members' distances to pivots: the cell in which each is at home, and all cells to which it belongs.
 
     A pair of members at home in different cells is left to the later cell, so it is still compared only once.
+    Ties go to the last cell, so a set that is far from every pivot is not copied at all.
     """
-    nearest, cells = distances.argmin(axis=1)[:, None], np.arange(distances.shape[1])
+    cells = np.arange(distances.shape[1])
+    nearest = cells[-1] - distances[:, ::-1].argmin(axis=1)[:, None]
     in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * float(1 - threshold) + _ROUNDING
     return home[:, None] & (cells == nearest), in_window & (~home[:, None] | (cells >= nearest))
 
