@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_up_to(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow, saved table and mark it for broadcast if it is within the bound; else Spark chooses the join."""
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which a key may have any number, with a ``lookup`` that was grouped by the same keys.

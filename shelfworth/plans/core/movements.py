@@ -108,8 +108,20 @@ def daily_sales(movements: DataFrame) -> DataFrame:
     return units_sold_by(attributed(movements), *_daily_grain())
 
 
+def flagged_sales(movements: DataFrame, *grain: Column | str) -> DataFrame:
+    """``units_sold_by``, with the ``bulk_units`` among them: those on lines so large that they may be slips."""
+    lines = distinct_lines(movements.where(is_type(SALE)), *grain, quantity().alias("units"))
+    bulk = F.when(F.col("units") > MAX_REGULAR_SALE, F.col("units"))
+    return lines.groupBy(*lines.columns[1:-1]).agg(total("units").alias("units_sold"), total(bulk).alias("bulk_units"))
+
+
+def positive_lines(movements: DataFrame) -> DataFrame:
+    """The attributed lines with a positive quantity, however large."""
+    return attributed(movements).where(F.col("cantidad_movimiento") > 0)
+
+
 def regular_lines(movements: DataFrame) -> DataFrame:
-    """The attributed lines without voids and outsized quantities: those that demand is learned from."""
+    """The attributed lines without voids and outsized quantities: the shelf demand that models are fitted to."""
     return attributed(movements).where(F.col("cantidad_movimiento").between(1, MAX_REGULAR_SALE))
 
 

@@ -34,9 +34,9 @@ def list_price() -> Column:
     return F.when(F.col("canal") == WHOLESALE, F.col("precio_mayorista")).otherwise(F.col("precio_minorista"))
 
 
-def has_plausible_markup() -> Column:
-    """Whether the retail price is from half to four times a positive cost; anything else is a keying error."""
-    cost, price = F.col("costo"), F.col("precio_minorista")
+def has_plausible_markup(price: Column | None = None) -> Column:
+    """Whether a price, by default the retail one, is from half to four times a positive cost. Others may be slips."""
+    cost, price = F.col("costo"), F.col("precio_minorista") if price is None else price
     return (cost > 0) & (price * 2 >= cost) & (price <= cost * 4)
 
 
@@ -45,13 +45,18 @@ def price_history(prices: DataFrame) -> DataFrame:
     return prices.select(PRICE_ID, PRICE_DAY, "barras", *AMOUNTS)
 
 
+def id_block() -> Column:
+    """A range of ids, by which a barcode's entries of one day can be dealt out in order."""
+    return F.shiftright(PRICE_ID, _ID_BLOCK_BITS)
+
+
 def with_previous_cost(prices: DataFrame) -> DataFrame:
     """The history with ``costo_anterior``: the cost of the barcode's entry before, else the entry's own.
 
     Entries follow each other by day, undated ones first, and then by id. Pass the history from
     its beginning: an entry's predecessor may be of any age.
     """
-    entries = price_history(prices).withColumn("id_block", F.shiftright(PRICE_ID, _ID_BLOCK_BITS))
+    entries = price_history(prices).withColumn("id_block", id_block())
     linked = with_neighbour(
         entries,
         "cost_before",
@@ -115,9 +120,17 @@ def item_prices(data: RetailData) -> DataFrame:
     return priced.select("codigo", F.col(PRICE_DAY).alias("fecha"), *AMOUNTS)
 
 
-def plausible_item_prices(data: RetailData, until: date) -> DataFrame:
-    """``item_prices`` up to a day, as if the entries with an implausible markup had never been made."""
-    return item_prices(data.replace(prices=known_by(data.prices, until).where(has_plausible_markup())))
+def item_amounts(data: RetailData, until: date) -> DataFrame:
+    """``item_prices`` up to a day, except that an amount which an entry leaves out keeps its latest known value."""
+    closing = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(PRICE_ID))).alias(name) for name in AMOUNTS]
+    so_far = Window.partitionBy("barras").orderBy("fecha")
+    known = (
+        dated_entries(known_by(data.prices, until))
+        .groupBy("barras", F.col(PRICE_DAY).alias("fecha"))
+        .agg(*closing)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in AMOUNTS})
+    )
+    return for_priced_items(known, data.items).select("codigo", "fecha", *AMOUNTS)
 
 
 def item_costs(data: RetailData, until: date | None = None, report_day: Column | None = None) -> DataFrame:

@@ -1,3 +1 @@
-SELECT *
-FROM (${sale_lines})
-WHERE quantity BETWEEN 1 AND 100 AND sucursal IS NOT NULL AND codigo IS NOT NULL AND fecha IS NOT NULL
+SELECT * FROM (${attributed_sale_lines}) WHERE quantity BETWEEN 1 AND 100

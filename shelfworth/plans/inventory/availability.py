@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY, not_negative
 from shelfworth.functions.days import week_end
+from shelfworth.operators.joins import broadcast_up_to
 from shelfworth.operators.spans import span_days, to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
-from shelfworth.plans.core.movements import SALE, daily_sales, is_type, item_code, regular_lines, units_sold_by
+from shelfworth.plans.core.movements import SALE, attributed, flagged_sales, is_type, item_code, units_sold_by
 from shelfworth.plans.core.prices import item_costs_on
 from shelfworth.plans.core.stock import counted_stock, latest_units, stock_levels, stock_on, stock_spans
 from shelfworth.sources.dataset import RetailData
+from shelfworth.sources.scratch import materialize
 
 
 def stockouts(stock: DataFrame, period: Period) -> DataFrame:
@@ -93,16 +95,27 @@ def reorder_levels(data: RetailData, history: Period, lead_days: int = 7, safety
     """Per branch and item sold in the ``history``: the stock at which to reorder, and the units to order at its end.
 
     The ``reorder_point`` covers the mean demand of ``lead_days`` plus ``safety_factor`` standard
-    deviations of it; 1.65 gets through about 19 of 20 such stretches. Days without sales count.
+    deviations of it; 1.65 gets through about 19 of 20 such stretches. All days count from the branch's first
+    sale in the history on, and all sales, net of voids; ``bulk_units`` shows how many came on outsized lines.
     """
-    sold = F.col("units_sold")
-    mean = F.sum(sold) / history.days
-    deviation = F.sqrt(F.sum(sold * sold) * history.days - F.sum(sold) * F.sum(sold)) / history.days
+    sold, days = F.col("units_sold").cast("decimal(18,0)"), F.datediff(F.lit(history.last), "opened") + 1
+    sellers = materialize(
+        flagged_sales(attributed(data.movements).where(history.covers("fecha")), "sucursal", item_code(), "fecha")
+        .groupBy(*BRANCH_ITEM)
+        .agg(
+            F.min("fecha").alias("first_sale"),
+            F.sum(sold).alias("units"),
+            F.sum(sold * sold).alias("squares"),
+            F.sum("bulk_units").alias("bulk_units"),
+        )
+    )
+    openings = sellers.groupBy("sucursal").agg(F.min("first_sale").alias("opened"))
+    mean = F.col("units").cast("double") / days
+    deviation = F.sqrt(F.col("squares") * days - F.col("units") * F.col("units")) / days
     needed = F.col("daily_units") * lead_days + F.col("daily_deviation") * safety_factor * math.sqrt(lead_days)
     return (
-        daily_sales(regular_lines(data.movements).where(history.covers("fecha")))
-        .groupBy(*BRANCH_ITEM)
-        .agg(mean.alias("daily_units"), deviation.alias("daily_deviation"))
+        sellers.join(broadcast_up_to(openings), "sucursal")
+        .select(*BRANCH_ITEM, mean.alias("daily_units"), deviation.alias("daily_deviation"), "bulk_units")
         .withColumn("reorder_point", F.ceil(needed))
         .join(stock_on(data.stock, history.last), BRANCH_ITEM, "left")
         .withColumn("order_units", not_negative(F.col("reorder_point") - not_negative("stock_units")))

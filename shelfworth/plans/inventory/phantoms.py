@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY
-from shelfworth.operators.joins import join_lookup
+from shelfworth.operators.joins import MAX_BROADCAST_ROWS, broadcast_up_to
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
-from shelfworth.plans.core.movements import SALE, is_type, item_code, regular_lines
+from shelfworth.plans.core.movements import SALE, is_type, item_code, positive_lines
 from shelfworth.plans.core.prices import item_costs_on
 from shelfworth.plans.core.stock import stock_spans
 from shelfworth.sources.dataset import RetailData
+from shelfworth.sources.scratch import materialize
 
 
 def suspect_stock(data: RetailData, history: Period, max_chance: float = 0.01, min_selling_days: int = 5) -> DataFrame:
@@ -26,8 +27,8 @@ def suspect_stock(data: RetailData, history: Period, max_chance: float = 0.01, m
     from its first sale to the one after its last. ``silent_days`` are the trading days since then,
     or since it was last out of stock.
     """
-    sales = regular_lines(data.movements).where(is_type(SALE) & history.covers("fecha"))
-    calendars = sales.groupBy("sucursal").agg(F.collect_set("fecha").alias("trading_days"))
+    sales = positive_lines(data.movements).where(is_type(SALE) & history.covers("fecha"))
+    calendars = materialize(sales.groupBy("sucursal").agg(F.collect_set("fecha").alias("trading_days")))
     sellers = sales.groupBy("sucursal", item_code()).agg(
         F.size(F.collect_set("fecha")).alias("selling_days"),
         F.min("fecha").alias("first_sale"),
@@ -49,7 +50,7 @@ def suspect_stock(data: RetailData, history: Period, max_chance: float = 0.01, m
     return (
         sellers.where(F.col("selling_days") >= min_selling_days)
         .join(stocked.where("stock_units > 0"), BRANCH_ITEM)
-        .transform(join_lookup, calendars, ["sucursal"])
+        .join(broadcast_up_to(calendars, MAX_BROADCAST_ROWS // history.days), "sucursal")
         .withColumn("selling_share", F.col("selling_days") / days_observed)
         .withColumn("silent_days", trading_days_after(F.greatest("last_sale", "last_out")))
         .withColumn("chance", F.pow(1 - F.col("selling_share"), "silent_days"))

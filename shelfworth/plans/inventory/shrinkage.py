@@ -39,8 +39,13 @@ def section_shrinkage(data: RetailData, period: Period) -> DataFrame:
         .groupBy(*BRANCH_ITEM_DAY)
         .agg(*[F.sum(F.when(is_type(kind), F.col("units"))).alias(name) for name, kind in _BOOKED_AS.items()])
     )
+    last_day = F.lit(period.last)
+    so_far = data.replace(
+        movements=data.movements.where(F.col("fecha") <= last_day),
+        stock=data.stock.where(F.col("fecha_stock") <= last_day),
+    )
     unbooked = (
-        unexplained_changes(data)
+        unexplained_changes(so_far)
         .select(*BRANCH_ITEM, F.col("fecha_stock").alias("fecha"), F.col("difference").alias("unexplained"))
         .where(period.covers("fecha"))
     )

@@ -1,4 +1,4 @@
-WITH sales AS (FROM (${regular_sale_lines}) WHERE fecha BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'),
+WITH sales AS (FROM (${attributed_sale_lines}) WHERE quantity > 0 AND fecha BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'),
 stock AS (FROM (${stock_levels}) JOIN (${quarter_days}) ON fecha BETWEEN since AND until),
 sellers AS (
     SELECT sucursal, codigo, count(DISTINCT fecha) AS selling_days, min(fecha) AS first_sale, max(fecha) AS last_sale

@@ -1,11 +1,15 @@
-WITH daily AS (
-    SELECT sucursal, codigo, fecha, sum(quantity) AS units FROM (${regular_sale_lines}) GROUP BY ALL
+WITH days AS (SELECT fecha FROM (${quarter_days}) WHERE fecha > DATE '2024-03-31' - 84),
+daily AS (
+    SELECT sucursal, codigo, fecha, sum(quantity) AS units, sum(quantity) FILTER (quantity > 100) AS bulk
+    FROM (${attributed_sale_lines})
+    JOIN days USING (fecha)
+    GROUP BY ALL
 ),
-days AS (SELECT fecha FROM (${quarter_days}) WHERE fecha > DATE '2024-03-31' - 84),
 demand AS (
-    SELECT sucursal, codigo, avg(coalesce(units, 0)) AS daily_units, stddev_pop(coalesce(units, 0)) AS daily_deviation
-    FROM (SELECT DISTINCT sucursal, codigo FROM daily JOIN days USING (fecha))
-    JOIN days ON true
+    SELECT sucursal, codigo, avg(coalesce(units, 0)) AS daily_units, stddev_pop(coalesce(units, 0)) AS daily_deviation,
+           CAST(coalesce(sum(bulk), 0) AS BIGINT) AS bulk_units
+    FROM (SELECT DISTINCT sucursal, codigo, min(fecha) OVER (PARTITION BY sucursal) AS opened FROM daily)
+    JOIN days ON fecha >= opened
     LEFT JOIN daily USING (sucursal, codigo, fecha)
     GROUP BY ALL
 )

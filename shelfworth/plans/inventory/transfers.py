@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import money_total, not_negative, total
 from shelfworth.functions.days import month_starts
+from shelfworth.operators.joins import join_lookup
 from shelfworth.operators.matching import match_in_order
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
@@ -23,13 +24,11 @@ from shelfworth.plans.core.prices import item_costs, with_unit_cost
 from shelfworth.plans.core.stock import stock_on
 from shelfworth.sources.dataset import RetailData
 
+NOTE_ITEM = ["id_remito", "codigo_articulo"]
+
 
 def matched_transfers(movements: DataFrame) -> DataFrame:
     """Both legs of each transfer note and item side by side, with a ``status`` that says whether they agree."""
-    note_item = ["id_remito", "codigo_articulo"]
-    legs = movements.where(F.col("tipo_movimiento").isin(TRANSFER_OUT, TRANSFER_IN)).where(
-        "id_remito IS NOT NULL AND codigo_articulo IS NOT NULL"
-    )
     sent, received = is_type(TRANSFER_OUT), is_type(TRANSFER_IN)
     units_sent, units_received = (total(F.when(leg, quantity())) for leg in (sent, received))
     sent_day, received_day = F.min(F.when(sent, F.col("fecha"))), F.max(F.when(received, F.col("fecha")))
@@ -40,8 +39,8 @@ def matched_transfers(movements: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     return (
-        distinct_lines(legs, *note_item, "tipo_movimiento", "sucursal", "fecha", "cantidad_movimiento")
-        .groupBy(*note_item)
+        _transfer_legs(movements)
+        .groupBy(*NOTE_ITEM)
         .agg(
             F.min(F.when(sent, F.col("sucursal"))).alias("from_branch"),
             F.max(F.when(received, F.col("sucursal"))).alias("to_branch"),
@@ -58,10 +57,12 @@ def matched_transfers(movements: DataFrame) -> DataFrame:
 def month_end_transit(data: RetailData, period: Period) -> DataFrame:
     """Per month end and sending branch, the goods that had left and not arrived, at the cost of the day they left.
 
-    No branch counts them, so the branches' stock understates the chain's by this value.
+    No branch counts them, so the branches' stock understates the chain's by this value. A transfer is open until
+    its last receipt, and has under way what was sent less what was received by the month's end.
     ``unreceived_value`` is the part for which no receipt has come since.
     """
     month_end = F.col("month_end")
+    outward = F.when(is_type(TRANSFER_OUT), quantity()).otherwise(-quantity())
     under_way = (
         matched_transfers(data.movements)
         .withColumn("month_end", F.explode(month_starts(F.lit(period.first), F.lit(period.last))))
@@ -69,8 +70,13 @@ def month_end_transit(data: RetailData, period: Period) -> DataFrame:
         .where(month_end.between(F.col("sent_day"), F.lit(period.last)))
         .withColumn("is_unreceived", F.col("status") == "not_received")
         .where(F.col("is_unreceived") | (F.col("received_day") > month_end))
+        .transform(join_lookup, _transfer_legs(data.movements), NOTE_ITEM)
+        .where(F.col("fecha") <= month_end)
+        .groupBy(*NOTE_ITEM, month_end, "from_branch", "sent_day", "is_unreceived")
+        .agg(F.sum(outward).alias("units"))
+        .where("units > 0")
         .groupBy(month_end, "from_branch", item_code(), F.col("sent_day").alias("fecha"), "is_unreceived")
-        .agg(F.count("*").alias("transfers"), F.sum("units_sent").alias("units"))
+        .agg(F.count("*").alias("transfers"), F.sum("units").alias("units"))
     )
     value = F.col("units") * F.col("unit_cost")
     return (
@@ -102,3 +108,10 @@ def proposed_transfers(data: RetailData, recent: Period, reserve_factor: int = 3
         .where("supply IS NOT NULL AND demand IS NOT NULL")
         .selectExpr("codigo", "supply.sucursal AS from_branch", "demand.sucursal AS to_branch", "units")
     )
+
+
+def _transfer_legs(movements: DataFrame) -> DataFrame:
+    legs = movements.where(F.col("tipo_movimiento").isin(TRANSFER_OUT, TRANSFER_IN)).where(
+        "id_remito IS NOT NULL AND codigo_articulo IS NOT NULL"
+    )
+    return distinct_lines(legs, *NOTE_ITEM, "tipo_movimiento", "sucursal", "fecha", "cantidad_movimiento")

@@ -17,9 +17,6 @@ from shelfworth.operators.spans import SPAN, span_days, to_days
 from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.sources.scratch import materialize
 
-# Signals are on a log scale and are counted in bins of a tenth, this many to either side of zero.
-_BINS = 80
-
 
 def anomaly_scores(spans: DataFrame, review_score: float = 5.0) -> DataFrame:
     """Every item-day of the holding ``spans`` with its ``score`` and the ``main_signal`` behind it.
@@ -30,8 +27,7 @@ def anomaly_scores(spans: DataFrame, review_score: float = 5.0) -> DataFrame:
     signals, facts = _signals(), ["net_units", "stock_units", "unit_cost", "holding_result"]
     bins = [_bin(signal).alias(name) for name, signal in signals.items()]
     binned = materialize(_even_stretches(_item_spans(spans)).select(*BRANCH_ITEM, *SPAN, *facts, *bins))
-    rarities = _rarities(binned, list(signals))
-    surprises = [F.get(F.lit(rarities[name]), F.col(name)) for name in signals]
+    surprises = _surprises(binned, list(signals))
 
     strongest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
     scored = binned.withColumns({"score": sum(surprises), "main_signal": F.element_at(F.lit(list(signals)), strongest)})
@@ -101,19 +97,21 @@ def _signals() -> dict[str, Column]:
 
 
 def _bin(signal: Column) -> Column:
-    tenths = F.coalesce(F.rint(signal * 10), F.lit(0))
-    return (F.greatest(F.lit(-_BINS), F.least(tenths, F.lit(_BINS))) + _BINS).cast("int")
+    """A signal in tenths. Signals are logarithms, so even the widest numbers span fewer than two thousand bins."""
+    return F.coalesce(F.rint(signal * 10), F.lit(0)).cast("int")
 
 
-def _rarities(binned: DataFrame, signals: list[str]) -> dict[str, np.ndarray]:
-    """Per signal and bin, minus the decimal logarithm of its smaller tail. Only the histograms are collected."""
-    counts = {name: np.zeros(2 * _BINS + 1) for name in signals}
+def _surprises(binned: DataFrame, signals: list[str]) -> list[Column]:
+    """For each signal, minus the decimal logarithm of its bin's smaller tail. Only the histograms are collected."""
+    counts = {name: {0: 0} for name in signals}
     per_signal = binned.withColumn("days", span_days()).unpivot("days", signals, "signal", "bin")
     for signal, position, days in per_signal.groupBy("signal", "bin").sum("days").collect():
         counts[signal][position] = days
 
-    def rarity(histogram: np.ndarray) -> np.ndarray:
+    def surprise(name: str) -> Column:
+        lowest = min(counts[name])
+        histogram = np.bincount(np.array(list(counts[name])) - lowest, list(counts[name].values()))
         tail = np.minimum(histogram.cumsum(), histogram[::-1].cumsum()[::-1])
-        return np.log10(max(histogram.sum(), 1) / np.maximum(tail, 1))
+        return F.get(F.lit(np.log10(max(histogram.sum(), 1) / np.maximum(tail, 1))), F.col(name) - lowest)
 
-    return {name: rarity(histogram) for name, histogram in counts.items()}
+    return [surprise(name) for name in signals]

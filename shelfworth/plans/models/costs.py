@@ -19,8 +19,7 @@ from shelfworth.period import Period
 from shelfworth.plans.core.prices import PRICE_DAY, PRICE_ID, daily_costs, with_cost_before
 from shelfworth.sources.scratch import materialize
 
-# The usual gap is the median of this many latest gaps, or the default for a barcode without any.
-RECENT_GAPS = 12
+# The usual gap of a barcode that has had only one cost.
 DEFAULT_GAP_DAYS = 35
 
 # A cost that has stood for this many usual gaps is no longer maintained.
@@ -31,15 +30,23 @@ SLIP_FACTOR = 3
 
 
 def change_probabilities(
-    prices: DataFrame, cutoff: date, horizon_days: int = 14, training_days: int = 180, prior_days: int = 20
+    prices: DataFrame,
+    cutoff: date,
+    horizon_days: int = 14,
+    training_days: int = 180,
+    prior_days: int = 20,
+    recent_gaps: int = 12,
 ) -> DataFrame:
     """Per barcode, the ``probability`` of another cost ``horizon_days`` after ``cutoff``, and whether it ``changed``.
 
     The model is a hazard table. Every barcode-day whose outcome was known by the cutoff is filed
     by how far into its usual gap it was and would be at the horizon; a cell's rate of change,
     drawn towards the overall rate with the weight of ``prior_days`` examples, is its prediction.
+
+    ``training_days`` bounds the examples: they are all barcodes on the last so many days with a known outcome.
+    A barcode's usual gap is the median of its ``recent_gaps`` latest, so that a new rhythm soon prevails.
     """
-    changes = _cost_changes(prices, cutoff + timedelta(horizon_days))
+    changes = _cost_changes(prices, cutoff + timedelta(horizon_days), recent_gaps)
     known = changes.where(F.col(PRICE_DAY) <= F.lit(cutoff))
     training = Period.ending(cutoff - timedelta(horizon_days), training_days)
     examples = to_days(to_spans(known, ["barras"], PRICE_DAY, Period(training.first, cutoff)), "fecha")
@@ -63,13 +70,16 @@ def change_probabilities(
     )
 
 
-def forecast_costs(prices: DataFrame, cutoff: date, horizon_days: int = 30, inflation_days: int = 21) -> DataFrame:
+def forecast_costs(
+    prices: DataFrame, cutoff: date, horizon_days: int = 30, inflation_days: int = 21, recent_gaps: int = 12
+) -> DataFrame:
     """Per barcode, the ``forecast_cost`` ``horizon_days`` after ``cutoff``, beside the ``actual_cost``.
 
     The cost grows at the median daily inflation of the latest ``inflation_days`` days' changes,
-    up to the last repricing that its rhythm puts within the horizon. A fresh slip is undone first.
+    up to the last repricing that its rhythm puts within the horizon. That rhythm is the median of its
+    ``recent_gaps`` latest gaps. A fresh slip is undone first.
     """
-    changes = _cost_changes(prices, cutoff + timedelta(horizon_days))
+    changes = _cost_changes(prices, cutoff + timedelta(horizon_days), recent_gaps)
     latest = changes.where(Period.ending(cutoff, inflation_days).covers(PRICE_DAY))
     daily_step = F.log(ratio(F.col("costo"), F.col("old_cost"))) / F.col("gap")
     inflation = latest.select(F.coalesce(_median(daily_step, decimals=5), F.lit(0.0))).scalar()
@@ -110,10 +120,10 @@ def impute_costs(prices: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _cost_changes(prices: DataFrame, until: date) -> DataFrame:
+def _cost_changes(prices: DataFrame, until: date, recent_gaps: int) -> DataFrame:
     """Each barcode's first cost and every different one after it, with what was known of its rhythm that day."""
     by_day = Window.partitionBy("barras").orderBy(PRICE_DAY)
-    gaps = F.sort_array(F.collect_list("gap").over(by_day.rowsBetween(1 - RECENT_GAPS, 0)))
+    gaps = F.sort_array(F.collect_list("gap").over(by_day.rowsBetween(1 - recent_gaps, 0)))
 
     def leaps_from(earlier: Column) -> Column:
         return (F.col("costo") >= earlier * SLIP_FACTOR) | (earlier >= F.col("costo") * SLIP_FACTOR)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from shelfworth.functions.amounts import ratio, total
 from shelfworth.functions.days import month_start
 from shelfworth.operators.asof import asof_join
+from shelfworth.operators.joins import broadcast_up_to
 from shelfworth.operators.spans import to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
-from shelfworth.plans.core.movements import daily_sales, regular_lines
-from shelfworth.plans.core.prices import list_price, plausible_item_prices
+from shelfworth.plans.core.movements import daily_sales, flagged_sales, item_code, positive_lines, regular_lines
+from shelfworth.plans.core.prices import has_plausible_markup, item_amounts, list_price
 from shelfworth.plans.core.stock import stock_spans
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import materialize
@@ -30,7 +31,8 @@ def forecast_demand(
     """Daily ``forecast_units`` after ``cutoff`` for each branch-item sold in the history, with ``actual_units``.
 
     The forecast is the item's share of its branch's sales, recent days weighing more, times the
-    branch's mean sales on that weekday. Nothing dated after the cutoff enters it.
+    branch's mean sales on that weekday. It is one of shelf demand, from the sale lines of 1 to 100 units in the
+    last ``history_days`` days, and nothing dated after the cutoff enters it.
     """
     history, horizon = Period.ending(cutoff, history_days), Period.ending(cutoff, horizon_days).shifted(horizon_days)
     both = Period(history.first, horizon.last)
@@ -51,7 +53,7 @@ def forecast_demand(
         .withColumn("fecha", horizon.each_day())
         .join(sales.where(horizon.covers("fecha")), BRANCH_ITEM_DAY, "left")
         .withColumn("weekday", F.pmod(F.datediff(F.lit(cutoff), "fecha"), F.lit(7)))
-        .join(weekdays, ["sucursal", "weekday"], "left")
+        .join(broadcast_up_to(materialize(weekdays)), ["sucursal", "weekday"], "left")
         .select(
             *BRANCH_ITEM_DAY,
             F.coalesce(F.col("recent") * F.col("scale"), F.lit(0.0)).alias("forecast_units"),
@@ -65,18 +67,21 @@ def lost_sales(data: RetailData, period: Period) -> DataFrame:
 
     A day is out of stock if it closes with none and has no sale. On such a day the item would have
     kept the share of its branch's sales that it had on its other days since it was first stocked.
-    Units are valued at the last plausible price entry, and not at all if there is none.
+    Units are valued at the latest known price and cost, and not at all if there is none. A row ``is_doubtful`` if
+    it rests on an outsized sale line of the item or on an implausible markup, either of which may be a slip.
     """
-    sales = materialize(daily_sales(regular_lines(data.movements).where(period.covers("fecha"))))
+    lines = positive_lines(data.movements).where(period.covers("fecha"))
+    sales = materialize(flagged_sales(lines, "sucursal", item_code(), "fecha"))
     spans = materialize(stock_spans(data.stock, period))
-    volume = sales.groupBy("sucursal", "fecha").agg(F.sum("units_sold").alias("branch_units"))
-    prices = plausible_item_prices(data, period.last)
+    volume = materialize(sales.groupBy("sucursal", "fecha").agg(F.sum("units_sold").alias("branch_units")))
+    trading_days = broadcast_up_to(volume.join(data.branches.select("sucursal", "canal"), "sucursal", "left"))
+    prices = item_amounts(data, period.last)
 
     empty_days = (
         to_days(spans.where("stock_units <= 0"), "fecha")
         .select(*BRANCH_ITEM_DAY)
         .join(sales, BRANCH_ITEM_DAY, "left_anti")
-        .join(volume.join(data.branches.select("sucursal", "canal"), "sucursal", "left"), ["sucursal", "fecha"])
+        .join(trading_days, ["sucursal", "fecha"])
     )
     missed = F.col("branch_units")
     per_month = (
@@ -87,6 +92,7 @@ def lost_sales(data: RetailData, period: Period) -> DataFrame:
             F.sum(missed).alias("lost_units"),
             F.sum(missed * list_price()).alias("lost_revenue"),
             F.sum(missed * (list_price() - F.col("costo"))).alias("lost_margin"),
+            F.bool_or(has_plausible_markup(list_price()).eqNullSafe(False)).alias("odd_markup"),
         )
         .withColumn("missed", F.sum("lost_units").over(Window.partitionBy(*BRANCH_ITEM)))
     )
@@ -96,6 +102,7 @@ def lost_sales(data: RetailData, period: Period) -> DataFrame:
         "month_start",
         "days_out",
         *[(F.col(name) * share).alias(name) for name in ("lost_units", "lost_revenue", "lost_margin")],
+        (F.col("odd_markup") | (F.col("bulk_units") > 0)).alias("is_doubtful"),
     )
 
 
@@ -114,6 +121,9 @@ def _sold_since_stocked(sales: DataFrame, spans: DataFrame, volume: DataFrame, p
         .agg(F.min("first_day").alias("stocked_from"))
         .join(sales, BRANCH_ITEM, "left")
         .groupBy(*BRANCH_ITEM, "stocked_from")
-        .agg(total(F.when(F.col("fecha") >= F.col("stocked_from"), F.col("units_sold"))).alias("item_units"))
-        .join(remaining_volume, ["sucursal", "stocked_from"])
+        .agg(
+            total(F.when(F.col("fecha") >= F.col("stocked_from"), F.col("units_sold"))).alias("item_units"),
+            total("bulk_units").alias("bulk_units"),
+        )
+        .join(broadcast_up_to(remaining_volume), ["sucursal", "stocked_from"])
     )

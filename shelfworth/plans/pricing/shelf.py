@@ -9,8 +9,8 @@ from shelfworth.functions.amounts import MONEY, ratio, total
 from shelfworth.operators.histograms import with_median
 from shelfworth.operators.spans import as_spans, intersect_spans, span_days, to_spans
 from shelfworth.period import Period
-from shelfworth.plans.core.movements import item_code, regular_lines, units_sold_by
-from shelfworth.plans.core.prices import plausible_item_prices
+from shelfworth.plans.core.movements import attributed, flagged_sales, item_code
+from shelfworth.plans.core.prices import has_plausible_markup, item_amounts
 from shelfworth.sources.dataset import RetailData
 
 
@@ -18,27 +18,32 @@ def eroded_markups(data: RetailData, history: Period, min_erosion_percent: int =
     """Items whose markup at the end of ``history`` lags their usual one, with the price that would restore it.
 
     The usual markup is the one that held on the median day of the history, in whole percent of
-    the cost. ``margin_forgone`` is the gap in price times the last ``sales_days`` days' sales.
+    the cost. ``margin_forgone`` is the gap in price times the last ``sales_days`` days' sales. A row
+    ``is_doubtful`` if its markup is so low that the price or the cost may be mistyped.
     """
     cost, price, usual = F.col("costo"), F.col("precio_minorista"), F.col("usual_percent")
-    spans = to_spans(plausible_item_prices(data, history.last), ["codigo"], "fecha", history).withColumns(
-        {"current_percent": F.call_function("div", price * 100, cost), "days": span_days()}
+    spans = (
+        to_spans(item_amounts(data, history.last), ["codigo"], "fecha", history)
+        .where((cost > 0) & price.isNotNull())
+        .withColumns({"current_percent": F.call_function("div", price * 100, cost), "days": span_days()})
     )
     lagging = with_median(spans, "usual_percent", ["codigo"], "current_percent", "days").where(
         (F.col("last_day") == F.lit(history.last))
         & (F.col("current_percent") * 100 <= usual * (100 - min_erosion_percent))
     )
     recent = Period.ending(history.last, sales_days)
-    sales = units_sold_by(regular_lines(data.movements).where(recent.covers("fecha")), item_code())
+    sales = flagged_sales(attributed(data.movements).where(recent.covers("fecha")), item_code())
     proposed = F.round(cost * usual / 100, 2).cast(MONEY)
     return (
         lagging.join(sales, "codigo", "left")
-        .fillna(0, ["units_sold"])
+        .fillna(0, ["units_sold", "bulk_units"])
         .select(
             *("codigo", "costo", "precio_minorista", "current_percent", "usual_percent"),
             proposed.alias("proposed_price"),
             "units_sold",
             ((proposed - price) * F.col("units_sold")).cast(MONEY).alias("margin_forgone"),
+            "bulk_units",
+            (~has_plausible_markup()).alias("is_doubtful"),
         )
     )
 
@@ -49,12 +54,13 @@ def promotions(
     """Each temporary cut of an item's retail price, and the ``lift``: its daily sales over those just before.
 
     A cut is temporary if the next change of price is a rise and comes within ``max_days``. The
-    promotion and the ``baseline_days`` before it must lie in ``period``.
+    promotion and the ``baseline_days`` before it must lie in ``period``. All sales count, net of voids;
+    ``bulk_units`` shows how many came on outsized lines, and a cut so deep that it may be a slip ``is_doubtful``.
     """
     by_day = Window.partitionBy("codigo").orderBy("fecha")
     price = F.col("precio_minorista")
     cuts = (
-        plausible_item_prices(data, period.last)
+        item_amounts(data, period.last)
         .withColumn("regular_price", F.lag(price).over(by_day))
         .where(~price.eqNullSafe(F.col("regular_price")))
         .select(
@@ -63,6 +69,7 @@ def promotions(
             F.datediff(F.lead("fecha").over(by_day), "fecha").alias("days"),
             "regular_price",
             price.alias("promotion_price"),
+            has_plausible_markup().eqNullSafe(False).alias("is_doubtful"),
             (F.lead(price).over(by_day) > price).alias("is_undone"),
         )
         .where(F.col("promotion_price") * 100 <= F.col("regular_price") * (100 - min_cut_percent))
@@ -73,13 +80,14 @@ def promotions(
     watched = cuts.withColumns(
         {"first_day": F.date_sub("start_day", baseline_days), "last_day": F.date_add("start_day", F.col("days") - 1)}
     )
-    sales = units_sold_by(regular_lines(data.movements).where(period.covers("fecha")), item_code(), "fecha")
+    sales = flagged_sales(attributed(data.movements).where(period.covers("fecha")), item_code(), "fecha")
     is_before, units = F.col("fecha") < F.col("start_day"), F.col("units_sold")
     before, during = F.when(is_before, units), F.when(~is_before, units)
+    parts = {"units_before": before, "units_during": during, "bulk_units": F.col("bulk_units")}
     return (
         intersect_spans(watched, as_spans(sales, "fecha"), ["codigo"])
         .unionByName(cuts, allowMissingColumns=True)
         .groupBy(*cuts.columns)
-        .agg(total(before).alias("units_before"), total(during).alias("units_during"))
+        .agg(*(total(part).alias(name) for name, part in parts.items()))
         .withColumn("lift", ratio(F.col("units_during") * baseline_days, F.col("units_before") * F.col("days")))
     )

@@ -18,10 +18,11 @@ from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.plans.core.movements import daily_purchases, item_code, units_sold_by
 from shelfworth.plans.core.prices import (
     AMOUNTS,
+    has_plausible_markup,
+    item_amounts,
     item_costs,
     item_prices,
     list_price,
-    plausible_item_prices,
     with_unit_cost,
 )
 from shelfworth.plans.core.stock import stock_on
@@ -110,10 +111,11 @@ def purchase_timing(data: RetailData, days_later: int = 14) -> DataFrame:
 def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> DataFrame:
     """The stock on ``day`` that would fetch less than its cost, and the write-down to its net realizable value.
 
-    That value is the branch's list price less the cost of selling. Mistyped price entries are passed over.
+    That value is the branch's list price less the cost of selling; price and cost are each the latest known.
+    A row ``is_doubtful`` if the two are so far apart that one of them may be mistyped.
     """
     latest = [F.max_by(name, "fecha").alias(name) for name in AMOUNTS]
-    prices = plausible_item_prices(data, day).groupBy("codigo").agg(*latest)
+    prices = item_amounts(data, day).groupBy("codigo").agg(*latest)
     realizable = F.round(list_price() * F.lit(1 - selling_cost_share), 2).cast(PRICE)
     return (
         stock_on(data.stock, day)
@@ -128,6 +130,7 @@ def writedowns(data: RetailData, day: date, selling_cost_share: Decimal) -> Data
             F.col("costo").alias("unit_cost"),
             realizable.alias("realizable_value"),
             (F.col("stock_units") * (F.col("costo") - realizable)).cast(MONEY).alias("writedown"),
+            (~has_plausible_markup(list_price())).alias("is_doubtful"),
         )
     )
 

@@ -177,7 +177,34 @@ def test_lost_sales_follow_the_branchs_trade_on_the_empty_days(spark, tmp_path):
     )
     (lost,) = demand.lost_sales(data, Period(jan(1), jan(5))).collect()
     assert lost[:4] == ("01", 1, jan(1), 1)
-    assert lost[4:] == pytest.approx((4, 60, 20))
+    assert lost[4:7] == pytest.approx((4, 60, 20)) and not lost.is_doubtful
+
+
+def test_bulk_demand_is_lost_too_and_selling_out_in_bulk_is_no_empty_day(spark, tmp_path):
+    data = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A")],
+        prices=[price("A", jan(1), 100, precio_minorista=40)],
+        stock=[snapshot(1, jan(1), 120), snapshot(1, jan(2), 0)],
+        movements=[*(movement(1, jan(day), 120) for day in (1, 2)), *(movement(2, jan(day), 120) for day in (1, 2, 3))],
+    )
+    assert demand.lost_sales(data, Period(jan(1), jan(3))).collect() == [("01", 1, jan(1), 1, 60, 2400, -3600, True)]
+
+
+def test_a_larger_stock_jump_scores_higher_however_large_both_are(spark, tmp_path):
+    jumps = {code: {1: 1_500, 2: 1_500_000, 3: 1_500_000_000}.get(code, 0) for code in range(1, 21)}
+    data = retail_data(
+        spark,
+        tmp_path,
+        branches=[{"sucursal": "01"}],
+        items=[item(code, f"B{code}") for code in jumps],
+        prices=[price(f"B{code}", jan(1), 10) for code in jumps],
+        stock=[snapshot(code, jan(day), 10 + jump * (day > 1)) for code, jump in jumps.items() for day in (1, 4)],
+    )
+    scores = anomalies.anomaly_scores(chain_spans(data, Period(jan(2), jan(30))))
+    on_the_day = dict(scores.where(F.col("fecha_stock") == F.lit(jan(5))).select("codigo", "score").collect())
+    assert on_the_day[3] > on_the_day[2] > on_the_day[1] > on_the_day[4]
 
 
 def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from shelfworth.period import Period
+from shelfworth.plans.inventory.availability import reorder_levels
 from shelfworth.plans.inventory.phantoms import suspect_stock
+from shelfworth.plans.inventory.shrinkage import section_shrinkage
 from shelfworth.plans.inventory.transfers import month_end_transit
+from shelfworth.plans.pricing.shelf import eroded_markups, promotions
 from shelfworth.plans.valuation.distortions import sales_at_outdated_cost, spike_residues
-from shelfworth.plans.valuation.historical import age_bands
-from shelfworth.plans.valuation.trading import margin_changes
+from shelfworth.plans.valuation.historical import age_bands, lifo_layers
+from shelfworth.plans.valuation.trading import margin_changes, writedowns
 from tests.tables import bag, item, jan, movement, price, retail_data, snapshot
 
 FEBRUARY = Period(date(2024, 2, 1), date(2024, 2, 29))
@@ -102,3 +106,97 @@ def test_a_silence_is_suspect_unless_slow_sales_or_an_empty_shelf_explain_it(spa
     (suspect,) = suspect_stock(data, Period(jan(1), jan(31))).collect()
     assert (suspect.codigo, suspect.silent_days, suspect.selling_share) == (2, 11, 0.95)
     assert suspect.chance == pytest.approx(0.05**11, rel=1e-9, abs=0)
+
+
+def test_a_partial_receipt_leaves_only_the_rest_in_transit(spark, tmp_path):
+    receipt = {"sign": "1", "tipo_movimiento": "RECEPCION", "id_remito": 1, "sucursal": "02"}
+    legs = [movement(1, jan(29), 10, tipo_movimiento="ENVIO", id_remito=1)]
+    legs += [movement(1, jan(30), 6, **receipt), movement(1, date(2024, 2, 2), 4, **receipt)]
+    data = retail_data(spark, tmp_path, movements=legs, items=[item(1, "A")], prices=[price("A", jan(1), 10)])
+    assert month_end_transit(data, TWO_MONTHS).collect() == [(jan(31), "01", 1, 4, 40, 0)]
+
+
+def test_the_deepest_price_cuts_are_written_down_and_proposed_with_a_flag(spark, tmp_path):
+    # Both items cost 100 and sold for 150. The last entry of the first gives only its cost again.
+    data = retail_data(
+        spark,
+        tmp_path,
+        branches=[{"sucursal": "01", "canal": "MINORISTA"}],
+        items=[item(1, "A"), item(2, "B")],
+        prices=[
+            *(price(barcode, jan(1), 100, precio_minorista=150) for barcode in "AB"),
+            price("A", jan(25), None, precio_minorista=60),
+            price("A", jan(26), 100),
+            price("B", jan(25), 100, precio_minorista=40),
+        ],
+        stock=[snapshot(1, jan(1), 10), snapshot(2, jan(1), 10)],
+        movements=[movement(2, jan(30), 120)],
+    )
+    assert set(bag(writedowns(data, jan(31), Decimal("0.05")))) == {
+        ("01", 1, 10, 100, 57, 430, False),
+        ("01", 2, 10, 100, 38, 620, True),
+    }
+    assert set(bag(eroded_markups(data, Period(jan(1), jan(31))))) == {
+        (1, 100, 60, 60, 150, 150, 0, 0, 0, False),
+        (2, 100, 40, 40, 150, 150, 120, 13_200, 120, True),
+    }
+
+
+def test_bulk_trade_is_reordered_over_the_days_that_its_branch_was_open(spark, tmp_path):
+    all_month = [movement(1, jan(day), 120) for day in range(1, 32)]
+    opened_late = [movement(1, jan(day), 30, sucursal="07") for day in range(22, 32)]
+    data = retail_data(spark, tmp_path, movements=all_month + opened_late, stock=[snapshot(1, jan(31), 40)])
+    assert set(bag(reorder_levels(data, Period(jan(1), jan(31))))) == {
+        ("01", 1, 120, 0, 3720, 840, 40, 800),
+        ("07", 1, 30, 0, 0, 210, None, 210),
+    }
+
+
+def test_a_bulk_sale_ends_a_silence(spark, tmp_path):
+    lines = [movement(code, jan(day), units) for day in range(1, 31) for code, units in ((1, 90 + day), (2, 1))]
+    data = retail_data(spark, tmp_path, movements=lines, stock=[snapshot(1, jan(1), 9)])
+    assert suspect_stock(data, Period(jan(1), jan(30))).collect() == []
+
+
+def test_doubled_sales_are_a_lift_of_two_net_of_voids(spark, tmp_path):
+    sales = [movement(1, jan(day), 120 if day in (10, 11) else 60) for day in range(1, 15)]
+    data = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A")],
+        prices=[price("A", jan(day), 10, precio_minorista=shelf) for day, shelf in ((1, 15), (10, 12), (12, 15))],
+        movements=[*sales, movement(1, jan(10), 7), movement(1, jan(10), -7)],
+    )
+    found = promotions(data, TWO_MONTHS, baseline_days=7).collect()
+    assert found == [(1, jan(10), 2, 15, 12, False, 420, 240, 240, 2)]
+
+
+def test_shrinkage_adds_waste_adjustments_and_what_nothing_explains(spark, tmp_path):
+    # Of 100 units, 50 are sold, 3 wasted and 1 adjusted away, yet only 40 are left.
+    data = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A", id_seccion="S")],
+        prices=[price("A", jan(1), 10)],
+        stock=[snapshot(1, jan(1), 100), snapshot(1, jan(5), 40)],
+        movements=[
+            movement(1, jan(2), 50),
+            movement(1, jan(3), 3, tipo_movimiento="MERMA"),
+            movement(1, jan(4), 1, tipo_movimiento="AJUSTE"),
+        ],
+    )
+    assert section_shrinkage(data, TWO_MONTHS).collect() == [("01", "S", jan(1), 500, 30, 10, 60, 0.2)]
+
+
+def test_last_in_first_out_leaves_the_oldest_layers(spark, tmp_path):
+    # 5 units open the period and two purchases of 4 follow. Selling 6 takes all of the second and half of the first.
+    data = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A")],
+        prices=[price("A", jan(day), cost) for day, cost in ((1, 10), (5, 12), (9, 15))],
+        stock=[snapshot(1, jan(1), 5)],
+        movements=[*(movement(1, jan(day), 4, "1", tipo_movimiento="COMPRA") for day in (5, 9)), movement(1, jan(20), 6)],
+    )
+    layers = lifo_layers(data, Period(jan(2), jan(31))).select("inflow_day", "layer_units", "unrealized_gain")
+    assert set(bag(layers)) == {(jan(1), 5, 25), (jan(5), 2, 6)}
