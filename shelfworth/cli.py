@@ -11,9 +11,11 @@ from datetime import datetime
 from shelfworth.catalog import ready_made_queries
 from shelfworth.commands import HOLDING_JOBS, LOADS, STREAMS
 from shelfworth.period import Period, parse_day
+from shelfworth.plans.holding.position import TIE_RULES
 from shelfworth.session import build_session
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import SOURCES
+from shelfworth.sources.scratch import scratch_scope
 from shelfworth.streaming.feeds import StreamRun
 
 
@@ -33,6 +35,7 @@ _ARGUMENTS = {
     "day": {"type": parse_day, "help": "a day, yyyy-MM-dd"},
     "closed_at": {"type": datetime.fromisoformat, "help": "a local time, such as 2024-04-01T06:00"},
     "inbox": {"help": "holds the folders movements, prices and stock, in which Parquet files arrive"},
+    "ties": {"choices": TIE_RULES, "help": "which of a day's several price entries to carry forward"},
 }
 
 _QUERY_OPTIONS = ("branch", "period", "day")
@@ -52,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _save_query(parser, options)
     elif options.function in STREAMS:
         options.stream = StreamRun(options.checkpoint, options.interval)
-        _call(options).awaitTermination()
+        _call(options)
     else:
         return _call(options) or 0
     return 0
@@ -77,8 +80,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
     command.set_defaults(function=function)
-    for name in _parameters(function)[1:]:
-        if name == "stream":
+    for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
+        if parameter.default is not parameter.empty:
+            command.add_argument(f"--{name}", default=parameter.default, **_ARGUMENTS.get(name, {}))
+        elif name == "stream":
             command.add_argument("checkpoint", help="a shared folder of this stream's own; name it again to resume")
             command.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once caught up")
         else:
@@ -107,13 +112,15 @@ def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 
 
-def _call(options: argparse.Namespace):
+def _call(options: argparse.Namespace) -> int | None:
     spark = build_session(f"shelfworth {options.command}")
     if options.data_dir:
         data = RetailData.from_folder(spark, options.data_dir)
     else:
         data = RetailData.from_catalog(spark, **dict(options.input_tables))
-    return options.function(data, *[getattr(options, name) for name in _parameters(options.function)[1:]])
+    with scratch_scope(spark):
+        outcome = options.function(data, *[getattr(options, name) for name in _parameters(options.function)[1:]])
+        return outcome.awaitTermination() if options.function in STREAMS else outcome
 
 
 def _save_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
@@ -121,4 +128,6 @@ def _save_query(parser: argparse.ArgumentParser, options: argparse.Namespace) ->
     given = {name: getattr(options, name) for name in _QUERY_OPTIONS if name in options}
     if surplus := sorted(set(given) - set(_parameters(query))):
         parser.error(f"{options.name} takes no {' or '.join(surplus)}")
-    query(build_session(f"shelfworth {options.name}"), options.data_dir, **given).write.parquet(options.output_dir)
+    spark = build_session(f"shelfworth {options.name}")
+    with scratch_scope(spark):
+        query(spark, options.data_dir, **given).write.parquet(options.output_dir)

@@ -1,7 +1,7 @@
 """The jobs that the command line offers.
 
-A command takes the inputs and then its arguments, in the order in which they are typed. Its
-docstring is its help text, and a number that it returns becomes the process's exit status.
+A command takes the inputs and then its arguments, in the order in which they are typed; those with a default
+are options. Its docstring is its help text, and a number that it returns becomes the process's exit status.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworth.period import Period
-from shelfworth.plans.holding import job, nightly, restatement
+from shelfworth.plans.holding import archive, closing, job, nightly, restatement
 from shelfworth.plans.holding.backfill import run_queue
 from shelfworth.plans.inventory import ledger
 from shelfworth.plans.loading import movements as movement_loads
@@ -21,30 +21,32 @@ from shelfworth.streaming import holding, movements, prices, stock
 from shelfworth.streaming.feeds import StreamRun, with_feeds
 
 
-def run(data: RetailData, branch: str, stock_table: str, output_table: str, period: Period) -> None:
+def run(data: RetailData, branch: str, stock_table: str, output_table: str, period: Period, ties: str = "all") -> None:
     """Write a branch's holding rows for a period."""
-    job.run_branch_period(data.spark, branch, stock_table, output_table, period.first, period.last, data)
+    job.run_branch_period(data.spark, branch, stock_table, output_table, period.first, period.last, data, ties)
 
 
-def chain(data: RetailData, output_table: str, period: Period) -> None:
+def chain(data: RetailData, output_table: str, period: Period, ties: str = "all") -> None:
     """Write all branches' holding rows for a period."""
-    job.run_chain(data, period, output_table)
+    job.run_chain(data, period, output_table, ties)
 
 
-def night(data: RetailData, branch: str, output_table: str, day: date) -> None:
+def night(data: RetailData, branch: str, output_table: str, day: date, ties: str = "all") -> None:
     """Add one day to a branch's holding rows."""
-    nightly.run_night(data, branch, day, output_table)
+    nightly.run_night(data, branch, day, output_table, ties)
 
 
-def restate(data: RetailData, branch: str, output_table: str, period: Period, closed_at: datetime) -> None:
+def restate(
+    data: RetailData, branch: str, output_table: str, period: Period, closed_at: datetime, ties: str = "all"
+) -> None:
     """Correct a period for the rows loaded since its close."""
-    changes = restatement.restate_period(data, branch, period, output_table, closed_at)
+    changes = restatement.restate_period(data, branch, period, output_table, closed_at, ties)
     print(f"item-days restated: {changes.count()}")
 
 
-def verify(data: RetailData, branch: str, holding_table: str, period: Period) -> int:
+def verify(data: RetailData, branch: str, holding_table: str, period: Period, ties: str = "all") -> int:
     """List the stored days that differ from a fresh run, and exit with 1 if there are any."""
-    days = restatement.outdated_days(data, branch, period, holding_table).orderBy("fecha_stock").collect()
+    days = restatement.outdated_days(data, branch, period, holding_table, ties).orderBy("fecha_stock").collect()
     for day in days:
         print(f"{day.fecha_stock} is outdated: {day.stored_rows} rows stored, {day.current_rows} now")
     return 1 if days else 0
@@ -55,6 +57,21 @@ def backfill(data: RetailData, output_table: str, log_table: str) -> None:
     run_queue(data, output_table, log_table)
 
 
+def close(data: RetailData, journal_table: str, period: Period) -> None:
+    """Post the holding result of each month not yet closed, from the books' first day to a month's end."""
+    closing.close_months(data, period, journal_table)
+
+
+def archive_period(data: RetailData, holding_table: str, archive_table: str, period: Period) -> None:
+    """Move a closed period of the holding table into an archive of day ranges."""
+    archive.archive_period(data.spark, holding_table, archive_table, period)
+
+
+def restore(data: RetailData, branch: str, archive_table: str, holding_table: str, period: Period) -> None:
+    """Write a branch's archived days back into a holding table."""
+    archive.restore_period(data.spark, archive_table, holding_table, branch, period)
+
+
 def load_movements(data: RetailData, curated_table: str, quarantine_table: str) -> None:
     """Load raw movements into a curated table and set the faulty ones aside."""
     totals = movement_loads.load_movements(data, curated_table, quarantine_table)
@@ -120,6 +137,6 @@ def keep_alerts(data: RetailData, inbox: str, table: str, stream: StreamRun) ->
     return prices.keep_jump_alerts(with_feeds(data, inbox).prices, table, stream)
 
 
-HOLDING_JOBS = (run, chain, night, restate, verify, backfill)
+HOLDING_JOBS = (run, chain, night, restate, verify, backfill, close, archive_period, restore)
 LOADS = (load_movements, load_price_lists, rebuild_prices, merge_price_lists, rebuild_ledger)
 STREAMS = (keep_holding, keep_totals, keep_journal, keep_balances, keep_overdue_stock, keep_prices, keep_alerts)

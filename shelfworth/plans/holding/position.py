@@ -4,7 +4,7 @@ Two facts about a day decide where its values come from:
 
 * If the item *moved*, its stock is that day's snapshots; otherwise those of its latest earlier day.
 * If the barcode was *repriced*, its price is the day's closing entry; otherwise all entries of its
-  latest earlier day.
+  latest earlier day, or under the tie rule ``"latest_id"`` only the one that closed that day.
 
 A day has a row for every combination of such a snapshot and such an entry, and none if either is
 missing. Equal rows are merged, except on quiet days, when every repeat in the inputs counts.
@@ -24,13 +24,14 @@ from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lo
 from shelfworth.operators.joins import join_lookup
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
-from shelfworth.plans.core.items import active_barcodes, shared_barcodes
+from shelfworth.plans.core.items import active_barcodes, active_items, shared_barcodes
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
-from shelfworth.plans.core.movements import item_code, signed_units
-from shelfworth.plans.core.prices import PRICE_DAY, PRICE_ID, dated_entries, known_by, with_previous_cost
-from shelfworth.plans.core.stock import units_on_hand
+from shelfworth.plans.core.movements import item_code, sign
+from shelfworth.plans.core.prices import PRICE_DAY, PRICE_ID, id_block, known_by, price_history
 from shelfworth.sources.dataset import RetailData
 
+TIE_RULES = ("all", "latest_id")
+
 POSITION_VALUES = [
     "movimientos_agrupados",
     "total_unidades",
@@ -61,39 +62,41 @@ class DayCase(IntEnum):
 
 
 def position_spans(
-    data: RetailData, period: Period, case: DayCase | None = None, codes: DataFrame | None = None
+    data: RetailData, period: Period, case: DayCase | None = None, codes: DataFrame | None = None, ties: str = "all"
 ) -> DataFrame:
     """The position of every branch in ``data``, as distinct spans with their ``day_case`` and ``copies``.
 
-    Spans of one branch-item either cover the same days or none in common. ``case`` keeps only the
-    days of that case, and ``codes`` only the items that it lists in ``codigo``.
+    Spans of one branch-item either cover the same days or none in common, and ``top_figure`` marks those with
+    the greatest stock figure of their days. ``case`` keeps only the days of that case, and ``codes`` only the
+    items that it lists in ``codigo``.
     """
+    if ties not in TIE_RULES:
+        raise ValueError(f"{ties!r} is not one of the tie rules {TIE_RULES}")
     if case is not None and case.moved:
         data = data.replace(stock=data.stock.where(period.covers("fecha_stock")))
     barcodes = _only(active_barcodes(data.items).where(F.col("barras").isNotNull()), codes)
     history = known_by(data.prices, period.last)
     if codes is not None:
         history = join_lookup(history, barcodes.select("barras").distinct(), ["barras"], "left_semi")
-    events = _price_events(history, period)
     has_unmoved_repricings = case in (None, DayCase.REPRICED)
-    if has_unmoved_repricings:
-        events = join_lookup(events, shared_barcode_moves(data, period), ["barras", "fecha"], "left")
+    events = _price_events(history, period, ties, shared_barcode_moves(data, period) if has_unmoved_repricings else None)
     stock, prices = _stock_spans(data, period, codes), _price_spans(events, barcodes)
     if case is not None:
         stock, prices = stock.where(F.col("moved") == case.moved), prices.where(F.col("repriced") == case.repriced)
 
     is_quiet = ~F.col("moved") & ~F.col("repriced")
+    net_units = F.when(F.col("moved"), F.col("net_units") * F.col("master_rows")).otherwise(0)
     spans = intersect_spans(stock, prices, ["codigo"]).withColumns(
         {
             "day_case": _day_case(),
-            "movimientos_agrupados": F.when(F.col("moved"), F.col("net_units") * F.col("master_rows")).otherwise(0),
+            "movimientos_agrupados": net_units.cast(data.units_type),
             "copies": F.when(is_quiet, F.col("master_rows") * F.col("price_rows") * F.col("stock_rows")).otherwise(1),
         }
     )
     if has_unmoved_repricings:
         is_taken = F.col("repriced") & ~F.col("moved") & F.array_contains("moved_in", F.col("sucursal"))
         spans = spans.where(~is_taken.eqNullSafe(True))
-    return spans.select(*BRANCH_ITEM, "barras", *SPAN, *POSITION_VALUES, "day_case", "copies")
+    return spans.select(*BRANCH_ITEM, "barras", *SPAN, *POSITION_VALUES, "day_case", "copies", "top_figure")
 
 
 def position_rows(data: RetailData, period: Period, case: DayCase | None = None) -> DataFrame:
@@ -115,9 +118,9 @@ def shared_barcode_moves(data: RetailData, period: Period) -> DataFrame:
 
     In those branches a repricing on that day belongs to the items that moved; the others get no row.
     """
-    shared = shared_barcodes(active_barcodes(data.items).select("codigo", "barras"))
-    moves = _only(moved_days(data.movements, period), shared)
-    return moves.join(shared, "codigo").groupBy("barras", "fecha").agg(F.collect_set("sucursal").alias("moved_in"))
+    shared = shared_barcodes(active_items(data.items).select("codigo", "barras")).distinct()
+    moves = moved_days(data.movements, period).join(shared, "codigo")
+    return moves.groupBy("barras", "fecha").agg(F.collect_set("sucursal").alias("moved_in"))
 
 
 def _day_case() -> Column:
@@ -138,15 +141,12 @@ def _only(summed: DataFrame, codes: DataFrame | None) -> DataFrame:
 def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> DataFrame:
     """Per branch-item and distinct stock figure, the spans on which that figure applies."""
     snapshots = data.stock.where(F.col("fecha_stock") <= F.lit(period.last))
+    quantity, on_hand = (F.col(name).cast(data.units_type) for name in ("cantidad_movimiento", "existencia"))
     lines = data.movements.where(period.covers("fecha")).select(
-        "sucursal", item_code(), "fecha", F.lit(True).alias("has_line"), signed_units().alias("net_units")
+        "sucursal", item_code(), "fecha", F.lit(True).alias("has_line"), (quantity * sign()).alias("net_units")
     )
-    # Snapshots from before the period all fall on its eve, where only the latest day survives.
     counts = snapshots.select(
-        *BRANCH_ITEM,
-        F.greatest("fecha_stock", F.lit(period.eve)).alias("fecha"),
-        F.lit(False).alias("has_line"),
-        "fecha_stock",
+        *BRANCH_ITEM, F.col("fecha_stock").alias("fecha"), F.lit(False).alias("has_line"), on_hand.alias("top_units")
     )
     event_days = (
         lines.unionByName(counts, allowMissingColumns=True)
@@ -154,7 +154,8 @@ def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> D
         .agg(
             F.max("has_line").alias("has_line"),
             F.sum("net_units").alias("net_units"),
-            F.max("fecha_stock").alias("fecha_stock"),
+            F.max(F.when(~F.col("has_line"), F.col("fecha"))).alias("fecha_stock"),
+            F.max("top_units").alias("top_units"),
         )
     )
 
@@ -164,44 +165,72 @@ def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> D
     timeline = _only(event_days, codes).withColumns(
         {
             "fecha_stock": F.max("fecha_stock").over(by_day),
+            "top_units": F.max_by("top_units", "fecha_stock").over(by_day),
             "carried_until": F.coalesce(F.lead(last_carried_day).over(by_day), F.lit(period.last)),
         }
     )
 
-    figures = snapshots.select(*BRANCH_ITEM, "fecha_stock", units_on_hand().alias("total_unidades"))
-    stocked = timeline.join(_only(count_copies(figures, "stock_rows"), codes), [*BRANCH_ITEM, "fecha_stock"])
+    figures = snapshots.select(*BRANCH_ITEM, "fecha_stock", on_hand.alias("total_unidades"))
+    stocked = _reaching_into(timeline, period).join(
+        _only(count_copies(figures, "stock_rows"), codes), [*BRANCH_ITEM, "fecha_stock"]
+    )
     spans = _event_and_aftermath(stocked, "moved", F.col("has_line") & (F.col("fecha_stock") == F.col("fecha")))
-    return spans.select(*BRANCH_ITEM, *SPAN, "moved", "net_units", "total_unidades", "stock_rows")
+    top_figure = F.col("total_unidades").eqNullSafe(F.col("top_units")).alias("top_figure")
+    return spans.select(*BRANCH_ITEM, *SPAN, "moved", "net_units", "total_unidades", "stock_rows", top_figure)
 
 
-def _price_events(history: DataFrame, period: Period) -> DataFrame:
+def _price_events(history: DataFrame, period: Period, ties: str, moves: DataFrame | None) -> DataFrame:
     """The distinct amounts entered for a barcode on each day, and the day until which they are carried forward.
 
-    Of the days before the period only the last is kept, dated the period's eve.
+    Only a summary of each block of a day's ids is sorted per barcode. It tells the block's entries which cost came
+    before them and whether they matter to the period, and hands them that day's ``moves``.
     """
-    event_days = (
-        dated_entries(history)
-        .groupBy("barras", F.greatest(PRICE_DAY, F.lit(period.eve)).alias("fecha"))
-        .agg(F.max(PRICE_DAY).alias(PRICE_DAY), F.max(PRICE_ID).alias("closing_id"))
+    entries = price_history(history).where(F.col("barras").isNotNull()).withColumn("block", id_block())
+    block = ["barras", PRICE_DAY, "block"]
+    summaries = entries.groupBy(*block).agg(F.max(PRICE_ID).alias("last_id"), F.max_by("costo", PRICE_ID).alias("cost"))
+    if moves is not None:
+        same_day = Window.partitionBy("barras").orderBy(PRICE_DAY).rangeBetween(Window.currentRow, Window.currentRow)
+        summaries = (
+            summaries.unionByName(moves.withColumnRenamed("fecha", PRICE_DAY), allowMissingColumns=True)
+            .withColumn("moved_in", F.first("moved_in", ignorenulls=True).over(same_day))
+            .where(F.col("block").isNotNull())
+        )
+    in_order = Window.partitionBy("barras").orderBy(PRICE_DAY, "block")
+    later_days = Window.partitionBy("barras").orderBy(F.unix_date(PRICE_DAY).desc())
+    next_day = F.min(PRICE_DAY).over(later_days.rangeBetween(Window.unboundedPreceding, -1))
+    timeline = summaries.withColumns(
+        {
+            "fecha": F.col(PRICE_DAY),
+            "cost": F.lag("cost").over(in_order),
+            "last_id": F.when(~F.lead(PRICE_DAY).over(in_order).eqNullSafe(F.col(PRICE_DAY)), F.col("last_id")),
+            "carried_until": F.coalesce(F.date_sub(next_day, 1), F.lit(period.last)),
+        }
     )
-    next_event = F.lead("fecha").over(Window.partitionBy("barras").orderBy("fecha"))
-    timeline = event_days.withColumn("carried_until", F.coalesce(F.date_sub(next_event, 1), F.lit(period.last)))
 
-    closes_day = period.covers("fecha") & (F.max(PRICE_ID) == F.col("closing_id"))
+    in_block = Window.partitionBy(*block).orderBy(PRICE_ID)
+    cost_before = F.when(F.row_number().over(in_block) == 1, F.col("cost")).otherwise(F.lag("costo").over(in_block))
+    linked = entries.join(_reaching_into(timeline, period), block).withColumns(
+        {"costo_anterior": F.coalesce(cost_before, "costo"), "closes_day": F.col(PRICE_ID).eqNullSafe(F.col("last_id"))}
+    )
     return (
-        join_lookup(with_previous_cost(history), timeline, ["barras", PRICE_DAY])
+        (linked if ties == "all" else linked.where("closes_day"))
         .groupBy(
-            *timeline.columns,
+            *timeline.drop(PRICE_DAY, "block", "cost", "last_id").columns,
             F.col("costo").alias("costo_unitario"),
             "costo_anterior",
             F.col("precio_mayorista").alias("precio_actual_mayorista"),
             F.col("precio_minorista").alias("precio_actual_minorista"),
         )
-        .agg(F.count("*").alias("price_rows"), closes_day.alias("closes_day"))
-        .drop(PRICE_DAY, "closing_id")
+        .agg(F.count("*").alias("price_rows"), (period.covers("fecha") & F.max("closes_day")).alias("closes_day"))
     )
 
 
+def _reaching_into(events: DataFrame, period: Period) -> DataFrame:
+    """The events of the period, and those carried into it, which are dated its eve."""
+    relevant = events.where(F.col("carried_until") >= F.lit(period.first))
+    return relevant.withColumn("fecha", F.greatest("fecha", F.lit(period.eve)))
+
+
 def _price_spans(events: DataFrame, barcodes: DataFrame) -> DataFrame:
     """Per active item, barcode and distinct set of amounts, the spans on which those amounts apply.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import MAIN_BRANCH, QUARTER, QUARTER_CLOSED_AT
 from shelfworth.period import Period
-from shelfworth.plans.holding import backfill, coverage, job, nightly, reports, restatement
+from shelfworth.plans.holding import archive, backfill, closing, coverage, job, nightly, reports, restatement
 from shelfworth.plans.holding.position import DayCase, position_rows
 from shelfworth.plans.holding.result import holding_rows
 from shelfworth.plans.holding.scope import for_branch
@@ -92,14 +92,14 @@ def branch_holding_run(
     spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
 ) -> DataFrame:
     """The holding table after one run of the job for the branch."""
-    data, database = RetailData.from_folder(spark, data_dir), new_database(spark)
-    stock_view = f"{database}_stock"
-    data.stock.createTempView(stock_view)
-    try:
-        output = f"{database}.holding"
-        return job.run_branch_period(spark, branch, stock_view, output, period.first, period.last, data).read()
-    finally:
-        spark.catalog.dropTempView(stock_view)
+    return _job_output(spark, data_dir, branch, period, ties="all")
+
+
+def closing_price_holding_run(
+    spark: SparkSession, data_dir: str, *, branch: str = MAIN_BRANCH, period: Period = QUARTER
+) -> DataFrame:
+    """The holding table after a run that carries forward only the price that closed each day."""
+    return _job_output(spark, data_dir, branch, period, ties="latest_id")
 
 
 def chain_holding_run(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
@@ -141,6 +141,19 @@ def holding_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.restate_period(data, MAIN_BRANCH, QUARTER, output, QUARTER_CLOSED_AT).drop("sucursal")
 
 
+def holding_ledger_close(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """The accounting journal after each month's close, with late changes to closed months as adjustments."""
+    data = RetailData.from_folder(spark, data_dir)
+    return closing.close_months(data, period, f"{new_database(spark)}.journal").read()
+
+
+def holding_table_archive(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
+    """The chain's holding table for a closed period, archived as ranges of days."""
+    database = new_database(spark)
+    daily = job.run_chain(RetailData.from_folder(spark, data_dir), period, f"{database}.holding")
+    return archive.archive_period(spark, daily.name, f"{database}.archive", period).read().drop("period")
+
+
 def holding_control_totals(spark: SparkSession, data_dir: str, *, period: Period = QUARTER) -> DataFrame:
     """Control totals of the chain's holding table per branch, day and case."""
     return reports.control_totals(reports.chain_spans(RetailData.from_folder(spark, data_dir), period))
@@ -168,6 +181,16 @@ def holding_audit_sample(spark: SparkSession, data_dir: str, *, period: Period =
     return reports.audit_sample(reports.chain_spans(RetailData.from_folder(spark, data_dir), period))
 
 
+def _job_output(spark: SparkSession, data_dir: str, branch: str, period: Period, ties: str) -> DataFrame:
+    data, database = RetailData.from_folder(spark, data_dir), new_database(spark)
+    stock_view, output = f"{database}_stock", f"{database}.holding"
+    data.stock.createTempView(stock_view)
+    try:
+        return job.run_branch_period(spark, branch, stock_view, output, period.first, period.last, data, ties).read()
+    finally:
+        spark.catalog.dropTempView(stock_view)
+
+
 def _branch_position(
     spark: SparkSession, data_dir: str, branch: str, period: Period, case: DayCase | None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import MONEY
 from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lots
+from shelfworth.operators.joins import join_lookup
 from shelfworth.operators.spans import SPAN, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
@@ -50,15 +51,25 @@ ROW_ORDER = [
 ]
 
 
-def holding_rows(data: RetailData, period: Period, codes: DataFrame | None = None) -> DataFrame:
+def holding_layout(data: RetailData) -> Layout:
+    """The holding table for these inputs: its quantities have as many decimals as theirs."""
+    quantities = dict.fromkeys(("movimientos_agrupados", "total_unidades"), data.units_type)
+    return Layout({**HOLDING_TABLE.columns, **quantities}, HOLDING_TABLE.partition_by)
+
+
+def holding_rows(data: RetailData, period: Period, codes: DataFrame | None = None, ties: str = "all") -> DataFrame:
     """The rows of the holding table for a period and every branch in ``data``; ``codes`` limits the items."""
-    return table_rows(with_results(position_spans(data, period, codes=codes)))
+    return table_rows(with_results(position_spans(data, period, codes=codes, ties=ties)))
 
 
 def stored_spans(rows: DataFrame) -> DataFrame:
     """Rows read back from the holding table as position spans of one day each, without their results."""
     bounds = [F.col("fecha_stock").alias(bound) for bound in SPAN]
-    return count_copies(rows.select(*BRANCH_ITEM, "barras", *bounds, *POSITION_VALUES))
+    spans = rows.select(*BRANCH_ITEM, "barras", *bounds, *POSITION_VALUES)
+    item_day = [*BRANCH_ITEM, "first_day"]
+    tops = spans.groupBy(*item_day).agg(F.max("total_unidades").alias("top_figure"))
+    is_top = F.col("total_unidades").eqNullSafe(F.col("top_figure"))
+    return join_lookup(count_copies(spans), tops, item_day).withColumn("top_figure", is_top)
 
 
 def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) -> DataFrame:
@@ -68,11 +79,13 @@ def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) ->
     the next span once the span ends. Of a row's copies only one meets a different row, so the
     results belong to a single copy, in lot 0.
 
-    Rows are first ordered within their days. Only each day's last row then meets the item's other
-    days, so the calendar bounds that window; the rest pass through it in lanes of their own.
+    A day pairs every price with every stock figure, so a row with a lesser figure is always followed by one of the
+    same cost and earns nothing. Only the rows with the ``top_figure`` are ordered within their days, however many
+    recounts there are. Only each day's last row then meets the item's other days, so the calendar bounds that
+    window. All other rows pass through both windows in lanes of their own.
     """
     cost, step = F.col("costo_unitario"), F.col("costo_unitario") - F.col("costo_anterior")
-    same_days = Window.partitionBy(*keys, "lot", "first_day").orderBy(*ROW_ORDER)
+    same_days = Window.partitionBy(*keys, "lot", "lane", "first_day").orderBy(*ROW_ORDER)
     is_last = F.lead("copies").over(same_days).isNull()
 
     def first(value: Column) -> Column:
@@ -81,8 +94,14 @@ def with_results(spans: DataFrame, keys: Sequence[str] = tuple(BRANCH_ITEM)) ->
     def after(value: Column) -> Column:
         return F.when(is_last, first(value)).otherwise(F.lead(value).over(same_days))
 
-    within_days = split_into_lots(spans).withColumns(
-        {"next_cost": after(cost), "next_step": after(step), "lane": F.when(~is_last, F.hash(*ROW_ORDER))}
+    def own_lane_unless(is_needed: Column) -> Column:
+        return F.when(~is_needed, F.hash(*ROW_ORDER))
+
+    is_top = F.col("top_figure")
+    within_days = (
+        split_into_lots(spans)
+        .withColumn("lane", own_lane_unless(is_top))
+        .withColumns({"next_cost": after(cost), "next_step": after(step), "lane": own_lane_unless(is_top & is_last)})
     )
     by_day = Window.partitionBy(*keys, "lot", "lane").orderBy("first_day")
     next_cost, next_step = F.col("next_cost"), F.col("next_step")
@@ -107,5 +126,5 @@ def table_rows(spans: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame
 
 
 def _result_before(next_cost: Column, next_step: Column) -> Column:
-    cost_changes = (F.col("lot") == 0) & (next_cost != F.col("costo_unitario"))
+    cost_changes = (F.col("lot") == 0) & F.col("top_figure") & (next_cost != F.col("costo_unitario"))
     return F.when(cost_changes, next_step * F.col("total_unidades")).otherwise(0).cast(MONEY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.operators.joins import join_lookup
@@ -12,7 +12,7 @@ from shelfworth.period import Period
 from shelfworth.plans.core.branches import branch_lookup
 from shelfworth.plans.core.items import active_items
 from shelfworth.plans.core.movements import item_code
-from shelfworth.plans.core.prices import known_by
+from shelfworth.plans.core.prices import PRICE_DAY, known_by
 from shelfworth.sources.dataset import RetailData
 
 
@@ -39,11 +39,15 @@ def for_chain(data: RetailData) -> RetailData:
 
 
 def items_affected_by(arrivals: RetailData, period: Period) -> DataFrame:
-    """The items whose holding rows in ``period`` may change with newly arrived movements, prices and stock."""
-    active = active_items(arrivals.items)
-    moved = arrivals.movements.where(period.covers("fecha")).select(item_code()).distinct()
-    repriced = known_by(arrivals.prices, period.last).select("barras")
+    """The items whose position in ``period`` may change with newly arrived rows, each ``since`` which day."""
+    active, since = active_items(arrivals.items).select("codigo", "barras"), F.min("since").alias("since")
+
+    def dated(rows: DataFrame, key: Column | str, day: str) -> DataFrame:
+        return rows.select(key, F.greatest(day, F.lit(period.first)).alias("since"))
+
+    moved = dated(arrivals.movements.where(period.covers("fecha")), item_code(), "fecha").groupBy("codigo").agg(since)
+    repriced = dated(known_by(arrivals.prices, period.last), "barras", PRICE_DAY)
+    counted = dated(arrivals.stock.where(F.col("fecha_stock") <= F.lit(period.last)), "codigo", "fecha_stock")
     # A movement also matters to the other items under the same barcode.
-    barcodes = join_lookup(active, moved, ["codigo"], "left_semi").select("barras").union(repriced).distinct()
-    counted = arrivals.stock.where(F.col("fecha_stock") <= F.lit(period.last)).select("codigo")
-    return join_lookup(active, barcodes, ["barras"], "left_semi").select("codigo").union(counted).distinct()
+    barcodes = join_lookup(active, moved, ["codigo"]).drop("codigo").unionByName(repriced).groupBy("barras").agg(since)
+    return join_lookup(active, barcodes, ["barras"]).drop("barras").unionByName(counted).groupBy("codigo").agg(since)

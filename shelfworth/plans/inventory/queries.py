@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.defaults import QUARTER, SEASON
 from shelfworth.period import Period
-from shelfworth.plans.inventory import availability, ledger, phantoms, rotation, shrinkage, transfers
+from shelfworth.plans.inventory import availability, ledger, phantoms, purchasing, rotation, shrinkage, transfers
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import new_database
 
+PURCHASE_BUDGET_SHARE = Decimal("0.5")
+
 
 def stock_ledger_rebuild(spark: SparkSession, data_dir: str, *, period: Period = SEASON) -> DataFrame:
     """A daily stock table rebuilt from the opening count and the period's movements, as read back."""
@@ -77,3 +80,9 @@ def goods_in_transit(spark: SparkSession, data_dir: str, *, period: Period = SEA
 def stock_rebalancing(spark: SparkSession, data_dir: str, *, day: date = QUARTER.last) -> DataFrame:
     """Transfers that would cover the next fortnight's sales out of other branches' surplus."""
     return transfers.proposed_transfers(RetailData.from_folder(spark, data_dir), Period.ending(day, 14))
+
+
+def announced_rise_purchase_plan(spark: SparkSession, data_dir: str, *, day: date = SEASON.last) -> DataFrame:
+    """The purchases that earn each branch most from announced cost rises, with half the money that all would take."""
+    data = RetailData.from_folder(spark, data_dir)
+    return purchasing.purchase_plan(data, Period.ending(day, 28), PURCHASE_BUDGET_SHARE)

@@ -7,15 +7,16 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfworth.sources.schemas import SOURCES
+from shelfworth.sources.schemas import MOVEMENTS, SOURCES, STOCK
 
 
 class RetailData:
     """The chain's input tables under their declared schemas. Each is opened on first use."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], weighed: bool = False) -> None:
         self.spark = spark
         self._open = cache(open_table)
+        self._weighed = weighed
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> RetailData:
@@ -41,7 +42,17 @@ class RetailData:
     def replace(self, **tables: DataFrame) -> RetailData:
         """The same data with some tables swapped, as in ``data.replace(stock=recounted)``."""
         _check_roles(tables)
-        return RetailData(self.spark, lambda role: tables[role] if role in tables else self._open(role))
+        return RetailData(self.spark, lambda role: tables[role] if role in tables else self._open(role), self._weighed)
+
+    def weighed(self) -> RetailData:
+        """The same data for a plan that can carry fractional quantities. All other plans refuse them."""
+        return RetailData(self.spark, self._open, weighed=True)
+
+    @property
+    def units_type(self) -> str:
+        """The SQL type that holds any sum of movements or stock exactly."""
+        decimals = max(MOVEMENTS.decimals(self.movements), STOCK.decimals(self.stock))
+        return f"decimal(38,{decimals})" if decimals else "bigint"
 
     @property
     def items(self) -> DataFrame:
@@ -51,7 +62,7 @@ class RetailData:
     @property
     def movements(self) -> DataFrame:
         """Stock movement lines of all branches, redeliveries included."""
-        return self._open("movements")
+        return self._quantities("movements")
 
     @property
     def prices(self) -> DataFrame:
@@ -61,7 +72,7 @@ class RetailData:
     @property
     def stock(self) -> DataFrame:
         """Closing stock per branch, item and day, recounts included."""
-        return self._open("stock")
+        return self._quantities("stock")
 
     @property
     def price_lists(self) -> DataFrame:
@@ -78,6 +89,9 @@ class RetailData:
         """Requests to run the holding job, with their arguments as typed."""
         return self._open("run_requests")
 
+    def _quantities(self, role: str) -> DataFrame:
+        return self._open(role) if self._weighed else SOURCES[role].in_whole_units(self._open(role))
+
 
 def _check_roles(roles: Iterable[str]) -> None:
     unknown = sorted(set(roles) - set(SOURCES))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -16,10 +17,11 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Source:
-    """An input table's usual name and its columns with their SQL types."""
+    """An input table's usual name and its columns with their SQL types, of which one may be a ``quantity``."""
 
     name: str
     columns: Mapping[str, str]
+    quantity: str | None = None
 
     @property
     def schema(self) -> str:
@@ -31,11 +33,30 @@ class Source:
 
         Days stored as timestamps or text become dates. A column that is absent only fails the
         plans that use it, so the holding job runs on tables without ids and load times.
+        A quantity stored as a decimal keeps its decimals; in any other type it must be whole.
         """
-        present = {name.lower() for name in rows.columns}
-        return rows.select(
-            [F.col(name).cast(kind).alias(name) for name, kind in self.columns.items() if name in present]
-        )
+        stored = {field.name.lower(): field.dataType for field in rows.schema}
+        typed = {name: F.col(name).cast(kind) for name, kind in self.columns.items() if name in stored}
+        if self.decimals(rows):
+            typed[self.quantity] = F.col(self.quantity)
+        elif self.quantity in stored and not isinstance(stored[self.quantity], DecimalType | IntegralType):
+            typed[self.quantity] = self._whole_quantity()
+        return rows.select([column.alias(name) for name, column in typed.items()])
+
+    def decimals(self, rows: DataFrame) -> int:
+        """With how many decimals ``rows`` store their quantity."""
+        kinds = [field.dataType for field in rows.schema if field.name.lower() == self.quantity]
+        return kinds[0].scale if kinds and isinstance(kinds[0], DecimalType) else 0
+
+    def in_whole_units(self, rows: DataFrame) -> DataFrame:
+        """``rows`` for a plan that counts whole units. Reading a fraction then fails, rather than lose it."""
+        return rows.withColumn(self.quantity, self._whole_quantity()) if self.decimals(rows) else rows
+
+    def _whole_quantity(self) -> Column:
+        refusal = f"{self.name}.{self.quantity} has fractions; only the holding job takes them, stored as decimals"
+        is_fraction = F.col(self.quantity).cast("decimal(38,12)") % 1 != 0
+        whole = F.col(self.quantity).cast(self.columns[self.quantity])
+        return F.when(is_fraction, F.raise_error(refusal)).otherwise(whole)
 
 
 ITEMS = Source(
@@ -66,6 +87,7 @@ MOVEMENTS = Source(
         "id_remito": "bigint",
         "fecha_carga": "timestamp_ntz",
     },
+    quantity="cantidad_movimiento",
 )
 
 PRICES = Source(
@@ -90,6 +112,7 @@ STOCK = Source(
         "sucursal": "string",
         "fecha_carga": "timestamp_ntz",
     },
+    quantity="existencia",
 )
 
 PRICE_LISTS = Source("listas_precios", {"archivo": "string", "nro_linea": "bigint", "linea": "string"})

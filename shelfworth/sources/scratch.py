@@ -12,11 +12,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Per session, the open scopes from the outermost: each one's folder, and the databases made in it.
+_SCOPES: WeakKeyDictionary[SparkSession, list[tuple[str, list[str]]]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -39,14 +43,17 @@ def _temporary_folder() -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/shelfworth-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used. It belongs to the session's innermost scope, if any."""
+    scopes = _SCOPES.get(spark)
+    return f"{scopes[-1][0] if scopes else shared_folder(spark)}/shelfworth-{uuid.uuid4().hex}"
 
 
 def new_database(spark: SparkSession) -> str:
     """Create an empty schema in the session's catalog, stored in the shared folder, and name it."""
     name = f"shelfworth_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": new_folder(spark)})
+    if scopes := _SCOPES.get(spark):
+        scopes[-1][1].append(name)
     return name
 
 
@@ -74,6 +81,30 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
     files.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own all intermediate results and databases that the session makes in this block, and free them if it succeeds.
+
+    DataFrames built in the block may read those results, so save what is needed before it ends. Threads that work
+    on something else meanwhile should have sessions of their own.
+    """
+    with working_folder(spark) as folder:
+        scopes, databases = _SCOPES.setdefault(spark, []), []
+        scopes.append((folder, databases))
+        try:
+            yield
+        finally:
+            scopes.pop()
+        for name in databases:
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """What a folder on any file system holds; nothing if it doesn't exist."""
+    files, path = _locate(spark, location)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+
+
 def make_folder(spark: SparkSession, location: str) -> bool:
     """Make a folder on any file system that the session can reach, and say whether it is new."""
     files, path = _locate(spark, location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import operator
 from collections import defaultdict
@@ -11,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from shelfworth.session import session_settings
 from shelfworth.sources.schemas import ddl
@@ -49,24 +51,40 @@ class Table:
     spark: SparkSession
     name: str
     layout: Layout
+    writer: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
-        """The table called ``name``, created as Parquet if it doesn't exist.
+    def open(cls, spark: SparkSession, name: str, layout: Layout, writer: str | None = None) -> Table:
+        """The table called ``name``, for writing, created as Parquet if it doesn't exist.
 
-        An existing table must have the layout's columns and partitioning. If an earlier run
-        stopped in the middle of rewriting it, that rewrite is finished first.
+        An existing table must have the layout's columns and partitioning, in types that lose nothing. Jobs that
+        write different partitions, such as those of their own branch, may run together if each names itself as
+        ``writer``; a job without that name has the whole table to itself. If an earlier run of the same writer
+        stopped in the middle of a rewrite, that rewrite is finished first.
         """
-        table = cls(spark, name, layout)
+        table = cls(spark, name, layout, writer)
         if not spark.catalog.tableExists(name):
             table._create()
             return table
         table._check_layout()
-        if spark.catalog.tableExists(table._pending_name):
+        for pending_name in table._left_pending():
             logger.warning("finishing a rewrite of %s that an earlier run left halfway", name)
-            table._publish_pending()
+            table._publish_pending(pending_name)
+        return table
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, name: str, layout: Layout) -> Table:
+        """An existing table, for reading: nothing is created, and no other job's rewrite is touched."""
+        table = cls(spark, name, layout)
+        table._check_layout()
         return table
 
+    @property
+    def location(self) -> str:
+        """The folder of the table's files."""
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
+        return next(row.data_type for row in described if row.col_name == "Location")
+
     def read(self) -> DataFrame:
         """The table's current rows, in the layout's column order."""
         self.spark.catalog.refreshTable(self.name)
@@ -91,7 +109,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._arranged(rows).write.insertInto(self.name)
+        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            self._arranged(rows).write.insertInto(self.name)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -146,20 +165,50 @@ class Table:
         pending = content.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         with working_folder(self.spark) as folder:
             pending.write.saveAsTable(self._pending_name, format="parquet", path=f"{folder}/pending")
-            self._publish_pending()
+            self._publish_pending(self._pending_name)
+
+    def empty_partition(self, partition: tuple) -> None:
+        """Replace one partition's rows with none."""
+        spec = ", ".join(f"{name} = :{name}" for name in self.layout.partition_by)
+        nulls = ", ".join("NULL" for _ in self.layout.data_columns)
+        self.spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:table_name) PARTITION ({spec}) SELECT {nulls} WHERE false",
+            {"table_name": self.name, **dict(zip(self.layout.partition_by, partition, strict=True))},
+        )
+
+    def drop_partitions(self, partitions: Collection[tuple]) -> None:
+        """Take partitions out of the catalog. Whether their files go too depends on the catalog and the table."""
+        specs, values = [], {}
+        for number, partition in enumerate(partitions):
+            named = {f"{name}_{number}": value for name, value in zip(self.layout.partition_by, partition, strict=True)}
+            specs.append(f"PARTITION ({', '.join(map('{} = :{}'.format, self.layout.partition_by, named))})")
+            values |= named
+        if specs:
+            dropping = f"ALTER TABLE IDENTIFIER(:table_name) DROP IF EXISTS {', '.join(specs)}"
+            self.spark.sql(dropping, {"table_name": self.name, **values})
 
     @property
     def _pending_name(self) -> str:
-        return f"{self.name}__pending"
-
-    def _publish_pending(self) -> None:
-        pending = self.spark.table(self._pending_name)
+        suffix = "" if self.writer is None else f"_{hashlib.sha256(self.writer.encode()).hexdigest()[:16]}"
+        return f"{self.name}__pending{suffix}"
+
+    def _left_pending(self) -> list[str]:
+        """This writer's pending table if there is one, or those of all writers for a job that has the whole table."""
+        if self.writer is not None:
+            return [self._pending_name] if self.spark.catalog.tableExists(self._pending_name) else []
+        database, _, short_name = self._pending_name.rpartition(".")
+        database = database or self.spark.catalog.currentDatabase()
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).collect()
+        return [f"{database}.{row.tableName}" for row in listed if row.tableName.startswith(short_name.lower())]
+
+    def _publish_pending(self, pending_name: str) -> None:
+        pending = self.spark.table(pending_name)
         partitions = pending.groupBy(*self.layout.partition_by).agg(F.bool_and("is_marker").alias("is_empty"))
         for partition in self.partitions_of(partitions.where("is_empty")):
-            self._empty_partition(partition)
+            self.empty_partition(partition)
         self.replace_partitions(pending.where(~F.col("is_marker")))
         # The pending table is external: dropping it removes its name and leaves its files.
-        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._pending_name})
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": pending_name})
 
     def _create(self) -> None:
         """Create the table in its database's folder, adopting files that an earlier session left."""
@@ -171,7 +220,7 @@ class Table:
         partition_by = ", ".join(self.layout.partition_by)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.layout.columns)}) USING parquet {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.layout.columns)}) USING parquet {partitioning} "
             "OPTIONS (path :location)",
             {"name": self.name, "location": location},
         )
@@ -187,6 +236,13 @@ class Table:
                 f"table {self.name} must have the columns {list(self.layout.columns)} "
                 f"and be partitioned by {list(self.layout.partition_by)}"
             )
+        stored = {field.name.lower(): field.dataType for field in self.spark.table(self.name).schema}
+        for field in StructType.fromDDL(ddl(self.layout.columns)):
+            if not _holds(stored[field.name], field.dataType):
+                raise ValueError(
+                    f"column {field.name} of table {self.name} is {stored[field.name].simpleString()}, "
+                    f"which can't hold every {field.dataType.simpleString()}"
+                )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Order the columns as stored, and gather each partition's rows into well-sized files.
@@ -207,10 +263,12 @@ class Table:
         ]
         return reduce(operator.or_, matches, F.lit(False))
 
-    def _empty_partition(self, partition: tuple) -> None:
-        spec = ", ".join(f"{name} = :{name}" for name in self.layout.partition_by)
-        nulls = ", ".join("NULL" for _ in self.layout.data_columns)
-        self.spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table_name) PARTITION ({spec}) SELECT {nulls} WHERE false",
-            {"table_name": self.name, **dict(zip(self.layout.partition_by, partition, strict=True))},
-        )
+
+def _holds(stored: DataType, written: DataType) -> bool:
+    """Whether a column of type ``stored`` keeps every value of type ``written`` exactly."""
+    whole_digits = {"int": 10, "bigint": 19}.get(written.simpleString())
+    if whole_digits and isinstance(stored, DecimalType):
+        written = DecimalType(whole_digits, 0)
+    if isinstance(stored, DecimalType) and isinstance(written, DecimalType):
+        return stored.scale >= written.scale and stored.precision - stored.scale >= written.precision - written.scale
+    return stored.simpleString() in (written.simpleString(), whole_digits and "bigint")

@@ -2,6 +2,6 @@
 
 Feeds redeliver rows and send some weeks late, and no row may be dropped for that. Since a state
 store could then never be trimmed, what a stream remembers lies in partitioned tables instead, of
-which a batch reads only the part that its days concern. Every batch can be applied twice without
+which a batch reads and writes only what concerns it. Every batch can be applied twice without
 harm, which makes a restart from the checkpoint exactly-once.
 """

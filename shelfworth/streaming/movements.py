@@ -11,9 +11,9 @@ from shelfworth.plans.core.movements import attributed, item_code, signed_units
 from shelfworth.plans.core.prices import item_costs, with_unit_cost
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Layout, Table
+from shelfworth.sources.tables import Layout
 from shelfworth.streaming.feeds import Batch, StreamRun
-from shelfworth.streaming.log import BatchLog, business_week
+from shelfworth.streaming.log import BatchLog, KeyedLog, business_week, in_weeks_of
 
 _PLACE = {"sucursal": "string", "codigo_articulo": "bigint", "fecha": "date"}
 
@@ -36,37 +36,29 @@ def keep_daily_totals(movements: DataFrame, totals_table: str, run: StreamRun) -
 
     Each line is logged once in ``<totals_table>_lines``, and the totals that got a new one are upserted.
     """
-    table = Table.open(movements.sparkSession, totals_table, DAILY_TOTALS)
-    log = BatchLog.open(movements.sparkSession, f"{totals_table}_lines", LINES)
+    totals = KeyedLog.behind_view(movements.sparkSession, run, totals_table, DAILY_TOTALS, list(_PLACE))
+    log = BatchLog.open(movements.sparkSession, run, f"{totals_table}_lines", LINES)
+    per_line = {"movements": F.lit(1), "unreadable": F.isnull("units").cast("int"), "net_units": F.col("units")}
 
     def apply(batch: Batch) -> None:
-        weeks = log.sections_of(batch)
-        log.append(batch, log.unseen(batch, weeks, "id_movimiento"))
-        totals = (
-            log.read(weeks)
-            .groupBy(*_PLACE, "week_start")
-            .agg(
-                F.count("*").alias("movements"),
-                F.count_if(F.col("units").isNull()).alias("unreadable"),
-                F.sum("units").alias("net_units"),
-                F.bool_or(F.col("batch") == batch.number).alias("changed"),
-            )
-        )
-        table.upsert(totals.where("changed"), list(_PLACE))
+        lines = log.append(batch, log.unseen(batch, "id_movimiento"))
+        stored = totals.state_before(batch, lines.select(*_PLACE)).where(in_weeks_of(lines))
+        summands = lines.withColumns(per_line).select(*stored.columns).union(stored)
+        totals.append(batch, summands.groupBy(*totals.keys).agg(*[F.sum(name).alias(name) for name in per_line]))
 
     return run.start(as_lines(attributed(movements)), apply)
 
 
 def keep_valued_journal(movements: DataFrame, data: RetailData, journal_table: str, run: StreamRun) -> StreamingQuery:
     """Append each line once to a journal, valued at its item's cost on its day as ``data`` has it at the start."""
-    journal = BatchLog.open(data.spark, journal_table, VALUED_LINES)
+    journal = BatchLog.open(data.spark, run, journal_table, VALUED_LINES)
     costs = materialize(item_costs(data))
 
     def apply(batch: Batch) -> None:
         items = batch.rows.select(item_code()).distinct()
         item_days = batch.rows.select(item_code(), "fecha").distinct()
         day_costs = with_unit_cost(item_days, costs.join(items, "codigo", "left_semi"))
-        valued = journal.unseen(batch, journal.sections_of(batch), "id_movimiento").join(
+        valued = journal.unseen(batch, "id_movimiento").join(
             day_costs.withColumnRenamed("codigo", "codigo_articulo"), ["codigo_articulo", "fecha"], "left"
         )
         journal.append(batch, valued.withColumn("movement_value", (F.col("units") * F.col("unit_cost")).cast(MONEY)))

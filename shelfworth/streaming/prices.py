@@ -21,20 +21,14 @@ from shelfworth.plans.core.prices import (
 from shelfworth.sources.schemas import PRICES, ddl
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Layout, Table
-from shelfworth.streaming.feeds import Batch, StreamRun, bucket_of
+from shelfworth.streaming.feeds import Batch, StreamRun
+from shelfworth.streaming.log import KeyedLog
 
 _ENTRY = {name: PRICES.columns[name] for name in (PRICE_DAY, PRICE_ID, *AMOUNTS)}
 _DAILY_COST = {name: PRICES.columns[name] for name in ("barras", PRICE_DAY, PRICE_ID, "costo")}
 
 CURRENT_PRICES = Layout(
-    {
-        "barras": "string",
-        **_ENTRY,
-        "costo_anterior": "decimal(12,2)",
-        "runner_up": f"struct<{ddl(_ENTRY)}>",
-        "bucket": "int",
-    },
-    partition_by=["bucket"],
+    {"barras": "string", **_ENTRY, "costo_anterior": "decimal(12,2)", "runner_up": f"struct<{ddl(_ENTRY)}>"}
 )
 
 ALERTS = Layout(
@@ -54,31 +48,30 @@ ALERTS = Layout(
 COST_SERIES = Layout({**_DAILY_COST, "next_day": "date", "next_month": "date"}, partition_by=["next_month"])
 
 
-def keep_current_prices(prices: DataFrame, prices_table: str, run: StreamRun, buckets: int = 16) -> StreamingQuery:
+def keep_current_prices(prices: DataFrame, prices_table: str, run: StreamRun) -> StreamingQuery:
     """Keep each barcode's newest entry and the cost before it.
 
     The table itself is the state: it holds the two newest entries, against which a batch's compete.
     """
-    table = Table.open(prices.sparkSession, prices_table, CURRENT_PRICES)
-    barcode = ["barras", "bucket"]
+    table = KeyedLog.behind_view(prices.sparkSession, run, prices_table, CURRENT_PRICES, ["barras"])
     entry = F.struct(*_ENTRY)
-    newest_first = Window.partitionBy(*barcode).orderBy(F.desc(PRICE_DAY), F.desc(PRICE_ID))
+    newest_first = Window.partitionBy("barras").orderBy(F.desc(PRICE_DAY), F.desc(PRICE_ID))
 
     def apply(batch: Batch) -> None:
-        stored = table.read_groups(batch.rows.select(*barcode).distinct())
-        stored_entries = stored.select(*barcode, F.inline(F.array_compact(F.array(entry, "runner_up"))))
+        stored = table.state_before(batch, batch.rows.select("barras").distinct())
+        stored_entries = stored.select("barras", F.inline(F.array_compact(F.array(entry, "runner_up"))))
         # The limit on the rank is applied in every task before the shuffle.
         leaders = (
             batch.rows.unionByName(stored_entries)
             .withColumn("rank", F.dense_rank().over(newest_first))
             .where("rank <= 2")
-            .groupBy(*barcode)
+            .groupBy("barras")
             .agg(F.max(entry).alias("newest"), F.max(F.when(F.col("rank") == 2, entry)).alias("runner_up"))
         )
         previous_cost = F.coalesce("runner_up.costo", "newest.costo").alias("costo_anterior")
-        table.upsert(leaders.select(*barcode, "newest.*", previous_cost, "runner_up"), barcode)
+        table.append(batch, leaders.select("barras", "newest.*", previous_cost, "runner_up"))
 
-    return run.start(dated_entries(prices).withColumn("bucket", bucket_of(["barras"], buckets)), apply)
+    return run.start(dated_entries(prices), apply)
 
 
 def keep_jump_alerts(prices: DataFrame, alerts_table: str, run: StreamRun, percent: int = 25) -> StreamingQuery:

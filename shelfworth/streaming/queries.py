@@ -33,7 +33,7 @@ def stream_stock_balance(spark: SparkSession, data_dir: str, *, period: Period =
     table, run = _fresh_start(spark, "balances")
     snapshots = RetailData.from_folder(spark, data_dir).stock
     stock.keep_balances(_feed(spark, data_dir, MOVEMENTS), snapshots, period, table, run).awaitTermination()
-    return spark.table(table).drop("batch", "bucket")
+    return spark.table(table)
 
 
 def stream_missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +41,14 @@ def stream_missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     table, run = _fresh_start(spark, "open_cases")
     lines, snapshots = _feed(spark, data_dir, MOVEMENTS), _feed(spark, data_dir, STOCK)
     stock.keep_overdue_stock(lines, snapshots, table, run).awaitTermination()
-    return spark.table(table).drop("week_start")
+    return spark.table(table).drop("moved", "week_start")
 
 
 def stream_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each barcode's newest price and previous cost, unharmed by backdated rows."""
     table, run = _fresh_start(spark, "current_prices")
     prices.keep_current_prices(_feed(spark, data_dir, PRICES), table, run).awaitTermination()
-    return spark.table(table).drop("runner_up", "bucket")
+    return spark.table(table).drop("runner_up")
 
 
 def stream_cost_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

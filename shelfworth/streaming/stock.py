@@ -7,58 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworth.functions.amounts import total
+from shelfworth.operators.joins import broadcast_up_to
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM, BRANCH_ITEM_DAY
 from shelfworth.plans.core.movements import attributed, item_code
 from shelfworth.plans.core.stock import stock_on
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Layout, Table
-from shelfworth.streaming.feeds import Batch, StreamRun, bucket_of
-from shelfworth.streaming.log import BatchLog, business_week
+from shelfworth.sources.tables import Layout
+from shelfworth.streaming.feeds import Batch, StreamRun
+from shelfworth.streaming.log import BatchLog, KeyedLog, business_week, in_weeks_of
 from shelfworth.streaming.movements import LINES, as_lines
 
 _BRANCH_ITEM = {"sucursal": "string", "codigo": "bigint"}
 
-BALANCES = Layout(
-    {
-        **_BRANCH_ITEM,
-        "last_day": "date",
-        "balance": "bigint",
-        "first_negative_day": "date",
-        "batch": "bigint",
-        "bucket": "int",
-    },
-    partition_by=["bucket"],
-)
-
-SIGHTINGS = {**_BRANCH_ITEM, "fecha": "date", "moved": "boolean", "delay_days": "int", "week_start": "date"}
+BALANCES = Layout({**_BRANCH_ITEM, "last_day": "date", "balance": "bigint", "first_negative_day": "date"})
 
-OPEN_CASES = Layout(
-    {**_BRANCH_ITEM, "fecha": "date", "status": "string", "delay_days": "int", "week_start": "date"},
+SIGHTINGS = Layout(
+    {**_BRANCH_ITEM, "fecha": "date", "status": "string", "delay_days": "int", "moved": "boolean", "week_start": "date"},
     partition_by=["week_start"],
 )
 
 
 def keep_balances(
-    movements: DataFrame, stock: DataFrame, period: Period, balance_table: str, run: StreamRun, buckets: int = 16
+    movements: DataFrame, stock: DataFrame, period: Period, balance_table: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep each branch-item's book stock, and the first day on which it closed below zero.
 
     Balances open with the ``stock`` on the period's eve. A late line shifts every closing from its
-    day on, so lines are logged in ``<balance_table>_lines`` and those days are gone through again;
+    day on, so lines are logged in ``<balance_table>_lines`` and its item's days are gone through again;
     older weeks are not read.
     """
-    table = Table.open(stock.sparkSession, balance_table, BALANCES)
-    log = BatchLog.open(stock.sparkSession, f"{balance_table}_lines", LINES)
+    balances = KeyedLog.behind_view(stock.sparkSession, run, balance_table, BALANCES, BRANCH_ITEM)
+    log = BatchLog.open(stock.sparkSession, run, f"{balance_table}_lines", LINES)
     opening = materialize(stock_on(stock, period.eve))
 
     def apply(batch: Batch) -> None:
-        weeks = log.sections_of(batch)
-        log.append(batch, log.unseen(batch, weeks, "id_movimiento"))
-        recent = log.read().where(F.col("week_start") >= F.lit(min(weeks, default=None)))
-        balances = _shifted_balances(recent, table.read(), opening, batch.number)
-        balances = balances.withColumns({"batch": F.lit(batch.number), "bucket": bucket_of(BRANCH_ITEM, buckets)})
-        table.upsert(balances, BRANCH_ITEM)
+        lines = log.append(batch, log.unseen(batch, "id_movimiento"))
+        moved = materialize(lines.select("sucursal", "codigo_articulo").distinct(), batch.folder)
+        first_week, touched = lines.agg(F.min("week_start")).first()[0], moved.select("sucursal", item_code())
+        recent = log.before(batch, moved).where(F.col("week_start") >= F.lit(first_week))
+        opened = opening.join(broadcast_up_to(touched), BRANCH_ITEM, "left_semi")
+        stored = balances.state_before(batch, touched)
+        balances.append(batch, _shifted_balances(lines.union(recent), stored, opened, batch.number))
 
     return run.start(as_lines(attributed(movements).where(period.covers("fecha"))), apply)
 
@@ -68,27 +58,18 @@ def keep_overdue_stock(
 ) -> StreamingQuery:
     """Keep a case for each item-day that moved and whose stock snapshot is 'missing' or came 'late'.
 
-    What either feed says about an item-day is logged in ``<cases_table>_sightings``, so it doesn't
-    matter which of them arrives first.
+    What either feed has said about an item-day is kept also while it is no case, so it doesn't matter which
+    of them arrives first.
     """
-    table = Table.open(movements.sparkSession, cases_table, OPEN_CASES)
-    log = BatchLog.open(movements.sparkSession, f"{cases_table}_sightings", SIGHTINGS)
-    item_day = [*BRANCH_ITEM_DAY, "week_start"]
+    is_case = "status IS NOT NULL"
+    sightings = KeyedLog.behind_view(movements.sparkSession, run, cases_table, SIGHTINGS, BRANCH_ITEM_DAY, is_case)
     facts = [F.bool_or("moved").alias("moved"), F.min("delay_days").alias("delay_days")]
     status = F.when(F.col("delay_days").isNull(), "missing").when(F.col("delay_days") > allowed_delay_days, "late")
 
     def apply(batch: Batch) -> None:
-        log.append(batch, batch.rows.groupBy(*item_day).agg(*facts))
-        is_new = F.col("batch") == batch.number
-        judged = materialize(
-            log.read(log.sections_of(batch))
-            .groupBy(*item_day)
-            .agg(*facts, F.bool_or(is_new).alias("changed"), F.bool_or(~is_new).alias("seen_before"))
-            .withColumn("status", status)
-            .where("changed AND moved AND (status IS NOT NULL OR seen_before)"),
-            batch.folder,
-        )
-        table.replace_groups(judged.select(*item_day), judged.where("status IS NOT NULL"))
+        stored = sightings.state_before(batch, batch.rows.select(*BRANCH_ITEM_DAY)).where(in_weeks_of(batch.rows))
+        known = batch.rows.unionByName(stored.drop("status")).groupBy(*sightings.keys).agg(*facts)
+        sightings.append(batch, known.withColumn("status", F.when(F.col("moved"), status)))
 
     moves = attributed(movements).select("sucursal", item_code(), "fecha", F.lit(True).alias("moved"))
     delay = F.datediff(F.to_date("fecha_carga"), "fecha_stock")
@@ -97,7 +78,7 @@ def keep_overdue_stock(
 
 
 def _shifted_balances(lines: DataFrame, stored: DataFrame, opening: DataFrame, batch_number: int) -> DataFrame:
-    """The balances that a batch changes; one that has taken this batch already is left alone.
+    """The balances that a batch changes.
 
     A day's closing is the new balance less all that came later. Closings before the first day
     with a new line, ``since``, haven't moved, so a negative day among them stands.
@@ -123,7 +104,6 @@ def _shifted_balances(lines: DataFrame, stored: DataFrame, opening: DataFrame, b
     negative = F.when(balance < F.col("later_units"), F.col("fecha"))
     return (
         tails.join(stored, BRANCH_ITEM, "left")
-        .where(~F.col("batch").eqNullSafe(batch_number))
         .join(opening, BRANCH_ITEM, "left")
         .groupBy(*BRANCH_ITEM)
         .agg(

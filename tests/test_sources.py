@@ -56,7 +56,7 @@ def test_a_rewrite_keeps_to_the_partitions_that_it_is_given(spark, table):
 
 def test_a_rewrite_that_stopped_halfway_is_finished_when_the_table_is_opened(spark, table, monkeypatch):
     def lose_partitions_and_stop(self, rows):
-        self._empty_partition(("01",))
+        self.empty_partition(("01",))
         raise InterruptedError
 
     groups = frame(spark, [STORED[0], STORED[3]]).select("key", "part")
