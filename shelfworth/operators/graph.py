@@ -38,22 +38,29 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``distance`` counts edges, ties go to the least ``source``, and the sources themselves are left
     out. Unbranched chains are first replaced by routes to their ends, in passes that grow with the
-    logarithm of their length; distances then spread by one junction per pass.
+    logarithm of their length; distances then spread by one junction per pass, and each pass writes only the
+    labels that it improved.
     """
     with working_folder(edges.sparkSession) as folder:
         routes = _routes_to_junctions(edges, sources, folder)
-
-        def relax(labels: DataFrame) -> DataFrame:
-            offers = routes.join(labels.where("changed").withColumnRenamed("node", "end"), "end").select(
-                "node", (F.col("distance") + F.col("length")).alias("distance"), "source", "changed"
+        frontier = sources.select("node", F.lit(0).cast("bigint").alias("distance"), "source")
+        labels, passes = frontier.limit(0), []
+        while not frontier.isEmpty():
+            offers = routes.join(frontier.withColumnRenamed("node", "end"), "end").select(
+                "node", (F.col("distance") + F.col("length")).alias("distance"), "source", F.lit(True).alias("is_new")
             )
-            candidates = labels.withColumn("changed", F.lit(False)).unionByName(offers)
-            best = candidates.groupBy("node").agg(F.min(F.struct("distance", "source", "changed")).alias("best"))
-            return best.select("node", "best.*")
-
-        reached = sources.join(routes.select(F.col("end").alias("node")).distinct(), "node")
-        labels = _until_stable(reached.withColumns({"distance": F.lit(0), "changed": F.lit(True)}), relax, folder)
-        return materialize(labels.where("distance > 0").drop("changed"))
+            standing = labels.join(offers, "node", "left_semi").withColumn("is_new", F.lit(False))
+            passes.append(f"{folder}/pass-{len(passes)}")
+            _nearest(standing.unionByName(offers)).where("is_new").drop("is_new").write.parquet(passes[-1])
+            saved = edges.sparkSession.read.schema(labels.schema)
+            frontier, labels = saved.parquet(passes[-1]), saved.parquet(*passes)
+        return materialize(_nearest(labels))
+
+
+def _nearest(labels: DataFrame) -> DataFrame:
+    """Each node's least label, by its other columns in their order."""
+    best = F.min(F.struct(*labels.drop("node").columns)).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:

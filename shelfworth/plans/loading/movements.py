@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfworth.functions.days import month_start
 from shelfworth.operators.bags import count_copies
 from shelfworth.operators.joins import join_lookup
 from shelfworth.plans.core.branches import branch_lookup
@@ -15,7 +16,7 @@ from shelfworth.sources.scratch import materialize, working_folder
 from shelfworth.sources.tables import Layout, Table
 
 CURATED_MOVEMENTS = Layout({**MOVEMENTS.columns, "multiplicador_stock": "int"}, partition_by=["sucursal", "fecha"])
-REJECTED_MOVEMENTS = Layout({**MOVEMENTS.columns, "status": "string"}, partition_by=["status"])
+REJECTED_MOVEMENTS = Layout({**MOVEMENTS.columns, "status": "string", "load_month": "date"}, ["load_month"])
 
 MAX_DELAY_DAYS = 90
 
@@ -34,18 +35,23 @@ def checked_movements(data: RetailData) -> DataFrame:
 
 
 def load_movements(data: RetailData, curated_table: str, quarantine_table: str) -> DataFrame:
-    """Upsert each line into the curated table or the quarantine, and return totals per load day and status.
+    """Put each line into the curated table or the quarantine, and return totals per load day and status.
 
-    Lines are keyed by their id, so loads may overlap or be repeated. A line that passes on a later
-    load, say once its item is in the master, leaves the quarantine.
+    Lines are keyed by their id, and only unseen ones are appended, so loads may overlap or be repeated. A line
+    that fares otherwise on a later load, say once its item is in the master, is taken out of the quarantine; no
+    other partition is ever rewritten.
     """
     curated = Table.open(data.spark, curated_table, CURATED_MOVEMENTS)
     quarantine = Table.open(data.spark, quarantine_table, REJECTED_MOVEMENTS)
     is_ok, key = F.col("status") == "ok", ["id_movimiento"]
     with working_folder(data.spark) as folder:
-        checked = materialize(checked_movements(data), folder)
-        curated.upsert(checked.where(is_ok).withColumn("multiplicador_stock", sign()), key)
-        quarantine.rewrite([(status,) for status in _rules()], checked.select(*key), checked.where(~is_ok))
+        checked = materialize(checked_movements(data).withColumn("load_month", month_start("fecha_carga")), folder)
+        _append_unseen(curated, checked.where(is_ok).withColumn("multiplicador_stock", sign()))
+        if quarantine.has_partitions():
+            held = quarantine.read_groups(checked.select(*key, "load_month"))
+            outdated = materialize(held.join(checked, [*key, "status"], "left_anti").select(*key, "load_month"), folder)
+            quarantine.replace_groups(outdated, held.limit(0))
+        _append_unseen(quarantine, checked.where(~is_ok))
         totals = checked.groupBy(F.to_date("fecha_carga").alias("load_day"), "status").agg(
             F.count("*").alias("movements"),
             F.sum(F.col("copies") - 1).alias("copies_dropped"),
@@ -54,6 +60,14 @@ def load_movements(data: RetailData, curated_table: str, quarantine_table: str)
         return materialize(totals)
 
 
+def _append_unseen(table: Table, lines: DataFrame) -> None:
+    """Add the lines whose id their partition doesn't hold yet."""
+    if table.has_partitions():
+        stored = table.read_groups(lines.select(*table.layout.partition_by).distinct())
+        lines = lines.join(stored, "id_movimiento", "left_anti")
+    table.append(lines)
+
+
 def _rules() -> dict[str, Column]:
     """What must hold for each field of a line, in the order in which faults are reported."""
     return {

@@ -15,7 +15,6 @@ from shelfworth.functions.amounts import total
 from shelfworth.functions.text import has_text
 from shelfworth.operators.graph import connected_components, nearest_sources
 from shelfworth.operators.joins import join_lookup
-from shelfworth.plans.core.items import shared_barcodes
 from shelfworth.plans.core.prices import item_costs_on
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.scratch import materialize
@@ -43,10 +42,17 @@ def item_families(items: DataFrame) -> DataFrame:
 
 
 def borrowed_costs(data: RetailData, day: date) -> DataFrame:
-    """For each item without a cost on ``day``, the cost of its nearest relative that has one, ``hops`` links away."""
-    item_node, barcode_node = F.concat(F.lit("item "), "codigo"), F.concat(F.lit("barcode "), "barras")
+    """For each item without a cost on ``day``, the cost of its nearest relative that has one, ``hops`` links away.
+
+    Barcodes that the very same items share are one link, named by a digest of those items. A chain thus stays a
+    chain, and is crossed in few passes, however many barcodes each of its links has.
+    """
+    item_node = F.concat(F.lit("item "), "codigo")
     costs = materialize(item_costs_on(data, day))
-    edges = shared_barcodes(_listed_barcodes(data.items)).select(item_node.alias("a"), barcode_node.alias("b"))
+    listed = _listed_barcodes(data.items).distinct()
+    owners = F.concat_ws(" ", F.lit("link"), F.min("codigo"), F.max("codigo"), F.bit_xor(F.xxhash64("codigo")))
+    links = listed.groupBy("barras").agg(F.when(F.count("*") > 1, owners).alias("b")).where("b IS NOT NULL")
+    edges = join_lookup(listed, links, ["barras"]).select(item_node.alias("a"), "b")
     sources = costs.select(item_node.alias("node"), F.struct("codigo", "unit_cost").alias("source"))
     return (
         data.items.select("codigo")
