@@ -90,7 +90,7 @@ def _join(docs: DataFrame, width: int, settings: JoinSettings, folder: str) -> t
         .where(shared * threshold.denominator >= F.col("size") * threshold.numerator)
     )
     candidate_texts = filter_by_ids(texts, materialize(candidates.select("doc_id"), folder), keep=True)
-    profiles = passage_profiles(materialize(shingle_sets(candidate_texts, width), folder))
+    profiles = passage_profiles(materialize(shingle_sets(candidate_texts, width), folder), folder)
     links = join_regions(starting_regions(profiles, threshold), settings, folder)
     return links, members.withColumnRenamed("size", "n_shingles")
 

@@ -7,12 +7,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.llm.frames import map_texts
 from shelfworth.llm.texts import NOT_SPACE, Texts, lists, mix, offsets, run_starts
-from shelfworth.operators.joins import join_lookup
+from shelfworth.sources.scratch import materialize
 
 
 def shingle_sets(texts: DataFrame, width: int, hash_share: float = 1.0) -> DataFrame:
@@ -54,26 +54,28 @@ def private_counts(sets: DataFrame) -> DataFrame:
     return alone.groupBy("doc_id").agg(F.count("*").alias("n_private"))
 
 
-def passage_profiles(sets: DataFrame) -> DataFrame:
-    """Each set that shares anything, as ``passages`` with their ``weights``, the rarest first.
+def passage_profiles(sets: DataFrame, folder: str) -> DataFrame:
+    """Each set that shares anything, as ``passages`` with their ``weights`` and ``anchors``, the rarest first.
 
     A passage is all the shingles that the very same sets hold, and its weight is their number. Two sets'
     intersection is the weight of their common passages, so a long text and its edited copy shrink to a few numbers.
+    The anchor is the least hash of a passage's holders, so passages with much the same holders share theirs.
     """
-    postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("passage")
-    shared = postings.groupBy("shingle").agg(*holders).where("holders > 1")
-    weighed = join_lookup(postings, shared, ["shingle"]).groupBy("doc_id", "size", "holders", "passage").count()
-    in_order = F.sort_array(F.collect_list(F.struct("holders", "passage", "count"))).alias("held")
+    postings, holder = sets.select("doc_id", F.explode("shingles").alias("shingle")), F.xxhash64("doc_id")
+    summary = F.count("*").alias("holders"), F.bit_xor(holder).alias("passage"), F.min(holder).alias("anchor")
+    shared = materialize(postings.groupBy("shingle").agg(*summary).where("holders > 1"), folder)
+    weighed = postings.join(shared, "shingle").groupBy("doc_id", "holders", "passage", "anchor").count()
+    in_order = F.sort_array(F.collect_list(F.struct("holders", "passage", "anchor", "count"))).alias("held")
     return (
-        weighed.groupBy("doc_id", "size")
+        weighed.groupBy("doc_id")
         .agg(in_order)
-        .select("doc_id", "size", F.col("held.passage").alias("passages"), F.col("held.count").alias("weights"))
+        .join(sets.select("doc_id", "size"), "doc_id")
+        .selectExpr("doc_id", "size", "held.passage AS passages", "held.count AS weights", "held.anchor AS anchors")
     )
 
 
 def starting_regions(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Put each set into a ``region`` for each of its rarest passages, so that any two similar sets meet.
+    """Put each set into the ``region`` of each of its rarest passages' anchors, so that any two similar sets meet.
 
     With shingles ordered rarest first, two similar sets differ too little for their first common shingle to come
     late: at least t of either set is still ahead there, and 2t / (1 + t) of the smaller one, which is ``home`` in
@@ -82,17 +84,19 @@ def starting_regions(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.numerator, threshold.denominator
     shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
 
-    def reach(numerator: int, denominator: int):
-        """How many passages begin with at least that part of the set still ahead."""
+    def early_anchors(numerator: int, denominator: int) -> Column:
+        """The anchors of the passages that begin with at least that part of the set still ahead."""
 
-        def step(state, weight):
+        def step(state: Column, weight: Column) -> Column:
             in_reach = state.ahead * denominator >= F.col("size") * numerator
             return F.struct((state.ahead - weight).alias("ahead"), (state.reach + in_reach.cast("int")).alias("reach"))
 
-        return F.aggregate("weights", F.struct(shared.alias("ahead"), F.lit(0).alias("reach")), step).reach
+        reach = F.aggregate("weights", F.struct(shared.alias("ahead"), F.lit(0).alias("reach")), step).reach
+        return F.array_distinct(F.slice("anchors", 1, reach))
 
+    is_home = F.array_contains("homes", F.col("region")).alias("home")
     return (
-        profiles.withColumn("home_reach", reach(2 * above, above + below))
-        .select("*", F.posexplode(F.slice("passages", 1, reach(above, below))).alias("place", "region"))
-        .select("region", (F.col("place") < F.col("home_reach")).alias("home"), *profiles.columns)
+        profiles.withColumn("homes", early_anchors(2 * above, above + below))
+        .withColumn("region", F.explode(early_anchors(above, below)))
+        .select("region", is_home, "doc_id", "size", "passages", "weights")
     )
