@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lots
-from shelfworth.operators.joins import join_lookup
+from shelfworth.operators.joins import broadcast_up_to, join_lookup
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items, shared_barcodes
@@ -119,7 +119,8 @@ def shared_barcode_moves(data: RetailData, period: Period) -> DataFrame:
     In those branches a repricing on that day belongs to the items that moved; the others get no row.
     """
     shared = shared_barcodes(active_items(data.items).select("codigo", "barras")).distinct()
-    moves = moved_days(data.movements, period).join(shared, "codigo")
+    lines = data.movements.where(period.covers("fecha")).select("sucursal", item_code(), "fecha")
+    moves = lines.join(broadcast_up_to(shared), "codigo")
     return moves.groupBy("barras", "fecha").agg(F.collect_set("sucursal").alias("moved_in"))
 
 
@@ -145,7 +146,7 @@ def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> D
     lines = data.movements.where(period.covers("fecha")).select(
         "sucursal", item_code(), "fecha", F.lit(True).alias("has_line"), (quantity * sign()).alias("net_units")
     )
-    counts = snapshots.select(
+    counts = snapshots.where(period.covers("fecha_stock")).select(
         *BRANCH_ITEM, F.col("fecha_stock").alias("fecha"), F.lit(False).alias("has_line"), on_hand.alias("top_units")
     )
     event_days = (
@@ -158,11 +159,19 @@ def _stock_spans(data: RetailData, period: Period, codes: DataFrame | None) -> D
             F.max("top_units").alias("top_units"),
         )
     )
+    # Snapshots from before the period all fall on its eve, where only the latest day survives.
+    openings = (
+        snapshots.where(F.col("fecha_stock") < F.lit(period.first))
+        .groupBy(*BRANCH_ITEM)
+        .agg(F.max(F.struct("fecha_stock", on_hand.alias("top_units"))).alias("latest"))
+        .select(*BRANCH_ITEM, F.lit(period.eve).alias("fecha"), F.lit(False).alias("has_line"), "latest.*")
+    )
+    events = _only(event_days.unionByName(openings, allowMissingColumns=True), codes)
 
     by_day = Window.partitionBy(*BRANCH_ITEM).orderBy("fecha")
     # A count on a day without movement only shows from the next day on.
     last_carried_day = F.when(F.col("has_line"), F.date_sub("fecha", 1)).otherwise(F.col("fecha"))
-    timeline = _only(event_days, codes).withColumns(
+    timeline = events.withColumns(
         {
             "fecha_stock": F.max("fecha_stock").over(by_day),
             "top_units": F.max_by("top_units", "fecha_stock").over(by_day),

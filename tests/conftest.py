@@ -51,13 +51,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample of the chain's tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """A sample that is large enough to judge models and sketches on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +81,9 @@ def messy(spark: SparkSession, messy_dir: str) -> RetailData:
 def database(spark: SparkSession) -> str:
     """A new, empty database."""
     return new_database(spark)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from shelfworth import cli
 from shelfworth.catalog import ready_made_queries
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import SOURCES
-from shelfworth.sources.scratch import new_database
+from shelfworth.sources.scratch import new_database, shared_folder
 from shelfworth.streaming.feeds import FEEDS
 from tests.cases import side_by_side
 from tests.tables import arrow_table, bag, item, jan, movement, price, retail_data, snapshot, write_tables
@@ -41,6 +43,10 @@ OUTCOMES = {
     "night 01 {db}.out 2024-01-02; night 01 {db}.out 2024-01-03": HOLDING_RESULTS,
     "restate 01 {db}.out 2024-01-02 2024-01-03 2024-01-04T06:00": HOLDING_RESULTS,
     "backfill {db}.out {db}.log": HOLDING_RESULTS,
+    "chain {db}.out 2024-01-02 2024-01-03 --ties latest_id": HOLDING_RESULTS,
+    "close {db}.out 2024-01-02 2024-01-31": (["account", "debit"], [("holding_result", 0), ("inventory", 30)]),
+    "chain {db}.days 2024-01-02 2024-01-03; archive-period {db}.days {db}.old 2024-01-01 2024-01-31;"
+    " restore 01 {db}.old {db}.out 2024-01-01 2024-01-09": HOLDING_RESULTS,
     "load-movements {db}.out {db}.quarantine": (["multiplicador_stock"], [(-1,)]),
     "load-price-lists {db}.out {db}.quarantine": (["costo"], [(17,)]),
     "rebuild-prices {db}.out": (["costo"], [(10,), (12,), (16,)]),
@@ -111,6 +117,16 @@ def test_a_query_is_saved_as_parquet(spark, tmp_path):
     assert set(bag(spark.read.parquet(str(tmp_path / "out")).select("costo", "costo_anterior"))) == {(10, 10), (12, 10)}
 
 
+@pytest.mark.parametrize("name", ["abc_classes", "stream_current_price"])
+def test_a_query_leaves_nothing_in_the_shared_folder_or_the_catalog(spark, tmp_path, name):
+    def leftovers() -> tuple[set, int]:
+        return set(Path(shared_folder(spark)).iterdir()), spark.sql("SHOW DATABASES").count()
+
+    before = leftovers()
+    cli.main(["query", name, write_tables(tmp_path / "in", **LATER_TABLES), str(tmp_path / "out")])
+    assert leftovers() == before and spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
 def test_a_query_takes_another_branch_and_period(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **TABLES | {"stock": [snapshot(1, jan(1), 7, sucursal="02")]})
     options = ["--branch", "02", "--period", "2025-06-01", "2025-06-02"]

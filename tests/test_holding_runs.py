@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfworth.period import Period
+from shelfworth.plans.core.stock import stock_on
 from shelfworth.plans.holding import backfill
 from shelfworth.plans.holding.job import run_branch, run_branch_period
 from shelfworth.plans.holding.nightly import run_night
-from shelfworth.plans.holding.restatement import restate_period, split_by_load_time
+from shelfworth.plans.holding.restatement import outdated_days, restate_period, split_by_load_time
 from shelfworth.plans.holding.result import HOLDING_TABLE, holding_rows
 from shelfworth.plans.holding.scope import for_branch
 from shelfworth.sources.dataset import RetailData
-from shelfworth.sources.tables import Table
+from shelfworth.sources.tables import Layout, Table
 from tests.tables import bag, item, jan, movement, price, retail_data, snapshot
+from tests.watching import shuffled_rows, watching_writes
 
 WEEK = Period(date(2024, 1, 29), date(2024, 2, 4))
 
@@ -158,3 +163,96 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_requests(spark, messy, d
         (8, "finished", None),
         (9, "finished", None),
     ]
+
+
+def test_branches_restate_and_run_their_nights_together(spark, messy, messy_dir, database):
+    closed_at, early = datetime(2024, 2, 2, 6), Period(WEEK.first, date(2024, 2, 3))
+
+    def work(branch: str) -> None:
+        data, output = RetailData.from_folder(spark.newSession(), messy_dir), f"{database}.holding"
+        run_branch(split_by_load_time(data, closed_at)[0], branch, early, output)
+        restate_period(data, branch, early, output, closed_at)
+        run_night(data, branch, WEEK.last, output)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(work, ["01", "02"]))
+    assert bag(spark.table(f"{database}.holding")) == fresh_rows(messy, "01", WEEK) + fresh_rows(messy, "02", WEEK)
+
+
+def test_checking_a_table_creates_and_writes_nothing(spark, messy, database):
+    with pytest.raises(AnalysisException):
+        outdated_days(messy, "01", WEEK, f"{database}.holding")
+    assert not spark.catalog.tableExists(f"{database}.holding")
+    table = Table.open(spark, f"{database}.holding", HOLDING_TABLE)
+    with watching_writes(lambda rows: pytest.fail("something was written")):
+        assert outdated_days(messy, "01", WEEK, table.name).count() == WEEK.days
+
+
+def test_an_ordinary_night_leaves_the_old_history_unshuffled_and_still_sees_late_rows(spark, tmp_path, database):
+    def loaded(day: date) -> dict:
+        return {"fecha_carga": datetime(day.year, day.month, day.day)}
+
+    past = [jan(1) - timedelta(age) for age in range(3000)]
+    tables = {
+        "items": [item(1, "A"), item(2, "B"), item(3, "A")],
+        "prices": [price("A", day, 10 + day.day, **loaded(day)) for day in past],
+        "stock": [snapshot(code, day, day.day, **loaded(day)) for code in (1, 2) for day in past],
+    }
+    table = run_night(retail_data(spark, tmp_path / "first", **tables), "01", jan(2), f"{database}.holding")
+
+    def rows_after_night(day: date) -> int:
+        data = retail_data(spark, tmp_path / str(day), **tables)
+        shuffled = shuffled_rows(spark, lambda: run_night(data, "01", day, table.name))
+        assert bag(table.read().where(F.col("fecha_stock") == F.lit(day))) == fresh_rows(data, "01", Period(day, day))
+        return shuffled
+
+    tables["prices"] += [price("B", past[500], 7, **loaded(jan(3))), price("A", past[1], 99, **loaded(jan(3)))]
+    assert rows_after_night(jan(3)) < 500
+
+    # A row that claims to have been loaded long ago makes the night go through everything again.
+    tables["stock"].append(snapshot(3, past[900], 4, **loaded(past[900])))
+    assert rows_after_night(jan(4)) > len(past)
+
+
+def test_the_tie_rule_decides_which_of_a_days_prices_are_carried(spark, tmp_path, database):
+    prices = [price("A", jan(1), 10), price("A", jan(1), 12)]
+    data = retail_data(spark, tmp_path, items=[item(1, "A")], prices=prices, stock=[snapshot(1, jan(1), 5)])
+
+    def rows(ties: str) -> list:
+        table = run_branch(data, "01", Period(jan(2), jan(2)), f"{database}.out", ties)
+        return sorted(table.read().select("costo_unitario", "costo_anterior", "resultado_por_tenencia").collect())
+
+    assert (rows("all"), rows("latest_id")) == ([(10, 10, 10), (12, 10, 0)], [(12, 10, 0)])
+    with pytest.raises(ValueError, match="tie rules"):
+        rows("first")
+
+
+def test_weighed_goods_keep_their_decimals_or_are_refused(spark, tmp_path, database):
+    whole = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A")],
+        prices=[price("A", jan(1), 10), price("A", jan(3), Decimal("10.01"))],
+        stock=[snapshot(1, jan(2), 25)],
+        movements=[movement(1, jan(2), 4)],
+    )
+    tenth, days = F.lit(Decimal("0.100")), Period(jan(2), jan(3))
+    weighed = whole.replace(
+        movements=whole.movements.withColumn("cantidad_movimiento", F.col("cantidad_movimiento") * tenth),
+        stock=whole.stock.withColumn("existencia", F.col("existencia") * tenth),
+    )
+    rows = run_branch(weighed, "01", days, f"{database}.kilos").read()
+    assert set(bag(rows.select("movimientos_agrupados", "total_unidades", "resultado_por_tenencia"))) == {
+        (Decimal("-0.4"), Decimal("2.5"), Decimal("0.03")),
+        (0, Decimal("2.5"), 0),
+    }
+    with pytest.raises(ValueError, match="can't hold every decimal"):
+        run_branch(weighed, "01", days, Table.open(spark, f"{database}.units", HOLDING_TABLE).name)
+    with pytest.raises(Exception, match="has fractions"):
+        stock_on(weighed.stock, jan(3)).collect()
+
+
+def test_a_table_with_a_narrower_money_column_is_refused(spark, messy, database):
+    narrow = Layout({**HOLDING_TABLE.columns, "resultado_por_tenencia": "decimal(12,2)"}, HOLDING_TABLE.partition_by)
+    with pytest.raises(ValueError, match="resultado_por_tenencia"):
+        run_branch(messy, "01", WEEK, Table.open(spark, f"{database}.narrow", narrow).name)

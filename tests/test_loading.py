@@ -7,15 +7,18 @@ from collections import Counter
 from shelfworth.plans.loading.movements import load_movements
 from shelfworth.plans.loading.price_lists import load_price_lists, merge_price_lists, start_daily_prices
 from tests.tables import bag, item, jan, movement, retail_data
+from tests.watching import data_files
 
 
 def test_loading_movements_again_changes_neither_table(spark, messy, database):
     tables = f"{database}.curated", f"{database}.quarantine"
     load_movements(messy, *tables)
     curated, quarantine = (bag(spark.table(name)) for name in tables)
+    files = data_files(spark, database)
 
     load_movements(messy, *tables)
 
+    assert data_files(spark, database) == files
     assert [bag(spark.table(name)) for name in tables] == [curated, quarantine]
     assert sorted(row[0] for row in (curated + quarantine).elements()) == list(range(900))
 

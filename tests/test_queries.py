@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.catalog import ready_made_queries
+from shelfworth.sources.schemas import ddl
 from shelfworth.statements import statement, statement_files
 from tests.cases import side_by_side
 from tests.comparing import assert_matches_sql
+from tests.watching import watching_writes
 
 QUERIES = ready_made_queries()
 
@@ -19,6 +21,12 @@ UNSTATED = {name for name, query in QUERIES.items() if query.__module__.split(".
 UNSTATED.add("panel_cost_index")
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+DOCS = Path(__file__).parents[1] / "docs"
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +39,11 @@ def checked(request: pytest.FixtureRequest, sample_dir: str, messy_dir: str, emp
             result.collect()
         else:
             assert_matches_sql(result, statement(name), data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+        assert_scalable(result)
+        assert f"| `{name}` | {ddl(dict(result.dtypes))} |" in (DOCS / "columns.md").read_text(encoding="utf-8")
 
-    yield from side_by_side(request, check)
+    with watching_writes(assert_scalable):
+        yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -48,5 +57,5 @@ def test_only_open_ended_queries_lack_a_statement():
 
 
 def test_every_query_says_what_it_is_for_in_its_docstring_and_in_the_guide():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    guide = (DOCS / "queries.md").read_text(encoding="utf-8")
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in guide] == []

@@ -13,10 +13,12 @@ from shelfworth.plans.inventory.phantoms import suspect_stock
 from shelfworth.plans.inventory.shrinkage import section_shrinkage
 from shelfworth.plans.inventory.transfers import month_end_transit
 from shelfworth.plans.pricing.shelf import eroded_markups, promotions
+from shelfworth.plans.quality.families import borrowed_costs
 from shelfworth.plans.valuation.distortions import sales_at_outdated_cost, spike_residues
 from shelfworth.plans.valuation.historical import age_bands, lifo_layers
 from shelfworth.plans.valuation.trading import margin_changes, writedowns
 from tests.tables import bag, item, jan, movement, price, retail_data, snapshot
+from tests.watching import watching_writes
 
 FEBRUARY = Period(date(2024, 2, 1), date(2024, 2, 29))
 TWO_MONTHS = Period(jan(1), FEBRUARY.last)
@@ -200,3 +202,15 @@ def test_last_in_first_out_leaves_the_oldest_layers(spark, tmp_path):
     )
     layers = lifo_layers(data, Period(jan(2), jan(31))).select("inflow_day", "layer_units", "unrealized_gain")
     assert set(bag(layers)) == {(jan(1), 5, 25), (jan(5), 2, 6)}
+
+
+def test_a_doubly_linked_chain_of_recoded_items_takes_no_more_passes_than_a_plain_one(spark, tmp_path):
+    def writes(suffixes: str) -> int:
+        links = [(link + end, f"{link}{suffix}") for link in range(24) for end in (0, 1) for suffix in suffixes]
+        items = [item(0, "A"), *(item(code, barcode, enganchado="1") for code, barcode in links)]
+        data, saved = retail_data(spark, tmp_path / suffixes, items=items, prices=[price("A", jan(1), 10)]), []
+        with watching_writes(saved.append):
+            assert sorted(borrowed_costs(data, jan(1)).collect()) == [(code, 0, code, 10) for code in range(1, 25)]
+        return len(saved)
+
+    assert writes("xy") == writes("x") <= 10

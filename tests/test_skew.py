@@ -131,6 +131,24 @@ def test_no_task_is_left_with_a_hot_key(cluster, skewed_dir, name):
     assert largest_unsplittable_share(result) < MAX_SHARE
 
 
+def test_many_recounts_and_prices_on_one_item_day_stay_spread_out(cluster, tmp_path):
+    day, others = date(2024, 3, 29), range(2, 300)
+    data_dir = write_tables(
+        tmp_path,
+        items=[item(code, f"B{code}") for code in (1, *others)],
+        stock=[*(snapshot(1, day, units) for units in range(1000)), *(snapshot(code, day, code) for code in others)],
+        prices=[*(price("B1", day, cost % 9) for cost in range(20)), *(price(f"B{code}", day, code) for code in others)],
+    )
+    result = ready_made_queries()["holding_result"](cluster, data_dir)
+    assert_matches_sql(result, statement("holding_result"), data_dir)
+    assert largest_unsplittable_share(result) < 2 / PARTITIONS
+
+
+def test_the_holding_plan_has_few_enough_shuffles(cluster, skewed_dir):
+    plan = ready_made_queries()["holding_result"](cluster, skewed_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 27
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_branches_are_broadcast_only_up_to_their_limit(cluster, skewed_dir, monkeypatch, limit, join):
     monkeypatch.setattr(branches, "MAX_BROADCAST_BRANCHES", limit)

@@ -68,6 +68,24 @@ def test_a_rewrite_that_stopped_halfway_is_finished_when_the_table_is_opened(spa
     assert bag(reopened.read()) == Counter([(1, "new", "01"), STORED[1], STORED[2], STORED[4]])
 
 
+def test_a_stopped_rewrite_is_left_to_its_own_writer(spark, table, monkeypatch):
+    def stop(self, rows):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "replace_partitions", stop)
+        Table.open(spark, table.name, LAYOUT, writer="01").upsert(frame(spark, [(1, "new", "01")]), ["key"])
+
+    assert bag(Table.open(spark, table.name, LAYOUT, writer="1").read()) == Counter(STORED)
+    assert bag(Table.inspect(spark, table.name, LAYOUT).read()) == Counter(STORED)
+    assert bag(Table.open(spark, table.name, LAYOUT, writer="01").read()) == Counter([(1, "new", "01"), *STORED[1:]])
+
+
+def test_dropped_partitions_are_gone(table):
+    table.drop_partitions({("01",), ("a/b='c' ",)})
+    assert bag(table.read()) == Counter([STORED[2], STORED[4]])
+
+
 def test_an_existing_table_is_written_by_column_name(spark, database):
     spark.sql(f"CREATE TABLE {database}.own (value STRING, key INT, part STRING) USING orc PARTITIONED BY (part)")
     table = Table.open(spark, f"{database}.own", LAYOUT)
