@@ -16,7 +16,7 @@ from shelfworth.llm.line_dedup import remove_boilerplate_lines
 from shelfworth.llm.near_duplicates import drop_near_duplicates
 from shelfworth.llm.quality import keep_good_documents
 from shelfworth.llm.queries import packing_manifest, read_table
-from shelfworth.sources.scratch import materialize, working_folder
+from shelfworth.sources.scratch import materialize, new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,9 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and return the last one's result."""
-    docs = read_table(spark, data_dir, "documents")
-    with working_folder(spark) as folder:
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, data_dir), folder)
-        return materialize(STAGES[-1][1](spark, docs, data_dir))
+    """Apply all stages to the ``documents`` table, and return the last one's result. All else is freed."""
+    docs, lasting_folder = read_table(spark, data_dir, "documents"), new_folder(spark)
+    with scratch_scope(spark):
+        for number, (_, stage) in enumerate(STAGES, 1):
+            folder = lasting_folder if number == len(STAGES) else new_folder(spark)
+            with scratch_scope(spark):
+                docs = materialize(stage(spark, docs, data_dir), folder)
+    return docs
