@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,14 +12,8 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from shelfworth.llm.texts import byte_class, offsets, slices
-
-_BREAK = byte_class(rb"[ \n]")
-_VISIBLE = byte_class(rb"[^\x00- ]")
-# The last two UTF-8 bytes of every white space character beyond ASCII are among these.
-_WIDE_SPACE_MIDDLE = byte_class(rb"[\x80\x81\x9a\xc2]")
-_WIDE_SPACE_END = byte_class(rb"[\x80-\x8a\x9f\xa0\xa8\xa9\xaf]")
-_WORDS_AT_ONCE = 256
+from shelfworth.llm.byte_bpe import WordEncoder, plain_ranks
+from shelfworth.llm.texts import offsets, slices
 
 
 @dataclass(frozen=True)
@@ -46,91 +39,36 @@ class Vocabulary:
 
 
 class Encoder:
-    """Turns texts into ids, without added special tokens, truncation or padding. It loads its file on first use."""
+    """Turns texts into ids, without added special tokens, truncation or padding.
+
+    It is made where a job is planned and sent to the tasks, each of which loads the tokenizer on first use.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
+        self._ranks = None if vocabulary.is_sentencepiece else plain_ranks(self._load())
         self._model = None
-        self._token_bytes = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the bounds of each text's ids."""
         if self._model is None:
-            self._load()
-        if self._token_bytes is not None:
-            return self._encode_by_word(texts)
-        encoded = [np.array(ids, np.uint32) for rows in slices(texts) for ids in self._encode_whole(texts[rows])]
+            self._model = WordEncoder(self._load(), self._ranks) if self._ranks else self._load()
+        if self._ranks:
+            return self._model.encode(texts)
+        encoded = [np.array(ids, np.uint32) for rows in slices(texts) for ids in self._encode(texts[rows].to_pylist())]
         return np.concatenate([np.empty(0, np.uint32), *encoded]), offsets([len(ids) for ids in encoded])
 
-    def _load(self) -> None:
+    def _encode(self, texts: list[str]) -> list[list[int]]:
         if self._vocabulary.is_sentencepiece:
-            self._model = sentencepiece.SentencePieceProcessor(model_proto=self._vocabulary.content)
-            return
+            return self._model.encode(texts, num_threads=1)
+        return [one.ids for one in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _load(self) -> sentencepiece.SentencePieceProcessor | tokenizers.Tokenizer:
+        if self._vocabulary.is_sentencepiece:
+            return sentencepiece.SentencePieceProcessor(model_proto=self._vocabulary.content)
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = tokenizers.Tokenizer.from_buffer(self._vocabulary.content)
-        self._model.no_truncation()
-        self._model.no_padding()
-        if _encodes_words_apart(self._model):
-            tokens = self._model.get_vocab()
-            self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
-            self._token_bytes[list(tokens.values())] = [len(token) for token in tokens]
-
-    def _encode_whole(self, texts: pa.Array) -> list[list[int]]:
-        if self._vocabulary.is_sentencepiece:
-            return self._model.encode(texts.to_pylist(), num_threads=1)
-        return [one.ids for one in self._model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word once. Words repeat so often that this saves most of the tokenizer's work."""
-        words, first_words = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        groups = (distinct[at : at + _WORDS_AT_ONCE].to_pylist() for at in range(0, len(distinct), _WORDS_AT_ONCE))
-        encoded = (
-            self._model.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for group in groups
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        word_bytes = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) + 1)
-        word_ids = pa.LargeListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[ids]), word_bytes), ids)
-        in_order = word_ids.take(coded.indices)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_words]
-
-
-def _encodes_words_apart(model: tokenizers.Tokenizer) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens spell the text and never run from a word into a space."""
-    splitter, merges = model.pre_tokenizer, model.model
-    return (
-        model.normalizer is None
-        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and isinstance(merges, tokenizers.models.BPE)
-        and not (merges.dropout or merges.continuing_subword_prefix or merges.end_of_word_suffix)
-        and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and all(
-            all("!" <= letter <= "~" for letter in added.content)
-            and not (added.lstrip or added.rstrip or added.single_word)
-            for added in model.get_added_tokens_decoder().values()
-        )
-    )
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut wherever a space or line feed follows a visible character: the parts, and the bounds of each text's."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    raw, bounds = b"".join(encoded), offsets([len(text) for text in encoded])
-    data = np.frombuffer(raw, np.uint8)
-
-    def among(kind: bytes, places: np.ndarray) -> np.ndarray:
-        return np.frombuffer(kind, bool)[data[np.maximum(places, 0)]]
-
-    is_cut = np.append(np.frombuffer(raw.translate(_BREAK), bool), False)
-    breaks = np.flatnonzero(is_cut)
-    after_wide_space = among(_WIDE_SPACE_END, breaks - 1) & among(_WIDE_SPACE_MIDDLE, breaks - 2)
-    is_cut[breaks] = among(_VISIBLE, breaks - 1) & ~after_wide_space
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
-    return words, np.searchsorted(cuts, bounds)
+        model = tokenizers.Tokenizer.from_buffer(self._vocabulary.content)
+        model.no_truncation()
+        model.no_padding()
+        return model

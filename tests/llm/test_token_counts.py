@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfworth.llm import frames, queries
+from shelfworth.llm.byte_bpe import plain_ranks
 from shelfworth.llm.token_counts import TokenCountCache, count_tokens
 from shelfworth.llm.tokenizing import Encoder, Vocabulary
 from shelfworth.sources.scratch import new_folder
@@ -22,9 +23,10 @@ PIECE_MODEL = sentencepiece.SentencePieceProcessor(model_proto=PIECES.content)
 BYTE_MODEL, BYTE_ENCODER = tokenizers.Tokenizer.from_buffer(BYTES.content), Encoder(BYTES)
 
 AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0    　", "  ", "the", "é", "à", "'s", "12", "!", "<|endoftext|>"]
+LATIN = st.text(st.characters(max_codepoint=0x24F))
 
 
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=20).map("".join) | st.text(), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=20).map("".join) | LATIN | st.text(), max_size=5))
 @settings(deadline=None, database=None, max_examples=400)
 def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
     ids, bounds = BYTE_ENCODER.encode(pa.array(texts, pa.string()))
@@ -32,6 +34,18 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
     assert found == [BYTE_MODEL.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_the_shortcut_is_refused_where_merging_by_id_would_differ():
+    def model(*merges: tuple[str, str]) -> tokenizers.Tokenizer:
+        tokens = [*tokenizers.pre_tokenizers.ByteLevel.alphabet(), *map("".join, merges)]
+        built = tokenizers.Tokenizer(tokenizers.models.BPE({token: n for n, token in enumerate(tokens)}, list(merges)))
+        built.pre_tokenizer = BYTE_MODEL.pre_tokenizer
+        return built
+
+    assert plain_ranks(model(("a", "b"), ("ab", "c")))[b"abc"] == 257
+    assert plain_ranks(model(("b", "c"), ("a", "b"), ("ab", "c"))) is None
+    assert len(plain_ranks(BYTE_MODEL)) == 50_256
+
+
 def test_a_tokenizer_with_a_normaliser_gets_whole_texts():
     vocabulary, text = Vocabulary.read("word_bpe_49k.json"), "Two  WORDS, é"
     expected = tokenizers.Tokenizer.from_buffer(vocabulary.content).encode(text, add_special_tokens=False).ids
