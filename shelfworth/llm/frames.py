@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfworth.llm.texts import SLICE_BYTES, slices
+from shelfworth.operators.joins import broadcast_up_to
 
 # The most ids or hashes that a join copies to every executor.
 BROADCAST_VALUES = 1_000_000
@@ -31,14 +32,15 @@ def whole_text(column: Column | str) -> Column:
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow, saved table and mark it for broadcast if it is within the bound; else joins shuffle it."""
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_VALUES else lookup
+    return broadcast_up_to(lookup, BROADCAST_VALUES)
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, *, keep: bool) -> DataFrame:
     """The rows whose ``doc_id`` is (``keep``) or is not among the saved ``ids``. Null equals null."""
-    name = free_name(docs, "listed_id")
-    listed = broadcast_if_small(ids.select(F.col("doc_id").alias(name)))
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi" if keep else "left_anti")
+    # A single integer key makes a far smaller hash table than a null-safe comparison does.
+    name, key = free_name(docs, "listed_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    listed = broadcast_if_small(ids.select(key.alias(name)))
+    return docs.join(listed, key == F.col(name), "left_semi" if keep else "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
