@@ -25,6 +25,11 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def whole_text(column: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))

@@ -18,7 +18,7 @@ def host_key(host: Column | str) -> Column:
 
 
 def recurring_parts(parts: DataFrame, min_pages: int, recurs: Column) -> DataFrame:
-    """Per ``host``: its number of pages, ``host_pages``, and the ``recurring`` parts. The result is saved.
+    """Per ``host``: its number of pages, ``host_pages``, and the ``recurring`` parts in order. The result is saved.
 
     ``parts`` has a row ``(host, part)`` for each distinct part of each page, and one more with a null part for
     the page itself; further columns describe the part. A part recurs if it is on ``min_pages`` pages or more and
@@ -37,7 +37,7 @@ def recurring_parts(parts: DataFrame, min_pages: int, recurs: Column) -> DataFra
         .withColumn("share", F.col("pages") / F.col("host_pages"))
         .where(recurs)
         .groupBy("host", "host_pages")
-        .agg(F.collect_list("part").alias("recurring"))
+        .agg(F.sort_array(F.collect_list("part")).alias("recurring"))
     )
 
 
@@ -59,3 +59,14 @@ def with_recurring_parts(pages: DataFrame, host: Column, hosts: DataFrame, name:
         salted = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         joined = keyed.join(large, "host", "left").withColumn("salt", salt).join(salted, ["host", "salt"], "left")
     return joined.select("page.*", F.coalesce("recurring", F.array().cast("array<bigint>")).alias(name))
+
+
+def is_recurring(parts: Column | str, part: Column) -> Column:
+    """Whether a host's recurring ``parts`` hold ``part``, by binary search, since a host may have very many."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(parts, further) <= part, further).otherwise(place)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(parts) + 1)).cast("int"), F.lit(0))
+    return (F.get(parts, F.aggregate(bits, F.lit(0), advance)) == part).eqNullSafe(True)

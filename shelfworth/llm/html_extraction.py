@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.llm.frames import per_text, whole_text
-from shelfworth.llm.hosts import host_key, recurring_parts, with_recurring_parts
+from shelfworth.llm.hosts import host_key, is_recurring, recurring_parts, with_recurring_parts
 from shelfworth.llm.html_blocks import page_blocks
 from shelfworth.sources.scratch import materialize
 
+_BLOCKS = "blocks array<struct<text: string, part: long, central: boolean>>"
+
 
 def extract_main_text(
     pages: DataFrame, *, min_pages: int = 3, max_share: float = 0.02, central_pages: int = 8, central_share: float = 0.8
@@ -31,23 +33,22 @@ def extract_main_text(
     any length and depth are read whole. A page whose URL is null or names no host is judged by its markup alone.
     Other columns are ignored.
     """
-    parsed = per_text(_blocks_of, "blocks array<struct<text: string, part: long, central: boolean>>", whole_text("html"))
+    parsed = per_text(_blocks_of, _BLOCKS, whole_text("html"))
     hosted = pages.select("page_id", "url", _host("url").alias("host"), parsed.alias("parsed"))
     content = F.xxhash64("parsed.blocks.text").alias("content")
     blocks = materialize(hosted.select("page_id", "url", "host", "parsed.blocks", content))
 
-    subtrees = F.array_distinct(F.arrays_zip(F.col("blocks.part").alias("part"), F.col("blocks.central").alias("central")))
+    subtrees = F.array_distinct(F.arrays_zip(*(F.col("blocks")[name].alias(name) for name in ("part", "central"))))
     distinct_pages = blocks.where("host IS NOT NULL").groupBy("host", "content").agg(F.min(subtrees).alias("subtrees"))
     parts = distinct_pages.select("host", F.inline(F.array_append("subtrees", F.lit(None))))
     in_centre = (F.col("pages") >= central_pages) & (F.col("share") > central_share)
     hosts = recurring_parts(parts, min_pages, F.when(F.col("central"), in_centre).otherwise(F.col("share") > max_share))
 
-    own = F.filter("blocks", lambda block: ~F.array_contains("template", block.part))
-    return with_recurring_parts(blocks, F.col("host"), hosts, "template").select(
-        "page_id",
-        "url",
-        F.array_join(own.text, "\n\n").alias("text"),
-        (F.size("blocks") - F.size(own)).cast("long").alias("n_template_blocks"),
+    n_template_blocks = (F.size("blocks") - F.size("own")).cast("long").alias("n_template_blocks")
+    return (
+        with_recurring_parts(blocks, F.col("host"), hosts, "template")
+        .withColumn("own", F.filter("blocks", lambda block: ~is_recurring("template", block.part)))
+        .select("page_id", "url", F.array_join("own.text", "\n\n").alias("text"), n_template_blocks)
     )
 
 

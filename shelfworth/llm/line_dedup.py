@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import free_name
-from shelfworth.llm.hosts import host_key, recurring_parts, with_recurring_parts
+from shelfworth.llm.frames import free_name, let
+from shelfworth.llm.hosts import host_key, is_recurring, recurring_parts, with_recurring_parts
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, host: Column | str = "source", *, max_share: float = 0.01, min_pages: int = 5
+    docs: DataFrame,
+    host: Column | str = "source",
+    *,
+    max_share: float = 0.01,
+    min_pages: int = 5,
+    spare_whole_pages: bool = False,
 ) -> DataFrame:
     """Rewrite ``text`` without its host's boilerplate, and add ``n_lines`` and ``n_lines_removed``.
 
@@ -24,10 +29,13 @@ def remove_boilerplate_lines(
     ``max_share``. It must also be on ``min_pages`` pages, since on a small host every line has a large share.
     Lines end at line feeds and are compared without the white space around them. The others keep their order.
 
+    A page of nothing but boilerplate becomes empty. That also befalls all copies of a much-copied page, so
+    ``spare_whole_pages`` leaves such pages as they are, for a later deduplication to keep one of them.
+
     Every row is a page and comes back once, so repeated rows count as often as they occur, while a line that is
     repeated within a page counts once. A share of exactly ``max_share`` stays, and so do blank lines. Rows without
-    a host form one host. A null text stays null, a page of nothing but boilerplate becomes empty, and texts of any
-    length are read whole. Other columns pass through, unless they bear the name of a new one.
+    a host form one host. A null text stays null, an empty one empty, and texts of any length are read whole. Other
+    columns pass through, unless they bear the name of a new one.
 
     Only line hashes are shuffled to count them, and all of it runs in Spark's own functions.
     """
@@ -37,7 +45,9 @@ def remove_boilerplate_lines(
     hosts = recurring_parts(parts, min_pages, F.col("share") > max_share)
 
     boilerplate, kept = free_name(docs, "boilerplate"), free_name(docs, "kept_lines")
-    content = F.filter(lines, lambda line: ~F.array_contains(boilerplate, _line_key(line)).eqNullSafe(True))
+    content = F.filter(lines, lambda line: ~let(_line_key(line), lambda key: is_recurring(boilerplate, key)))
+    if spare_whole_pages:
+        content = let(content, lambda own: F.when(F.exists(own, _is_filled), own).otherwise(lines))
     n_lines, n_kept = (F.coalesce(F.array_size(some), F.lit(0)).cast("long") for some in (lines, F.col(kept)))
     return (
         with_recurring_parts(docs, host_key(host), hosts, boilerplate)
@@ -51,3 +61,7 @@ def _line_key(line: Column) -> Column:
     """The hash of a trimmed line, or null for a blank one."""
     trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
     return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _is_filled(line: Column) -> Column:
+    return _line_key(line).isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.llm import checksums
-from shelfworth.llm.frames import whole_text
+from shelfworth.llm.frames import let, whole_text
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.35, 0.2
@@ -124,7 +124,7 @@ def find_personal_data(
         likely = F.filter(F.concat(*found), lambda span: span.score >= min_score)
         return F.transform(F.sort_array(likely), lambda span: span.dropFields("rank"))
 
-    spans = _let(whole_text("text"), lambda text: _let(text.rlike("[0-9]"), lambda digit: spans_of(text, digit)))
+    spans = let(whole_text("text"), lambda text: let(text.rlike("[0-9]"), lambda digit: spans_of(text, digit)))
     return docs.withColumn("personal_data", spans)
 
 
@@ -143,14 +143,14 @@ def _recognize(text: Column, recognizer: Recognizer, rank: int) -> Column:
             )
 
         steps = F.transform(matches, lambda match, place: (F.length(gaps[place]) + F.length(match)).cast("long"))
-        proposed = F.transform(_let(steps, _running_sums), span)
+        proposed = F.transform(let(steps, _running_sums), span)
         return F.filter(proposed, lambda one: recognizer.validator(one.value)) if recognizer.validator else proposed
 
     def located(matches: Column) -> Column:
-        found = _let(F.split(text, recognizer.pattern), lambda gaps: spans(matches, gaps))
+        found = let(F.split(text, recognizer.pattern), lambda gaps: spans(matches, gaps))
         return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_SPANS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), located)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
@@ -177,9 +177,4 @@ def _running_sums(numbers: Column) -> Column:
         return F.flatten(F.zip_with(bases, blocks, lambda base, block: F.slice(sums_from(base, block), 2, _SUM_BLOCK)))
 
     firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUM_BLOCK))
-    return _let(F.transform(firsts, lambda first: F.slice(numbers, first, _SUM_BLOCK)), summed)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(F.transform(firsts, lambda first: F.slice(numbers, first, _SUM_BLOCK)), summed)

@@ -27,7 +27,8 @@ def test_a_line_goes_only_where_it_exceeds_its_hosts_share(spark):
 def test_odd_rows(spark, monkeypatch, broadcast_values):
     monkeypatch.setattr(frames, "BROADCAST_VALUES", broadcast_values)
     long_text = "\n".join(map(str, range(100_000)))
-    rows = [(1, None), (2, ""), (3, "echo\n\necho\n\necho"), (None, f"{long_text}\nmenu"), *[(4, "menu")] * 2, (5, "\n")]
+    rows = [(1, None), (2, ""), (3, "echo\n\necho\n\necho"), (None, f"{long_text}\nmenu"), (5, "\n")]
+    rows += [(4, "menu")] * 2
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = remove_boilerplate_lines(docs, min_pages=3)
     assert cleaned.columns == [*docs.columns, "n_lines_removed"]
@@ -41,6 +42,13 @@ def test_odd_rows(spark, monkeypatch, broadcast_values):
     }
 
 
+def test_copies_of_a_very_long_page_are_emptied_unless_whole_pages_are_spared(spark):
+    long_text = "\n".join(map(str, range(50_000)))
+    docs = documents(spark, [*((number, long_text) for number in range(5)), (5, "7\nown\n49999")])
+    assert bag(remove_boilerplate_lines(docs).select("text")) == {("",): 5, ("own",): 1}
+    assert bag(remove_boilerplate_lines(docs, spare_whole_pages=True).select("text")) == {(long_text,): 5, ("own",): 1}
+
+
 def test_a_large_host_is_spread_over_tasks_when_its_lines_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_VALUES", 0)
     session = spark.newSession()
