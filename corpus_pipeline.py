@@ -25,9 +25,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if emptied."""
+    """Remove each source's boilerplate lines and bring ``n_chars`` up to date.
+
+    Every row stays. One that would lose all its lines is left whole, so that the next stage keeps one of its copies.
+    """
     own_names = {name: free_name(docs, f"own_{name}") for name in ("n_lines", "n_lines_removed")}
-    cleaned = remove_boilerplate_lines(docs.withColumnsRenamed(own_names))
+    cleaned = remove_boilerplate_lines(docs.withColumnsRenamed(own_names), spare_whole_pages=True)
     if kind := dict(docs.dtypes).get("n_chars"):
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(kind))
     return cleaned.drop(*own_names).toDF(*docs.columns)
