@@ -13,7 +13,7 @@ _START_BITS = 12
 
 
 def align(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each item and its passage: the points of the best local alignment, and its first and last word in the passage.
+    """For each item and its passage: the best local alignment's points, and its first and last word in the passage.
 
     Words are non-negative codes, and a passage has fewer than 4,096 of them. The table is filled a row at a time for
     all pairs. As every gap costs the same per word, the gaps within a row are a running maximum.

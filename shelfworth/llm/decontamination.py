@@ -12,7 +12,8 @@ A Bloom filter of the seeds keeps all other n-grams and passages inside the task
 
 Null and empty texts match nothing, and texts of any length are read whole. An item with fewer words than a seed
 can't be told from chance and is not sought. Equal items count as the one with the least id. Rows that share a
-``doc_id``, or have none, count as one document. Other columns are ignored, and an empty table on either side gives no matches.
+``doc_id``, or have none, count as one document. Other columns are ignored, and an empty table on either side
+gives no matches.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def _rare_seeds(texts: DataFrame, segments: DataFrame, seed_words: int, rare_sha
         found, uses = np.unique(hashes[known.passing(hashes)], return_counts=True)
         return {"seed": found.view(np.int64), "uses": uses}
 
-    uses = map_texts(texts.select("text"), count, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
+    counted = map_texts(texts.select("text"), count, "seed long, uses long")
+    uses = counted.groupBy("seed").agg(F.sum("uses").alias("uses"))
     rarity = F.percent_rank().over(Window.partitionBy("segment").orderBy(F.asc_nulls_first("uses")))
     ranked = seeds.join(uses, "seed", "left").withColumn("rarity", rarity)
     return ranked.where(F.col("rarity") <= rare_share).select("seed", "segment")

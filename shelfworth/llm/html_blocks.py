@@ -127,7 +127,8 @@ class _Reader:
         in_article = parent.article is not None
         # An article within an article is a comment on it.
         is_comment = tag == "article" and in_article and parent.article.tag == tag
-        is_chrome = parent.is_chrome or is_comment or _is_chrome(tag, attributes, in_article)
+        # Some sites wrap a whole page in a form; its main element is content all the same.
+        is_chrome = (parent.is_chrome and tag != "main") or is_comment or _is_chrome(tag, attributes, in_article)
         self.element = _Element(tag, parent, is_chrome, parent.article)
         if tag in ("article", "main"):
             self.element.article = self.element

@@ -74,14 +74,15 @@ class Calibration:
 
 
 def measure_quality(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Add or replace ``quality``: the text's counts, its ``stratum``, ``base_failed``, and the ``first_rung`` that rejects it.
+    """Add or replace ``quality``: the text's counts, its ``stratum``, and whether it has ``base_failed``.
 
-    ``weakest_rule`` is the rule that would do so. All other columns pass through.
+    ``first_rung`` is the first on which it would be rejected, by ``weakest_rule``. All other columns pass through.
     """
     name = free_name(docs, "counts")
     counts = F.col(name)
     base_failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words)
-    weakest = F.least(*(F.struct(rule.first_rung(counts).alias("rung"), F.lit(rule.name).alias("rule")) for rule in RULES))
+    rejections = [F.struct(rule.first_rung(counts).alias("rung"), F.lit(rule.name).alias("rule")) for rule in RULES]
+    weakest = F.least(*rejections)
     quality = (
         counts.withField("stratum", F.col(stratum).cast("string"))
         .withField("base_failed", base_failed)
@@ -100,9 +101,9 @@ def calibrate(measured: DataFrame, labels: DataFrame, *, max_rate: float = 0.05,
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"))
     passed = measured.select("doc_id", "quality.*").where("NOT base_failed")
-    holdout = passed.groupBy("doc_id").agg(F.min(F.struct("first_rung", "stratum")).alias("seen")).join(verdicts, "doc_id")
+    seen = passed.groupBy("doc_id").agg(F.min(F.struct("first_rung", "stratum")).alias("seen"))
     totals = F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
-    histogram = materialize(holdout.groupBy("seen.stratum", "seen.first_rung").agg(*totals))
+    histogram = materialize(seen.join(verdicts, "doc_id").groupBy("seen.stratum", "seen.first_rung").agg(*totals))
     doubt_each = doubt / (histogram.select("stratum").distinct().count() + 1)
 
     def decide(counts: pa.Table) -> list[dict]:
@@ -119,7 +120,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, *, max_rate: float = 0.05,
 
     schema = "stratum string, rung int, n_good long, n_rejected long, bound double"
     layout = arrow_layout(schema)
-    pooled = decide(histogram.groupBy("first_rung").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow())
+    pool = histogram.groupBy("first_rung").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    pooled = decide(pool.toArrow())
     strata = materialize(histogram.groupBy("stratum").applyInArrow(decide_stratum, schema))
     return Calibration(strata, pooled[0]["rung"] if pooled else 0)
 
@@ -140,7 +142,8 @@ def judge_quality(measured: DataFrame, calibration: Calibration) -> DataFrame:
         .withField("rejected_by", rejected_by)
         .withField("guaranteed", chosen.isNotNull())
     )
-    return measured.join(rungs, quality.stratum.eqNullSafe(chosen.stratum), "left").withColumn("quality", verdict).drop(name)
+    with_rung = measured.join(rungs, quality.stratum.eqNullSafe(chosen.stratum), "left")
+    return with_rung.withColumn("quality", verdict).drop(name)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float) -> DataFrame:

@@ -66,7 +66,8 @@ def train_toxicity(
     Null ids and labels are passed over, and an id that is labelled both ways counts as toxic. Equal texts fall into
     the same fold and part, so no text helps to judge its own copy. Without labels every score is 0.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") == 1).cast("int").alias("label"))
+    is_toxic = F.max(F.col("toxic") == 1).cast("int").alias("label")
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(is_toxic)
     with working_folder(docs.sparkSession) as folder:
         examples = (
             id_and_text(docs)

@@ -62,7 +62,8 @@ def dense_features(column: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> np.
     )
     grades, stem_grades = (lexicon.grade(terms, folds[words.owner]) for terms in (words.hashes, stems(words)))
     graded = [grades > grade for grade in range(len(GRADES))]
-    hits = [np.flatnonzero(found) for found in (insults, *graded, stem_grades > 1, insults | (grades + stem_grades > 0))]
+    in_any = insults | (grades + stem_grades > 0)
+    hits = [np.flatnonzero(found) for found in (insults, *graded, stem_grades > 1, in_any)]
     gaps = _words_to_nearest(words, hits[-1], np.flatnonzero(pronouns))
 
     data = np.frombuffer(texts.raw, np.uint8)

@@ -22,6 +22,7 @@ PAGES = {
     '<p>a<span class="ad"><span>x</span>y</span>b<button>z</button></p><p hidden>h<p style="display: none">i': ["ab"],
     "<p>x</p><article><header><h1>t</h1></header><p>a</p><article>comment</article></article>": ["t", "a"],
     '<main><p>a</p><section class="comments"><article>a longer comment</article></section></main>': ["a"],
+    "<form><p>search</p><main><p>a</main></form>": ["a"],
     "<article>teaser</article><article><p>the story itself</article>": ["the story itself"],
     "<ul><li>a<li class=ad>x<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": ["a", "b", "c", "d", "e"],
     "<p>&#" + "9" * 5000 + ";": ["�"],
@@ -37,7 +38,8 @@ def pages_of(spark, rows):
 def unmarked_page(site: str, number: int, paragraphs: list[str]) -> str:
     """A page whose markup gives nothing away, with one of four adverts and a line that ends every story."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in [*paragraphs, f"Follow {site}"])
-    return f"<div><a>{site}</a> <a>Home</a></div><div>Buy item {number % 4}</div><div>{story}</div><div>(c) {site}</div>"
+    parts = f"<a>{site}</a> <a>Home</a>", f"Buy item {number % 4}", story, f"(c) {site}"
+    return "".join(f"<div>{part}</div>" for part in parts)
 
 
 @pytest.mark.parametrize("html", PAGES, ids=range(len(PAGES)))
@@ -57,7 +59,7 @@ def test_counting_alone_removes_a_template_and_spares_quotes_and_copies(spark, m
     monkeypatch.setattr(frames, "BROADCAST_VALUES", broadcast_values)
     stories = [[prose(number, 30), *["A much quoted line."] * (number % 3 == 0)] for number in range(30)]
     stories += [stories[1]] * 200
-    rows = [(n, f"https://User@Site.example:80/{n}", unmarked_page("site", n, story)) for n, story in enumerate(stories)]
+    rows = [(n, f"https://Me@Site.example:80/{n}", unmarked_page("site", n, story)) for n, story in enumerate(stories)]
     rows.append((-1, "http://other.example/", unmarked_page("site", 0, ["alone"])))
     found = by_id(extract_main_text(pages_of(spark, rows)))
     assert [found[number].text for number in range(len(stories))] == ["\n\n".join(story) for story in stories]

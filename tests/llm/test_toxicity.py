@@ -38,15 +38,16 @@ def labels_of(spark, pairs):
 def model(spark):
     rows = [*((number, example(number)[0]) for number in range(600)), (600, None), (601, ""), (None, "no id")]
     labels = [*((number, example(number)[1]) for number in range(600)), (0, 0), (600, 0), (601, None), (None, 1)]
-    return train_toxicity(with_clashing_columns(documents(spark, rows)), labels_of(spark, labels), max_rows=500, n_trees=8)
+    docs = with_clashing_columns(documents(spark, rows))
+    return train_toxicity(docs, labels_of(spark, labels), max_rows=500, n_trees=8)
 
 
 def test_features_of_hand_made_texts():
     texts = ["You are an ID!OT!!!", "idiot a b c d e f g you m0ron sooo", None]
     rows = dense_features(pa.array(texts), np.full(3, FOLDS), NO_LEXICON)
     shouted, mixed, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
-    assert [shouted[name] for name in ("insults_density", "addressed_density", "disguise_rate")] == [0.25] * 3
-    assert (shouted["second_person_closeness"], shouted["capital_rate"], shouted["exclamation_rate"]) == (0.25, 0.25, 0.2)
+    quarters = "insults_density", "addressed_density", "disguise_rate", "second_person_closeness", "capital_rate"
+    assert {shouted[name] for name in quarters} == {0.25} and shouted["exclamation_rate"] == 0.2
     assert (mixed["insults_burst"], mixed["addressed_density"], mixed["stretch_rate"]) == (2, 1 / 11, 1 / 11)
     assert set(empty.values()) == {0}
 
