@@ -79,7 +79,8 @@ def position_spans(
     if codes is not None:
         history = join_lookup(history, barcodes.select("barras").distinct(), ["barras"], "left_semi")
     has_unmoved_repricings = case in (None, DayCase.REPRICED)
-    events = _price_events(history, period, ties, shared_barcode_moves(data, period) if has_unmoved_repricings else None)
+    moves = shared_barcode_moves(data, period) if has_unmoved_repricings else None
+    events = _price_events(history, period, ties, moves)
     stock, prices = _stock_spans(data, period, codes), _price_spans(events, barcodes)
     if case is not None:
         stock, prices = stock.where(F.col("moved") == case.moved), prices.where(F.col("repriced") == case.repriced)

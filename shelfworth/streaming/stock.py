@@ -22,10 +22,8 @@ _BRANCH_ITEM = {"sucursal": "string", "codigo": "bigint"}
 
 BALANCES = Layout({**_BRANCH_ITEM, "last_day": "date", "balance": "bigint", "first_negative_day": "date"})
 
-SIGHTINGS = Layout(
-    {**_BRANCH_ITEM, "fecha": "date", "status": "string", "delay_days": "int", "moved": "boolean", "week_start": "date"},
-    partition_by=["week_start"],
-)
+_CASE = {**_BRANCH_ITEM, "fecha": "date", "status": "string", "delay_days": "int"}
+SIGHTINGS = Layout({**_CASE, "moved": "boolean", "week_start": "date"}, partition_by=["week_start"])
 
 
 def keep_balances(

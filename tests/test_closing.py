@@ -26,12 +26,13 @@ def stop(*arguments) -> None:
 
 def test_a_late_price_is_an_adjustment_and_a_resumed_close_posts_nothing_twice(spark, tmp_path, database, monkeypatch):
     # Five units gain 2 each in January. A cut of 1, also in January, is loaded only after that month's close.
+    late = price("A", jan(20), 11, fecha_carga=datetime(2024, 2, 9))
     data = retail_data(
         spark,
         tmp_path,
         branches=[{"sucursal": "01"}],
         items=[item(1, "A")],
-        prices=[price("A", jan(1), 10), price("A", jan(9), 12), price("A", jan(20), 11, fecha_carga=datetime(2024, 2, 9))],
+        prices=[price("A", jan(1), 10), price("A", jan(9), 12), late],
         stock=[snapshot(1, jan(1), 5)],
     )
     books = Period(jan(1), FEBRUARY.last)

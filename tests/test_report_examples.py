@@ -192,13 +192,14 @@ def test_shrinkage_adds_waste_adjustments_and_what_nothing_explains(spark, tmp_p
 
 def test_last_in_first_out_leaves_the_oldest_layers(spark, tmp_path):
     # 5 units open the period and two purchases of 4 follow. Selling 6 takes all of the second and half of the first.
+    purchases = [movement(1, jan(day), 4, "1", tipo_movimiento="COMPRA") for day in (5, 9)]
     data = retail_data(
         spark,
         tmp_path,
         items=[item(1, "A")],
         prices=[price("A", jan(day), cost) for day, cost in ((1, 10), (5, 12), (9, 15))],
         stock=[snapshot(1, jan(1), 5)],
-        movements=[*(movement(1, jan(day), 4, "1", tipo_movimiento="COMPRA") for day in (5, 9)), movement(1, jan(20), 6)],
+        movements=[*purchases, movement(1, jan(20), 6)],
     )
     layers = lifo_layers(data, Period(jan(2), jan(31))).select("inflow_day", "layer_units", "unrealized_gain")
     assert set(bag(layers)) == {(jan(1), 5, 25), (jan(5), 2, 6)}

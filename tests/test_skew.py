@@ -133,11 +133,12 @@ def test_no_task_is_left_with_a_hot_key(cluster, skewed_dir, name):
 
 def test_many_recounts_and_prices_on_one_item_day_stay_spread_out(cluster, tmp_path):
     day, others = date(2024, 3, 29), range(2, 300)
+    ties = [price("B1", day, cost % 9) for cost in range(20)]
     data_dir = write_tables(
         tmp_path,
         items=[item(code, f"B{code}") for code in (1, *others)],
         stock=[*(snapshot(1, day, units) for units in range(1000)), *(snapshot(code, day, code) for code in others)],
-        prices=[*(price("B1", day, cost % 9) for cost in range(20)), *(price(f"B{code}", day, code) for code in others)],
+        prices=[*ties, *(price(f"B{code}", day, code) for code in others)],
     )
     result = ready_made_queries()["holding_result"](cluster, data_dir)
     assert_matches_sql(result, statement("holding_result"), data_dir)
