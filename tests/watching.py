@@ -34,7 +34,7 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     job()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    stages = {stage for info in jobs for stage in info.stageIds}
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
