@@ -65,16 +65,24 @@ def count_tokens(
         looked_up = materialize(distinct.join(stored, "digest", "left"), folder)
         counts = looked_up.where("n_tokens IS NOT NULL").select("digest", "n_tokens", F.lit(True).alias("cached"))
         misses = looked_up.where("n_tokens IS NULL").select("doc_id", "digest")
-        if n_misses := misses.count():
-            unknown = filter_by_ids(texts, misses, keep=True).select(digest, "text")
-            if filter_by_ids(rows, misses, keep=True).count() > n_misses:
-                # An id that several rows share has brought more than its one text.
-                unknown = unknown.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+        if not misses.isEmpty():
+            unknown = _one_text_each(texts.withColumn("digest", digest), rows, misses, folder)
             counts = counts.union(cache.append(_encode(unknown, vocabulary)).withColumn("cached", F.lit(False)))
         counts = materialize(counts)
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
+def _one_text_each(texts: DataFrame, rows: DataFrame, misses: DataFrame, folder: str) -> DataFrame:
+    """A text for each missing digest, picked by the shorter of two lists: the ids to take, or those to pass over."""
+    passed_over = materialize(rows.select("doc_id").subtract(misses.select("doc_id")), folder)
+    listed, keep = (misses, True) if misses.count() < passed_over.count() else (passed_over, False)
+    picked = filter_by_ids(texts, listed, keep=keep).select("digest", "text")
+    if rows.count() == rows.select("doc_id").distinct().count():
+        return picked
+    # An id that several rows share may have brought more than its one text.
+    return picked.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+
+
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoder = Encoder(vocabulary)
 
