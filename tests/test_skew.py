@@ -23,6 +23,7 @@ from shelfworth.sources.dataset import RetailData
 from shelfworth.statements import statement
 from tests.comparing import assert_matches_sql
 from tests.tables import item, movement, price, snapshot, write_tables
+from tests.watching import watching_writes
 
 ITEMS, ROWS, PARTITIONS = 1_500, 24_000, 16
 
@@ -131,6 +132,22 @@ def test_no_task_is_left_with_a_hot_key(cluster, skewed_dir, name):
     assert largest_unsplittable_share(result) < MAX_SHARE
 
 
+@pytest.mark.parametrize(
+    "name", ["closing_price_holding_run", "reorder_points", "holding_anomaly_scores", "stream_stock_balance"]
+)
+def test_no_step_that_a_job_saves_is_left_with_a_hot_key(cluster, skewed_dir, name):
+    shares = []
+
+    def measure(rows: DataFrame) -> None:
+        rows.toArrow()
+        if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+            shares.append(largest_unsplittable_share(rows))
+
+    with watching_writes(measure):
+        measure(ready_made_queries()[name](cluster, skewed_dir))
+    assert max(shares) < MAX_SHARE
+
+
 def test_many_recounts_and_prices_on_one_item_day_stay_spread_out(cluster, tmp_path):
     day, others = date(2024, 3, 29), range(2, 300)
     ties = [price("B1", day, cost % 9) for cost in range(20)]
