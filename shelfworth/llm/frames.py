@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,10 @@ from shelfworth.operators.joins import broadcast_up_to
 # The most ids or hashes that a join copies to every executor.
 BROADCAST_VALUES = 1_000_000
 
+# The text that Spark hands to Python at once. Its own default takes hundreds of megabytes beside an executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` doesn't have."""
@@ -66,20 +70,22 @@ def arrow_layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def per_text(measure: Callable[..., Mapping], schema: str, text: Column | str, *more: Column | str) -> Column:
-    """A struct that ``measure`` computes from slices of a text column and of ``more`` columns.
+def with_measured(
+    rows: DataFrame, name: str, measure: Callable[..., Mapping], schema: str, text: Column | str, *more: Column | str
+) -> DataFrame:
+    """Add the struct ``name``, which ``measure`` computes from slices of a text column and of ``more`` columns.
 
-    ``measure`` returns one sequence for each field of ``schema``. Use the result in a ``select``: it
-    passes through a generator, so that filters on its fields can't make Spark compute it twice.
+    ``measure`` returns one sequence for each field of ``schema``. The struct passes through a generator, so that
+    filters on its fields can't make Spark compute it twice.
     """
     layout = arrow_layout(schema)
 
     def measure_batch(*columns: pa.Array) -> pa.Array:
-        parts = [measure(*(column[rows] for column in columns)) for rows in slices(columns[0])]
+        parts = [measure(*(column[part] for column in columns)) for part in slices(columns[0])]
         return pa.concat_arrays([pa.RecordBatch.from_pydict(part, layout).to_struct_array() for part in parts])
 
-    measured = F.arrow_udf(measure_batch, schema)(text, *more)
-    return F.explode(F.array(measured))
+    _bound_batches(rows.sparkSession)
+    return rows.withColumn(name, F.explode(F.array(F.arrow_udf(measure_batch, schema)(text, *more))))
 
 
 def map_texts(
@@ -93,9 +99,16 @@ def map_texts(
             for part in slices(batch["text"], slice_bytes):
                 yield pa.RecordBatch.from_pydict(produce(batch[part]), layout)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(produce_all, schema)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the ``doc_id``, as a 64-bit integer, and the whole ``text``."""
     return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark reads the batch size when a plan runs, so it is set on the session, unless the caller has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

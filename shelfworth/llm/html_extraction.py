@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import per_text, whole_text
+from shelfworth.llm.frames import whole_text, with_measured
 from shelfworth.llm.hosts import host_key, is_recurring, recurring_parts, with_recurring_parts
 from shelfworth.llm.html_blocks import page_blocks
 from shelfworth.sources.scratch import materialize
@@ -33,10 +33,9 @@ def extract_main_text(
     any length and depth are read whole. A page whose URL is null or names no host is judged by its markup alone.
     Other columns are ignored.
     """
-    parsed = per_text(_blocks_of, _BLOCKS, whole_text("html"))
-    hosted = pages.select("page_id", "url", _host("url").alias("host"), parsed.alias("parsed"))
+    parsed = with_measured(pages, "parsed", _blocks_of, _BLOCKS, whole_text("html"))
     content = F.xxhash64("parsed.blocks.text").alias("content")
-    blocks = materialize(hosted.select("page_id", "url", "host", "parsed.blocks", content))
+    blocks = materialize(parsed.select("page_id", "url", _host("url").alias("host"), "parsed.blocks", content))
 
     subtrees = F.array_distinct(F.arrays_zip(*(F.col("blocks")[name].alias(name) for name in ("part", "central"))))
     distinct_pages = blocks.where("host IS NOT NULL").groupBy("host", "content").agg(F.min(subtrees).alias("subtrees"))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import map_texts
+from shelfworth.llm.frames import BATCH_BYTES, map_texts
 from shelfworth.llm.texts import ALPHANUMERIC, Spans, Texts, byte_class, hash_spans, run_starts
 
 FOLDS = 3
@@ -21,8 +21,6 @@ GRADES = ((8, 10), (25, 10), (25, 200))
 _LETTERS = byte_class(rb"[A-Za-z]")
 _STAND_INS = byte_class(rb"[013457@$!]")
 _MEANT = np.frombuffer(bytes.maketrans(b"013457@$!", b"oieastasi"), np.uint8)
-# Terms are summed over this much text before they leave a task's Python.
-_COUNTING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -88,7 +86,7 @@ def learn_lexicon(examples: DataFrame, totals: np.ndarray, max_terms: int) -> Le
         return _grade(texts_with_term(1, left_out), texts_with_term(0, left_out), all_toxic, all_clean)
 
     graded = (
-        map_texts(examples, count, ", ".join(f"{name} long" for name in ("term", *counters)), _COUNTING_BYTES)
+        map_texts(examples, count, ", ".join(f"{name} long" for name in ("term", *counters)), BATCH_BYTES)
         .groupBy("term")
         .agg(F.array(*map(grade, range(FOLDS + 1))).alias("grades"), texts_with_term(1, FOLDS).alias("toxic"))
         .where(F.array_max("grades") > 0)

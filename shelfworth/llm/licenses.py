@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfworth.llm.frames import per_text, whole_text
+from shelfworth.llm.frames import whole_text, with_measured
 from shelfworth.llm.license_signatures import SIGNATURES, Signature
 from shelfworth.llm.texts import ALPHANUMERIC
 
@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
             detections.append(_resolve(_match(words, opened)) if opened else [])
         return {"n_words": n_words, "detections": detections}
 
-    return docs.withColumn("licenses", per_text(scan, _SCAN, whole_text("text")))
+    return with_measured(docs, "licenses", scan, _SCAN, whole_text("text"))
 
 
 def _match(words: list[bytes], rules: list[tuple[int, Signature, bytes]]) -> list[tuple[int, int, Signature]]:

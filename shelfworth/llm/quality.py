@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.llm.frames import arrow_layout, broadcast_if_small, filter_by_ids, free_name
-from shelfworth.llm.quality_signals import text_counts
+from shelfworth.llm.quality_signals import with_text_counts
 from shelfworth.llm.risk_control import choose_rung, upper_bound
 from shelfworth.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def measure_quality(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         .withField("first_rung", weakest.rung)
         .withField("weakest_rule", weakest.rule)
     )
-    return docs.withColumn(name, text_counts("text")).withColumn("quality", quality).drop(name)
+    return with_text_counts(docs, name).withColumn("quality", quality).drop(name)
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, *, max_rate: float = 0.05, doubt: float = 0.05) -> Calibration:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 
-from shelfworth.llm.frames import per_text, whole_text
+from shelfworth.llm.frames import whole_text, with_measured
 from shelfworth.llm.texts import NOT_SPACE, Spans, Texts, byte_class, mix, run_starts
 
 REPEAT_WINDOW = 5
@@ -23,14 +23,14 @@ COUNTS = ("n_words", *_CHARACTER_COUNTS, "n_short_words", "n_echo_words", "n_rep
 _IN_LINE = byte_class(rb"[^\n]")
 
 
-def text_counts(text: Column | str) -> Column:
-    """A struct of all ``COUNTS`` of a whole text, for use in a ``select``. A null text has none of anything.
+def with_text_counts(docs: DataFrame, name: str) -> DataFrame:
+    """Add the struct ``name`` with all ``COUNTS`` of the whole ``text``. A null text has none of anything.
 
     ``word_chars`` counts the code points in words, ``n_echo_words`` the words that equal the one before, and
     ``n_repeat_words`` the words in any window of five that the text has twice. ``n_lines`` counts the lines that
     hold a word, and ``n_dup_lines`` those of them that equal an earlier one.
     """
-    return per_text(_measure, ", ".join(f"{name} long" for name in COUNTS), whole_text(text))
+    return with_measured(docs, name, _measure, ", ".join(f"{count} long" for count in COUNTS), whole_text("text"))
 
 
 def _measure(column: pa.Array) -> dict[str, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import broadcast_if_small, id_and_text, per_text
+from shelfworth.llm.frames import broadcast_if_small, id_and_text, with_measured
 from shelfworth.llm.lexicon import FOLDS, Lexicon, learn_lexicon
 from shelfworth.llm.texts import lists
 from shelfworth.llm.toxicity_features import FEATURES, dense_features
@@ -105,7 +105,7 @@ def _with_features(texts: DataFrame, fold: Column, lexicon: Lexicon) -> DataFram
         table = dense_features(column, folds.to_numpy(), lexicon)
         return {"values": lists(table.ravel(), np.full(len(table), len(FEATURES)))}
 
-    measured = texts.withColumn("features", per_text(measure, "values array<double>", "text", fold))
+    measured = with_measured(texts, "features", measure, "values array<double>", "text", fold)
     return measured.withColumn("features", array_to_vector(F.col("features")["values"]))
 
 
