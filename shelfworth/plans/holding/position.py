@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.operators.bags import count_copies, repeat_copies, split_into_lots
-from shelfworth.operators.joins import broadcast_up_to, join_lookup
+from shelfworth.operators.joins import MAX_BROADCAST_ROWS, broadcast_up_to, join_lookup
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items, shared_barcodes
@@ -121,7 +121,9 @@ def shared_barcode_moves(data: RetailData, period: Period) -> DataFrame:
     """
     shared = shared_barcodes(active_items(data.items).select("codigo", "barras")).distinct()
     lines = data.movements.where(period.covers("fecha")).select("sucursal", item_code(), "fecha")
-    moves = lines.join(broadcast_up_to(shared), "codigo")
+    # A small master bounds its shared barcodes, and is counted far sooner than they are.
+    bounded = F.broadcast(shared) if data.items.count() <= MAX_BROADCAST_ROWS else broadcast_up_to(shared)
+    moves = lines.join(bounded, "codigo")
     return moves.groupBy("barras", "fecha").agg(F.collect_set("sucursal").alias("moved_in"))
 
 
@@ -198,24 +200,23 @@ def _price_events(history: DataFrame, period: Period, ties: str, moves: DataFram
     entries = price_history(history).where(F.col("barras").isNotNull()).withColumn("block", id_block())
     block = ["barras", PRICE_DAY, "block"]
     summaries = entries.groupBy(*block).agg(F.max(PRICE_ID).alias("last_id"), F.max_by("costo", PRICE_ID).alias("cost"))
+    same_day = Window.partitionBy("barras").orderBy(PRICE_DAY).rangeBetween(Window.currentRow, Window.currentRow)
     if moves is not None:
-        same_day = Window.partitionBy("barras").orderBy(PRICE_DAY).rangeBetween(Window.currentRow, Window.currentRow)
         summaries = (
             summaries.unionByName(moves.withColumnRenamed("fecha", PRICE_DAY), allowMissingColumns=True)
             .withColumn("moved_in", F.first("moved_in", ignorenulls=True).over(same_day))
             .where(F.col("block").isNotNull())
         )
     in_order = Window.partitionBy("barras").orderBy(PRICE_DAY, "block")
-    later_days = Window.partitionBy("barras").orderBy(F.unix_date(PRICE_DAY).desc())
-    next_day = F.min(PRICE_DAY).over(later_days.rangeBetween(Window.unboundedPreceding, -1))
+    next_day = F.lead(PRICE_DAY).over(in_order)
     timeline = summaries.withColumns(
         {
             "fecha": F.col(PRICE_DAY),
             "cost": F.lag("cost").over(in_order),
-            "last_id": F.when(~F.lead(PRICE_DAY).over(in_order).eqNullSafe(F.col(PRICE_DAY)), F.col("last_id")),
+            "last_id": F.when(~next_day.eqNullSafe(F.col(PRICE_DAY)), F.col("last_id")),
             "carried_until": F.coalesce(F.date_sub(next_day, 1), F.lit(period.last)),
         }
-    )
+    ).withColumn("carried_until", F.max("carried_until").over(same_day))
 
     in_block = Window.partitionBy(*block).orderBy(PRICE_ID)
     cost_before = F.when(F.row_number().over(in_block) == 1, F.col("cost")).otherwise(F.lag("costo").over(in_block))

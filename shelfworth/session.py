@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and reruns repeat plans that have more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # By default each folder of a partitioned table is listed by a task of its own, which costs more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

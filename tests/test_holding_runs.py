@@ -209,9 +209,13 @@ def test_an_ordinary_night_leaves_the_old_history_unshuffled_and_still_sees_late
     tables["prices"] += [price("B", past[500], 7, **loaded(jan(3))), price("A", past[1], 99, **loaded(jan(3)))]
     assert rows_after_night(jan(3)) < 500
 
+    # A week later the carry is renewed from the old one.
+    tables["stock"].append(snapshot(2, jan(5), 77, **loaded(jan(6))))
+    assert rows_after_night(jan(12)) < 500
+
     # A row that claims to have been loaded long ago makes the night go through everything again.
     tables["stock"].append(snapshot(3, past[900], 4, **loaded(past[900])))
-    assert rows_after_night(jan(4)) > len(past)
+    assert rows_after_night(jan(13)) > len(past)
 
 
 def test_the_tie_rule_decides_which_of_a_days_prices_are_carried(spark, tmp_path, database):
