@@ -44,12 +44,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return broadcast_up_to(lookup, BROADCAST_VALUES)
 
 
+def with_listed(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: whether the row's ``doc_id`` is among the saved ``ids``. Null equals null.
+
+    The ids are packed as bits, 64 neighbours to a row. If documents are numbered densely, tens of millions of them
+    thus stay within the broadcast bound.
+    """
+    key, packed = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), free_name(docs, "packed_ids")
+    cell, bit = F.shiftright(key, 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    cells = ids.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).select(F.struct("*").alias(packed))
+    is_listed = (F.col(packed).bits.bitwiseAND(bit) != 0).eqNullSafe(True)
+    joined = docs.join(broadcast_if_small(cells), cell == F.col(packed).cell, "left")
+    return joined.withColumn(name, is_listed).drop(packed)
+
+
 def filter_by_ids(docs: DataFrame, ids: DataFrame, *, keep: bool) -> DataFrame:
-    """The rows whose ``doc_id`` is (``keep``) or is not among the saved ``ids``. Null equals null."""
-    # A single integer key makes a far smaller hash table than a null-safe comparison does.
-    name, key = free_name(docs, "listed_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    listed = broadcast_if_small(ids.select(key.alias(name)))
-    return docs.join(listed, key == F.col(name), "left_semi" if keep else "left_anti")
+    """The rows whose ``doc_id`` is (``keep``) or is not among the saved ``ids``."""
+    name = free_name(docs, "is_listed")
+    return with_listed(docs, ids, name).where(F.col(name) == keep).drop(name)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

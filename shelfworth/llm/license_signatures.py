@@ -333,7 +333,7 @@ artistic-1.0-perl perl            under the same terms as perl(?: 5)? itself
 cc0-1.0           waived          (?:has|have) waived all copyright and related or neighbou?ring rights
     """,
     "denial": r"""
--                 domain          (?:not|never) (?:been )?(?:released |placed |dedicated )?(?:in|into|to) the public domain
+-                 domain          (?:not|never) (?:been )?(?:released |placed |put )?(?:in|into|to) the public domain
 -                 under           (?:not|never|no longer) (?:licen[cs]ed|released|available) under (?:the |an? )?\S+
 -                 with            (?:incompatible|not compatible) with the (?:gnu|[al]?gpl|apache|mit|mozilla)
     """,

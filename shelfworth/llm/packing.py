@@ -61,9 +61,9 @@ def pack_pieces(pieces: DataFrame, *, window: int, unit: int = 8, depth: int = 3
     """
     if window % unit:
         raise ValueError(f"the unit, {unit}, must divide the window, {window}")
-    spark, columns = pieces.sparkSession, pieces.drop("sequence_id", "offset").columns
+    spark, unplaced = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     with working_folder(spark) as folder:
-        sized = pieces.select(F.struct(*columns).alias("piece"), F.ceil(F.col("length") / unit).alias("size"))
+        sized = unplaced.select(F.struct("*").alias("piece"), F.ceil(F.col("length") / unit).alias("size"))
         sized = materialize(sized, folder)
         histogram = np.zeros(window // unit + 1, np.int64)
         fitting_size = F.when(F.col("size").between(1, window // unit), F.col("size"))

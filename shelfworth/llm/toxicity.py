@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import broadcast_if_small, id_and_text, with_measured
+from shelfworth.llm.frames import filter_by_ids, id_and_text, with_listed, with_measured
 from shelfworth.llm.lexicon import FOLDS, Lexicon, learn_lexicon
 from shelfworth.llm.texts import lists
 from shelfworth.llm.toxicity_features import FEATURES, dense_features
@@ -66,15 +66,11 @@ def train_toxicity(
     Null ids and labels are passed over, and an id that is labelled both ways counts as toxic. Equal texts fall into
     the same fold and part, so no text helps to judge its own copy. Without labels every score is 0.
     """
-    is_toxic = F.max(F.col("toxic") == 1).cast("int").alias("label")
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(is_toxic)
+    labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    texts = with_listed(filter_by_ids(id_and_text(docs), labelled, keep=True), labelled.where("toxic = 1"), "label")
     with working_folder(docs.sparkSession) as folder:
-        examples = (
-            id_and_text(docs)
-            .join(broadcast_if_small(materialize(known, folder)), "doc_id")
-            .select("text", "label", F.xxhash64("text").alias("key"))
-            .withColumn("fold", F.pmod("key", F.lit(FOLDS)))
-        )
+        keyed = texts.select("text", F.col("label").cast("int"), F.xxhash64("text").alias("key"))
+        examples = materialize(keyed.withColumn("fold", F.pmod("key", F.lit(FOLDS))), folder)
         totals = np.zeros((FOLDS, 2), np.int64)
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             totals[fold, label] = count

@@ -20,8 +20,8 @@ DOCUMENTS = pa.schema(
 
 # Names that the operators use for their working and result columns.
 CLASHING_NAMES = (
-    "boilerplate chosen count counts digest features host kept_lines label listed_id n_lines own_quality page part"
-    " piece quality recurring row salt score size start"
+    "boilerplate chosen count counts digest features host kept_lines is_listed label n_lines own_quality"
+    " packed_ids page part piece quality recurring row salt score size start"
 ).split()
 
 
