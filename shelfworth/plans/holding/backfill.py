@@ -17,9 +17,9 @@ from shelfworth.functions.text import read_day
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
-from shelfworth.plans.holding.position import position_spans
-from shelfworth.plans.holding.result import HOLDING_TABLE, table_rows, with_results
-from shelfworth.plans.holding.scope import for_branches
+from shelfworth.plans.holding.position import check_tie_rule, position_spans
+from shelfworth.plans.holding.result import holding_layout, table_rows, with_results
+from shelfworth.plans.holding.scope import for_runs
 from shelfworth.sources.dataset import RetailData
 from shelfworth.sources.schemas import RUN_REQUESTS
 from shelfworth.sources.scratch import materialize, working_folder
@@ -46,15 +46,18 @@ def checked_requests(data: RetailData) -> DataFrame:
     )
 
 
-def run_queue(data: RetailData, output_table: str, log_table: str, wave_size: int = 50) -> Table:
+def run_queue(data: RetailData, output_table: str, log_table: str, wave_size: int = 50, ties: str = "all") -> Table:
     """Carry out the requests that ``log_table`` doesn't list yet, ``wave_size`` at a time.
 
     Rejected requests are logged with their reason, and finished ones as soon as their wave is
     written. After a stop, calling this again redoes at most the wave that was under way.
+    As in a single run, quantities keep their decimals and ``ties`` says which prices are carried forward.
     """
     if wave_size < 1:
         raise ValueError("a wave must hold at least one request")
-    table = Table.open(data.spark, output_table, HOLDING_TABLE)
+    check_tie_rule(ties)
+    data = data.weighed()
+    table = Table.open(data.spark, output_table, holding_layout(data))
     log = Table.open(data.spark, log_table, RUN_LOG)
 
     def unlogged(requests: DataFrame) -> DataFrame:
@@ -69,15 +72,19 @@ def run_queue(data: RetailData, output_table: str, log_table: str, wave_size: in
             logger.info("running requests %s", request_ids)
             running = valid.where(F.col("id_corrida").isin(request_ids))
             finished = valid.join(log.read().where(F.col("status") == "finished"), "id_corrida", "left_semi")
-            table.replace_partitions(_wave_rows(_spans_for(data, wave), running, finished))
+            table.replace_partitions(_wave_rows(_spans_for(data, wave, ties), running, finished))
             log.append(running.withColumn("status", F.lit("finished")))
     return table
 
 
-def _spans_for(data: RetailData, wave: Sequence[Row]) -> DataFrame:
-    """The position of all branches and days that a wave names. It doesn't depend on the period asked for."""
-    period = Period(min(request.first_day for request in wave), max(request.last_day for request in wave))
-    return position_spans(for_branches(data, {request.sucursal for request in wave}), period)
+def _spans_for(data: RetailData, wave: Sequence[Row], ties: str) -> DataFrame:
+    """Position spans that are right for each branch on the days that the wave asks of it, and on those alone.
+
+    The prices are prepared once for all requests, while each branch reads only the rows of its own.
+    """
+    runs = [(request.sucursal, Period(request.first_day, request.last_day)) for request in wave]
+    all_days = Period(min(period.first for _, period in runs), max(period.last for _, period in runs))
+    return position_spans(for_runs(data, runs), all_days, ties=ties)
 
 
 def _wave_rows(spans: DataFrame, running: DataFrame, finished: DataFrame) -> DataFrame:

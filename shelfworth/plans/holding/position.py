@@ -61,6 +61,12 @@ class DayCase(IntEnum):
         return self in (DayCase.MOVED_AND_REPRICED, DayCase.REPRICED)
 
 
+def check_tie_rule(ties: str) -> None:
+    """Raise ``ValueError`` unless ``ties`` is one of the ``TIE_RULES``."""
+    if ties not in TIE_RULES:
+        raise ValueError(f"{ties!r} is not one of the tie rules {TIE_RULES}")
+
+
 def position_spans(
     data: RetailData, period: Period, case: DayCase | None = None, codes: DataFrame | None = None, ties: str = "all"
 ) -> DataFrame:
@@ -70,8 +76,7 @@ def position_spans(
     the greatest stock figure of their days. ``case`` keeps only the days of that case, and ``codes`` only the
     items that it lists in ``codigo``.
     """
-    if ties not in TIE_RULES:
-        raise ValueError(f"{ties!r} is not one of the tie rules {TIE_RULES}")
+    check_tie_rule(ties)
     if case is not None and case.moved:
         data = data.replace(stock=data.stock.where(period.covers("fecha_stock")))
     barcodes = _only(active_barcodes(data.items).where(F.col("barras").isNotNull()), codes)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,21 @@ def for_branch(data: RetailData, branch: str) -> RetailData:
     """One branch's movements and stock. A stock table without a branch column is that branch's own."""
     if "sucursal" not in data.stock.columns:
         data = data.replace(stock=data.stock.withColumn("sucursal", F.lit(branch)))
-    return for_branches(data, [branch])
+    wanted = F.col("sucursal") == branch
+    return data.replace(movements=data.movements.where(wanted), stock=data.stock.where(wanted))
 
 
-def for_branches(data: RetailData, branches: Collection[str]) -> RetailData:
-    """The movements and stock of the given branches."""
-    wanted = F.col("sucursal").isin(sorted(branches))
-    return data.replace(movements=data.movements.where(wanted), stock=data.stock.where(wanted))
+def for_runs(data: RetailData, runs: Collection[tuple[str, Period]]) -> RetailData:
+    """What one or more runs, each a branch and a period, need: its movements on those days, its stock up to the last.
+
+    A day's position doesn't depend on the movements of other days. Both filters reach the scans.
+    """
+    moved = [(F.col("sucursal") == branch) & period.covers("fecha") for branch, period in runs]
+    counted = [(F.col("sucursal") == branch) & (F.col("fecha_stock") <= F.lit(period.last)) for branch, period in runs]
+    return data.replace(
+        movements=data.movements.where(reduce(operator.or_, moved)),
+        stock=data.stock.where(reduce(operator.or_, counted)),
+    )
 
 
 def for_chain(data: RetailData) -> RetailData:

@@ -135,14 +135,38 @@ def test_a_restatement_empties_a_day_that_lost_its_rows_and_spares_the_others(sp
     assert files_by_day(table) == {day: before[day] for day in (jan(2), jan(4))}
 
 
+def test_a_backfill_takes_the_tie_rule_and_reads_no_branch_beyond_its_own_days(spark, tmp_path, database):
+    days = [jan(1) + timedelta(age) for age in range(2000)]
+    runs = {"01": Period(days[0], days[2]), "02": Period(days[-2], days[-1])}
+    requests = [
+        {"id_corrida": number, "sucursal": branch, "fecha_inicial": str(period.first), "fecha_final": str(period.last)}
+        for number, (branch, period) in enumerate(runs.items())
+    ]
+    data = retail_data(
+        spark,
+        tmp_path,
+        items=[item(1, "A")],
+        prices=[{**price("A", jan(1), 10 * entry), "id_costo_unificado": entry} for entry in (1, 2)],
+        movements=[movement(1, day, 1) for day in days],
+        stock=[*(snapshot(1, day, 5) for day in days), {**snapshot(1, jan(1), 7), "sucursal": "02"}],
+        branches=[{"sucursal": branch} for branch in runs],
+        run_requests=requests,
+    )
+    output, log = f"{database}.holding", f"{database}.log"
+    assert shuffled_rows(spark, lambda: backfill.run_queue(data, output, log, ties="latest_id")) < 500
+    rows = spark.table(output).select("sucursal", "fecha_stock", "total_unidades", "costo_unitario")
+    expected = [*(("01", day, 5, 20) for day in days[:3]), *(("02", day, 7, 20) for day in days[-2:])]
+    assert sorted(rows.collect()) == expected
+
+
 def test_a_stopped_backfill_resumes_with_the_unfinished_requests(spark, messy, database, monkeypatch):
     spans_for, started = backfill._spans_for, []
 
-    def stopping_once(data, wave):
+    def stopping_once(data, wave, ties):
         started.append([request.id_corrida for request in wave])
         if len(started) == 2:
             raise InterruptedError
-        return spans_for(data, wave)
+        return spans_for(data, wave, ties)
 
     unbroken = backfill.run_queue(messy, f"{database}.unbroken", f"{database}.unbroken_log")
     monkeypatch.setattr(backfill, "_spans_for", stopping_once)
