@@ -52,9 +52,9 @@ def verify(data: RetailData, branch: str, holding_table: str, period: Period, ti
     return 1 if days else 0
 
 
-def backfill(data: RetailData, output_table: str, log_table: str) -> None:
+def backfill(data: RetailData, output_table: str, log_table: str, ties: str = "all") -> None:
     """Work off the scheduler's run requests."""
-    run_queue(data, output_table, log_table)
+    run_queue(data, output_table, log_table, ties=ties)
 
 
 def close(data: RetailData, journal_table: str, period: Period) -> None:
@@ -100,10 +100,10 @@ def rebuild_ledger(data: RetailData, output_table: str, period: Period) -> None:
 
 
 def keep_holding(
-    data: RetailData, inbox: str, branch: str, table: str, period: Period, stream: StreamRun
+    data: RetailData, inbox: str, branch: str, table: str, period: Period, stream: StreamRun, ties: str = "all"
 ) -> StreamingQuery:
     """Keep a branch's holding table current."""
-    return holding.keep_holding_table(with_feeds(data, inbox), branch, period, table, stream)
+    return holding.keep_holding_table(with_feeds(data, inbox), branch, period, table, stream, ties)
 
 
 def keep_totals(data: RetailData, inbox: str, table: str, stream: StreamRun) -> StreamingQuery:
