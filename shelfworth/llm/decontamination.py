@@ -2,7 +2,8 @@
 
 Words are runs of letters and digits in lower case, so punctuation and layout don't matter.
 
-1. Items are cut into segments of at most 64 words, and a segment's seeds are its n-grams.
+1. Items are cut into segments of at most 64 words, and a segment's seeds are its n-grams. The segments of a long
+   item overlap by half, so an excerpt of 33 words is found wherever in the item it begins.
 2. The seeds are counted over the whole corpus, and each segment keeps its rarer ones. Rarity is relative to the
    segment, so stock phrases go, while an item that has leaked a million times keeps its seeds.
 3. Passages around rare seeds are joined to the segments that have those seeds.
@@ -85,13 +86,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def _segments(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``segment`` with its ``words``, ``seeds`` and ``item_id``. A long item is cut into equal parts."""
+    """Each distinct ``segment`` with its ``words``, ``seeds`` and ``item_id``. Those of one item are equally long."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = _words(batch)
-        parts = -(-words.counts // SEGMENT_WORDS)
-        item, part = ragged(parts)
-        first, end = (offsets(words.counts)[item] + words.counts[item] * (part + k) // parts[item] for k in (0, 1))
+        halves = 2 * -(-words.counts // SEGMENT_WORDS)
+        item, half = ragged(np.maximum(halves - 1, 0))
+        first, end = (offsets(words.counts)[item] + words.counts[item] * (half + k) // halves[item] for k in (0, 2))
         hashes, places = words.ngrams(seed_words)
         seeds = _ranges(hashes.view(np.int64), np.searchsorted(places, first), np.searchsorted(places, end))
         return {"item_id": batch["item_id"].take(item), "words": _ranges(_codes(words), first, end), "seeds": seeds}

@@ -83,6 +83,14 @@ def test_a_stock_phrase_is_no_leak_and_a_much_copied_item_still_is(spark):
     assert set(by_id(find_leaks(documents(spark, clean + copies), benchmark(spark, (1, item))))) == set(range(600, 900))
 
 
+@pytest.mark.parametrize("item_words", [65, 127, 128, 191])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark, item_words):
+    words = prose(4, item_words).split()
+    excerpts = [(first, embedded(" ".join(words[first : first + 33]), first)) for first in range(item_words - 32)]
+    leaks = find_leaks(documents(spark, [*excerpts, (-1, prose(5, 200))]), benchmark(spark, (1, " ".join(words))))
+    assert set(by_id(leaks)) == set(dict(excerpts))
+
+
 def test_odd_rows(spark):
     items = benchmark(spark, (5, ITEM), (4, ITEM), (None, LONG_ITEM), (6, None), (7, ""), (8, "two words"))
     rows = [(1, None), (2, ""), (3, "two words"), *[(4, ITEM)] * 2, (None, ITEM), (5, f"{prose(3, 200_000)} {ITEM}")]
