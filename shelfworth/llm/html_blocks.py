@@ -40,10 +40,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, slots=True)
 class _Element:
+    """A block element, with the nearest ``article`` around it and the nearest element that is marked as chrome."""
+
     tag: str
     parent: _Element | None = None
-    is_chrome: bool = False
     article: _Element | None = None
+    marked_by: _Element | None = None
     content: list[str] = field(default_factory=list)
     subtree: int = 0
 
@@ -54,24 +56,38 @@ def page_blocks(html: str) -> list[tuple[str | None, int, bool]]:
     ``subtree`` hashes the tags and texts of the block's element and all below it, and its parent's tag. ``central``
     blocks are those of the page's longest ``article`` or ``main``, or else of the element with the most paragraph
     text. ``text`` is None where the markup itself rules a block out: in chrome, or beside a marked article.
+    A form or a class such as ``sidebar-left`` around the page's own article is layout, and rules nothing in it out.
 
     Broken markup never fails: open elements end with their parent or the page, and stray end tags are passed over.
     """
     blocks = _Reader().read(html)
     articles, containers = Counter(), Counter()
     for text, element in blocks:
-        if not element.is_chrome:
+        if not element.marked_by:
             articles[element.article] += len(text)
             containers[element.parent] += len(text)
-    del articles[None]
+    loose_chars = articles.pop(None, 0)
+    articles = articles or _wrapped_articles(blocks, loose_chars)
     if not articles:
         densest = max(containers, key=containers.get, default=None)
-        return [(None if one.is_chrome else text, one.subtree, one.parent is densest) for text, one in blocks]
+        return [(None if one.marked_by else text, one.subtree, one.parent is densest) for text, one in blocks]
     article = max(articles, key=lambda found: (found.tag == "article", articles[found]))
-    inside = [one.article is article and not one.is_chrome for _, one in blocks]
+    inside = [one.article is article and one.marked_by is article.marked_by for _, one in blocks]
     return [(text if central else None, one.subtree, central) for (text, one), central in zip(blocks, inside)]
 
 
+def _wrapped_articles(blocks: list[tuple[str, _Element]], loose_chars: int) -> dict[_Element, int]:
+    """The lengths of the articles within layout that have a headline, and more text than lies outside all chrome."""
+    lengths, headed = Counter(), set()
+    for text, element in blocks:
+        article, wrapper = element.article, element.marked_by
+        if article and wrapper is article.marked_by and (wrapper.tag == "form" or wrapper.tag not in _CHROME_TAGS):
+            lengths[article] += len(text)
+            if element.tag == "h1":
+                headed.add(article)
+    return {article: length for article, length in lengths.items() if article in headed and length > loose_chars}
+
+
 class _Reader:
     """Follows the open block elements through a page. Inline elements matter only if they are chrome."""
 
@@ -128,8 +144,9 @@ class _Reader:
         # An article within an article is a comment on it.
         is_comment = tag == "article" and in_article and parent.article.tag == tag
         # Some sites wrap a whole page in a form; its main element is content all the same.
-        is_chrome = (parent.is_chrome and tag != "main") or is_comment or _is_chrome(tag, attributes, in_article)
-        self.element = _Element(tag, parent, is_chrome, parent.article)
+        self.element = _Element(tag, parent, parent.article, None if tag == "main" else parent.marked_by)
+        if is_comment or _is_chrome(tag, attributes, in_article):
+            self.element.marked_by = self.element
         if tag in ("article", "main"):
             self.element.article = self.element
         self.open_tags[tag] += 1

@@ -23,6 +23,10 @@ PAGES = {
     "<p>x</p><article><header><h1>t</h1></header><p>a</p><article>comment</article></article>": ["t", "a"],
     '<main><p>a</p><section class="comments"><article>a longer comment</article></section></main>': ["a"],
     "<form><p>search</p><main><p>a</main></form>": ["a"],
+    "<form><p>search</p><article><h1>t</h1><p>a<div class=ad>x</div></article></form>": ["t", "a"],
+    '<p>top</p><div class="sidebar-left"><article class="comments-open"><h1>t</h1><p>story</div>': ["t", "story"],
+    '<p>the story itself</p><div class="related"><article><h1>teaser</h1></article></div>': ["the story itself"],
+    '<aside><article><h1>teaser</h1></article></aside><div class="comments"><article>comment</article></div>': [],
     "<article>teaser</article><article><p>the story itself</article>": ["the story itself"],
     "<ul><li>a<li class=ad>x<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": ["a", "b", "c", "d", "e"],
     "<p>&#" + "9" * 5000 + ";": ["�"],
