@@ -47,6 +47,19 @@ def similar_pairs(
         return materialize(pairs), materialize(members)
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """From the results of ``similar_pairs``: each ``doc_id`` with ``n_links``, the other documents linked with it.
+
+    Copies are counted, never paired. A document without words or an id has no links.
+    """
+    groups = members.groupBy("representative").agg(F.count("*").alias("copies"))
+    both_ways = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("linked", "representative")
+    others = join_lookup(both_ways, groups, ["representative"]).select("linked", "copies")
+    own = groups.select("representative", (F.col("copies") - 1).alias("copies"))
+    totals = own.union(others).groupBy("representative").agg(F.sum("copies").alias("n_links"))
+    return join_lookup(members, totals, ["representative"], "left").select("doc_id", "n_links").fillna(0, ["n_links"])
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, threshold: float = 0.8, width: int = 5, pivots: int = 16, block_sets: int = 1024
 ) -> DataFrame:

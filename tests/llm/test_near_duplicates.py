@@ -12,7 +12,7 @@ import pytest
 
 from shelfworth.llm import frames, metric_join, queries, voronoi
 from shelfworth.llm.metric_join import JoinSettings, join_regions
-from shelfworth.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from shelfworth.llm.near_duplicates import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from shelfworth.sources.scratch import new_folder
 from tests.llm.corpus import documents, edited, prose, stated_rows, with_clashing_columns
 from tests.tables import bag
@@ -150,3 +150,11 @@ def test_a_threshold_of_nothing_is_refused(spark):
 
 def test_the_query_returns_what_its_statement_says(spark, sample_dir):
     assert bag(queries.near_duplicates(spark, sample_dir)) == stated_rows("near_duplicates", sample_dir)
+
+
+def test_links_are_counted_between_documents_with_all_their_copies(spark):
+    text = prose(1, 100)
+    chain = [text, edited(text, [10, 30]), edited(text, [10, 30, 50, 70])]
+    texts = [*[chain[0]] * 3, chain[1], *[chain[2]] * 2, prose(2, 100), "", "", None]
+    counts = link_counts(*similar_pairs(documents(spark, [*enumerate(texts), (None, text)])))
+    assert dict(counts.collect()) == {**dict(enumerate([3, 3, 3, 5, 2, 2, 0, 0, 0, 0])), None: 0}
