@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ import corpus_pipeline
 from shelfworth.llm.tokenizing import Vocabulary
 from shelfworth.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.tables import bag
 
 ITEM, MENU = prose(1, 30), "Home About Contact"
 CLEAN = {number: prose(100 + number, 120) for number in range(130)}
@@ -43,9 +47,28 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, corpus_dir
     assert all(row.n_chars == len(row.text) and set(row[5:]) == {"own"} for row in rows)
 
 
-def test_a_run_packs_exactly_what_was_kept(spark, corpus_dir):
+@pytest.fixture(scope="module")
+def manifest(spark, corpus_dir):
+    return corpus_pipeline.run(spark, corpus_dir)
+
+
+def test_a_run_that_keeps_losing_all_shuffle_output_gives_the_same_result(spark, corpus_dir, manifest):
+    """After every few jobs Spark forgets what was shuffled, as it does when the executor that held it is lost."""
+    context = spark.sparkContext._jsc.sc()
+    lost_at = [context.dagScheduler().numTotalJobs()]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(corpus_pipeline.run, spark, corpus_dir)
+        while not running.done():
+            if (jobs := context.dagScheduler().numTotalJobs()) >= lost_at[-1] + 5:
+                context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+                lost_at.append(jobs)
+            time.sleep(0.02)
+    assert len(lost_at) > 10 and bag(running.result()) == bag(manifest)
+
+
+def test_a_run_packs_exactly_what_was_kept(manifest):
     model = tokenizers.Tokenizer.from_buffer(Vocabulary.read("byte_bpe_50k.json").content)
-    packed = corpus_pipeline.run(spark, corpus_dir).groupBy("doc_id").sum("length").collect()
+    packed = manifest.groupBy("doc_id").sum("length").collect()
     kept = CLEAN | {row[0]: row[1] for row in ODD}
     assert dict(packed) == {doc_id: len(model.encode(text).ids) + 1 for doc_id, text in kept.items()}
 
