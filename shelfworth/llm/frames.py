@@ -110,6 +110,8 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], slice_bytes):
                 yield pa.RecordBatch.from_pydict(produce(batch[part]), layout)
+        # The worker outlives its task, and Arrow's pool would hold on to what the task has freed.
+        pa.default_memory_pool().release_unused()
 
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(produce_all, schema)

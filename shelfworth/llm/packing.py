@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import BATCH_BYTES, id_and_text, map_texts
+from shelfworth.llm.frames import id_and_text, map_texts
 from shelfworth.llm.packing_plan import Pattern, plan_packing
 from shelfworth.llm.texts import ragged
 from shelfworth.llm.tokenizing import Encoder, Vocabulary
 from shelfworth.operators.running import with_running_total
 from shelfworth.sources.scratch import materialize, working_folder
 
+# Each distinct word of a slice is encoded once. Larger slices save little time, and take some 20 times their size.
+_ENCODED_AT_ONCE = 1 << 20
+
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, *, window: int, end_id: int) -> DataFrame:
     """Each row's ids, followed by ``end_id``, in pieces of ``window`` ids and a last one with the rest.
@@ -45,8 +48,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, *, window: int, end
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    # Each distinct word of a slice is encoded once, so slices are as large as batches.
-    return map_texts(id_and_text(docs), cut, schema, BATCH_BYTES)
+    return map_texts(id_and_text(docs), cut, schema, _ENCODED_AT_ONCE)
 
 
 def pack_pieces(pieces: DataFrame, *, window: int, unit: int = 8, depth: int = 3) -> DataFrame:
