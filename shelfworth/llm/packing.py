@@ -1,7 +1,7 @@
 """Packing of documents into training sequences of a fixed window, with little padding and few cuts.
 
 ``cut_into_pieces`` tokenizes, ``pack_pieces`` places the pieces, and ``assemble_sequences`` writes the ids out.
-A document is cut only where it exceeds the window.
+``pack_sequences`` does the last two with the least moving of ids. A document is cut only where it exceeds the window.
 """
 
 from __future__ import annotations
@@ -84,12 +84,28 @@ def pack_pieces(pieces: DataFrame, *, window: int, unit: int = 8, depth: int = 3
 
 
 def assemble_sequences(placed: DataFrame, *, window: int, pad_id: int) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded to the window, and the ``lengths`` of its pieces for attention masks."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    """Per ``sequence_id``: its ``ids``, padded to the window, and the ``lengths`` of its pieces for attention masks.
+
+    ``doc_ids`` and ``starts`` say where each piece came from.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
     sequences = placed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    of_pieces = (F.col("pieces")[name].alias(f"{name}s") for name in ("length", "doc_id", "start"))
+    return sequences.select("sequence_id", padded.alias("ids"), *of_pieces)
+
+
+def pack_sequences(pieces: DataFrame, *, window: int, pad_id: int, **planning: int) -> DataFrame:
+    """The sequences that ``pack_pieces`` and ``assemble_sequences`` make of ``pieces``.
+
+    The ids are saved once and stay out of the numbering and placing, which move only a few numbers per piece.
+    Repeated pieces are all packed, other columns are ignored, and no pieces give no sequences.
+    """
+    piece_id = F.monotonically_increasing_id().alias("piece_id")
+    saved = materialize(pieces.select(piece_id, "doc_id", "start", "length", "ids"))
+    placed = pack_pieces(saved.drop("ids"), window=window, **planning)
+    return assemble_sequences(placed.join(saved.select("piece_id", "ids"), "piece_id"), window=window, pad_id=pad_id)
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:

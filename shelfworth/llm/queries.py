@@ -10,7 +10,7 @@ from shelfworth.llm.html_extraction import extract_main_text
 from shelfworth.llm.licenses import scan_licenses
 from shelfworth.llm.line_dedup import remove_boilerplate_lines
 from shelfworth.llm.near_duplicates import near_duplicate_groups
-from shelfworth.llm.packing import cut_into_pieces, pack_pieces
+from shelfworth.llm.packing import cut_into_pieces, pack_pieces, pack_sequences
 from shelfworth.llm.pii import find_personal_data
 from shelfworth.llm.quality import calibrate, judge_quality, measure_quality
 from shelfworth.llm.token_counts import count_tokens
@@ -19,7 +19,7 @@ from shelfworth.llm.toxicity import train_toxicity
 from shelfworth.sources.scratch import materialize, new_folder
 
 COUNTING_VOCABULARY, CONTEXT_LIMIT = "piece_bpe_32k.model", 4096
-PACKING_VOCABULARY, WINDOW, END_ID = "byte_bpe_50k.json", 2048, 1
+PACKING_VOCABULARY, WINDOW, END_ID, PAD_ID = "byte_bpe_50k.json", 2048, 1, 0
 HELD_OUT_ONE_IN = 5
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -65,9 +65,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The placed pieces of ``docs``, with a checksum in place of their ids."""
-    pieces = cut_into_pieces(docs, Vocabulary.read(PACKING_VOCABULARY), window=WINDOW, end_id=END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), window=WINDOW)
+    return pack_pieces(_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens"), window=WINDOW)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The padded sequences of token ids that ``packing_manifest`` describes."""
+    return pack_sequences(_pieces(docs), window=WINDOW, pad_id=PAD_ID)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, Vocabulary.read(PACKING_VOCABULARY), window=WINDOW, end_id=END_ID)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfworth.llm import queries
-from shelfworth.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from shelfworth.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, pack_sequences
 from shelfworth.llm.packing_plan import best_fit, full_patterns, plan_packing, solve_repeats
 from shelfworth.llm.tokenizing import Vocabulary
 from tests.llm.corpus import by_id, documents, prose, table, with_clashing_columns
@@ -94,6 +94,20 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark):
     assert read == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate(ids_of(text)))
 
 
+def test_sequences_say_where_each_of_their_ids_came_from(spark):
+    def sequences(rows: list[tuple]) -> list:
+        pieces = cut_into_pieces(documents(spark, rows), VOCABULARY, window=64, end_id=1)
+        return pack_sequences(pieces.selectExpr("*", "'own' AS piece_id"), window=64, pad_id=7, unit=1).collect()
+
+    rows, read = [(1, None), (2, ""), (None, "no id"), *[(3, "twice")] * 2, (3, "other"), (4, prose(1, 900))], Counter()
+    for sequence in sequences(rows):
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
+        for doc_id, start, ids in zip(sequence.doc_ids, sequence.starts, pieces):
+            read.update((doc_id, *token) for token in enumerate(ids.tolist(), start))
+    assert read == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate(ids_of(text)))
+    assert sequences([]) == []
+
+
 def test_placement_does_not_depend_on_partitioning(spark):
     pieces = spark.range(600).selectExpr("id AS doc_id", "0 AS start", "IF(id % 3 = 0, 7, 1 + id * id % 32) AS length")
     assert bag(pack_pieces(pieces, window=32, unit=2)) == bag(pack_pieces(pieces.repartition(5), window=32, unit=2))
