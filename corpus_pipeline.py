@@ -3,10 +3,16 @@
 Each stage takes the documents that the one before kept, and all but the last return the same columns that they were
 given, whatever those are named. Every stage accepts nulls in any column, texts of any length, repeated rows and an
 empty table. ``run`` saves each stage's result in the cluster's shared folder, so a lost executor repeats little.
+``build``, which is also this module's command, keeps those results, writes the token ids and resumes after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,9 @@ from shelfworth.llm.frames import free_name
 from shelfworth.llm.line_dedup import remove_boilerplate_lines
 from shelfworth.llm.near_duplicates import drop_near_duplicates
 from shelfworth.llm.quality import keep_good_documents
-from shelfworth.llm.queries import packing_manifest, read_table
+from shelfworth.llm.queries import packing_manifest, read_table, training_sequences
+from shelfworth.llm.resuming import SavedSteps, version_of
+from shelfworth.session import build_session
 from shelfworth.sources.scratch import materialize, new_folder, scratch_scope
 
 
@@ -69,3 +77,35 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             with scratch_scope(spark):
                 docs = materialize(stage(spark, docs, data_dir), folder)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Save what each cleaning stage keeps, and the training ``sequences``, under ``output_dir``; return their paths.
+
+    A stage that an earlier call finished for the same input files is not run again. Once an input file has changed,
+    all are, into new folders. Take another ``output_dir`` after changing a stage or the tokenizer.
+    """
+    inputs = {name: read_table(spark, data_dir, name) for name in ("documents", "labels", "benchmark")}
+    steps, docs, paths = SavedSteps(spark, output_dir, version_of(inputs.values())), inputs["documents"], {}
+    for name, stage in STAGES[:-1]:
+        paths[name] = steps.path_of(name, partial(stage, spark, docs, data_dir))
+        docs = spark.read.parquet(paths[name])
+    return paths | {"sequences": steps.path_of("sequences", partial(training_sequences, docs))}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences, and print each stage's number of rows and path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a folder that all executors share; name it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfworth").setLevel(logging.INFO)
+
+    spark = build_session("shelfworth corpus")
+    for name, path in build(spark, options.data_dir, options.output_dir).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
