@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import time
+import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,6 +76,31 @@ def test_a_run_packs_exactly_what_was_kept(manifest):
     assert dict(packed) == {doc_id: len(model.encode(text).ids) + 1 for doc_id, text in kept.items()}
 
 
+def test_a_stopped_build_resumes_and_writes_what_the_manifest_describes(
+    spark, corpus_dir, manifest, tmp_path, monkeypatch, capsys
+):
+    def failing(spark, docs, data_dir):
+        return docs.where("raise_error('stopped on purpose') IS NULL")
+
+    stages, output_dir = corpus_pipeline.STAGES, str(tmp_path / "built")
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.build(spark, corpus_dir, output_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    corpus_pipeline.main([corpus_dir, output_dir])
+
+    _, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert counts[:4] == ("136", "136", "133", "132")
+    pieces = []
+    for row in spark.read.parquet(paths[4]).collect():
+        assert len(row.ids) == 4 * 2048 and not any(row.ids[4 * sum(row.lengths) :])
+        for doc_id, start, length, end in zip(row.doc_ids, row.starts, row.lengths, accumulate(row.lengths)):
+            checksum = zlib.crc32(row.ids[4 * (end - length) : 4 * end])
+            pieces.append((doc_id, start, length, checksum, row.sequence_id, end - length))
+    assert Counter(pieces) == bag(manifest.drop("doc_tokens"))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_nulls_and_an_empty_table(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
