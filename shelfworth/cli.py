@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "closed_at": {"type": datetime.fromisoformat, "help": "a local time, such as 2024-04-01T06:00"},
     "inbox": {"help": "holds the folders movements, prices and stock, in which Parquet files arrive"},
     "ties": {"choices": TIE_RULES, "help": "which of a day's several price entries to carry forward"},
+    "decimals": {"type": int, "choices": range(7), "help": "how many decimals the arriving quantities may have"},
 }
 
 _QUERY_OPTIONS = ("branch", "period", "day")

@@ -100,10 +100,17 @@ def rebuild_ledger(data: RetailData, output_table: str, period: Period) -> None:
 
 
 def keep_holding(
-    data: RetailData, inbox: str, branch: str, table: str, period: Period, stream: StreamRun, ties: str = "all"
+    data: RetailData,
+    inbox: str,
+    branch: str,
+    table: str,
+    period: Period,
+    stream: StreamRun,
+    ties: str = "all",
+    decimals: int = 0,
 ) -> StreamingQuery:
     """Keep a branch's holding table current."""
-    return holding.keep_holding_table(with_feeds(data, inbox), branch, period, table, stream, ties)
+    return holding.keep_holding_table(with_feeds(data, inbox, decimals), branch, period, table, stream, ties)
 
 
 def keep_totals(data: RetailData, inbox: str, table: str, stream: StreamRun) -> StreamingQuery:

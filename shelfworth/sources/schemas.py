@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ class Source:
         kinds = [field.dataType for field in rows.schema if field.name.lower() == self.quantity]
         return kinds[0].scale if kinds and isinstance(kinds[0], DecimalType) else 0
 
+    def with_decimals(self, decimals: int) -> Source:
+        """The same table, if its quantity has so many decimals besides its whole digits."""
+        if not (self.quantity and decimals):
+            return self
+        digits = DecimalType.fromDDL(self.columns[self.quantity]).precision + decimals
+        return replace(self, columns={**self.columns, self.quantity: f"decimal({digits},{decimals})"})
+
     def in_whole_units(self, rows: DataFrame) -> DataFrame:
         """``rows`` for a plan that counts whole units. Reading a fraction then fails, rather than lose it."""
         return rows.withColumn(self.quantity, self._whole_quantity()) if self.decimals(rows) else rows
