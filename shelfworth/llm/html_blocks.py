@@ -49,6 +49,11 @@ class _Element:
     content: list[str] = field(default_factory=list)
     subtree: int = 0
 
+    @property
+    def may_be_layout(self) -> bool:
+        """Whether this element, if it is marked as chrome, is of a kind that sites also put around their content."""
+        return self.tag == "form" or self.tag not in _CHROME_TAGS
+
 
 def page_blocks(html: str) -> list[tuple[str | None, int, bool]]:
     """The blocks of a page in order, as ``(text, subtree, central)``.
@@ -56,11 +61,13 @@ def page_blocks(html: str) -> list[tuple[str | None, int, bool]]:
     ``subtree`` hashes the tags and texts of the block's element and all below it, and its parent's tag. ``central``
     blocks are those of the page's longest ``article`` or ``main``, or else of the element with the most paragraph
     text. ``text`` is None where the markup itself rules a block out: in chrome, or beside a marked article.
-    A form or a class such as ``sidebar-left`` around the page's own article is layout, and rules nothing in it out.
+    A form or a class such as ``sidebar-left`` around the page or its article is layout, and rules nothing in it out.
+    An article that is only a teaser beside a longer text with the page's headline rules nothing out either.
 
     Broken markup never fails: open elements end with their parent or the page, and stray end tags are passed over.
     """
     blocks = _Reader().read(html)
+    _unmark_page_wrappers(blocks)
     articles, containers = Counter(), Counter()
     for text, element in blocks:
         if not element.marked_by:
@@ -68,20 +75,45 @@ def page_blocks(html: str) -> list[tuple[str | None, int, bool]]:
             containers[element.parent] += len(text)
     loose_chars = articles.pop(None, 0)
     articles = articles or _wrapped_articles(blocks, loose_chars)
-    if not articles:
+    article = max(articles, key=lambda found: (found.tag == "article", articles[found]), default=None)
+    if article is None or _headed_rival(blocks, article, containers) > articles[article]:
         densest = max(containers, key=containers.get, default=None)
         return [(None if one.marked_by else text, one.subtree, one.parent is densest) for text, one in blocks]
-    article = max(articles, key=lambda found: (found.tag == "article", articles[found]))
     inside = [one.article is article and one.marked_by is article.marked_by for _, one in blocks]
     return [(text if central else None, one.subtree, central) for (text, one), central in zip(blocks, inside)]
 
 
+def _unmark_page_wrappers(blocks: list[tuple[str, _Element]]) -> None:
+    """What holds the page's headline, other chrome and more text than lies outside all chrome isn't chrome itself."""
+    lengths, headed, around_chrome = Counter(), set(), set()
+    for text, element in blocks:
+        if element.marked_by:
+            around_chrome.add(element.marked_by.parent.marked_by)
+        if element.marked_by and element.tag == "h1":
+            headed.add(element.marked_by)
+        else:
+            lengths[element.marked_by] += len(text)
+    wrappers = {one for one in headed & around_chrome if one.may_be_layout and lengths[one] > lengths[None]}
+    if wrappers and not any(element.tag == "h1" and not element.marked_by for _, element in blocks):
+        for element in (one for _, holder in blocks for one in (holder, holder.article)):
+            if element and element.marked_by in wrappers:
+                element.marked_by = None
+
+
+def _headed_rival(blocks: list[tuple[str, _Element]], article: _Element, containers: Counter[_Element]) -> int:
+    """The most text that stands beside a headline outside ``article``; none if that has a headline of its own."""
+    headlines = [(text, element) for text, element in blocks if element.tag == "h1"]
+    if any(element.article is article for _, element in headlines):
+        return 0
+    return max((containers[one.parent] - len(text) for text, one in headlines if not one.marked_by), default=0)
+
+
 def _wrapped_articles(blocks: list[tuple[str, _Element]], loose_chars: int) -> dict[_Element, int]:
     """The lengths of the articles within layout that have a headline, and more text than lies outside all chrome."""
     lengths, headed = Counter(), set()
     for text, element in blocks:
         article, wrapper = element.article, element.marked_by
-        if article and wrapper is article.marked_by and (wrapper.tag == "form" or wrapper.tag not in _CHROME_TAGS):
+        if article and wrapper is article.marked_by and wrapper.may_be_layout:
             lengths[article] += len(text)
             if element.tag == "h1":
                 headed.add(article)

@@ -28,6 +28,13 @@ PAGES = {
     '<p>the story itself</p><div class="related"><article><h1>teaser</h1></article></div>': ["the story itself"],
     '<aside><article><h1>teaser</h1></article></aside><div class="comments"><article>comment</article></div>': [],
     "<article>teaser</article><article><p>the story itself</article>": ["the story itself"],
+    "<main><h1>t</h1><p>the story itself</p><article>teaser</article></main>": ["t", "the story itself", "teaser"],
+    "<div><h1>the site's long name</h1></div><article><h2>t</h2><p>a</article>": ["t", "a"],
+    "<div><h1>site</h1><p>its long motto</div><article><h1>t</h1><p>a</article>": ["t", "a"],
+    "<form><nav>n</nav><div><h1>t</h1><p>story</div><footer>f</footer></form>": ["t", "story"],
+    '<div class="sidebar-left"><div><h1>t</h1><p>story</div><div class=sidebar>s</div></div>': ["t", "story"],
+    "<form><h1>Sign up</h1><p>name <button>send</button></form>": [],
+    "<h1>t</h1><p>a<div id=comments><h1>Replies</h1><p>a long reply<div class=comment>c</div></div>": ["t", "a"],
     "<ul><li>a<li class=ad>x<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": ["a", "b", "c", "d", "e"],
     "<p>&#" + "9" * 5000 + ";": ["�"],
     "<div>" * 50_000 + "deep": ["deep"],
