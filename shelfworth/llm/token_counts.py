@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfworth.llm.frames import filter_by_ids, map_texts, whole_text
+from shelfworth.llm.frames import BROADCAST_VALUES, filter_by_ids, map_texts, whole_text
 from shelfworth.llm.tokenizing import Encoder, Vocabulary
 from shelfworth.sources.scratch import make_folder, materialize, working_folder
 
@@ -32,6 +32,17 @@ class TokenCountCache:
     def read(self) -> DataFrame:
         return self._spark.read.schema(_ENTRY).option("recursiveFileLookup", True).parquet(self._folder)
 
+    def counts_for(self, digests: DataFrame) -> DataFrame:
+        """One entry for each of the saved ``digests`` that is stored, and possibly for others.
+
+        If they are counted to be few, and fewer than the entries, their hashes are broadcast to sift the cache
+        where it is read. A day's new documents then don't shuffle the counts of the whole corpus.
+        """
+        entries, key = self.read(), F.xxhash64("digest")
+        if digests.count() < min(entries.count(), BROADCAST_VALUES):
+            entries = entries.join(F.broadcast(digests.select(key.alias("key"))), key == F.col("key"), "left_semi")
+        return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+
     def append(self, entries: DataFrame) -> DataFrame:
         """Store ``entries`` and read them back. Each append has its own folder, so jobs can append side by side."""
         path = f"{self._folder}/batch={uuid.uuid4().hex}"
@@ -60,9 +71,8 @@ def count_tokens(
     rows = materialize(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest))
 
     with working_folder(docs.sparkSession) as folder:
-        stored = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
         distinct = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        looked_up = materialize(distinct.join(stored, "digest", "left"), folder)
+        looked_up = materialize(distinct.join(cache.counts_for(rows), "digest", "left"), folder)
         counts = looked_up.where("n_tokens IS NOT NULL").select("digest", "n_tokens", F.lit(True).alias("cached"))
         misses = looked_up.where("n_tokens IS NULL").select("doc_id", "digest")
         if not misses.isEmpty():

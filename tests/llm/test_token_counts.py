@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfworth.llm import frames, queries
+from shelfworth.llm import frames, queries, token_counts
 from shelfworth.llm.byte_bpe import plain_ranks
 from shelfworth.llm.token_counts import TokenCountCache, count_tokens
 from shelfworth.llm.tokenizing import Encoder, Vocabulary
 from shelfworth.sources.scratch import new_folder
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.tables import bag
+from tests.watching import shuffled_rows
 
 PIECES, BYTES = Vocabulary.read("piece_bpe_32k.model"), Vocabulary.read("byte_bpe_50k.json")
 PIECE_MODEL = sentencepiece.SentencePieceProcessor(model_proto=PIECES.content)
@@ -52,6 +53,17 @@ def test_a_tokenizer_with_a_normaliser_gets_whole_texts():
     assert Encoder(vocabulary).encode(pa.array([text]))[0].tolist() == expected
 
 
+@pytest.mark.parametrize(("bound", "shuffles_cache"), [(100, False), (1, True)])
+def test_only_a_batch_beyond_the_broadcast_bound_shuffles_the_cache(spark, monkeypatch, bound, shuffles_cache):
+    monkeypatch.setattr(token_counts, "BROADCAST_VALUES", bound)
+    folder, batch, results = new_folder(spark), ["text 7", "text 7", "a new text"], []
+    count_tokens(documents(spark, ((number, f"text {number}") for number in range(2000))), PIECES, folder)
+    docs = documents(spark, enumerate(batch))
+    shuffled = shuffled_rows(spark, lambda: results.extend(count_tokens(docs, PIECES, folder).collect()))
+    assert [row[2:] for row in sorted(results)] == [(len(PIECE_MODEL.encode(text)), "7" in text) for text in batch]
+    assert shuffled > 2000 if shuffles_cache else shuffled < 200
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark):
     folder = new_folder(spark)
 
