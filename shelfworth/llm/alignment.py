@@ -16,7 +16,8 @@ def align(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.ndarray, np.n
     """For each item and its passage: the best local alignment's points, and its first and last word in the passage.
 
     Words are non-negative codes, and a passage has fewer than 4,096 of them. The table is filled a row at a time for
-    all pairs. As every gap costs the same per word, the gaps within a row are a running maximum.
+    all pairs. As every gap costs the same per word, the gaps within a row are a running maximum. Of equally good
+    alignments, the one that begins last is taken.
     """
     item_words, passage_words = _padded(items, -1), _padded(passages, -2)
     pairs, width = passage_words.shape
@@ -29,7 +30,7 @@ def align(items: pa.ListArray, passages: pa.ListArray) -> tuple[np.ndarray, np.n
         row[:, 1:] = np.maximum(np.maximum(along, row[:, 1:] + gap), fresh[1:])
         row = np.maximum.accumulate(row - gap * fresh, axis=1) + gap * fresh
         np.maximum(best, row, out=best)
-    end = (best >> _START_BITS).argmax(axis=1)
+    end = best.argmax(axis=1)
     cell = best[np.arange(pairs), end]
     return cell >> _START_BITS, cell & ((1 << _START_BITS) - 1), end - 1
 

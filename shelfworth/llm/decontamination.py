@@ -2,16 +2,16 @@
 
 Words are runs of letters and digits in lower case, so punctuation and layout don't matter.
 
-1. Items are cut into segments of at most 64 words, and a segment's seeds are its n-grams. The segments of a long
-   item overlap by half, so an excerpt of 33 words is found wherever in the item it begins.
-2. The seeds are counted over the whole corpus, and each segment keeps its rarer ones. Rarity is relative to the
-   segment, so stock phrases go, while an item that has leaked a million times keeps its seeds.
-3. Passages around rare seeds are joined to the segments that have those seeds.
+1. Items are cut into segments of at most 64 words, and a segment's seeds are its pairs of nearby words. The segments
+   of a long item overlap by half, so an excerpt of 33 words is found wherever in the item it begins.
+2. Texts are cut into passages that overlap so far that every alignment lies wholly in one.
+3. The seeds in a passage bound the points that it can earn with a segment. It is paired with every segment for which
+   that bound is high enough, and passages without any stay inside the tasks that read the corpus.
 4. Each distinct passage is aligned with its segments, and scored against a perfect copy.
 
-A Bloom filter of the seeds keeps all other n-grams and passages inside the tasks that read the corpus.
+The matches are thus those of aligning every text with every segment, however common their words or their copies are.
 
-Null and empty texts match nothing, and texts of any length are read whole. An item with fewer words than a seed
+Null and empty texts match nothing, and texts of any length are read whole. An item with fewer than three words
 can't be told from chance and is not sought. Equal items count as the one with the least id. Rows that share a
 ``doc_id``, or have none, count as one document. Other columns are ignored, and an empty table on either side
 gives no matches.
@@ -20,22 +20,26 @@ gives no matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.llm.alignment import MATCH, align
 from shelfworth.llm.bloom import BloomFilter
-from shelfworth.llm.frames import arrow_layout, broadcast_if_small, filter_by_ids, id_and_text, map_texts, whole_text
+from shelfworth.llm.frames import arrow_layout, filter_by_ids, id_and_text, map_texts, whole_text
+from shelfworth.llm.seeding import SEGMENT_WORDS, SeedIndex
 from shelfworth.llm.texts import ALPHANUMERIC, Spans, Texts, lists, offsets, ragged, run_starts
 from shelfworth.operators.joins import join_lookup
 from shelfworth.sources.scratch import materialize, working_folder
 
-SEGMENT_WORDS = 64
-# A passage is a block of words with a seed, and as much on either side as an edited segment may stretch.
-_BLOCK_WORDS, _REACH_WORDS = 64, 96
+_LEAST_ITEM_WORDS = 3
+# A passage is two blocks. No alignment is longer than one, since an equal word pays for at most two added ones.
+_BLOCK_WORDS = 3 * SEGMENT_WORDS
+# The index of so many segments has about a million seeds at most. The corpus is read once for each such index.
+_SEGMENTS_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 256
 
 
@@ -45,27 +49,25 @@ def find_leaks(
     *,
     min_score: float = 0.5,
     min_words: int = 8,
-    seed_words: int = 3,
-    rare_share: float = 0.8,
 ) -> DataFrame:
     """For each ``doc_id`` and ``item_id`` that match: the best ``score``, with its ``first_word`` and ``last_word``.
 
     An alignment earns 2 points for an equal word and loses 1 for a changed, added or missing one. Its score is its
     share of a perfect copy's points, so 0.5 is half of a segment, or all of it with every third word changed. It also
     needs the points of ``min_words`` words, or of the whole item if that is shorter. A tie goes to the later place.
-
-    A segment keeps the rarest ``rare_share`` of its seeds, and any that tie with those. So every copy is aligned in
-    which more than the remaining share of the seeds is intact.
     """
     texts = id_and_text(docs)
     with working_folder(docs.sparkSession) as folder:
-        segments = materialize(_segments(benchmark, seed_words), folder)
-        seeds = materialize(_rare_seeds(texts, segments, seed_words, rare_share), folder)
-        passages = materialize(_seeded_passages(texts, BloomFilter.of(seeds.select("seed")), seed_words), folder)
-
-        distinct = passages.select("passage", "words", "seeds").dropDuplicates(["passage"])
-        seeded = distinct.select("passage", F.explode("seeds").alias("seed")).join(broadcast_if_small(seeds), "seed")
-        pairs = seeded.select("passage", "segment").distinct().join(distinct.drop("seeds"), "passage")
+        perfect = MATCH * F.size("words")
+        enough = F.floor(perfect * min_score)
+        needed = F.greatest(enough, F.least(perfect, F.lit(MATCH * min_words)), F.lit(MATCH + 1))
+        segments = materialize(_segments(benchmark).withColumn("needed", needed), folder)
+        n_parts = max(-(-segments.count() // _SEGMENTS_AT_ONCE), 1)
+        parts = (segments.where(F.pmod("segment", n_parts) == part) for part in range(n_parts))
+        passages = reduce(DataFrame.union, (materialize(_seeded_passages(texts, part), folder) for part in parts))
+
+        distinct = passages.select("passage", "words", "segments").dropDuplicates(["passage"])
+        pairs = distinct.select("passage", "words", F.explode("segments").alias("segment"))
         items = segments.select("segment", "item_id", F.col("words").alias("item_words"))
         aligned = _aligned(pairs.join(items, "segment").repartition("passage", "segment"), benchmark)
 
@@ -85,64 +87,52 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return filter_by_ids(docs, find_leaks(docs, benchmark, **settings), keep=False)
 
 
-def _segments(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``segment`` with its ``words``, ``seeds`` and ``item_id``. Those of one item are equally long."""
+def _segments(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``segment`` with its ``words`` and ``item_id``. Those of one item are equally long."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = _words(batch)
         halves = 2 * -(-words.counts // SEGMENT_WORDS)
         item, half = ragged(np.maximum(halves - 1, 0))
         first, end = (offsets(words.counts)[item] + words.counts[item] * (half + k) // halves[item] for k in (0, 2))
-        hashes, places = words.ngrams(seed_words)
-        seeds = _ranges(hashes.view(np.int64), np.searchsorted(places, first), np.searchsorted(places, end))
-        return {"item_id": batch["item_id"].take(item), "words": _ranges(_codes(words), first, end), "seeds": seeds}
+        return {"item_id": batch["item_id"].take(item), "words": _ranges(_codes(words), first, end)}
 
     items = benchmark.select("item_id", whole_text("text").alias("text"))
     return (
-        map_texts(items, cut, f"{_item_id(benchmark)}, words array<int>, seeds array<long>")
+        map_texts(items, cut, f"{_item_id(benchmark)}, words array<int>")
+        .where(F.size("words") >= _LEAST_ITEM_WORDS)
         .groupBy(F.xxhash64("words").alias("segment"), "words")
-        .agg(F.min("item_id").alias("item_id"), F.array_distinct(F.min("seeds")).alias("seeds"))
+        .agg(F.min("item_id").alias("item_id"))
     )
 
 
-def _rare_seeds(texts: DataFrame, segments: DataFrame, seed_words: int, rare_share: float) -> DataFrame:
-    seeds = segments.select("segment", F.explode("seeds").alias("seed"))
-    known = BloomFilter.of(seeds.select("seed"))
-
-    def count(batch: pa.RecordBatch) -> dict:
-        hashes, _ = _words(batch).ngrams(seed_words)
-        found, uses = np.unique(hashes[known.passing(hashes)], return_counts=True)
-        return {"seed": found.view(np.int64), "uses": uses}
-
-    counted = map_texts(texts.select("text"), count, "seed long, uses long")
-    uses = counted.groupBy("seed").agg(F.sum("uses").alias("uses"))
-    rarity = F.percent_rank().over(Window.partitionBy("segment").orderBy(F.asc_nulls_first("uses")))
-    ranked = seeds.join(uses, "seed", "left").withColumn("rarity", rarity)
-    return ranked.where(F.col("rarity") <= rare_share).select("seed", "segment")
-
-
-def _seeded_passages(texts: DataFrame, rare: BloomFilter, seed_words: int) -> DataFrame:
-    """Passages with their ``words``, their block's ``seeds`` and their ``start`` in the document."""
+def _seeded_passages(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Passages with their ``words``, the ``segments`` that they may match and their ``start`` in the document."""
+    spark = texts.sparkSession
+    built = SeedIndex.of(segments.select("segment", "words", "needed").toArrow())
+    known = BloomFilter.of(spark.createDataFrame(pa.table({"seed": built.seeds.view(np.int64)})))
+    index = spark.sparkContext.broadcast(built)
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = _words(batch)
-        hashes, places = words.ngrams(seed_words)
-        hits, doc_bounds = rare.passing(hashes), offsets(words.counts)
-        places = places[hits]
-        blocks = places - (places - doc_bounds[words.owner[places]]) % _BLOCK_WORDS
-        firsts = run_starts(blocks)
-        block, doc = blocks[firsts], words.owner[blocks[firsts]]
-        first = np.maximum(block - _REACH_WORDS, doc_bounds[doc])
-        end = np.minimum(block + _BLOCK_WORDS + _REACH_WORDS, doc_bounds[doc + 1])
+        codes, doc_bounds = _codes(words), offsets(words.counts)
+        places, seeds = index.value.hits(codes, words.owner, known)
+        doc = words.owner[places]
+        block = (places - doc_bounds[doc]) // _BLOCK_WORDS
+        last = np.maximum((words.counts[doc] - 1) // _BLOCK_WORDS - 1, 0)
+        starts = [doc_bounds[doc] + _BLOCK_WORDS * np.clip(block - back, 0, last) for back in (0, 1)]
+        starts, candidates = index.value.candidates(np.concatenate(starts), np.tile(seeds, 2))
+        runs = run_starts(starts)
+        first, doc = starts[runs], words.owner[starts[runs]]
         return {
             "doc_id": batch["doc_id"].take(doc),
             "start": first - doc_bounds[doc],
-            "words": _ranges(_codes(words), first, end),
-            "seeds": lists(hashes[hits].view(np.int64), np.diff(firsts, append=len(hits))),
+            "words": _ranges(codes, first, np.minimum(first + 2 * _BLOCK_WORDS, doc_bounds[doc + 1])),
+            "segments": lists(candidates, np.diff(runs, append=len(starts))),
         }
 
-    passages = map_texts(texts, cut, "doc_id long, start long, words array<int>, seeds array<long>")
-    return passages.withColumn("passage", F.xxhash64("words", "seeds"))
+    passages = map_texts(texts, cut, "doc_id long, start long, words array<int>, segments array<long>")
+    return passages.withColumn("passage", F.xxhash64("words", "segments"))
 
 
 def _aligned(pairs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfworth.llm import frames, queries
+from shelfworth.llm import decontamination, frames, queries
 from shelfworth.llm.alignment import align
 from shelfworth.llm.bloom import BloomFilter
 from shelfworth.llm.decontamination import drop_contaminated, find_leaks
@@ -40,6 +41,22 @@ def embedded(passage: str, seed: int, before: int = 50) -> str:
     return f"{prose(1000 + seed, before)} {passage} {prose(2000 + seed, 50)}"
 
 
+def plain_scores(texts: list[str], items: list[str]) -> dict:
+    """The scores of the matches among all texts and items, by their numbers."""
+    scores = {}
+    for item_id, words in enumerate(map(str.split, items)):
+        for doc_id, text in enumerate(texts):
+            points, perfect = plain_points(words, text.split()), 2 * len(words)
+            if points >= perfect / 2 and points >= min(perfect, 16):
+                scores[doc_id, item_id] = points / perfect
+    return scores
+
+
+def found_scores(spark, texts: list[str], items: list[str]) -> dict:
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items)))
+    return {(leak.doc_id, leak.item_id): leak.score for leak in leaks.collect()}
+
+
 @given(st.lists(st.tuples(WORDS, WORDS), min_size=1, max_size=5))
 @settings(deadline=None, database=None)
 def test_alignment_equals_the_textbook_recurrence(pairs):
@@ -83,6 +100,54 @@ def test_a_stock_phrase_is_no_leak_and_a_much_copied_item_still_is(spark):
     assert set(by_id(find_leaks(documents(spark, clean + copies), benchmark(spark, (1, item))))) == set(range(600, 900))
 
 
+@pytest.mark.parametrize("repeats", [1, 2000])
+def test_heavily_edited_copies_are_found_however_often_they_occur(spark, repeats):
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(10 + number, 40) for number in range(4)]
+    copies = [
+        edited(items[0], range(2, 30, 3)),
+        edited(items[1], range(3, 40, 4)),
+        edited(items[2], range(2, 40, 3)),
+        items[3].replace(" ", " indeed "),
+    ]
+    texts = [f"page{number} {copy}" for copy in copies for number in range(repeats)]
+    expected = plain_scores(texts, items)
+    assert len(expected) == len(texts)
+    assert found_scores(spark, texts, items) == expected
+
+
+def test_random_edits_score_as_a_full_alignment_does_with_the_benchmark_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SEGMENTS_AT_ONCE", 3)
+    # Made-up texts from so few words that every seed is common, with copies corrupted at random.
+    random, vocabulary = Random(1), prose(6, 60).split()
+    items = [" ".join(random.choices(vocabulary, k=length)) for length in (3, 8, 12, 16, 27, 40, 59, 64)]
+    texts = []
+    for item in items * 30:
+        words = random.choices(vocabulary, k=random.randrange(450))
+        odds = [12, *(random.randrange(5) for _ in range(4))]
+        for word in item.split():
+            other = random.choice(vocabulary)
+            words += random.choices([[word], [], [other], [word, other], [word, other, other]], odds)[0]
+        texts.append(" ".join(words + random.choices(vocabulary, k=random.randrange(100))))
+    expected = plain_scores(texts, items)
+    assert 50 < len(expected) < len(texts)
+    assert found_scores(spark, texts, items) == expected
+
+
+def test_a_stretched_copy_is_aligned_whole_wherever_it_begins(spark):
+    words = prose(7, 64).split()
+    copy = " ".join([*words[:32], " um er ".join(["", *words[32:]])])
+    texts = [f"{prose(8, before)} {copy}" for before in range(0, 600, 7)]
+    texts += [f"{prose(8, before)} {' um '.join(words)} {prose(9, 200)}" for before in range(0, 400, 7)]
+    assert found_scores(spark, texts, [" ".join(words)]) == plain_scores(texts, [" ".join(words)])
+
+
+def test_a_tie_goes_to_the_later_copy(spark):
+    rows = [(between, f"{ITEM} {prose(8, between)} {ITEM}") for between in (0, 200, 900)]
+    leaks = by_id(find_leaks(documents(spark, rows), benchmark(spark, (1, ITEM))))
+    assert {between: leak.first_word for between, leak in leaks.items()} == {0: 40, 200: 240, 900: 940}
+
+
 @pytest.mark.parametrize("item_words", [65, 127, 128, 191])
 def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark, item_words):
     words = prose(4, item_words).split()
