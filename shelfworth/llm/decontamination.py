@@ -3,7 +3,7 @@
 Words are runs of letters and digits in lower case, so punctuation and layout don't matter.
 
 1. Items are cut into segments of at most 64 words, and a segment's seeds are its pairs of nearby words. The segments
-   of a long item overlap by half, so an excerpt of 33 words is found wherever in the item it begins.
+   of a long item overlap by half, so an excerpt of 13 words is found wherever in the item it begins.
 2. Texts are cut into passages that overlap so far that every alignment lies wholly in one.
 3. The seeds in a passage bound the points that it can earn with a segment. It is paired with every segment for which
    that bound is high enough, and passages without any stay inside the tasks that read the corpus.
@@ -49,17 +49,19 @@ def find_leaks(
     *,
     min_score: float = 0.5,
     min_words: int = 8,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """For each ``doc_id`` and ``item_id`` that match: the best ``score``, with its ``first_word`` and ``last_word``.
 
     An alignment earns 2 points for an equal word and loses 1 for a changed, added or missing one. Its score is its
-    share of a perfect copy's points, so 0.5 is half of a segment, or all of it with every third word changed. It also
-    needs the points of ``min_words`` words, or of the whole item if that is shorter. A tie goes to the later place.
+    share of a perfect copy's points, so 0.5 is half of a segment, or all of it with every third word changed. A match
+    has ``min_score`` or, whatever its score, the points of ``excerpt_words`` equal words. It also needs the points of
+    ``min_words`` words, or of the whole item if that is shorter. A tie goes to the later place.
     """
     texts = id_and_text(docs)
     with working_folder(docs.sparkSession) as folder:
         perfect = MATCH * F.size("words")
-        enough = F.floor(perfect * min_score)
+        enough = F.least(F.floor(perfect * min_score), F.lit(MATCH * excerpt_words))
         needed = F.greatest(enough, F.least(perfect, F.lit(MATCH * min_words)), F.lit(MATCH + 1))
         segments = materialize(_segments(benchmark).withColumn("needed", needed), folder)
         n_parts = max(-(-segments.count() // _SEGMENTS_AT_ONCE), 1)
@@ -72,7 +74,8 @@ def find_leaks(
         aligned = _aligned(pairs.join(items, "segment").repartition("passage", "segment"), benchmark)
 
         score = F.col("points") / F.col("perfect")
-        copies = aligned.where((score >= min_score) & (F.col("points") >= F.least("perfect", F.lit(MATCH * min_words))))
+        is_close = (score >= min_score) | (F.col("points") >= MATCH * excerpt_words)
+        copies = aligned.where(is_close & (F.col("points") >= F.least("perfect", F.lit(MATCH * min_words))))
         span = ((F.col("start") + F.col(edge)).alias(f"{edge}_word") for edge in ("first", "last"))
         return materialize(
             join_lookup(passages.select("doc_id", "start", "passage"), copies, ["passage"])

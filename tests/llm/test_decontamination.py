@@ -47,7 +47,7 @@ def plain_scores(texts: list[str], items: list[str]) -> dict:
     for item_id, words in enumerate(map(str.split, items)):
         for doc_id, text in enumerate(texts):
             points, perfect = plain_points(words, text.split()), 2 * len(words)
-            if points >= perfect / 2 and points >= min(perfect, 16):
+            if points >= min(perfect / 2, 26) and points >= min(perfect, 16):
                 scores[doc_id, item_id] = points / perfect
     return scores
 
@@ -84,12 +84,13 @@ def test_edited_copies_score_as_a_full_alignment_does(spark, monkeypatch, broadc
         " ".join(words[25:] + words[:25]),
         " ".join(words[:20]),
         " ".join(words[:19]),
+        " ".join(words[:12]),
         " ".join(reversed(words)),
     ]
     texts = [embedded(passage, number, before=37 * number + 1) for number, passage in enumerate(passages)]
     scores = {number: plain_points(words, re.findall(r"\w+", text.lower())) / 80 for number, text in enumerate(texts)}
     leaks = by_id(find_leaks(documents(spark, enumerate(texts)), benchmark(spark, (7, ITEM))))
-    assert {number: leak.score for number, leak in leaks.items()} == {number: scores[number] for number in range(7)}
+    assert {number: leak.score for number, leak in leaks.items()} == {number: scores[number] for number in range(8)}
     assert leaks[1] == (1, 7, 1.0, 38, 77)
 
 
@@ -156,6 +157,15 @@ def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark, item_words
     assert set(by_id(leaks)) == set(dict(excerpts))
 
 
+def test_thirteen_words_in_a_row_match_whatever_share_of_the_item_they_are(spark):
+    words, long_words = prose(14, 59).split(), LONG_ITEM.split()
+    excerpts = [words[:29], words[20:33], words[20:32], *(long_words[first : first + 13] for first in range(288))]
+    texts = [embedded(" ".join(excerpt), number) for number, excerpt in enumerate(excerpts)]
+    scores = found_scores(spark, texts, [" ".join(words), LONG_ITEM])
+    assert set(scores) == {(0, 0), (1, 0), *((number, 1) for number in range(3, len(texts)))}
+    assert (scores[0, 0], scores[1, 0]) == (29 / 59, 13 / 59)
+
+
 def test_odd_rows(spark):
     items = benchmark(spark, (5, ITEM), (4, ITEM), (None, LONG_ITEM), (6, None), (7, ""), (8, "two words"))
     rows = [(1, None), (2, ""), (3, "two words"), *[(4, ITEM)] * 2, (None, ITEM), (5, f"{prose(3, 200_000)} {ITEM}")]
