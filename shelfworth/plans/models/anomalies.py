@@ -56,7 +56,7 @@ def _item_spans(spans: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "usual_movement": usual(F.log(F.abs("net_units"))),
-                "usual_stock": usual(F.asinh("stock_units")),
+                "usual_stock": usual(_signed_log(F.col("stock_units"))),
                 "usual_cost": usual(F.log("unit_cost")),
                 "stock_before": F.lag("stock_units").over(by_day),
             }
@@ -89,13 +89,19 @@ def _signals() -> dict[str, Column]:
     stock, value = F.col("stock_units"), F.abs(F.col("stock_units") * F.col("unit_cost"))
     return {
         "movement": F.greatest(F.log(F.abs("net_units")) - F.col("usual_movement"), F.lit(0)),
-        "stock": F.asinh(stock) - F.col("usual_stock"),
+        "stock": _signed_log(stock) - F.col("usual_stock"),
         "cost": F.log(F.abs("unit_cost") + 0.001) - F.col("usual_cost"),
-        "unexplained_stock": F.asinh(stock - F.col("stock_before") - F.col("net_units")),
-        "result_to_value": F.asinh(ratio(F.col("holding_result"), value + 0.01) * 10),
+        "unexplained_stock": _signed_log(stock - F.col("stock_before") - F.col("net_units")),
+        "result_to_value": _signed_log(ratio(F.col("holding_result"), value + 0.01) * 10),
     }
 
 
+def _signed_log(value: Column) -> Column:
+    """The inverse hyperbolic sine. Spark's own loses its digits below zero, and is minus infinity from about -1e8."""
+    number = value.cast("double")
+    return F.signum(number) * F.asinh(F.abs(number))
+
+
 def _bin(signal: Column) -> Column:
     """A signal in tenths. Signals are logarithms, so even the widest numbers span fewer than two thousand bins."""
     return F.coalesce(F.rint(signal * 10), F.lit(0)).cast("int")

@@ -207,6 +207,23 @@ def test_a_larger_stock_jump_scores_higher_however_large_both_are(spark, tmp_pat
     assert on_the_day[3] > on_the_day[2] > on_the_day[1] > on_the_day[4]
 
 
+def test_a_huge_loss_on_worthless_stock_and_a_huge_shortfall_are_scored(spark, tmp_path):
+    # Item 1 stands at no cost when a mistyped cost and its correction arrive on one day.
+    costs = [price("B1", jan(1), 0), price("B1", jan(5), 9_000_000), price("B1", jan(5), 9)]
+    codes = range(1, 6)
+    data = retail_data(
+        spark,
+        tmp_path,
+        branches=[{"sucursal": "01"}],
+        items=[item(code, f"B{code}") for code in codes],
+        prices=[*costs, *(price(f"B{code}", jan(1), 10) for code in codes[1:])],
+        stock=[*(snapshot(code, jan(1), 10) for code in codes), snapshot(2, jan(4), -2_000_000_000)],
+    )
+    scores = anomalies.anomaly_scores(chain_spans(data, Period(jan(2), jan(5)))).orderBy(F.desc("score")).collect()
+    assert len(scores) == 20 and np.isfinite([row.score for row in scores]).all()
+    assert {(row.codigo, row.fecha_stock) for row in scores[:2]} == {(1, jan(4)), (2, jan(5))}
+
+
 def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     codes, days = range(1, 31), [jan(day) for day in range(1, 31)]
     data = retail_data(
