@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfworth.functions.text import read_day
+from shelfworth.operators.sizing import sized_for
 from shelfworth.operators.spans import SPAN, intersect_spans, to_days
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
@@ -72,7 +73,8 @@ def run_queue(data: RetailData, output_table: str, log_table: str, wave_size: in
             logger.info("running requests %s", request_ids)
             running = valid.where(F.col("id_corrida").isin(request_ids))
             finished = valid.join(log.read().where(F.col("status") == "finished"), "id_corrida", "left_semi")
-            table.replace_partitions(_wave_rows(_spans_for(data, wave, ties), running, finished))
+            with sized_for(data.movements, data.prices, data.stock):
+                table.replace_partitions(_wave_rows(_spans_for(data, wave, ties), running, finished))
             log.append(running.withColumn("status", F.lit("finished")))
     return table
 

@@ -64,3 +64,10 @@ def test_archiving_shuffles_the_daily_rows_once(cluster, tmp_path, database):
     shuffled = shuffled_rows(cluster, lambda: archive.archive_period(cluster, daily.name, f"{database}.kept", JANUARY))
     assert shuffled < 1.2 * ITEM_DAYS
     assert bag(cluster.table(f"{database}.kept").select("first_day", "last_day")) == {(jan(1), jan(31)): ITEMS}
+
+
+def test_a_chain_run_shuffles_no_daily_rows_and_writes_a_file_per_day(cluster, tmp_path, database):
+    data, output = quiet_shelves(cluster, tmp_path, branches=2), f"{database}.holding"
+    assert shuffled_rows(cluster, lambda: job.run_chain(data, JANUARY, output)) < 2 * ITEM_DAYS
+    assert bag(cluster.table(output)) == bag(result.holding_rows(data, JANUARY))
+    assert len(cluster.table(output).inputFiles()) == 2 * JANUARY.days
