@@ -71,3 +71,19 @@ def test_a_chain_run_shuffles_no_daily_rows_and_writes_a_file_per_day(cluster, t
     assert shuffled_rows(cluster, lambda: job.run_chain(data, JANUARY, output)) < 2 * ITEM_DAYS
     assert bag(cluster.table(output)) == bag(result.holding_rows(data, JANUARY))
     assert len(cluster.table(output).inputFiles()) == 2 * JANUARY.days
+
+
+def test_reconciling_an_item_leaves_the_others_unshuffled_until_files_get_small(
+    cluster, tmp_path, database, monkeypatch
+):
+    table = job.run_branch(quiet_shelves(cluster, tmp_path), "01", JANUARY, f"{database}.holding")
+
+    def add_a_unit() -> None:
+        stored = table.read().where("codigo = 1 AND day(fecha_stock) BETWEEN 2 AND 30")
+        restatement.reconcile(table, stored, stored.withColumn("total_unidades", stored.total_unidades + 1))
+
+    assert shuffled_rows(cluster, add_a_unit) < ITEM_DAYS / 5
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_FILE", ITEMS)
+    add_a_unit()
+    assert bag(table.read().select("total_unidades")) == {(5,): ITEM_DAYS - 29, (7,): 29}
+    assert len(table.read().inputFiles()) == JANUARY.days
