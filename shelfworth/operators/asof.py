@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworth.operators.sizing import spread
 from shelfworth.operators.spans import SPAN, to_days, to_spans
 from shelfworth.period import Period
 
@@ -32,7 +33,7 @@ def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(entries, allowMissingColumns=True)
+        spread(rows.unionByName(entries, allowMissingColumns=True), *keys)
         .withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far))
         .where(is_row)
         .select(*rows.columns, "_match.*")

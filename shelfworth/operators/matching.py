@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworth.operators.sizing import spread
+
 
 def match_in_order(flows: DataFrame, keys: Sequence[str], order: str, units: str) -> DataFrame:
     """Pair the nth unit supplied with the nth unit demanded, per key.
@@ -27,7 +29,7 @@ def match_in_order(flows: DataFrame, keys: Sequence[str], order: str, units: str
     backwards = Window.partitionBy(*keys).orderBy(F.col("_end").desc(), order)
     from_far_end = backwards.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        flows.where(F.col(units) != 0)
+        spread(flows.where(F.col(units) != 0), *keys)
         .withColumn("_end", F.when(supplies, supplied).otherwise(demanded))
         .select(
             *keys,

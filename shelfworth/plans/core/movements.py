@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import total
 from shelfworth.functions.text import read_integer
+from shelfworth.operators.sizing import spread
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items
 
@@ -64,9 +65,10 @@ def distinct_lines(movements: DataFrame, *columns: Column | str) -> DataFrame:
     """The id and the given columns of each line, once however often it was delivered.
 
     A redelivery is an exact copy, so a hash aggregate on the few columns needed removes it. The
-    id spreads a busy item's lines over all tasks.
+    id spreads a busy item's lines over all tasks. Few lines are copies, so a large table is dealt
+    out first rather than have each scan hold all of its own.
     """
-    return movements.select("id_movimiento", *columns).distinct()
+    return spread(movements.select("id_movimiento", *columns), "id_movimiento").distinct()
 
 
 def branch_movements(movements: DataFrame, branch: str, period: Period) -> DataFrame:

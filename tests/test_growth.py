@@ -87,3 +87,25 @@ def test_reconciling_an_item_leaves_the_others_unshuffled_until_files_get_small(
     add_a_unit()
     assert bag(table.read().select("total_unidades")) == {(5,): ITEM_DAYS - 29, (7,): 29}
     assert len(table.read().inputFiles()) == JANUARY.days
+
+
+@pytest.fixture
+def growing_shuffles(cluster: SparkSession, messy_dir: str, monkeypatch: pytest.MonkeyPatch):
+    """Check a query's rows with tasks so small that the messy tables count as large.
+
+    Returns the keys of the shuffles whose number of tasks followed the input.
+    """
+    smallest = min(Path(messy_dir, f"{name}.parquet").stat().st_size for name in ("movimientos", "existencias"))
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", smallest // (cluster.sparkContext.defaultParallelism + 1))
+
+    def run(name: str) -> Counter:
+        rows = ready_made_queries()[name](cluster, messy_dir)
+        plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+        assert_matches_sql(rows, statement(name), messy_dir)
+        return Counter(re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION_BY_NUM", plan))
+
+    return run
+
+
+def test_outflows_are_costed_and_matched_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("fifo_realized_gain")) == {"id_movimiento", "codigo", "sucursal, codigo"}
