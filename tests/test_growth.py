@@ -109,3 +109,7 @@ def growing_shuffles(cluster: SparkSession, messy_dir: str, monkeypatch: pytest.
 
 def test_outflows_are_costed_and_matched_in_tasks_of_bounded_size(growing_shuffles):
     assert set(growing_shuffles("fifo_realized_gain")) == {"id_movimiento", "codigo", "sucursal, codigo"}
+
+
+def test_scans_lose_their_redeliveries_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("scanned_barcode_mismatches")) == {"id_movimiento"}
