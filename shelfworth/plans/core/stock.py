@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.operators.asof import carry_forward
+from shelfworth.operators.sizing import spread
 from shelfworth.operators.spans import to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_items
 from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.sources.dataset import RetailData
 
+# A stored snapshot takes about a quarter of the bytes of a movement line.
+_SNAPSHOT_DENSITY = 4
+
 
 def units_on_hand() -> Column:
     """A snapshot's stock as an integer."""
@@ -90,6 +94,7 @@ def chain_stock(stock: DataFrame) -> DataFrame:
     return (
         stock_levels(stock)
         .repartition("codigo")
+        .transform(spread, "codigo", density=_SNAPSHOT_DENSITY)
         .withColumns(steps)
         .groupBy("codigo", "fecha")
         .agg(*[F.sum(name).alias(name) for name in steps])

@@ -113,3 +113,7 @@ def test_outflows_are_costed_and_matched_in_tasks_of_bounded_size(growing_shuffl
 
 def test_scans_lose_their_redeliveries_in_tasks_of_bounded_size(growing_shuffles):
     assert set(growing_shuffles("scanned_barcode_mismatches")) == {"id_movimiento"}
+
+
+def test_the_chains_stock_is_summed_and_looked_up_in_tasks_of_bounded_size(growing_shuffles):
+    assert growing_shuffles("cost_spike_residue") == {"codigo": 2}
