@@ -117,3 +117,10 @@ def test_scans_lose_their_redeliveries_in_tasks_of_bounded_size(growing_shuffles
 
 def test_the_chains_stock_is_summed_and_looked_up_in_tasks_of_bounded_size(growing_shuffles):
     assert growing_shuffles("cost_spike_residue") == {"codigo": 2}
+
+
+def test_a_rerun_shuffles_fewer_rows_than_it_writes(cluster, tmp_path, database):
+    data, days = quiet_shelves(cluster, tmp_path), Period(jan(2), jan(31))
+    table = job.run_branch(data, "01", Period(jan(1), jan(2)), f"{database}.holding")
+    assert shuffled_rows(cluster, lambda: job.run_branch(data, "01", days, table.name)) < ITEMS * days.days
+    assert table.read().count() == ITEM_DAYS
