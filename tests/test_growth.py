@@ -124,3 +124,9 @@ def test_a_rerun_shuffles_fewer_rows_than_it_writes(cluster, tmp_path, database)
     table = job.run_branch(data, "01", Period(jan(1), jan(2)), f"{database}.holding")
     assert shuffled_rows(cluster, lambda: job.run_branch(data, "01", days, table.name)) < ITEMS * days.days
     assert table.read().count() == ITEM_DAYS
+
+
+def test_a_close_shuffles_an_ordinary_snapshot_fewer_than_seven_times(cluster, tmp_path, database):
+    counts = tuple(snapshot(code, jan(1) + timedelta(age), age) for code in range(ITEMS) for age in range(31))
+    data = quiet_shelves(cluster, tmp_path, recounts=counts)
+    assert shuffled_rows(cluster, lambda: closing.close_months(data, JANUARY, f"{database}.journal")) < 7 * len(counts)
