@@ -130,3 +130,12 @@ def test_a_close_shuffles_an_ordinary_snapshot_fewer_than_seven_times(cluster, t
     counts = tuple(snapshot(code, jan(1) + timedelta(age), age) for code in range(ITEMS) for age in range(31))
     data = quiet_shelves(cluster, tmp_path, recounts=counts)
     assert shuffled_rows(cluster, lambda: closing.close_months(data, JANUARY, f"{database}.journal")) < 7 * len(counts)
+
+
+def test_restating_one_item_shuffles_fewer_rows_than_stay(cluster, tmp_path, database):
+    closed_at, output = datetime(2024, 3, 1), f"{database}.holding"
+    data = quiet_shelves(cluster, tmp_path, recounts=(snapshot(1, jan(1), 9, fecha_carga=closed_at),))
+    table = job.run_branch(restatement.split_by_load_time(data, closed_at)[0], "01", JANUARY, output)
+    shuffled = shuffled_rows(cluster, lambda: restatement.restate_period(data, "01", JANUARY, output, closed_at))
+    assert shuffled < ITEM_DAYS - 31
+    assert bag(table.read().select("total_unidades")) == {(5,): ITEM_DAYS - 30, (9,): 30}
