@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworth.operators.sizing import spread
 from shelfworth.period import Period
 from shelfworth.plans.core.keys import BRANCH_ITEM
 from shelfworth.plans.core.movements import daily_net_units
@@ -43,6 +44,7 @@ def unexplained_changes(data: RetailData) -> DataFrame:
     return (
         stock_levels(data.stock)
         .unionByName(daily_net_units(data.movements), allowMissingColumns=True)
+        .transform(spread, *BRANCH_ITEM)
         .withColumn("moved_so_far", moved_so_far)
         .where(F.col("stock_units").isNotNull())
         .select(

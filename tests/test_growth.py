@@ -139,3 +139,18 @@ def test_restating_one_item_shuffles_fewer_rows_than_stay(cluster, tmp_path, dat
     shuffled = shuffled_rows(cluster, lambda: restatement.restate_period(data, "01", JANUARY, output, closed_at))
     assert shuffled < ITEM_DAYS - 31
     assert bag(table.read().select("total_unidades")) == {(5,): ITEM_DAYS - 30, (9,): 30}
+
+
+def test_a_run_and_the_next_night_shuffle_fewer_rows_than_the_table_holds(cluster, tmp_path, database):
+    data, output = quiet_shelves(cluster, tmp_path), f"{database}.holding"
+    night = jan(1) + timedelta(90)
+
+    def run_and_extend() -> None:
+        job.run_branch(data, "01", Period(jan(1), night - timedelta(1)), output)
+        nightly.run_night(data, "01", night, output)
+
+    assert shuffled_rows(cluster, run_and_extend) < cluster.table(output).count() == 91 * ITEMS
+
+
+def test_stock_is_reconciled_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("stock_reconciliation")) == {"id_movimiento", "sucursal, codigo"}
