@@ -154,3 +154,7 @@ def test_a_run_and_the_next_night_shuffle_fewer_rows_than_the_table_holds(cluste
 
 def test_stock_is_reconciled_in_tasks_of_bounded_size(growing_shuffles):
     assert set(growing_shuffles("stock_reconciliation")) == {"id_movimiento", "sucursal, codigo"}
+
+
+def test_sales_are_priced_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", "codigo"}
