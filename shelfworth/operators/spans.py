@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworth.operators.sizing import spread
 from shelfworth.period import Period
 
 SPAN = ["first_day", "last_day"]
@@ -29,7 +30,7 @@ def to_spans(changes: DataFrame, keys: Sequence[str], day: str, period: Period,
         "first_day": F.greatest(F.date_add(day, delay), F.lit(period.first)),
         "last_day": F.least(F.date_add(next_day, delay - 1), F.lit(period.last)),
     }
-    return changes.withColumns(bounds).where(F.col("first_day") <= F.col("last_day"))
+    return spread(changes, *keys).withColumns(bounds).where(F.col("first_day") <= F.col("last_day"))
 
 
 def as_spans(daily: DataFrame, day: str) -> DataFrame:

@@ -150,3 +150,15 @@ def test_a_run_and_the_next_night_shuffle_fewer_rows_than_the_table_holds(cluste
         nightly.run_night(data, "01", night, output)
 
     assert shuffled_rows(cluster, run_and_extend) < cluster.table(output).count() == 91 * ITEMS
+
+
+def test_stock_is_reconciled_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("stock_reconciliation")) == {"id_movimiento", "sucursal, codigo"}
+
+
+def test_sales_are_priced_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", "codigo"}
+
+
+def test_the_value_bridge_lays_out_its_spans_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("inventory_value_bridge")) == {"id_movimiento", "codigo", "sucursal, codigo"}
