@@ -162,3 +162,7 @@ def test_sales_are_priced_in_tasks_of_bounded_size(growing_shuffles):
 
 def test_the_value_bridge_lays_out_its_spans_in_tasks_of_bounded_size(growing_shuffles):
     assert set(growing_shuffles("inventory_value_bridge")) == {"id_movimiento", "codigo", "sucursal, codigo"}
+
+
+def test_monthly_margins_are_compared_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", "codigo"}
