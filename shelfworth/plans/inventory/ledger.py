@@ -24,7 +24,7 @@ def book_balances(data: RetailData, period: Period) -> DataFrame:
     opening = stock_on(data.stock, period.eve).select(
         *BRANCH_ITEM, F.lit(period.eve).alias("fecha"), F.col("stock_units").alias("net_units")
     )
-    flows = daily_net_units(data.movements.where(period.covers("fecha"))).unionByName(opening)
+    flows = spread(daily_net_units(data.movements.where(period.covers("fecha"))).unionByName(opening), *BRANCH_ITEM)
     return flows.withColumn("existencia", F.sum("net_units").over(Window.partitionBy(*BRANCH_ITEM).orderBy("fecha")))
 
 

@@ -166,3 +166,7 @@ def test_the_value_bridge_lays_out_its_spans_in_tasks_of_bounded_size(growing_sh
 
 def test_monthly_margins_are_compared_in_tasks_of_bounded_size(growing_shuffles):
     assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", "codigo"}
+
+
+def test_book_stock_is_layered_in_tasks_of_bounded_size(growing_shuffles):
+    assert set(growing_shuffles("lifo_closing_layers")) == {"id_movimiento", "codigo", "sucursal, codigo"}
