@@ -1,14 +1,14 @@
 """Movement lines and their daily sums.
 
 A few items and branches hold a large share of all lines. Lines are therefore summed per branch,
-item and day, partly before the shuffle, ahead of any join or window.
+item and day ahead of any join or window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfworth.functions.amounts import total
@@ -16,6 +16,7 @@ from shelfworth.functions.text import read_integer
 from shelfworth.operators.sizing import spread
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_barcodes, active_items
+from shelfworth.plans.core.keys import BRANCH_ITEM_DAY
 
 # Values of tipo_movimiento.
 SALE = "VENTA"
@@ -114,7 +115,7 @@ def flagged_sales(movements: DataFrame, *grain: Column | str) -> DataFrame:
     """``units_sold_by``, with the ``bulk_units`` among them: those on lines so large that they may be slips."""
     lines = distinct_lines(movements.where(is_type(SALE)), *grain, quantity().alias("units"))
     bulk = F.when(F.col("units") > MAX_REGULAR_SALE, F.col("units"))
-    return lines.groupBy(*lines.columns[1:-1]).agg(total("units").alias("units_sold"), total(bulk).alias("bulk_units"))
+    return _by_grain(lines).agg(total("units").alias("units_sold"), total(bulk).alias("bulk_units"))
 
 
 def positive_lines(movements: DataFrame) -> DataFrame:
@@ -138,6 +139,14 @@ def _daily_grain() -> list[Column | str]:
 
 
 def _sum_lines(movements: DataFrame, grain: Sequence[Column | str], units: Column, name: str) -> DataFrame:
-    lines = distinct_lines(movements, *grain, units.alias(name))
-    keys = [column for column in lines.columns if column not in ("id_movimiento", name)]
-    return lines.groupBy(*keys).agg(total(name).alias(name))
+    return _by_grain(distinct_lines(movements, *grain, units.alias(name))).agg(total(name).alias(name))
+
+
+def _by_grain(lines: DataFrame) -> GroupedData:
+    """Group ``distinct_lines`` by the columns between their id and their units.
+
+    There are nearly as many branch-item-days as lines, so their sums need tasks that grow in number with the input.
+    Coarser sums are made partly before the shuffle.
+    """
+    keys = lines.columns[1:-1]
+    return (spread(lines, *keys) if set(BRANCH_ITEM_DAY) <= set(keys) else lines).groupBy(*keys)

@@ -9,20 +9,23 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfworth.catalog import ready_made_queries
 from shelfworth.operators import sizing
 from shelfworth.period import Period
+from shelfworth.plans.core.movements import daily_sales
 from shelfworth.plans.holding import archive, closing, job, nightly, restatement, result
 from shelfworth.sources import tables
 from shelfworth.sources.dataset import RetailData
 from shelfworth.statements import statement
 from tests.comparing import assert_matches_sql
-from tests.tables import bag, item, jan, price, retail_data, snapshot
+from tests.tables import bag, item, jan, movement, price, retail_data, snapshot
 from tests.watching import shuffled_rows
 
 ITEMS, JANUARY = 200, Period(jan(1), jan(31))
 ITEM_DAYS = ITEMS * JANUARY.days
+DAILY_SUMS = "sucursal, codigo, fecha"
 
 
 @pytest.fixture
@@ -108,7 +111,7 @@ def growing_shuffles(cluster: SparkSession, messy_dir: str, monkeypatch: pytest.
 
 
 def test_outflows_are_costed_and_matched_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("fifo_realized_gain")) == {"id_movimiento", "codigo", "sucursal, codigo"}
+    assert set(growing_shuffles("fifo_realized_gain")) == {"id_movimiento", DAILY_SUMS, "codigo", "sucursal, codigo"}
 
 
 def test_scans_lose_their_redeliveries_in_tasks_of_bounded_size(growing_shuffles):
@@ -153,20 +156,29 @@ def test_a_run_and_the_next_night_shuffle_fewer_rows_than_the_table_holds(cluste
 
 
 def test_stock_is_reconciled_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("stock_reconciliation")) == {"id_movimiento", "sucursal, codigo"}
+    assert set(growing_shuffles("stock_reconciliation")) == {"id_movimiento", DAILY_SUMS, "sucursal, codigo"}
 
 
 def test_sales_are_priced_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", "codigo"}
+    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", DAILY_SUMS, "codigo"}
+
+
+@pytest.mark.parametrize("days", [10, 31])
+def test_a_task_holds_no_more_daily_sums_as_the_sales_grow(cluster, tmp_path, monkeypatch, days):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", 4_000 // cluster.sparkContext.defaultParallelism)
+    lines = [movement(code, jan(day + 1), 2) for code in range(ITEMS) for day in range(days)]
+    sales = daily_sales(retail_data(cluster, tmp_path, movements=lines + lines[:9]).movements)
+    assert bag(sales.select("units_sold")) == {(2,): len(lines)}
+    assert max(bag(sales.select(F.spark_partition_id(), "units_sold")).values()) < 500
 
 
 def test_the_value_bridge_lays_out_its_spans_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("inventory_value_bridge")) == {"id_movimiento", "codigo", "sucursal, codigo"}
+    assert set(growing_shuffles("inventory_value_bridge")) == {"id_movimiento", DAILY_SUMS, "codigo", "sucursal, codigo"}
 
 
 def test_monthly_margins_are_compared_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", "codigo"}
+    assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", DAILY_SUMS, "codigo"}
 
 
 def test_book_stock_is_layered_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("lifo_closing_layers")) == {"id_movimiento", "codigo", "sucursal, codigo"}
+    assert set(growing_shuffles("lifo_closing_layers")) == {"id_movimiento", DAILY_SUMS, "codigo", "sucursal, codigo"}
