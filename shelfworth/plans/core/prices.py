@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.operators.asof import asof_join, carry_forward
 from shelfworth.operators.neighbours import with_neighbour
+from shelfworth.operators.sizing import spread
 from shelfworth.operators.spans import to_spans
 from shelfworth.period import Period
 from shelfworth.plans.core.items import active_items, for_priced_items
@@ -115,8 +116,11 @@ def with_cost_before(costs: DataFrame) -> DataFrame:
 
 
 def item_prices(data: RetailData) -> DataFrame:
-    """Each item's closing entries, under its pricing barcode: the amounts hold from ``fecha`` until its next row."""
-    priced = for_priced_items(daily_prices(data.prices), data.items)
+    """Each item's closing entries, under its pricing barcode: the amounts hold from ``fecha`` until its next row.
+
+    Nearly every entry closes its day, so a long history is dealt out first rather than have each scan hold its own.
+    """
+    priced = for_priced_items(daily_prices(spread(data.prices, "barras", PRICE_DAY)), data.items)
     return priced.select("codigo", F.col(PRICE_DAY).alias("fecha"), *AMOUNTS)
 
 

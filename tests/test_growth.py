@@ -15,6 +15,7 @@ from shelfworth.catalog import ready_made_queries
 from shelfworth.operators import sizing
 from shelfworth.period import Period
 from shelfworth.plans.core.movements import daily_sales
+from shelfworth.plans.core.prices import item_prices
 from shelfworth.plans.holding import archive, closing, job, nightly, restatement, result
 from shelfworth.sources import tables
 from shelfworth.sources.dataset import RetailData
@@ -26,6 +27,7 @@ from tests.watching import shuffled_rows
 ITEMS, JANUARY = 200, Period(jan(1), jan(31))
 ITEM_DAYS = ITEMS * JANUARY.days
 DAILY_SUMS = "sucursal, codigo, fecha"
+DAILY_PRICES = "barras, fecha_vigencia_desde"
 
 
 @pytest.fixture
@@ -160,7 +162,7 @@ def test_stock_is_reconciled_in_tasks_of_bounded_size(growing_shuffles):
 
 
 def test_sales_are_priced_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", DAILY_SUMS, "codigo"}
+    assert set(growing_shuffles("replacement_cost_margin")) == {"id_movimiento", DAILY_SUMS, DAILY_PRICES, "codigo"}
 
 
 @pytest.mark.parametrize("days", [10, 31])
@@ -177,7 +179,17 @@ def test_the_value_bridge_lays_out_its_spans_in_tasks_of_bounded_size(growing_sh
 
 
 def test_monthly_margins_are_compared_in_tasks_of_bounded_size(growing_shuffles):
-    assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", DAILY_SUMS, "codigo"}
+    assert set(growing_shuffles("margin_bridge")) == {"id_movimiento", DAILY_SUMS, DAILY_PRICES, "codigo"}
+
+
+@pytest.mark.parametrize("days", [10, 31])
+def test_a_task_holds_no_more_closing_prices_as_the_history_grows(spark, tmp_path, monkeypatch, days):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", 8_000 // spark.sparkContext.defaultParallelism)
+    entries = [price(f"B{code}", jan(day + 1), cost) for cost in (9, 7) for code in range(ITEMS) for day in range(days)]
+    items = [item(code, f"B{code}") for code in range(ITEMS)]
+    closing = item_prices(retail_data(spark, tmp_path, items=items, prices=entries))
+    assert bag(closing.select("costo")) == {(7,): ITEMS * days}
+    assert max(Counter(row.task for row in closing.withColumn("task", F.spark_partition_id()).collect()).values()) < 500
 
 
 def test_book_stock_is_layered_in_tasks_of_bounded_size(growing_shuffles):
