@@ -39,6 +39,7 @@ def test_undated_prices_give_a_previous_cost_but_no_rows(spark, tmp_path):
 def test_only_crowded_items_are_set_apart_unless_they_are_too_many_to_name(spark, tmp_path, monkeypatch):
     for limit in ("MAX_SNAPSHOTS", "MAX_BARCODES", "MAX_PRICE_ENTRIES"):
         monkeypatch.setattr(crowds, limit, 1)
+    monkeypatch.setattr(crowds, "MAX_CROWDED_SHARE", 1)
     data = retail_data(
         spark,
         tmp_path,
@@ -57,6 +58,7 @@ def test_crowded_and_ordinary_items_together_give_the_stated_rows(messy, messy_d
     entries = sorted(bag(messy.prices.select("barras")).values())
     monkeypatch.setattr(crowds, "MAX_PRICE_ENTRIES", entries[len(entries) // 2])
     monkeypatch.setattr(crowds, "MAX_BARCODES", 2)
+    monkeypatch.setattr(crowds, "MAX_CROWDED_SHARE", 1)
     data = for_branch(messy, "01")
     assert len(crowds.position_parts(data, QUARTER)) == 2
     assert_matches_sql(holding_rows(data, QUARTER, ties=ties, gathered=True), statement(name), messy_dir)
